@@ -56,12 +56,13 @@ def frequent_values(
         F.count("*").alias("rows"),
         *(F.expr(f"approx_top_k_accumulate({c}, {tracked}) AS {c}") for c in columns),
     )
-    merged = partial.agg(
-        F.sum("rows").alias("rows"),
-        *(F.expr(f"approx_top_k_combine({c}, {tracked}) AS {c}") for c in columns),
-    )
     return (
-        _one_row_per_column(merged, ["rows"], columns)
+        _one_row_per_column(partial, ["rows"], columns)
+        .groupBy("column_name")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.expr(f"approx_top_k_combine(summary, {tracked}) AS summary"),
+        )
         .selectExpr("rows", "column_name", f"inline(approx_top_k_estimate(summary, {listed}))")
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("rows") * cut_off))
         .selectExpr("column_name", "item AS cell_value", "count AS count_estimate")

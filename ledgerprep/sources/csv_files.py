@@ -11,10 +11,10 @@ from ledgerprep.schema import canonical_name, field_name
 def read_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     """Read CSV files with a header row. Every cell is text, and an empty one is null.
 
-    ``options`` go to Spark's CSV reader. A file whose header differs from the others is an
-    error, since its cells would land in the wrong columns; see :func:`read_extract_files`.
+    ``options`` go to Spark's CSV reader. All files must have the same header; for files that do
+    not, see :func:`read_extract_files`.
     """
-    return spark.read.options(**{"header": True, "enforceSchema": False, **options}).csv(path)
+    return spark.read.option("header", True).options(**options).csv(path)
 
 
 def _renamed(df: DataFrame, new_name: Callable[[str], str]) -> DataFrame:

@@ -43,6 +43,8 @@ class TableStore:
 
     def read(self, table: str, buckets: Collection[int] | None = None) -> DataFrame:
         """The rows of a table, or of some of its buckets."""
+        if not self.has_table(table):
+            raise LookupError(f"no batch has written the table {table!r} in {self.root} yet")
         stored = self._state["tables"][table]
         paths = [
             f"{self.root}/{folder}"
