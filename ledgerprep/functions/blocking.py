@@ -1,7 +1,7 @@
 """Join keys under which similar texts are certain to meet.
 
 Two texts with a similarity of ``t`` are equal but for at most ``(1 - t)`` times their total length
-in unmatched characters. Two kinds of key follow from that, and neither loses a pair.
+in unmatched characters, their budget. Two kinds of key follow from that, and neither loses a pair.
 
 Projections
     Deleting every occurrence of the unmatched letters makes the texts equal. Each letter has a
@@ -17,11 +17,12 @@ Substrings
 """
 
 import math
-import random
-from collections.abc import Callable
-from functools import cache
+from collections import defaultdict
+from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,95 +30,92 @@ from ledgerprep.functions.columns import ColumnOrName, as_column
 
 _MIN_PROJECTION_THRESHOLD = 0.8
 _MAX_PROJECTION_BUDGET = 17
-_MAX_VECTOR_BITS = 6
+_VECTOR_BITS = 6
+# Code points are folded onto this many letters.
+_ALPHABET = 256
+# Keys are polynomial hashes with this base, which wrap around at 64 bits.
+_HASH_BASE = 0x5851F42D4C957F2D
 # Keeps a score that lies exactly on the threshold from being lost to floating-point error.
 _SLACK = 1e-9
 
 
-def _deletions(budget: int) -> list[tuple[bytes, bytes]]:
-    """The tag and the deleted letters of each projection needed for ``budget`` characters.
+def _projection_keys(codes: np.ndarray, parts: int, budget: int) -> np.ndarray:
+    """One key per text and projection. With the same ``parts``, more budget only adds keys."""
+    draw = np.random.RandomState(parts)
+    part_of = draw.randint(parts, size=_ALPHABET)
+    vector_of = draw.randint(2**_VECTOR_BITS, size=_ALPHABET)
+    is_odd = np.array([bits.bit_count() % 2 == 1 for bits in range(2**_VECTOR_BITS)])
+    part, projection = (axis.ravel() for axis in np.mgrid[:parts, 1 : 2 << (budget // parts)])
+    keeps = (part_of[:, None] == part) & is_odd[vector_of[:, None] & projection]
 
-    Within one number of parts, a larger budget only adds projections.
-    """
-    parts = budget // _MAX_VECTOR_BITS + 1
-    draw = random.Random(parts)
-    letters = [(draw.randrange(parts), draw.getrandbits(_MAX_VECTOR_BITS)) for _ in range(256)]
-    return [
-        (
-            bytes((parts, part, projection)),
-            bytes(
-                letter
-                for letter, (its_part, vector) in enumerate(letters)
-                if its_part != part or (vector & projection).bit_count() % 2 == 0
-            ),
-        )
-        for part in range(parts)
-        for projection in range(1, 2 << (budget // parts))
-    ]
-
-
-def _substrings(text: str, size: int) -> set[bytes]:
-    return {text[start : start + size].encode() for start in range(max(1, len(text) - size + 1))}
-
-
-def _certain_run(threshold: float) -> int:
-    """The length of a run that similar texts share if they are too long for projections."""
-    least_total_length = _MAX_PROJECTION_BUDGET * threshold / (1 - threshold)
-    matched, unmatched = least_total_length * threshold / 2, least_total_length * (1 - threshold)
-    return math.ceil(matched / (unmatched + 1))
-
-
-def key_maker(threshold: float) -> Callable[[str], set[bytes]]:
-    """A function that gives a common key to any two texts that score at least ``threshold``."""
+    keys = np.tile((parts << 16 | part << 8 | projection).astype(np.int64), (len(codes), 1))
+    for letters in codes.T:
+        keys = np.where(keeps[letters % _ALPHABET], keys * _HASH_BASE + letters[:, None], keys)
+    return keys
+
+
+def _substring_keys(codes: np.ndarray, size: int) -> np.ndarray:
+    """One key per text and substring of this size. A shorter text is its own substring."""
+    windows = sliding_window_view(codes, min(size, codes.shape[1]), axis=1)
+    return windows @ np.full(windows.shape[2], _HASH_BASE).cumprod()
+
+
+def _keys(codes: np.ndarray, threshold: float) -> np.ndarray:
+    """The keys of texts of one length, which are given as rows of code points."""
     if threshold <= 2 / 3:
-        return lambda text: _substrings(text, 1)
+        return _substring_keys(codes, 1)
     if threshold < _MIN_PROJECTION_THRESHOLD:
-        return lambda text: _substrings(f"\0{text}\0", 2)
-    deletions = cache(_deletions)
-
-    def budget(shorter_length: int) -> int:
-        return int(shorter_length * 2 * (1 - threshold) / threshold + _SLACK)
-
-    def keys(text: str) -> set[bytes]:
-        # The shorter text of a pair sets the budget, and that may be this text or its partner.
-        least = budget(math.ceil(len(text) * threshold / (2 - threshold) - _SLACK))
-        most = budget(len(text))
-        budgets = range(least, min(most, _MAX_PROJECTION_BUDGET) + 1)
-        letters = text.encode("utf-32-le")[::4]
-        projections = set().union(*map(deletions, budgets))
-        found = {tag + letters.translate(None, deleted) for tag, deleted in projections}
-        if most > _MAX_PROJECTION_BUDGET:
-            found |= _substrings(text, _certain_run(threshold))
-        return found
-
-    return keys
+        # Counting both ends as matched characters leaves a run of two even in short texts.
+        return _substring_keys(np.pad(codes, [(0, 0), (1, 1)]), 2)
+
+    # The shorter text of a pair sets the budget, and that may be this text or its partner.
+    length, unmatched_per_matched = codes.shape[1], 2 * (1 - threshold) / threshold
+    shortest_partner = math.ceil(length / (1 + unmatched_per_matched) - _SLACK)
+    least, most = (int(n * unmatched_per_matched + _SLACK) for n in (shortest_partner, length))
+    budgets = range(least, min(most, _MAX_PROJECTION_BUDGET) + 1)
+    largest_by_parts = {budget // _VECTOR_BITS + 1: budget for budget in budgets}
+    keys = [_projection_keys(codes, *family) for family in largest_by_parts.items()]
+    if most > _MAX_PROJECTION_BUDGET:
+        fewest_matched = threshold * _MAX_PROJECTION_BUDGET / unmatched_per_matched
+        most_runs = fewest_matched * unmatched_per_matched + 1
+        keys.append(_substring_keys(codes, math.ceil(fewest_matched / most_runs)))
+    return np.hstack(keys)
+
+
+def _sketches(codes: np.ndarray) -> np.ndarray:
+    """Bits that differ between two texts in no more places than they have unmatched characters.
+
+    Each occurrence of a letter flips one bit, chosen by the letter and its count so far.
+    """
+    letters, place = np.sort(codes), np.arange(codes.shape[1])
+    first_place = np.maximum.accumulate(place * (np.diff(letters, prepend=-1) != 0), axis=1)
+    return np.bitwise_xor.reduce(1 << (letters + 27 * (place - first_place)) % 63, axis=1)
 
 
-def _letter_sketch(text: str) -> int:
-    """Bits that differ between two texts in no more places than they have unmatched characters."""
-    sketch = 0
-    for letter in set(text):
-        for occurrence in range(text.count(letter)):
-            sketch ^= 1 << (ord(letter) + 27 * occurrence) % 63
-    return sketch
+def profile_texts(texts: Sequence[str], threshold: float) -> list[dict]:
+    """The ``keys``, ``length`` and ``sketch`` of each text. Equally long ones are done together."""
+    by_length, profiles = defaultdict(list), {}
+    for text in texts:
+        by_length[len(text)].append(text)
+    for length, group in by_length.items():
+        code_points = np.frombuffer("".join(group).encode("utf-32-le"), "<u4")
+        codes = code_points.astype(np.int64).reshape(len(group), length)
+        for text, keys, sketch in zip(group, _keys(codes, threshold), _sketches(codes).tolist()):
+            profiles[text] = {"keys": keys, "length": length, "sketch": sketch}
+    return [profiles[text] for text in texts]
 
 
 def blocking_profile(column: ColumnOrName, threshold: float) -> Column:
-    """The ``keys``, ``length`` and ``sketch`` of a non-null text, lower-cased and stripped."""
+    """:func:`profile_texts` for a column of non-null texts, lower-cased and stripped."""
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
 
-    def profile_batch(batch: pa.Array) -> pa.Array:
-        texts = [text.lower().strip() for text in batch.to_pylist()]
-        keys = key_maker(threshold)
-        fields = {
-            "keys": pa.array([sorted(keys(text)) for text in texts], pa.list_(pa.binary())),
-            "length": pa.array(map(len, texts), pa.int64()),
-            "sketch": pa.array(map(_letter_sketch, texts), pa.int64()),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-    profile_type = "keys array<binary>, length bigint, sketch bigint"
+    def profile_batch(texts: pa.Array) -> pa.Array:
+        profiles = profile_texts([text.lower().strip() for text in texts.to_pylist()], threshold)
+        fields = {"keys": pa.list_(pa.int64()), "length": pa.int64(), "sketch": pa.int64()}
+        return pa.array(profiles, pa.struct(fields))
+
+    profile_type = "keys array<bigint>, length bigint, sketch bigint"
     return F.arrow_udf(profile_batch, profile_type)(as_column(column))
 
 

@@ -8,28 +8,34 @@ from pyspark.sql import functions as F
 
 from ledgerprep.functions.columns import ColumnOrName, as_column
 
-# One field and the comma after it. Within quotes, a backslash protects the next character.
-_FIELD = r'(?s)\G("(?:[^"\\]++|\\.)*+"|[^,]*+),'
+# Within quotes, a backslash protects the next character.
+_QUOTED = r'(?:[^"\\]++|\\.)*+'
+# One field and its comma. The opening quote is skipped only if a closing one ends the field, so
+# that a single group captures the content of quoted and of bare fields.
+_FIELD = rf'(?s)\G(?:"(?={_QUOTED}",))?+((?<="){_QUOTED}|[^,]*+)"?,'
 
 
-def _raw_fields(line: Column) -> Column:
+def _escaped_fields(line: Column) -> Column:
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def _field_value(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('\\"'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.like('"%"'), inner).otherwise(field))
-
-
 def field_count(line: ColumnOrName) -> Column:
     """The number of fields in a line. A trailing comma adds an empty one."""
-    return F.array_size(_raw_fields(as_column(line)))
+    return F.array_size(_escaped_fields(as_column(line)))
+
+
+def field_texts(line: ColumnOrName) -> Column:
+    """The fields of a line without enclosing quotes. Empty fields and spaces are kept."""
+    line = as_column(line)
+    fields, escaped_quote = _escaped_fields(line), F.lit('\\"')
+    unescaped = F.transform(fields, lambda field: F.replace(field, escaped_quote, F.lit('"')))
+    return F.when(line.contains(escaped_quote), unescaped).otherwise(fields)
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """The fields of a line without enclosing quotes. Empty fields are null; spaces are kept."""
-    return F.transform(_raw_fields(as_column(line)), _field_value)
+    """The :func:`field_texts` of a line, with null for an empty field."""
+    return F.transform(field_texts(line), lambda field: F.when(field != "", field))
 
 
 def fit_to_width(fields: Column, width: Column) -> Column:
@@ -37,12 +43,12 @@ def fit_to_width(fields: Column, width: Column) -> Column:
     return F.slice(F.concat(fields, F.array_repeat(F.lit(None).cast("string"), width)), 1, width)
 
 
-def usable_names(header_fields: ColumnOrName) -> Column:
+def usable_names(fields: Column, lowered_fields: Column) -> Column:
     """Column names as Spark's CSV reader gives them: ``a,A,`` becomes ``a0``, ``A1``, ``_c2``."""
-    fields = as_column(header_fields)
 
     def name(field: Column, position: Column) -> Column:
-        repeated = F.array_size(F.filter(fields, lambda f: F.lower(f) == F.lower(field))) > 1
+        others = F.array_remove(lowered_fields, lowered_fields[position])
+        repeated = F.array_size(others) < F.array_size(fields) - 1
         numbered = F.concat(F.coalesce(field, F.lit("_c")), position.cast("string"))
         return F.when(field.isNull() | repeated, numbered).otherwise(field)
 

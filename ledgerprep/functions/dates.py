@@ -13,15 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from ledgerprep.functions.columns import ColumnOrName, as_column, as_text
+from ledgerprep.functions.columns import ColumnOrName, as_column, as_text, quoted
 
 # Supplies the parts that a text leaves out, so that no result depends on the day of the run.
 # Two-digit years fall into the hundred years around it.
 DEFAULT_DATE = date(2000, 1, 1)
 
-# What :func:`date_parts` gives for text in none of the layouts.
-NO_LAYOUT = "--"
-
 # The first layout that fits decides, which makes month-first win over day-first.
 LAYOUTS = (
     "{year}[-/.]{month}[-/.]{day}",
@@ -39,7 +36,7 @@ LAYOUTS = (
 )
 PERIOD_LAYOUTS = ("{year}{month_valid}", *LAYOUTS)
 
-_MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+_MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 _MONTH_WORD = (
     r"(?<!\p{L})(?:jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?|aug(?:ust)?"
     r"|sep(?:t|tember)?|oct(?:ober)?|nov(?:ember)?|dec(?:ember)?)(?!\p{L})"
@@ -74,63 +71,62 @@ _MAY_HOLD_DATE = rf"(?i)\d|{_MONTH_WORD}|{_WEEKDAY_WORD}"
 _SERIAL_OR_IDENTIFIER = r"^\D*+(?:\d{5}|\d{15,}+)\D*+\z"
 
 
-def _compile(layouts: Sequence[str]) -> tuple[str, str]:
-    """A pattern that matches any whole text, and the replacement that gives ``year-month-day``.
+def _in_order(layouts: str) -> str:
+    """The replacement that turns a match of some layouts into ``year-month-day``.
 
     Only the groups of the layout that fits are set, and the others are replaced by nothing.
     """
-    choices = "|".join(layouts)
-    captured = re.findall(r"\{(year|month|day)", choices)
-    replacement = "-".join(
+    captured = re.findall(r"\{(year|month|day)", layouts)
+    return "-".join(
         "".join(f"${group}" for group, name in enumerate(captured, start=1) if name == part)
         for part in ("year", "month", "day")
     )
-    found = rf"(?<!\d)(?:{choices.format(**_PLACEHOLDERS)})(?!:?\d)"
-    return rf"(?is)^(?:{_WORDS}(?:{_TIME})??{found}{_WORDS}(?:{_TIME})??\z|.*+)", replacement
 
 
 def date_parts(column: ColumnOrName, layouts: Sequence[str] = LAYOUTS) -> Column:
-    """The ``year-month-day`` that a text spells out, as written and with absent parts empty.
+    """The year, month and day that a text spells out, as written and with absent parts empty.
 
-    Words, a time and a zone around the date are skipped: ``as of Mar 2024`` gives ``2024-Mar-``.
+    Words, a time and a zone around the date are skipped: ``as of Mar 2024`` gives ``2024``,
+    ``Mar`` and no day.
     """
-    text = as_text(column)
-    return F.when(text.rlike(r"^\d{4}-\d\d-\d\d\z"), text).otherwise(
-        F.regexp_replace(text, *_compile(layouts))
-    )
+    text, any_layout = as_text(column), "|".join(layouts)
+    found = rf"(?<!\d)(?:{any_layout.format(**_PLACEHOLDERS)})(?!:?\d)"
+    whole_text = rf"(?is)^(?:{_WORDS}(?:{_TIME})??{found}{_WORDS}(?:{_TIME})??\z|.*+)"
+
+    def if_alone(layout: str) -> Column:
+        pattern = rf"^{layout.format(**_PLACEHOLDERS)}\z"
+        return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, _in_order(layout)))
 
+    # Most cells are nothing but a date in one of the first layouts, which small patterns settle.
+    shortcuts = map(if_alone, layouts[:3])
+    searched = F.regexp_replace(text, whole_text, _in_order(any_layout))
+    return F.split(F.coalesce(*shortcuts, searched), "-")
 
-def date_from_parts(parts: ColumnOrName, default: date = DEFAULT_DATE) -> Column:
-    """The date for the output of :func:`date_parts`; null if there is none or it is impossible."""
-    parts = as_column(parts)
-    year = F.substring_index(parts, "-", 1)
-    month = F.substring_index(F.substring_index(parts, "-", 2), "-", -1)
-    day = F.substring_index(parts, "-", -1)
 
+def has_parts(parts: str) -> Column:
+    """False for the :func:`date_parts` of a text in none of the layouts."""
+    return F.array_join(as_column(parts), "") != ""
+
+
+def date_from_parts(parts: str, default: date = DEFAULT_DATE) -> Column:
+    """The date for a column of :func:`date_parts`; null if there is none or it is impossible."""
+    year, month, day = (f"{quoted(parts)}[{index}]" for index in range(3))
     first_year = default.year - 50
-    full_year = (
-        F.when(year == "", f"{default.year:04d}")
-        .when(
-            F.length(year) == 2,
-            (first_year + F.pmod(year.cast("int") - first_year, 100)).cast("string"),
-        )
-        .when(year != "0000", year)
-    )
-    month_number = (
-        F.when(month == "", str(default.month))
-        .when(
-            F.length(month) == 3,
-            F.find_in_set(F.lower(month), F.lit(",".join(_MONTHS))).cast("string"),
-        )
-        .otherwise(month)
-    )
-    day_number = F.when(day == "", "1").otherwise(day)
-    text = F.concat(full_year, F.lit("-"), month_number, F.lit("-"), day_number)
-    found = F.when(parts != NO_LAYOUT, text.try_cast("date"))
+    found = F.expr(f"""
+        try_cast(
+            CASE WHEN length({year}) = 4 THEN nullif({year}, '0000')
+                 WHEN {year} != '' THEN string({first_year} + pmod(int({year}) - {first_year}, 100))
+                 WHEN {month} != '' OR {day} != '' THEN '{default.year:04d}' END
+            || '-' ||
+            CASE WHEN length({month}) = 3 THEN string(find_in_set(lower({month}), '{_MONTHS}'))
+                 WHEN {month} = '' THEN '{default.month}' ELSE {month} END
+            || '-' || if({day} = '', '1', {day})
+        AS date)
+    """)
     if default.day == 1:
         return found
     default_day = F.least(F.date_add(found, default.day - 1), F.last_day(found))
-    return F.when(day == "", default_day).otherwise(found)
+    return F.when(F.expr(f"{day} = ''"), default_day).otherwise(found)
 
 
 def fuzzy_date(column: ColumnOrName, default: date = DEFAULT_DATE) -> Column:

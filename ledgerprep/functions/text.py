@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerprep.functions.columns import ColumnOrName, as_column, quoted
 
-# Everything that Unicode counts as white space, which ends with the ideographic space U+3000.
-WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
+# White space as Python's ``str.strip`` knows it, for use within a character class.
+_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
+_OUTER_SPACE = rf"^[{_SPACE}]++|(?<![{_SPACE}])[{_SPACE}]++\z"
 
 
 def _filled(names: Iterable[str]) -> list[str]:
@@ -40,7 +41,7 @@ def tidy_code(column: ColumnOrName) -> Column:
 
 def comparable(column: ColumnOrName) -> Column:
     """Text as similarity scores see it: in lower case and without outer white space."""
-    return F.btrim(F.lower(as_column(column)), F.lit(WHITE_SPACE))
+    return F.regexp_replace(F.lower(as_column(column)), _OUTER_SPACE, "")
 
 
 def clean_label(column: ColumnOrName) -> Column:
@@ -49,8 +50,8 @@ def clean_label(column: ColumnOrName) -> Column:
     Punctuation is deleted after stripping, so ``B.U.`` gives ``bu`` and ``Period #`` keeps a
     trailing space.
     """
-    plain = F.regexp_replace(comparable(column), rf"[^\p{{L}}\p{{N}}_{WHITE_SPACE}]+", "")
-    return F.regexp_replace(plain, f"[{WHITE_SPACE}]+", " ")
+    plain = F.regexp_replace(comparable(column), rf"[^\p{{L}}\p{{N}}_{_SPACE}]+", "")
+    return F.regexp_replace(plain, f"[{_SPACE}]+", " ")
 
 
 def fingerprint(names: Iterable[str]) -> Column:

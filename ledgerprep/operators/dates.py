@@ -10,11 +10,11 @@ from ledgerprep.functions.columns import as_column, with_evaluated
 from ledgerprep.functions.dates import (
     DEFAULT_DATE,
     LAYOUTS,
-    NO_LAYOUT,
     PERIOD_LAYOUTS,
     date_from_parts,
     date_parts,
     fuzzy_date,
+    has_parts,
 )
 from ledgerprep.schema import DATE_CELLS, PERIOD
 
@@ -49,7 +49,7 @@ def parse_dates(
         known = date_from_parts(parts[source], default)
         if not fuzzy:
             return known
-        leftover = F.when(F.col(parts[source]) == NO_LAYOUT, as_column(source))
+        leftover = F.when(~has_parts(parts[source]), as_column(source))
         return F.coalesce(known, fuzzy_date(leftover, default))
 
     dates = {target: parsed(source) for source, target in targets.items()}

@@ -1,7 +1,7 @@
 """Mapping the headers of extracts to the journal's canonical columns, and reports on the mapping.
 
 The input has one row per column of an extract: ``sample_id``, ``extract_id``, ``column_no`` and
-``header_text``. Only distinct labels are ever scored.
+``header_text``. Only distinct headers are ever scored.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,14 @@ from ledgerprep.functions.columns import with_evaluated
 from ledgerprep.functions.text import clean_label
 from ledgerprep.operators.ordered import OrderedGroups, previous
 from ledgerprep.operators.skew import lookup_join
-from ledgerprep.operators.vocabulary import BUILT_IN, DEFAULT_THRESHOLD, Vocabulary, best_matches
+from ledgerprep.operators.vocabulary import (
+    BUILT_IN,
+    DEFAULT_THRESHOLD,
+    Candidate,
+    Vocabulary,
+    label_matcher,
+    with_best_match,
+)
 from ledgerprep.schema import CANONICAL_NAMES, LINEAGE_COLUMNS, REQUIRED_CELLS
 from ledgerprep.sources.workspace import materialise
 
@@ -27,9 +34,9 @@ def match_headers(
     headers: DataFrame, vocabulary: Vocabulary = BUILT_IN, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Add the ``canonical_name`` and ``score`` of each header; both are null without a match."""
-    labelled = with_labels(headers)
-    matches = best_matches(labelled.select("label").distinct(), vocabulary, threshold)
-    return lookup_join(labelled, matches, ["label"]).drop("label")
+    spellings = with_labels(headers.select("header_text").distinct())
+    matches = with_best_match(spellings, vocabulary, threshold).drop("label")
+    return lookup_join(headers, matches, ["header_text"])
 
 
 def strongest_claim() -> Column:
@@ -100,25 +107,23 @@ def conform_headers(
 
 
 def conform_columns(
-    df: DataFrame, vocabulary: Vocabulary = BUILT_IN, threshold: float = DEFAULT_THRESHOLD
+    df: DataFrame, vocabulary: Sequence[Candidate] = BUILT_IN, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Give the columns of one DataFrame the canonical names they win. No data is read.
 
     Lineage columns are left alone. Another column that spells a name it lost gets its position
     appended.
     """
-    header = df.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit(df.columns)).alias("column_no", "header_text")
-    )
-    cells = header.where(~F.col("header_text").isin(*LINEAGE_COLUMNS))
-    winners = dict(
-        match_headers(cells.withColumn("sample_id", F.col("column_no")), vocabulary, threshold)
-        .where(F.col("canonical_name").isNotNull())
-        .groupBy("canonical_name")
-        .agg(F.min_by("column_no", strongest_claim()).alias("column_no"))
-        .select("column_no", "canonical_name")
-        .collect()
-    )
+    cleaned = F.transform(F.lit(df.columns), lambda name: clean_label(name))
+    (labels,) = df.sparkSession.range(1, numPartitions=1).select(cleaned).first()
+    matches = enumerate(map(label_matcher(vocabulary, threshold), labels))
+    weakest_first = sorted(
+        (score, -place, name)
+        for place, (name, score) in matches
+        if name is not None and df.columns[place] not in LINEAGE_COLUMNS
+    )
+    places = {name: -negated_place for _, negated_place, name in weakest_first}
+    winners = {place: name for name, place in places.items()}
     won = {name.lower() for name in winners.values()}
     kept = [f"{c}_{place}" if c.lower() in won else c for place, c in enumerate(df.columns)]
     return df.toDF(*(winners.get(place, name) for place, name in enumerate(kept)))
@@ -148,10 +153,11 @@ def unmatched_labels(
     reach = labelled.groupBy("label").agg(
         F.count("*").alias("sample_count"), F.count_distinct("extract_id").alias("extract_count")
     )
-    nearest = best_matches(reach, vocabulary, threshold=0).toDF(
-        "label", "nearest_name", "nearest_score"
+    with_nearest = (
+        with_best_match(reach, vocabulary, threshold=0)
+        .withColumnsRenamed({"canonical_name": "nearest_name", "score": "nearest_score"})
+        .fillna(0.0, ["nearest_score"])
     )
-    with_nearest = reach.join(nearest, "label", "left").fillna(0.0, ["nearest_score"])
     return with_nearest.where(F.col("nearest_name").isNull() | (F.col("nearest_score") < threshold))
 
 

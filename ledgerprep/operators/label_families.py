@@ -10,12 +10,13 @@ from ledgerprep.operators.components import connected_components
 from ledgerprep.operators.headers import with_labels
 from ledgerprep.operators.similarity_join import candidate_pairs, score_pairs
 from ledgerprep.operators.skew import lookup_join
-from ledgerprep.operators.vocabulary import BUILT_IN, DEFAULT_THRESHOLD, Vocabulary, best_matches
+from ledgerprep.operators.vocabulary import BUILT_IN, DEFAULT_THRESHOLD, Vocabulary, with_best_match
 from ledgerprep.sources.workspace import materialise, materialise_counted
 
 
 def _distinct_labels(headers: DataFrame) -> DataFrame:
-    return with_labels(headers).where(is_filled("label")).select("label").distinct()
+    spellings = with_labels(headers.select("header_text").distinct())
+    return spellings.where(is_filled("label")).select("label").distinct()
 
 
 def label_clusters(headers: DataFrame, threshold: float = 0.85) -> DataFrame:
@@ -45,12 +46,11 @@ def expand_aliases(
     ``round_no`` is a label's number of steps from the vocabulary: 0 for a direct match, and null
     if it is never reached. Similar pairs are scored once, and each step only follows them.
     """
-    distinct = _distinct_labels(headers)
-    labels = materialise(
-        distinct.join(best_matches(distinct, vocabulary, threshold).drop("score"), "label", "left")
-    )
+    matched = with_best_match(_distinct_labels(headers), vocabulary, threshold)
+    labels = materialise(matched.drop("score"))
     is_named = F.col("canonical_name").isNotNull()
-    pairs = candidate_pairs(labels.where(~is_named).select("label"), labels.select("label"), threshold)
+    unnamed = labels.where(~is_named).select("label")
+    pairs = candidate_pairs(unnamed, labels.select("label"), threshold)
     scored = score_pairs(pairs.where("first != second"), "first", "second", threshold)
     links = materialise(scored.toDF("label", "neighbour", "score"))
 

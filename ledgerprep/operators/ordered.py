@@ -12,10 +12,11 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerprep.operators.skew import lookup_join
+from ledgerprep.operators.skew import lookup_join, task_count
 from ledgerprep.sources.workspace import materialise
 
 PIECE = "_piece"
+_PLACED = "_placed"
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,13 @@ def _rows_until(end: int, scan: Scan, keys: Sequence[str], order: Sequence[str])
     return ordered.rowsBetween(Window.unboundedPreceding, end)
 
 
+def _one_task_each(pieces: DataFrame) -> DataFrame:
+    """Send each piece to a task of its own, where hashing would give some tasks several."""
+    if _PLACED in pieces.columns:
+        return pieces
+    return pieces.repartitionById(task_count(pieces), PIECE).withColumn(_PLACED, F.lit(True))
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order``, which must be unique within a group.
@@ -78,7 +86,8 @@ class OrderedGroups:
         """Add one column per scan to split rows, which may have been filtered or scanned since."""
         within = [*self.keys, PIECE]
         # Only the first and last group of a piece can cross a cut, which bounds the broadcast.
-        joined = lookup_join(pieces, F.broadcast(self._carried(pieces, scans)), within)
+        carried = F.broadcast(self._carried(pieces, scans))
+        joined = lookup_join(_one_task_each(pieces), carried, within)
 
         def result(scan: Scan, carried: Column) -> Column:
             if not scan.adds:

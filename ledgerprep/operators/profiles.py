@@ -21,7 +21,7 @@ _MERGE_GROUPS = 128
 
 def _one_row_per_column(df: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Turn columns of summaries into rows of ``column_name`` and ``summary``."""
-    named = df.withColumnsRenamed({column: canonical_name(column) for column in columns})
+    named = df.selectExpr(*keep, *columns).toDF(*keep, *map(canonical_name, columns))
     return named.unpivot(list(keep), None, "column_name", "summary")
 
 

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerprep.functions.columns import with_evaluated
-from ledgerprep.functions.csv_fields import field_count, fit_to_width, split_fields, usable_names
+from ledgerprep.functions.csv_fields import (
+    field_count,
+    field_texts,
+    fit_to_width,
+    split_fields,
+    usable_names,
+)
 from ledgerprep.operators.currencies import only_currency_of_group
 from ledgerprep.operators.dates import parse_journal_dates
 from ledgerprep.operators.empty_rows import EMPTY_FLAG
@@ -52,22 +58,22 @@ def find_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _data_rows(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The lines below each header, split into as many ``cells`` as ``header_width``."""
-    below = lookup_join(lines, headers, ["extract_id"], "inner").where(_is_data_line())
-    cells = fit_to_width(split_fields("line_text"), F.col("header_width"))
-    return with_evaluated(below, {"cells": cells})
+def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    return lookup_join(lines, headers, ["extract_id"], "inner").where(_is_data_line())
 
 
 def scan_extracts(lines: DataFrame) -> DataFrame:
     """Each data line as untyped ``cells``, beside the ``column_names`` of its extract."""
-    headers = with_evaluated(find_headers(lines), {"fields": split_fields("header_line")}).select(
+    fields = {"fields": split_fields("header_line"), "lowered": field_texts(F.lower("header_line"))}
+    headers = with_evaluated(find_headers(lines), fields).select(
         "extract_id",
         "header_line_no",
-        F.array_size("fields").alias("header_width"),
-        usable_names("fields").alias("column_names"),
+        usable_names(F.col("fields"), F.col("lowered")).alias("column_names"),
+    )
+    cells = fit_to_width(split_fields("line_text"), F.array_size("column_names"))
+    return _data_lines(lines, headers).select(
+        "extract_id", "line_no", "column_names", cells.alias("cells")
     )
-    return _data_rows(lines, headers).select("extract_id", "line_no", "column_names", "cells")
 
 
 def shape_report(lines: DataFrame) -> DataFrame:
@@ -134,11 +140,12 @@ def conform_rows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """
     names = F.lit(list(CANONICAL_NAMES.values()))
     slots = F.transform(names, lambda name: F.try_element_at("positions", name)).alias("slots")
-    rows = _data_rows(lines, layouts.select("extract_id", "header_line_no", "header_width", slots))
-    return rows.selectExpr(
+    rows = _data_lines(lines, layouts.select("extract_id", "header_line_no", "header_width", slots))
+    cells = F.slice(field_texts("line_text"), 1, F.col("header_width"))
+    return with_evaluated(rows, {"cells": cells}).selectExpr(
         "extract_id",
         "line_no",
-        *(f"get(cells, slots[{index}]) AS {cell}" for index, cell in enumerate(CELLS)),
+        *(f"nullif(get(cells, slots[{index}]), '') AS {cell}" for index, cell in enumerate(CELLS)),
         f"trim(array_join(cells, '')) = '' AS {EMPTY_FLAG}",
     )
 

@@ -14,12 +14,10 @@ from ledgerprep.operators.skew import spread, tiled_join
 
 
 def _by_key(texts: DataFrame, name: str, threshold: float) -> DataFrame:
-    profiled = with_evaluated(
-        spread(texts.toDF(name), name), {"profile": blocking_profile(name, threshold)}
-    )
+    profile = blocking_profile(name, threshold)
+    profiled = with_evaluated(spread(texts).toDF(name), {"profile": profile})
     outline = F.struct("profile.length", "profile.sketch").alias(f"{name}_outline")
-    keyed = profiled.select(name, outline, F.explode("profile.keys").alias("key"))
-    return keyed.withColumn("key", F.xxhash64("key"))
+    return profiled.select(name, outline, F.explode(F.array_distinct("profile.keys")).alias("key"))
 
 
 def candidate_pairs(firsts: DataFrame, seconds: DataFrame, threshold: float) -> DataFrame:

@@ -18,14 +18,19 @@ TILE_ROWS = 1024
 MAX_TILED_KEYS = 20_000
 
 
+def task_count(df: DataFrame) -> int:
+    """How many partitions keep the cluster busy: one per core, or more if it is set up so."""
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over all cores ahead of work that is heavy for its bytes.
+    """Deal rows out to all cores, evenly or by keys, ahead of work that is heavy for its bytes.
 
     Adaptive execution sizes partitions by bytes, and would leave such work to a few tasks.
     """
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return df.repartition(task_count(df), *keys)
 
 
 def lookup_join(

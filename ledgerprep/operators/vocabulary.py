@@ -4,7 +4,8 @@ A label that is a canonical name in lower case takes that name, with score 1. An
 takes the name of the candidate that scores highest, the earliest on ties.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerprep.functions.columns import with_evaluated
 from ledgerprep.functions.similarity import ratio
 from ledgerprep.operators.similarity_join import similar_pairs
-from ledgerprep.operators.skew import spread
+from ledgerprep.operators.skew import lookup_join, spread
 from ledgerprep.schema import HEADER_ALIASES
 
 DEFAULT_THRESHOLD = 0.7
@@ -43,41 +44,51 @@ BUILT_IN = tuple(
 Vocabulary = Sequence[Candidate] | DataFrame
 
 
-def best_matches(
-    labels: DataFrame, vocabulary: Vocabulary = BUILT_IN, threshold: float = DEFAULT_THRESHOLD
+def with_best_match(
+    labelled: DataFrame, vocabulary: Vocabulary = BUILT_IN, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """``label``, ``canonical_name`` and ``score`` for those of some distinct labels that match."""
-    threshold = max(threshold, _LOWEST_THRESHOLD)
-    labels = labels.select("label").where(F.col("label").isNotNull())
+    """Add the ``canonical_name`` and ``score`` for each row's ``label``; null without a match.
+
+    Scoring is slow, so give it distinct texts and not every occurrence of them.
+    """
     if isinstance(vocabulary, DataFrame):
         ordered = vocabulary.orderBy("alias_no").select("canonical_name", "candidate")
         rows = ordered.limit(MAX_SHIPPED_CANDIDATES + 1).collect()
         if len(rows) > MAX_SHIPPED_CANDIDATES:
-            return _best_by_join(labels, vocabulary, threshold)
+            labels = labelled.select("label").dropna().distinct()
+            return lookup_join(labelled, _best_by_join(labels, vocabulary, threshold), ["label"])
         vocabulary = [Candidate(*row) for row in rows]
-    matched = with_evaluated(spread(labels, "label"), {"best": _best_of(vocabulary, threshold)})
-    return matched.select("label", "best.*").where(F.col("score").isNotNull())
+    best = label_matcher(vocabulary, threshold)
+
+    @F.arrow_udf("canonical_name string, score double")
+    def best_match(labels: pa.Array) -> pa.Array:
+        fields = {"canonical_name": pa.string(), "score": pa.float64()}
+        return pa.array(map(cache(best), labels.to_pylist()), pa.struct(fields))
 
+    matched = with_evaluated(spread(labelled), {"best": best_match("label")})
+    return matched.select(*labelled.columns, "best.*")
 
-def _best_of(vocabulary: Sequence[Candidate], threshold: float) -> Column:
+
+def label_matcher(
+    vocabulary: Sequence[Candidate], threshold: float
+) -> Callable[[str | None], tuple[str | None, float | None]]:
+    """A function that gives the canonical name and score for one label, or two Nones."""
     exact_names = {name.lower(): name for name, _ in reversed(vocabulary)}
     spellings = [(name, spelling.lower().strip()) for name, spelling in vocabulary]
 
-    def best(label: str) -> tuple[str | None, float | None]:
+    def best(label: str | None) -> tuple[str | None, float | None]:
+        if label is None:
+            return None, None
         if label in exact_names:
             return exact_names[label], 1.0
-        text, best_name, best_score = label.lower().strip(), None, None
+        text, leader, lead = label.lower().strip(), None, None
         for name, spelling in spellings:
-            score = ratio(text, spelling, floor=best_score or threshold)
-            if score not in (None, best_score):
-                best_name, best_score = name, score
-        return best_name, best_score
-
-    def match_batch(labels: pa.Array) -> pa.Array:
-        fields = [("canonical_name", pa.string()), ("score", pa.float64())]
-        return pa.array(map(best, labels.to_pylist()), pa.struct(fields))
+            score = ratio(text, spelling, floor=lead or max(threshold, _LOWEST_THRESHOLD))
+            if score not in (None, lead):
+                leader, lead = name, score
+        return leader, lead
 
-    return F.arrow_udf(match_batch, "canonical_name string, score double")("label")
+    return best
 
 
 def _best_by_join(labels: DataFrame, vocabulary: DataFrame, threshold: float) -> DataFrame:
@@ -88,8 +99,9 @@ def _best_by_join(labels: DataFrame, vocabulary: DataFrame, threshold: float) ->
         )
 
     spellings = earliest_per(F.col("candidate"), "second")
+    searched_from = min(max(threshold, _LOWEST_THRESHOLD), 1.0)
     similar = (
-        similar_pairs(labels, spellings.select("second"), min(threshold, 1.0))
+        similar_pairs(labels, spellings.select("second"), searched_from)
         .where(F.col("score") >= threshold)
         .join(spellings, "second")
         .selectExpr("first AS label", "alias_no", "canonical_name", "score", "false AS is_exact")
@@ -101,5 +113,6 @@ def _best_by_join(labels: DataFrame, vocabulary: DataFrame, threshold: float) ->
     return (
         similar.unionByName(exact)
         .groupBy("label")
-        .agg(F.max_by("canonical_name", merit).alias("canonical_name"), F.max("score").alias("score"))
+        .agg(F.max_by(F.struct("canonical_name", "score"), merit).alias("best"))
+        .select("label", "best.*")
     )

@@ -12,8 +12,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ledgerprep.session import temporary_settings
 from ledgerprep.sources.store import TableStore
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Rows may be months late, so state never expires and does not belong on the heap. These settings
+# apply only where the session has not made its own choice.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _STREAM = "stream"
 
 
@@ -22,8 +29,8 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger)
-    # Rows may be months late, so state never expires and does not belong on the heap.
-    with temporary_settings(spark, {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKS_DB)}):
+    settings = {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
+    with temporary_settings(spark, settings):
         return writer.start()
 
 

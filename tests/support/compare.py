@@ -1,5 +1,6 @@
 """Comparing results as bags of rows, with each other or with a DuckDB statement."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable
 from types import ModuleType
@@ -53,4 +54,5 @@ def evaluate(spark, expression: Column, values: list, arrow_type=pa.string()) ->
 def final_plan(df: DataFrame) -> str:
     """The physical plan that a DataFrame ends up running."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(?:\1 .*\n)*", "", plan)

@@ -11,6 +11,7 @@ from ledgerprep.operators.formatting import format_numbers
 from ledgerprep.operators.repair import repair_missing
 from ledgerprep.queries import balances, checks, dates, profiles, repairs, rows
 from ledgerprep.schema import AMOUNT, ENTRY, LINE_NUMBER
+from ledgerprep.session import temporary_settings
 from ledgerprep.sources.tables import load_table
 from ledgerprep.sources.workspace import materialise, shared_root
 from tests.support.compare import final_plan
@@ -30,7 +31,8 @@ def test_cleaning_is_lazy_and_needs_neither_shuffle_nor_python(spark, awkward_di
 
 def test_a_filter_after_cleaning_reaches_the_scan(spark, awkward_dir):
     df = cleaned(load_table(spark, awkward_dir, "journal_lines")).where("extract_id = 5")
-    assert "PushedFilters: [IsNotNull(extract_id)" in final_plan(df)
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        assert re.search(r"PushedFilters: [^]]*EqualTo\(extract_id,5\)", final_plan(df))
 
 
 def test_the_balance_check_reads_two_columns_and_shuffles_once(spark, awkward_dir):

@@ -48,7 +48,8 @@ def test_split_scans_equal_plain_windows(skewed):
         F.max("rare").over(group.orderBy("id").rowsBetween(Window.unboundedPreceding, -1)),
         F.min("rare").over(group.orderBy(F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)),
     )
-    assert_rows(scanned.drop(ordered.PIECE), expected.collect())
+    found = scanned.select(*skewed.columns, "so_far", "total", "before", "after")
+    assert_rows(found, expected.collect())
     assert pieces.groupBy(ordered.PIECE).count().agg(F.max("count")).first()[0] < 15_000
 
 

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerprep.functions.blocking import key_maker
+from ledgerprep.functions.blocking import profile_texts
 from ledgerprep.functions.similarity import ratio, similarity
 from ledgerprep.operators.similarity_join import candidate_pairs, similar_pairs
 from ledgerprep.queries import chart
@@ -41,14 +41,15 @@ def test_similarity_column(spark):
 
 @pytest.mark.parametrize("threshold", THRESHOLDS)
 def test_similar_texts_always_share_a_key(threshold):
-    draw, keys, checked = random.Random(1), key_maker(threshold), 0
+    draw, checked = random.Random(1), 0
     for _ in range(3000):
         length = draw.choice([draw.randrange(12), draw.randrange(70), draw.randrange(260)])
         text = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz_é金", k=length))
         other = misspell(text, draw, draw.randrange(2 + int(3 * length * (1 - threshold))))
         if ratio(text, other, threshold):
             checked += 1
-            assert keys(text) & keys(other), (text, other)
+            one, another = profile_texts([text, other], threshold)
+            assert set(one["keys"]) & set(another["keys"]), (text, other)
     assert checked > 1000
 
 
