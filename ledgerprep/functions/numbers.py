@@ -59,7 +59,7 @@ def money_or_zero(column: ColumnOrName) -> Column:
 def to_integer(column: ColumnOrName) -> Column:
     """The number in a cell, cut toward zero to 64 bits, or null if it is malformed or too large.
 
-    The cut is made in the digits, since a cast through double or decimal would round first.
+    The cut is made in the digits, since a cast through double or decimal is not exact.
     """
     text = as_text(column)
     sign, whole, fraction, exponent = (

@@ -26,14 +26,16 @@ class Predictions(NamedTuple):
 
 
 def train_and_predict(examples: DataFrame, key: str, predicted: str) -> Predictions:
-    """Learn ``label`` from ``tokens``, and predict it for unlabelled and held-out rows.
+    """Learn ``label`` from ``tokens``, and predict it for held-out and unlabelled rows.
 
-    Labelled rows with ``hold_out`` set take no part in training. The result has the columns
-    ``key``, ``held_out`` and ``predicted``, which is null only if nothing was left to train on.
+    Labelled rows with ``hold_out`` set take no part in training, and rows without ``has_content``
+    are not predicted. The result has the columns ``key``, ``held_out`` and ``predicted``, which
+    is null only if nothing was left to train on.
     """
     labelled = F.col("label").isNotNull()
     is_training = labelled & ~F.col("hold_out")
-    training, targets = examples.where(is_training), examples.where(~is_training)
+    training = examples.where(is_training)
+    targets = examples.where(~is_training & F.col("has_content"))
 
     indexer = StringIndexer(inputCol="label", outputCol="class").fit(training)
     if len(labels := indexer.labels) < 2:

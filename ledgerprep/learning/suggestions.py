@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerprep.functions.columns import ColumnOrName, as_column
 from ledgerprep.functions.text import is_filled, tidy_code
 from ledgerprep.learning.classifier import Predictions, train_and_predict
-from ledgerprep.operators.empty_rows import drop_empty_rows
+from ledgerprep.operators.empty_rows import has_content
 from ledgerprep.schema import (
     ACCOUNT,
     AMOUNT,
@@ -33,7 +33,7 @@ def _tokens(**groups: Column) -> Column:
     def tagged(tag: str, values: Column) -> Column:
         return F.transform(F.coalesce(values, F.array()), lambda v: F.concat_ws(":", F.lit(tag), v))
 
-    return F.concat(*(tagged(tag, values) for tag, values in groups.items())).alias("tokens")
+    return F.concat(*(tagged(tag, values) for tag, values in groups.items()))
 
 
 def _words(text: ColumnOrName) -> Column:
@@ -53,6 +53,12 @@ def _side(amount: ColumnOrName) -> Column:
     return F.when(text.rlike(r"\d"), F.when(is_credit, "credit").otherwise("debit"))
 
 
+def _line_examples(lines: DataFrame, label: Column, tokens: Column, hold_out: Column) -> DataFrame:
+    return lines.withColumns(
+        {"label": label, "tokens": tokens, "hold_out": hold_out, "has_content": has_content(lines)}
+    )
+
+
 def suggest_header_names(headers: DataFrame, hold_out: Column) -> Predictions:
     """Learn ``confirmed_name`` from a column's header and from what its sample values look like."""
     letters = F.regexp_replace(F.lower("header_text"), r"[^\p{L}\p{N}]+", "")
@@ -63,8 +69,9 @@ def suggest_header_names(headers: DataFrame, hold_out: Column) -> Predictions:
         shape=F.transform("sample_values", lambda value: _shape(value)),
         word=_words(F.array_join("sample_values", " ")),
     )
-    examples = headers.select(
-        "sample_id", F.col("confirmed_name").alias("label"), hold_out.alias("hold_out"), tokens
+    label = F.col("confirmed_name")
+    examples = headers.withColumns(
+        {"label": label, "tokens": tokens, "hold_out": hold_out, "has_content": F.lit(True)}
     )
     return train_and_predict(examples, "sample_id", "predicted_name")
 
@@ -79,9 +86,7 @@ def suggest_sources(lines: DataFrame, hold_out: Column) -> Predictions:
         line_word=_words(LINE_DESCRIPTION),
     )
     label = F.when(is_filled(SOURCE), tidy_code(SOURCE))
-    examples = drop_empty_rows(lines).select(
-        "line_id", label.alias("label"), hold_out.alias("hold_out"), tokens
-    )
+    examples = _line_examples(lines, label, tokens, hold_out)
     return train_and_predict(examples, "line_id", "predicted_source")
 
 
@@ -96,7 +101,5 @@ def suggest_account_groups(lines: DataFrame, hold_out: Column) -> Predictions:
         size=F.array(whole_digits.cast("string")),
     )
     group = F.regexp_extract(ACCOUNT, r"^ *(\d{4})", 1)
-    examples = drop_empty_rows(lines).select(
-        "line_id", F.when(group != "", group).alias("label"), hold_out.alias("hold_out"), tokens
-    )
+    examples = _line_examples(lines, F.when(group != "", group), tokens, hold_out)
     return train_and_predict(examples, "line_id", "predicted_group")

@@ -87,4 +87,5 @@ def unusual_journals(lines: DataFrame, min_score: float = 3.5, min_peers: int =
         .select(*journals.columns, "largest.*")
         .where(F.col("score") >= min_score)
     )
-    return with_rank(deviating, [], -F.col("score"), [ENTRY], "score_rank")
+    as_one_group = deviating.withColumn("group", F.lit("all"))
+    return with_rank(as_one_group, ["group"], -F.col("score"), [ENTRY], "score_rank").drop("group")

@@ -179,7 +179,7 @@ def trial_balance(lines: DataFrame) -> DataFrame:
 
 
 def linked_journal_groups(lines: DataFrame) -> DataFrame:
-    """Journals chained together by shared document references, with their group's total.
+    """Journals chained together by the documents they share, with their group's total.
 
     A group that sums to zero is one posting split over several entry numbers.
     """

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerprep.functions.text import comparable, is_filled, tidy_code
 from ledgerprep.operators.keyed_table import KEY
 from ledgerprep.operators.similarity_join import candidate_pairs, score_pairs
-from ledgerprep.operators.skew import lookup_join, tiled_join
+from ledgerprep.operators.skew import lookup_join, spread, tiled_join
 from ledgerprep.schema import ACCOUNT, ACCOUNT_NAME, ENTRY
 from ledgerprep.sources.workspace import materialise
 
@@ -32,7 +32,7 @@ def account_name_scores(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """How alike each name posted under an account number is to the chart's description."""
     names = lines.select(ACCOUNT, ACCOUNT_NAME).where(F.col(ACCOUNT_NAME).isNotNull()).distinct()
     described = accounts.where(F.col("description").isNotNull())
-    pairs = names.join(described, F.col(ACCOUNT) == F.col(KEY))
+    pairs = spread(names.join(described, F.col(ACCOUNT) == F.col(KEY)))
     return score_pairs(pairs, ACCOUNT_NAME, "description").select(ACCOUNT, ACCOUNT_NAME, "score")
 
 

@@ -68,7 +68,7 @@ def null_findings(counts: DataFrame) -> DataFrame:
 
 
 def check_required(df: DataFrame) -> DataFrame:
-    """Count the nulls in each critical column that ``df`` has, and test for a fiscal year column."""
+    """Count the nulls in each critical column that ``df`` has; look for a fiscal year column."""
     return required_findings(df.agg(*null_counts(df.columns)))
 
 

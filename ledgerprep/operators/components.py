@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerprep.operators.skew import lookup_join
-from ledgerprep.sources.workspace import materialise, materialise_counted
+from ledgerprep.sources.workspace import materialise, materialise_observed
 
 # Once no more links than this are left, one task resolves them sooner than another pass would.
 LINKS_PER_TASK = 200_000
@@ -29,8 +29,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     renamings = []
     for seed in count():
         ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links, remaining = materialise_counted(ordered.where("a != b").distinct())
-        if remaining <= links_per_task:
+        links, left = materialise_observed(ordered.where("a != b").distinct(), links=F.count("*"))
+        if left["links"] <= links_per_task:
             break
         renaming = materialise(_smallest_neighbours(links, seed))
         renamings.append(renaming)

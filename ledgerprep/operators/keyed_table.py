@@ -27,11 +27,14 @@ class Applied(NamedTuple):
 
 
 def _against(table: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each request once, with whether it is complete and what the table holds for its number."""
+    """Each request once, with whether it is complete and the table's row for its number.
+
+    Every operation joins the requests only here, so that a hot number's partition can be split.
+    """
     is_complete = F.col(KEY).isNotNull() & F.col("description").isNotNull()
     once = requests.select("request_id", KEY, is_complete.alias("is_complete")).distinct()
-    stored = table.select(KEY, F.col("description").alias("stored"), F.lit(True).alias("exists"))
-    return lookup_join(once, stored, [KEY]).fillna(False, ["exists"])
+    joined = lookup_join(once, table.withColumn("exists", F.lit(True)), [KEY])
+    return joined.fillna(False, ["exists"])
 
 
 def _outcomes(requests: DataFrame, status: Column, *more: Column) -> DataFrame:
@@ -46,7 +49,7 @@ def list_records(table: DataFrame) -> DataFrame:
 def lookup(table: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer each request with ``found`` and the description, or with ``not_found``."""
     status = F.when(F.col("exists"), "found").otherwise("not_found")
-    return _outcomes(_against(table, requests), status, F.col("stored").alias("description"))
+    return _outcomes(_against(table, requests), status, F.col("description"))
 
 
 def insert(table: DataFrame, requests: DataFrame) -> Applied:
@@ -66,10 +69,9 @@ def insert(table: DataFrame, requests: DataFrame) -> Applied:
         .when(F.col("request_id") == F.col("winner"), "created")
         .otherwise("conflict")
     )
-    answered = lookup_join(_against(table, requests), created, [KEY])
-    final = F.coalesce("description", "stored").alias("final_description")
-    grown = list_records(table).unionByName(list_records(created))
-    return Applied(grown, _outcomes(answered, status, final))
+    grown = list_records(table).unionByName(created, allowMissingColumns=True)
+    final = F.col("description").alias("final_description")
+    return Applied(list_records(grown), _outcomes(_against(grown, requests), status, final))
 
 
 def update(table: DataFrame, requests: DataFrame) -> Applied:
@@ -91,7 +93,7 @@ def update(table: DataFrame, requests: DataFrame) -> Applied:
         .when(~F.col("is_complete"), "invalid")
         .otherwise("updated")
     )
-    final = F.col("stored").alias("final_description")
+    final = F.col("description").alias("final_description")
     return Applied(updated, _outcomes(_against(updated, requests), status, final))
 
 
@@ -100,8 +102,7 @@ def delete(table: DataFrame, requests: DataFrame) -> Applied:
     first = requests.groupBy(KEY).agg(
         F.min_by("request_id", F.struct(*REQUEST_ORDER)).alias("winner")
     )
-    succeeds = F.col("exists") & (F.col("request_id") == F.col("winner"))
-    answered = lookup_join(_against(table, requests), first, [KEY])
+    deleted = first.join(table, KEY, "left_semi")
     remaining = list_records(table).join(first, KEY, "left_anti")
-    status = F.when(succeeds, "deleted").otherwise("not_found")
-    return Applied(remaining, _outcomes(answered, status))
+    status = F.when(F.col("request_id") == F.col("winner"), "deleted").otherwise("not_found")
+    return Applied(remaining, _outcomes(_against(deleted, requests), status))

@@ -11,7 +11,7 @@ from ledgerprep.operators.headers import with_labels
 from ledgerprep.operators.similarity_join import candidate_pairs, score_pairs
 from ledgerprep.operators.skew import lookup_join
 from ledgerprep.operators.vocabulary import BUILT_IN, DEFAULT_THRESHOLD, Vocabulary, with_best_match
-from ledgerprep.sources.workspace import materialise, materialise_counted
+from ledgerprep.sources.workspace import materialise, materialise_observed
 
 
 def _distinct_labels(headers: DataFrame) -> DataFrame:
@@ -59,12 +59,13 @@ def expand_aliases(
     for step in count(1):
         # A label next to one named in an earlier step would have been named already.
         offers = links.join(newest.selectExpr("label AS neighbour", "canonical_name"), "neighbour")
-        newest, new_labels = materialise_counted(
+        reached = (
             offers.join(named, "label", "left_anti")
             .groupBy("label")
             .agg(closest.alias("canonical_name"), F.lit(step).alias("round_no"))
         )
-        if not new_labels:
+        newest, found = materialise_observed(reached, labels=F.count("*"))
+        if not found["labels"]:
             break
         named = named.unionByName(newest)
     return labels.select("label").join(named, "label", "left")

@@ -1,8 +1,8 @@
-"""Running totals and previous or next values in groups too large for one task.
+"""Running totals, ranks and previous or next values in groups too large for one task.
 
-A plain window sends a whole group to one task. Here the rows are first cut into ranges of equal
-size, called pieces. Windows run within a piece, and the few groups that cross a cut learn the
-rest from one summary row per piece.
+A plain window sends a whole group to one task. Here the rows of crowded groups are first cut into
+ranges of equal size, called pieces. Windows run within a piece, and what the group's other pieces
+contribute is carried in from one summary row per piece.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from ledgerprep.operators.skew import lookup_join, task_count
 from ledgerprep.sources.workspace import materialise
 
+# A group of up to this many rows is never worth cutting.
+MAX_WHOLE_GROUP_ROWS = 20_000
+
 PIECE = "_piece"
+_IS_CUT = "_is_cut"
 _PLACED = "_placed"
 
 
@@ -51,6 +55,10 @@ def following(value: Column) -> Scan:
     return Scan("following", value)
 
 
+def _fold(scan: Scan, value: Column) -> Column:
+    return F.sum(value) if scan.adds else F.last(value, ignorenulls=True)
+
+
 def _rows_until(end: int, scan: Scan, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     direction = F.desc if scan.kind == "following" else F.asc
     ordered = Window.partitionBy(*keys).orderBy(*map(direction, order))
@@ -66,7 +74,7 @@ def _one_task_each(pieces: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and sorted by ``order``, which must be unique within a group.
+    """Rows grouped by one or more ``keys`` and sorted by ``order``, which is unique in a group.
 
     Null is a key like any other, and sorts first.
     """
@@ -75,32 +83,54 @@ class OrderedGroups:
     order: Sequence[str]
 
     def split(self, df: DataFrame) -> DataFrame:
-        """Cut the rows into pieces for :meth:`scan`. This runs a job.
+        """Prepare rows for :meth:`scan` by cutting the crowded groups, if any. This runs jobs.
 
-        Spark picks the cuts from a sample, so they are written down to hold for every later use.
+        As many groups as there are tasks can be cut, the largest first. No other can then hold
+        more than a task's fair share of the rows.
         """
-        ranges = df.repartitionByRange(*self.keys, *self.order)
-        return materialise(ranges.withColumn(PIECE, F.spark_partition_id()))
+        rows, tasks = materialise(df), task_count(df)
+        sizes = rows.groupBy(*self.keys).agg(F.count("*").alias("_size"))
+        crowded = sizes.where(F.col("_size") > MAX_WHOLE_GROUP_ROWS)
+        if crowded.isEmpty():
+            return rows
+        largest = materialise(crowded.orderBy(F.desc("_size")).limit(tasks))
+        sized = lookup_join(rows, F.broadcast(largest), self.keys)
+        cut, whole = sized.where("_size IS NOT NULL"), sized.where("_size IS NULL")
+
+        # Spark picks the cuts from a sample, so they are written down to hold for every later use.
+        ranges = cut.repartitionByRange(tasks, *self.keys, *self.order)
+        pieces = materialise(ranges.withColumn(PIECE, F.spark_partition_id()))
+        one_piece_each = whole.withColumn(PIECE, F.pmod(F.hash(*self.keys), tasks))
+        return (
+            pieces.withColumn(_IS_CUT, F.lit(True))
+            .unionByName(one_piece_each.withColumn(_IS_CUT, F.lit(False)))
+            .drop("_size")
+        )
 
-    def scan(self, pieces: DataFrame, **scans: Scan) -> DataFrame:
+    def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan to split rows, which may have been filtered or scanned since."""
-        within = [*self.keys, PIECE]
-        # Only the first and last group of a piece can cross a cut, which bounds the broadcast.
-        carried = F.broadcast(self._carried(pieces, scans))
-        joined = lookup_join(_one_task_each(pieces), carried, within)
+        if PIECE not in rows.columns:
+            return rows.withColumns({name: self._within(self.keys, s) for name, s in scans.items()})
+
+        piece = [*self.keys, _IS_CUT, PIECE]
+        # One row per piece of a cut group makes at most two per task, which bounds the broadcast.
+        carried = F.broadcast(self._carried(rows.where(_IS_CUT), scans))
 
-        def result(scan: Scan, carried: Column) -> Column:
-            if not scan.adds:
-                before = _rows_until(-1, scan, within, self.order)
-                return F.coalesce(F.last(scan.value, ignorenulls=True).over(before), carried)
-            end = Window.currentRow if scan.kind == "running_sum" else Window.unboundedFollowing
-            own = F.sum(scan.value).over(_rows_until(end, scan, within, self.order))
-            return own + F.coalesce(carried, F.lit(0))
+        def completed(name: str, scan: Scan) -> Column:
+            own = self._within(piece, scan)
+            return own + F.coalesce(name, F.lit(0)) if scan.adds else F.coalesce(own, name)
 
-        return joined.withColumns({name: result(scan, F.col(name)) for name, scan in scans.items()})
+        joined = lookup_join(_one_task_each(rows), carried, piece)
+        return joined.withColumns({name: completed(name, scan) for name, scan in scans.items()})
+
+    def _within(self, partition: Sequence[str], scan: Scan) -> Column:
+        """A scan as a plain window function."""
+        end = {"running_sum": Window.currentRow, "group_sum": Window.unboundedFollowing}
+        window = _rows_until(end.get(scan.kind, -1), scan, partition, self.order)
+        return _fold(scan, scan.value).over(window)
 
     def _carried(self, pieces: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        """For each piece of a group that has several, what the other pieces contribute."""
+        """For each piece, what the other pieces of its group contribute."""
 
         def summary(scan: Scan) -> Column:
             if scan.adds:
@@ -108,21 +138,15 @@ class OrderedGroups:
             outermost = F.min_by if scan.kind == "following" else F.max_by
             return outermost(scan.value, F.when(scan.value.isNotNull(), F.struct(*self.order)))
 
-        group = Window.partitionBy(*self.keys)
-
         def from_others(scan: Scan, own: Column) -> Column:
             if scan.kind == "group_sum":
-                return F.sum(own).over(group) - own
-            carry = F.sum(own) if scan.adds else F.last(own, ignorenulls=True)
-            return carry.over(_rows_until(-1, scan, self.keys, [PIECE]))
+                return F.sum(own).over(Window.partitionBy(*self.keys)) - own
+            return _fold(scan, own).over(_rows_until(-1, scan, self.keys, [PIECE]))
 
         return (
-            pieces.groupBy(*self.keys, PIECE)
+            pieces.groupBy(*self.keys, _IS_CUT, PIECE)
             .agg(*(summary(scan).alias(name) for name, scan in scans.items()))
-            .withColumn("_pieces", F.count("*").over(group))
-            .where("_pieces > 1")
             .withColumns({name: from_others(scan, F.col(name)) for name, scan in scans.items()})
-            .drop("_pieces")
         )
 
 

@@ -4,6 +4,8 @@ The input has one row per line of a file: ``extract_id``, ``line_no`` and ``line
 are found by aggregation and joined back, so the lines of a large file stay spread over tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,6 @@ from ledgerprep.functions.csv_fields import (
 )
 from ledgerprep.operators.currencies import only_currency_of_group
 from ledgerprep.operators.dates import parse_journal_dates
-from ledgerprep.operators.empty_rows import EMPTY_FLAG
 from ledgerprep.operators.headers import match_headers, missing_required, strongest_claim
 from ledgerprep.operators.repair import coerce_amount, derive_period, fill_unknown
 from ledgerprep.operators.skew import lookup_join
@@ -133,37 +134,40 @@ def extract_layouts(
     )
 
 
-def conform_rows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Each data line as the journal's text cells, null where its extract lacks the column.
+def conform_rows(lines: DataFrame, layouts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each data line with content as the journal's text cells, null where the extract lacks one.
 
-    ``is_empty_row`` is judged on all fields of the line, whether or not they were matched.
+    Content is looked for in all fields of a line, matched or not. ``keep`` names columns of the
+    layouts to hand on.
     """
     names = F.lit(list(CANONICAL_NAMES.values()))
     slots = F.transform(names, lambda name: F.try_element_at("positions", name)).alias("slots")
-    rows = _data_lines(lines, layouts.select("extract_id", "header_line_no", "header_width", slots))
-    cells = F.slice(field_texts("line_text"), 1, F.col("header_width"))
-    return with_evaluated(rows, {"cells": cells}).selectExpr(
-        "extract_id",
-        "line_no",
-        *(f"nullif(get(cells, slots[{index}]), '') AS {cell}" for index, cell in enumerate(CELLS)),
-        f"trim(array_join(cells, '')) = '' AS {EMPTY_FLAG}",
+    guide = layouts.select("extract_id", "header_line_no", "header_width", slots, *keep)
+    fields = F.slice(field_texts("line_text"), 1, F.col("header_width"))
+    cells = (f"nullif(get(fields, slots[{slot}]), '') AS {cell}" for slot, cell in enumerate(CELLS))
+    return (
+        with_evaluated(_data_lines(lines, guide), {"fields": fields})
+        .where("trim(array_join(fields, '')) != ''")
+        .selectExpr("extract_id", "line_no", *cells, *keep)
     )
 
 
-def clean_per_extract(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Parse and repair conformed rows as if each extract were loaded alone.
+def clean_extracts(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Conform, parse and repair the lines of each extract as if it were loaded alone.
 
     A column that an extract lacks stays null, and its currency is decided by its own rows.
     """
-    repaired_cells = (PERIOD, AMOUNT, CURRENCY, SOURCE, PREPARER)
-    codes = rows.groupBy("extract_id").agg(only_currency_of_group().alias("only_code"))
-    facts = layouts.join(codes, "extract_id").select(
-        "extract_id",
-        F.coalesce("only_code", F.when(has_column(UNIT), CURRENCY_MARKER)).alias("currency_fill"),
-        *(has_column(cell).alias(f"has_{cell}") for cell in repaired_cells),
+    codes = (
+        conform_rows(lines, layouts.where(has_column(CURRENCY)))
+        .groupBy("extract_id")
+        .agg(only_currency_of_group().alias("only_code"))
     )
+    repaired_cells = (PERIOD, AMOUNT, CURRENCY, SOURCE, PREPARER)
+    facts = {f"has_{cell}": has_column(cell) for cell in repaired_cells}
+    facts["currency_fill"] = F.coalesce("only_code", F.when(has_column(UNIT), CURRENCY_MARKER))
+    with_facts = layouts.join(codes, "extract_id", "left").withColumns(facts)
     return (
-        parse_journal_dates(lookup_join(rows, facts, ["extract_id"]))
+        parse_journal_dates(conform_rows(lines, with_facts, keep=list(facts)))
         .withColumn(CURRENCY, F.coalesce(CURRENCY, "currency_fill"))
         .transform(derive_period)
         .transform(coerce_amount)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerprep.operators import keyed_table, request_log
 from ledgerprep.plans.results import JobResult, finish
+from ledgerprep.session import run_together
 from ledgerprep.sources.outputs import write_table
 from ledgerprep.sources.store import TableStore
 
@@ -23,8 +24,12 @@ BULK_OPERATIONS: dict[str, Callable[[DataFrame, DataFrame], keyed_table.Applied]
 def apply_verb(accounts: DataFrame, requests: DataFrame, verb: str, output_dir: str) -> JobResult:
     """Apply the requests of one verb; write the new ``accounts`` and return the ``outcomes``."""
     applied = BULK_OPERATIONS[verb](accounts, requests.where(F.col("verb") == verb))
-    write_table(applied.table, f"{output_dir}/accounts")
-    return finish(write_table(applied.outcomes, f"{output_dir}/outcomes"), output_dir)
+    _, outcomes = run_together(
+        accounts.sparkSession,
+        lambda: write_table(applied.table, f"{output_dir}/accounts"),
+        lambda: write_table(applied.outcomes, f"{output_dir}/outcomes"),
+    )
+    return finish(outcomes, output_dir)
 
 
 def replay_requests(
@@ -39,6 +44,9 @@ def replay_requests(
         accounts = store.read(ACCOUNTS) if store.has_table(ACCOUNTS) else opening_accounts
         served = request_log.served_log(accounts, requests)
         with store.batch(log_name):
-            store.overwrite(ACCOUNTS, request_log.final_table(served))
-            store.append(REFUSED_REQUESTS, request_log.refused_requests(served))
+            run_together(
+                store.spark,
+                lambda: store.overwrite(ACCOUNTS, request_log.final_table(served)),
+                lambda: store.append(REFUSED_REQUESTS, request_log.refused_requests(served)),
+            )
     return store.read(ACCOUNTS)

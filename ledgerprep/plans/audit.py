@@ -7,6 +7,7 @@ from ledgerprep.operators.checks import with_hold_reasons
 from ledgerprep.operators.empty_rows import drop_empty_rows, row_counts
 from ledgerprep.operators.repair import repair_log, repair_missing
 from ledgerprep.plans.results import JobResult, finish
+from ledgerprep.session import run_together
 from ledgerprep.sources.outputs import write_table
 
 
@@ -22,9 +23,11 @@ def quarantine(lines: DataFrame, output_dir: str) -> JobResult:
         .observe(written, F.count_if(~is_held).alias("accepted"), F.count_if(is_held).alias("held"))
         .withColumn("verdict", F.when(is_held, "held").otherwise("accepted"))
     )
-    stored = write_table(judged, f"{output_dir}/lines", partition_by=["verdict"])
-
-    read = lines.agg(*row_counts(lines)).first()
+    stored, read = run_together(
+        lines.sparkSession,
+        lambda: write_table(judged, f"{output_dir}/lines", partition_by=["verdict"]),
+        lambda: lines.agg(*row_counts(lines)).first(),
+    )
     counts = {**written.get, "empty": read.rows_in - read.rows_out}
     if sum(counts.values()) != read.rows_in:
         raise RuntimeError(f"read {read.rows_in} rows but accounted for {counts}")
@@ -34,5 +37,9 @@ def quarantine(lines: DataFrame, output_dir: str) -> JobResult:
 
 def repair_with_log(lines: DataFrame, output_dir: str) -> JobResult:
     """Write the repaired ``journal`` and, beside it, the ``repair_log``, which is returned."""
-    write_table(repair_missing(lines), f"{output_dir}/journal")
-    return finish(write_table(repair_log(lines), f"{output_dir}/repair_log"), output_dir)
+    _, log = run_together(
+        lines.sparkSession,
+        lambda: write_table(repair_missing(lines), f"{output_dir}/journal"),
+        lambda: write_table(repair_log(lines), f"{output_dir}/repair_log"),
+    )
+    return finish(log, output_dir)

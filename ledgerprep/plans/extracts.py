@@ -1,17 +1,10 @@
 """The job that turns many CSV extracts with differing headers into one typed journal table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerprep.operators.balances import unbalanced_journals
 from ledgerprep.operators.checks import null_counts
-from ledgerprep.operators.empty_rows import EMPTY_FLAG
-from ledgerprep.operators.raw_extracts import (
-    clean_per_extract,
-    conform_rows,
-    extract_layouts,
-    has_column,
-)
+from ledgerprep.operators.raw_extracts import clean_extracts, extract_layouts, has_column
 from ledgerprep.operators.vocabulary import BUILT_IN, DEFAULT_THRESHOLD, Vocabulary
 from ledgerprep.plans.results import JobResult, finish
 from ledgerprep.schema import AMOUNT, CRITICAL_CELLS, ENTRY, FISCAL_YEAR
@@ -32,8 +25,7 @@ def normalise_extracts(
     and ``unbalanced_journals``. The last two skip what an extract has no column for.
     """
     layouts = materialise(extract_layouts(lines, vocabulary, threshold))
-    rows = conform_rows(lines, layouts).where(~F.col(EMPTY_FLAG))
-    journal = write_table(clean_per_extract(rows, layouts), f"{output_dir}/journal")
+    journal = write_table(clean_extracts(lines, layouts), f"{output_dir}/journal")
 
     headers = layouts.select(
         "extract_id",

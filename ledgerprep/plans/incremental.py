@@ -7,7 +7,9 @@ from ledgerprep.functions.numbers import money_or_zero
 from ledgerprep.functions.text import all_filled
 from ledgerprep.operators.empty_rows import drop_empty_rows
 from ledgerprep.schema import AMOUNT, ENTRY, FISCAL_YEAR, LINE_NUMBER, UNIT
+from ledgerprep.session import run_together
 from ledgerprep.sources.store import TableStore
+from ledgerprep.sources.workspace import materialise_observed
 
 JOURNAL = "journal"
 FINISHED_EXTRACTS = "finished_extracts"
@@ -23,17 +25,25 @@ def load_new_extracts(lines: DataFrame, store: TableStore) -> None:
     Extracts must arrive whole. Their lines and the record that they are finished become visible
     together, so a stop can neither lose nor double a line. Empty rows are left out.
     """
+    sizes = lines.groupBy("extract_id").agg(F.count("*").alias("rows_read"))
     if store.has_table(FINISHED_EXTRACTS):
-        lines = lines.join(store.read(FINISHED_EXTRACTS), "extract_id", "left_anti")
-        lowest, highest = lines.agg(F.min("extract_id"), F.max("extract_id")).first()
-        if lowest is None:
+        sizes, new = materialise_observed(
+            sizes.join(store.read(FINISHED_EXTRACTS), "extract_id", "left_anti"),
+            lowest=F.min("extract_id"),
+            highest=F.max("extract_id"),
+        )
+        if new["lowest"] is None:
             return
         # The range reaches the scan, which can then skip the files of earlier runs.
-        lines = lines.where(F.col("extract_id").between(lowest, highest))
+        in_range = lines.where(F.col("extract_id").between(new["lowest"], new["highest"]))
+        lines = in_range.join(sizes, "extract_id", "left_semi").select(*lines.columns)
+    kept = drop_empty_rows(lines).withColumn(AMOUNT, money_or_zero(AMOUNT))
     with store.batch("load_new_extracts"):
-        store.append(JOURNAL, drop_empty_rows(lines).withColumn(AMOUNT, money_or_zero(AMOUNT)))
-        sizes = lines.groupBy("extract_id").agg(F.count("*").alias("rows_read"))
-        store.append(FINISHED_EXTRACTS, sizes)
+        run_together(
+            store.spark,
+            lambda: store.append(JOURNAL, kept),
+            lambda: store.append(FINISHED_EXTRACTS, sizes),
+        )
 
 
 def load_report(store: TableStore) -> DataFrame:
@@ -50,15 +60,18 @@ def merge_lines(batch: DataFrame, store: TableStore, batch_name: str) -> None:
     """Upsert a batch of lines, so that each key keeps its latest export and counts its versions.
 
     Lines with a blank entry or line number go to a side table. A batch whose name the store
-    knows is skipped. Buckets go by unit and year, so closed years are not rewritten.
+    knows is skipped.
     """
     if store.has_batch(batch_name):
         return
     has_key = all_filled([ENTRY, LINE_NUMBER])
+    keyed = batch.where(has_key).withColumn("versions", F.lit(1).cast("bigint"))
     with store.batch(batch_name):
-        keyed = batch.where(has_key).withColumn("versions", F.lit(1).cast("bigint"))
-        store.merge(LATEST_LINES, keyed, [UNIT, FISCAL_YEAR], _latest_versions)
-        store.append(UNKEYED_LINES, batch.where(~has_key))
+        run_together(
+            store.spark,
+            lambda: store.merge(LATEST_LINES, keyed, LINE_KEY, _latest_versions),
+            lambda: store.append(UNKEYED_LINES, batch.where(~has_key)),
+        )
 
 
 def _latest_versions(lines: DataFrame) -> DataFrame:

@@ -145,7 +145,9 @@ def normalise(
     """
     raw = read_csv(spark, input_path, **(csv_options or {}))
     lines = with_field_names(conform_columns(raw, threshold=threshold))
-    currency = only_currency(empty_rows.drop_empty_rows(lines)) if CURRENCY in lines.columns else None
+    # Looked up apart from the observed rows below, which would otherwise be counted twice.
+    kept = empty_rows.drop_empty_rows(lines)
+    currency = only_currency(kept) if CURRENCY in lines.columns else None
 
     rows, nulls = Observation(), Observation()
     repaired = (

@@ -4,9 +4,11 @@ import json
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from ledgerprep.session import run_together
 from ledgerprep.sources.folders import Folder
 from ledgerprep.sources.outputs import write_json_records
 
@@ -29,10 +31,9 @@ def finish(
     reports: Mapping[str, DataFrame] | None = None,
 ) -> JobResult:
     """Store each report as JSON records in a folder of its name, and counts in ``counts.json``."""
-    stored = {
-        name: write_json_records(report, f"{output_dir}/{name}")
-        for name, report in (reports or {}).items()
-    }
+    reports = reports or {}
+    writes = (partial(write_json_records, df, f"{output_dir}/{n}") for n, df in reports.items())
+    stored = dict(zip(reports, run_together(rows.sparkSession, *writes)))
     if counts:
         Folder(rows.sparkSession, output_dir).publish_text("counts.json", json.dumps(counts))
     log.info("finished %s: counts %s, reports %s", output_dir, counts or {}, list(stored))

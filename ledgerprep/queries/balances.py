@@ -16,7 +16,8 @@ from ledgerprep.sources.tables import load_table
 
 _IS_ZEROED = f"{as_money('functional_amount')} IS NULL"
 _TOTAL_IF_ALL_FIT = f"""
-if(bool_or({_IS_ZEROED} AND {as_double("functional_amount")} IS NOT NULL), NULL, sum(amount))::DOUBLE
+if(bool_or({_IS_ZEROED} AND {as_double("functional_amount")} IS NOT NULL),
+   NULL, sum(amount))::DOUBLE
 """
 
 
@@ -131,7 +132,7 @@ FROM monthly
 
 
 def linked_journal_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Journals joined by document references, to see which imbalances are only split postings."""
+    """Journals joined by shared documents, to see which imbalances are only split postings."""
     return balances.linked_journal_groups(load_table(spark, data_dir, "journal_lines"))
 
 

@@ -15,7 +15,7 @@ from ledgerprep.queries.sql import (
     for_each_cell,
 )
 from ledgerprep.schema import AMOUNT, CELLS, CRITICAL_CELLS, CURRENCY, ENTRY, PREPARER, SOURCE
-from ledgerprep.sources.tables import load_table, table_path
+from ledgerprep.sources.tables import load_spread, load_table, table_path
 from ledgerprep.sources.workspace import new_folder
 
 
@@ -82,7 +82,7 @@ FROM counts LEFT JOIN unbalanced USING (extract_id) LEFT JOIN extracts USING (ex
 
 def quarantine_journals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines held back, with their reasons, when faulty journals are quarantined whole."""
-    lines = load_table(spark, data_dir, "journal_lines")
+    lines = load_spread(spark, data_dir, "journal_lines")
     held = quarantine(lines, new_folder(spark, "quarantine_journals")).rows
     return held.select("line_id", ENTRY, "reasons")
 

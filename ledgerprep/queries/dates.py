@@ -6,7 +6,7 @@ from ledgerprep.operators import date_quality
 from ledgerprep.operators.dates import find_dates
 from ledgerprep.queries.sql import KEPT_LINES, filled, with_dates
 from ledgerprep.schema import NOTE
-from ledgerprep.sources.tables import load_table
+from ledgerprep.sources.tables import load_spread, load_table
 
 
 def parse_dates_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def parse_dates_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date texts that parsing would turn into null, and how widely each occurs."""
-    return date_quality.date_parse_failures(load_table(spark, data_dir, "journal_lines"))
+    return date_quality.date_parse_failures(load_spread(spark, data_dir, "journal_lines"))
 
 
 DATE_PARSE_FAILURES_SQL = f"""
@@ -35,7 +35,7 @@ FROM cells WHERE parsed IS NULL AND {filled("raw_value")} GROUP BY ALL
 
 def period_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines booked to another period than the month of their effective date."""
-    return date_quality.period_mismatches(load_table(spark, data_dir, "journal_lines"))
+    return date_quality.period_mismatches(load_spread(spark, data_dir, "journal_lines"))
 
 
 PERIOD_MISMATCHES_SQL = f"""
@@ -48,7 +48,7 @@ FROM {with_dates("journal_lines")} WHERE period_month <> effective_month
 
 def fill_effective_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A date from the journal or period, or a dummy, for lines without a usable effective date."""
-    return date_quality.fill_effective_dates(load_table(spark, data_dir, "journal_lines"))
+    return date_quality.fill_effective_dates(load_spread(spark, data_dir, "journal_lines"))
 
 
 FILL_EFFECTIVE_DATES_SQL = f"""

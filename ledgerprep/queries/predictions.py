@@ -5,27 +5,27 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerprep.learning import suggestions
 from ledgerprep.learning.suggestions import every_fifth
 from ledgerprep.learning.unusual import unusual_journals
-from ledgerprep.sources.tables import load_table
+from ledgerprep.sources.tables import load_spread
 
 
 def learn_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """A name for each unconfirmed column, learned from confirmed headers and their values."""
-    headers = load_table(spark, data_dir, "header_samples")
+    headers = load_spread(spark, data_dir, "header_samples")
     return suggestions.suggest_header_names(headers, every_fifth("sample_id")).rows
 
 
 def learn_missing_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """A source for each line that repair could only mark as unknown. Whole files are held out."""
-    lines = load_table(spark, data_dir, "journal_lines")
+    lines = load_spread(spark, data_dir, "journal_lines")
     return suggestions.suggest_sources(lines, every_fifth("extract_id")).rows
 
 
 def learn_account_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account group for each line without an account number."""
-    lines = load_table(spark, data_dir, "journal_lines")
+    lines = load_spread(spark, data_dir, "journal_lines")
     return suggestions.suggest_account_groups(lines, every_fifth("line_id")).rows
 
 
 def score_unusual_journals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journals that pass all checks yet differ most from others of their unit and source."""
-    return unusual_journals(load_table(spark, data_dir, "journal_lines"))
+    return unusual_journals(load_spread(spark, data_dir, "journal_lines"))

@@ -7,13 +7,13 @@ from ledgerprep.operators.empty_rows import drop_empty_rows
 from ledgerprep.plans.audit import repair_with_log
 from ledgerprep.queries.sql import HAS_CONTENT, as_double, as_iso_date, currency_fill, filled
 from ledgerprep.schema import CURRENCY, UNIT
-from ledgerprep.sources.tables import load_table
+from ledgerprep.sources.tables import load_spread, load_table
 from ledgerprep.sources.workspace import new_folder
 
 
 def repair_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell that repair fills or discards, written beside the repaired journal."""
-    lines = load_table(spark, data_dir, "journal_lines")
+    lines = load_spread(spark, data_dir, "journal_lines")
     return repair_with_log(lines, new_folder(spark, "repair_audit_log")).rows
 
 
@@ -45,7 +45,8 @@ RECOVER_ZEROED_AMOUNTS_SQL = rf"""
 SELECT line_id, functional_amount AS raw_amount,
     try_cast(regexp_replace(functional_amount, '[^0-9.]', '', 'g') AS DOUBLE) * CASE
         WHEN upper(trim(functional_amount, ' ')) SIMILAR TO '{_BODY}( DR)?' THEN 1
-        WHEN upper(trim(functional_amount, ' ')) SIMILAR TO '\({_BODY}\)|-{_BODY}|{_BODY}(-| CR)' THEN -1
+        WHEN upper(trim(functional_amount, ' '))
+            SIMILAR TO '\({_BODY}\)|-{_BODY}|{_BODY}(-| CR)' THEN -1
     END AS recovered_amount
 FROM journal_lines
 WHERE {filled("functional_amount")} AND {as_double("functional_amount")} IS NULL
@@ -65,8 +66,8 @@ FROM journal_lines WHERE functional_currency_code IS NOT NULL GROUP BY ALL
 
 def fill_currency_per_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's currency, with a missing one filled from its own file's only code."""
-    filled_lines = currencies.fill_currency_per_extract(load_table(spark, data_dir, "journal_lines"))
-    return filled_lines.select("line_id", "extract_id", CURRENCY, "basis")
+    lines = currencies.fill_currency_per_extract(load_table(spark, data_dir, "journal_lines"))
+    return lines.select("line_id", "extract_id", CURRENCY, "basis")
 
 
 FILL_CURRENCY_PER_EXTRACT_SQL = """

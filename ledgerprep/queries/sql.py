@@ -102,7 +102,7 @@ log AS MATERIALIZED (
 
 
 def with_dates(lines: str) -> str:
-    """The lines with ``period_day``, ``effective_day`` and ``entry_day`` parsed from their cells."""
+    """The lines with ``period_day``, ``effective_day`` and ``entry_day`` parsed from the cells."""
     return rf"""(
     WITH source AS MATERIALIZED (SELECT * FROM {lines}),
     texts AS (
@@ -121,7 +121,8 @@ def with_dates(lines: str) -> str:
         SELECT *, CASE
             WHEN shape SIMILAR TO '\d{{4}} \d\d? \d\d?' THEN t
             WHEN shape SIMILAR TO '\d{{8}}' THEN [shape[:4], shape[5:6], shape[7:]]
-            WHEN shape SIMILAR TO '(0?\d|1[0-2]|[a-z]+) \d\d? (\d\d|\d{{4}})' THEN [t[3], t[1], t[2]]
+            WHEN shape SIMILAR TO '(0?\d|1[0-2]|[a-z]+) \d\d? (\d\d|\d{{4}})'
+                THEN [t[3], t[1], t[2]]
             WHEN shape SIMILAR TO '\d\d? (\d\d?|[a-z]+) (\d\d|\d{{4}})' THEN [t[3], t[2], t[1]]
             WHEN shape SIMILAR TO '\d{{4}} \d\d?' THEN [t[1], t[2], '1']
             WHEN shape SIMILAR TO '(\d\d?|[a-z]+) \d{{4}}' THEN [t[2], t[1], '1']
@@ -135,7 +136,8 @@ def with_dates(lines: str) -> str:
                 if(length(ymd[1]) = 2, 1950 + (ymd[1]::INT + 50) % 100, nullif(ymd[1]::INT, 0)),
                 coalesce(list_position(short_months, ymd[2][:3]), try_cast(ymd[2] AS INT)),
                 ymd[3]::INT)) AS as_date,
-            if(shape SIMILAR TO '\d{{6}}', try_strptime(shape || '01', '%Y%m%d')::DATE, as_date) AS as_period
+            if(shape SIMILAR TO '\d{{6}}', try_strptime(shape || '01', '%Y%m%d')::DATE, as_date)
+                AS as_period
         FROM parts
     )
     SELECT source.*, p.as_period AS period_day, f.as_date AS effective_day, e.as_date AS entry_day

@@ -14,7 +14,7 @@ from ledgerprep.queries.sql import (
     with_dates,
 )
 from ledgerprep.schema import CELLS
-from ledgerprep.sources.tables import load_table, stream_table
+from ledgerprep.sources.tables import load_table, stream_spread, stream_table
 from ledgerprep.sources.workspace import new_folder
 from ledgerprep.streaming import accounts, monitors
 from ledgerprep.streaming.lines import start_cleaning, start_dropping_repeats
@@ -28,7 +28,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table that results from cleaning journal lines as they arrive."""
     output_dir = new_folder(spark, "stream_clean_lines")
-    lines = _lines(spark, data_dir).selectExpr("line_id", *CELLS)
+    lines = stream_spread(spark, data_dir, "journal_lines").selectExpr("line_id", *CELLS)
     start_cleaning(lines, output_dir).awaitTermination()
     return read_appended(spark, output_dir)
 
@@ -39,7 +39,7 @@ STREAM_CLEAN_LINES_SQL = f"SELECT line_id, {cleaned_cells()} FROM {with_dates(KE
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving journal line once, even when it or its whole file is sent again."""
     output_dir = new_folder(spark, "stream_drop_repeats")
-    cells = _lines(spark, data_dir).selectExpr(*CELLS)
+    cells = stream_spread(spark, data_dir, "journal_lines").selectExpr(*CELLS)
     start_dropping_repeats(cells, output_dir).awaitTermination()
     return read_appended(spark, output_dir)
 

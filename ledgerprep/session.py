@@ -1,8 +1,11 @@
-"""The Spark session that the command line uses. The library also runs on any other session."""
+"""Starting and steering a Spark session. The library also runs on a session of your own."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULT_SETTINGS = {
@@ -43,3 +46,13 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Submit independent Spark actions at once, so that small ones fill the gaps of large ones.
+
+    All have ended by the time their results are returned or the first failure is raised.
+    """
+    with ThreadPoolExecutor() as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

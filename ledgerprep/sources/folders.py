@@ -13,13 +13,14 @@ class Folder:
         self._path = self._path_of(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        """Whether the folder is there."""
-        return self._files.exists(self._path)
+    @property
+    def uri(self) -> str:
+        """The full address, including the file system's scheme."""
+        return self._files.makeQualified(self._path).toUri().toString()
 
     def names(self) -> list[str]:
         """The names of the visible files and folders inside, in order."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
+        entries = self._files.listStatus(self._path) if self._files.exists(self._path) else []
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 

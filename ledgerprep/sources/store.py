@@ -1,57 +1,54 @@
 """Parquet tables that incremental jobs change batch by batch, each batch exactly once.
 
-A batch writes new folders and then publishes one small commit file, which lists the folders that
-make up each table and the batches applied so far. A run that stops earlier has changed nothing.
-One job at a time may write to a store.
+A batch writes new files and then publishes one small commit file, which lists the files that make
+up each table and the batches applied so far. A run that stops earlier has changed nothing, and no
+file is ever altered or removed. One job at a time may write to a store.
 """
 
 import json
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
+from posixpath import basename
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerprep.functions.columns import ColumnOrName
+from ledgerprep.operators.skew import lookup_join
 from ledgerprep.sources.folders import Folder
 from ledgerprep.sources.outputs import write_table
 
-DEFAULT_BUCKETS = 16
-
 
 class TableStore:
-    """The tables under one folder. The number of ``buckets`` is fixed by the first batch."""
+    """The tables under one folder, as of the last finished batch."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self._commits = Folder(spark, f"{root}/commits")
-        self._state = {"version": 0, "buckets": buckets, "applied": {}, "tables": {}}
+        self._state = {"version": 0, "applied": {}, "schemas": {}, "files": {}}
         if names := self._commits.names():
             self._state = json.loads(self._commits.read_text(names[-1]))
 
+    @property
+    def is_new(self) -> bool:
+        """Whether no batch has been applied yet."""
+        return self._state["version"] == 0
+
     def has_table(self, table: str) -> bool:
         """Whether a batch has written this table."""
-        return table in self._state["tables"]
+        return table in self._state["schemas"]
 
     def has_batch(self, name: str, number: int = 0) -> bool:
         """Whether a batch has been applied. A stream numbers its batches under one name."""
         return self._state["applied"].get(name, -1) >= number
 
-    def read(self, table: str, buckets: Collection[int] | None = None) -> DataFrame:
-        """The rows of a table, or of some of its buckets."""
+    def read(self, table: str) -> DataFrame:
+        """The rows of a table."""
         if not self.has_table(table):
             raise LookupError(f"no batch has written the table {table!r} in {self.root} yet")
-        stored = self._state["tables"][table]
-        paths = [
-            f"{self.root}/{folder}"
-            for folder, bucket in stored["folders"].items()
-            if buckets is None or bucket in buckets
-        ]
-        return self.spark.read.schema(StructType.fromJson(stored["schema"])).parquet(*paths)
+        return self._read_files(table, self._state["files"][table])
 
     @contextmanager
     def batch(self, name: str, number: int = 0) -> Iterator[None]:
@@ -69,68 +66,54 @@ class TableStore:
         """Add rows to a table, and return them as stored."""
         folder = f"{table}/{uuid4().hex}"
         written = write_table(rows, f"{self.root}/{folder}")
-        self._record(table, rows.schema, {folder: None})
+        names = Folder(self.spark, f"{self.root}/{folder}").names()
+        self._state["schemas"][table] = rows.schema.jsonValue()
+        self._state["files"].setdefault(table, []).extend(f"{folder}/{name}" for name in names)
         return written
 
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of a table. Its earlier files stay in place."""
-        self._state["tables"].pop(table, None)
+        """Make ``rows`` the whole content of a table."""
+        self._state["files"][table] = []
         return self.append(table, rows)
 
     def merge(
         self,
         table: str,
         changes: DataFrame,
-        bucket_by: list[ColumnOrName],
+        keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
-    ) -> Collection[int]:
-        """Fold changes into a table, and return the buckets that were rewritten.
+    ) -> DataFrame:
+        """Fold changes into a table, rewriting only the files that hold one of their keys.
 
-        ``combine`` gets the changes together with the stored rows of the buckets they fall in,
-        and returns the new content of those buckets. Other buckets are neither read nor written.
+        ``combine`` reduces the changes and the rows of those files to their new content, which
+        is returned as stored. It must leave rows that are already reduced as they are.
         """
-        if not self.has_table(table):
-            every_bucket = range(self._state["buckets"])
-            self.replace(table, combine(changes), bucket_by, every_bucket)
-            return every_bucket
-        changes.persist()
-        try:
-            buckets = changes.select(self._bucket(bucket_by)).distinct()
-            touched = {bucket for (bucket,) in buckets.collect()}
-            merged = combine(self.read(table, touched).unionByName(changes))
-            self.replace(table, merged, bucket_by, touched)
-        finally:
-            changes.unpersist()
-        return touched
-
-    def replace(
-        self, table: str, rows: DataFrame, bucket_by: list[ColumnOrName], buckets: Collection[int]
-    ) -> None:
-        """Make ``rows`` the whole content of some buckets of a table."""
-        folder = f"{table}/{uuid4().hex}"
-        path = f"{self.root}/{folder}"
-        # Rebalancing gives a small bucket one file and shares a large one among many tasks.
-        bucketed = rows.withColumn("bucket", self._bucket(bucket_by)).hint("rebalance", "bucket")
-        bucketed.write.partitionBy("bucket").parquet(path)
-        written = {
-            f"{folder}/{name}": int(name.removeprefix("bucket="))
-            for name in Folder(self.spark, path).names()
-        }
-        self._record(table, rows.schema, written, replacing=buckets)
-
-    def _bucket(self, columns: list[ColumnOrName]) -> Column:
-        return F.pmod(F.xxhash64(*columns), self._state["buckets"])
-
-    def _record(
-        self,
-        table: str,
-        schema: StructType,
-        folders: dict[str, int | None],
-        replacing: Collection[int] = (),
-    ) -> None:
-        old = self._state["tables"].get(table, {}).get("folders", {})
-        kept = {folder: bucket for folder, bucket in old.items() if bucket not in replacing}
-        self._state["tables"][table] = {"schema": schema.jsonValue(), "folders": kept | folders}
+        if self.has_table(table):
+            changes = self._withdraw(table, changes.select(*keys)).unionByName(changes)
+        return self.append(table, combine(changes))
+
+    def replace_keys(self, table: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in place of all stored rows with these keys; a key without a row is gone."""
+        if self.has_table(table):
+            bystanders = lookup_join(self._withdraw(table, keys), keys, keys.columns, "left_anti")
+            rows = bystanders.unionByName(rows)
+        self.append(table, rows.hint("rebalance"))
+
+    def _withdraw(self, table: str, keys: DataFrame) -> DataFrame:
+        """Strike the files that hold any of the keys from a table, and return their rows.
+
+        Finding them reads nothing but the key columns.
+        """
+        located = self.read(table).select(*keys.columns, "_metadata.file_name")
+        hits = lookup_join(located, keys.distinct(), keys.columns, "left_semi")
+        names = {name for (name,) in hits.select("file_name").distinct().collect()}
+        files = self._state["files"][table]
+        self._state["files"][table] = [file for file in files if basename(file) not in names]
+        return self._read_files(table, (file for file in files if basename(file) in names))
+
+    def _read_files(self, table: str, files: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(self._state["schemas"][table])
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{file}" for file in files))
 
     def _commit(self) -> None:
         self._state["version"] += 1

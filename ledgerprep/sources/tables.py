@@ -1,6 +1,7 @@
 """The ledger tables, each stored as ``<name>.parquet`` (a file or a folder) in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerprep.schema import CELLS
 
@@ -19,6 +20,8 @@ TABLE_SCHEMAS = {
     "report_figures": "figure_id bigint, amount double, item_count bigint",
 }
 
+_IDS_PER_RUN = 64
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
@@ -30,6 +33,24 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`load_table` for queries that do much work per row.
+
+    A table stored in far fewer splits than there are cores, such as a single row group, is dealt
+    out to all of them. A table with enough splits, and so any large one, is not shuffled.
+    """
+    table = load_table(spark, data_dir, name)
+    return _spread_if_few_splits(table, table.rdd.getNumPartitions())
+
+
+def _spread_if_few_splits(table: DataFrame, splits: int) -> DataFrame:
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if 2 * splits >= cores:
+        return table
+    # Neighbouring rows stay together, since they compress and pre-aggregate well.
+    return table.repartition(cores, F.expr(f"{table.columns[0]} div {_IDS_PER_RUN}"))
+
+
 def watch_table(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -44,3 +65,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of a data folder as a stream."""
     # A stream takes a single file only as a pattern, so the name goes into braces.
     return watch_table(spark, table_path(data_dir, f"{{{name}}}"), name)
+
+
+def stream_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`stream_table`, dealt out to all cores where :func:`load_spread` would be."""
+    splits = load_table(spark, data_dir, name).rdd.getNumPartitions()
+    return _spread_if_few_splits(stream_table(spark, data_dir, name), splits)

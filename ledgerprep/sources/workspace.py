@@ -1,10 +1,10 @@
 """Working storage that every executor can reach and that outlives any of them."""
 
 import tempfile
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ledgerprep.sources.outputs import write_table
 
@@ -40,8 +40,8 @@ def materialise(df: DataFrame) -> DataFrame:
     return write_table(df, new_folder(df.sparkSession, "work"))
 
 
-def materialise_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`materialise` a DataFrame and count its rows in the same job."""
-    written = Observation()
-    stored = materialise(df.observe(written, F.count("*").alias("rows")))
-    return stored, written.get["rows"]
+def materialise_observed(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialise` a DataFrame, and take aggregates of it in the same job."""
+    observed = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialise(df.observe(observed, *named)), observed.get

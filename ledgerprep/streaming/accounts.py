@@ -22,10 +22,11 @@ def start_account_table(
     """
 
     def apply_batch(batch: DataFrame, store: TableStore) -> None:
-        if not store.has_table(DECISIVE_REQUESTS):
+        if store.is_new:
             batch = request_log.with_opening_rows(batch, opening_accounts)
-        buckets = store.merge(DECISIVE_REQUESTS, batch, [KEY], request_log.compact_log)
-        accounts = request_log.table_from_compact_log(store.read(DECISIVE_REQUESTS, buckets))
-        store.replace(ACCOUNTS, accounts, [KEY], buckets)
+        rewritten = store.merge(DECISIVE_REQUESTS, batch, [KEY], request_log.compact_log)
+        changed = batch.select(KEY).distinct()
+        accounts = request_log.table_from_compact_log(rewritten).join(changed, KEY, "left_semi")
+        store.replace_keys(ACCOUNTS, changed, accounts)
 
     return start_merging(request_log.change_requests(requests), output_dir, apply_batch, interval)

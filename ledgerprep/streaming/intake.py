@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerprep.operators.empty_rows import EMPTY_FLAG
 from ledgerprep.operators.raw_extracts import conform_rows, extract_layouts
 from ledgerprep.operators.vocabulary import BUILT_IN, DEFAULT_THRESHOLD, Vocabulary
 from ledgerprep.sources.csv_files import number_lines, with_canonical_names
@@ -33,8 +32,8 @@ def start_intake(
         lines = number_lines(batch).persist()
         layouts = extract_layouts(lines, vocabulary, threshold).persist()
         try:
-            rows = conform_rows(lines, layouts.where(accepted)).where(~F.col(EMPTY_FLAG))
-            stored = store.append(LOADED_ROWS, with_canonical_names(rows.drop(EMPTY_FLAG)))
+            rows = conform_rows(lines, layouts.where(accepted))
+            stored = store.append(LOADED_ROWS, with_canonical_names(rows))
             loaded = stored.groupBy("extract_id").agg(F.count("*").alias("rows_loaded"))
             verdicts = layouts.select(
                 "extract_id",

@@ -16,7 +16,9 @@ from ledgerprep.schema import CELLS
 from ledgerprep.streaming.runner import start_appending
 
 
-def start_cleaning(lines: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_cleaning(
+    lines: DataFrame, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Drop empty rows, parse dates and repair missing values as lines arrive.
 
     A null currency code always gets the marker, since a later line may bring another code.

@@ -33,29 +33,21 @@ def start_balance_watch(
         )
     )
 
-    def apply_batch(changed_totals: DataFrame, store: TableStore) -> None:
-        store.merge(UNBALANCED_JOURNALS, changed_totals, [ENTRY], _still_unbalanced)
+    def apply_batch(changed: DataFrame, store: TableStore) -> None:
+        still_off = changed.where("total_amount != 0")
+        store.replace_keys(UNBALANCED_JOURNALS, changed.select(ENTRY), still_off)
 
     return start_merging(totals, output_dir, apply_batch, interval)
 
 
-def _still_unbalanced(totals: DataFrame) -> DataFrame:
-    """The newest total of each journal, which is the one of most lines, unless it is zero."""
-    newest = totals.groupBy(ENTRY).agg(
-        F.max("line_count").alias("line_count"),
-        F.max_by("total_amount", "line_count").alias("total_amount"),
-        F.max("last_exported_at").alias("last_exported_at"),
-    )
-    return newest.where("total_amount != 0")
-
-
 def start_daily_findings(
     lines: DataFrame, extracts: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Count empty rows and missing critical values per feed and day of export."""
+    keys = ["feed", "export_day"]
 
     def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("feed", "export_day").agg(*summed_finding_counts())
+        return counts.groupBy(*keys).agg(*summed_finding_counts())
 
     def apply_batch(batch: DataFrame, store: TableStore) -> None:
         # Counting comes before the join, so a huge extract enters it as one row per day.
@@ -65,8 +57,7 @@ def start_daily_findings(
             .agg(*finding_counts())
             .join(extracts.select("extract_id", "feed"), "extract_id", "left")
         )
-        month = F.trunc("export_day", "month")
-        store.merge(DAILY_FINDINGS, per_extract.drop("extract_id"), [month], add_up)
+        store.merge(DAILY_FINDINGS, per_extract.drop("extract_id"), keys, add_up)
 
     return start_merging(lines, output_dir, apply_batch, interval)
 

@@ -54,8 +54,14 @@ def start_merging(
             # The tables have this batch, but the stream's state only advances if it is read.
             batch.write.format("noop").mode("append").save()
             return
-        with store.batch(_STREAM, number):
-            apply_batch(batch, store)
+        if not store.is_new:
+            # Merging into stored rows reads the batch twice.
+            batch.persist()
+        try:
+            with store.batch(_STREAM, number):
+                apply_batch(batch, store)
+        finally:
+            batch.unpersist()
 
     writer = rows.writeStream.outputMode("update").foreachBatch(apply_once)
     return _start(rows.sparkSession, writer, output_dir, interval)

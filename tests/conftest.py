@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from ledgerprep.operators import ordered
 from ledgerprep.session import build_session, temporary_settings
 from tests.support import tables
 
@@ -20,8 +21,9 @@ def spark():
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Plan as for large data: nothing is broadcast unasked, and partitions are not merged."""
+def as_if_large(spark, monkeypatch):
+    """Plan as for large data: groups are cut, nothing is broadcast unasked or merged."""
+    monkeypatch.setattr(ordered, "MAX_WHOLE_GROUP_ROWS", 5)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

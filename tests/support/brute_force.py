@@ -69,8 +69,8 @@ def is_blank(text: str | None) -> bool:
 
 def csv_files(data_dir: str) -> dict[int, tuple[list, dict[int, list]]]:
     """Per extract its header fields, and the cells of each data line by line number."""
-    files = {}
-    for extract_id, rows in grouped(read_rows(data_dir, "csv_lines"), lambda r: r["extract_id"]).items():
+    files, all_lines = {}, read_rows(data_dir, "csv_lines")
+    for extract_id, rows in grouped(all_lines, lambda row: row["extract_id"]).items():
         lines = sorted((r["line_no"], r["line_text"]) for r in rows if r["line_text"].strip(" \t"))
         fields = {
             line_no: [field or None for field in next(csv.reader([text], escapechar="\\"))]

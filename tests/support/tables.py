@@ -129,7 +129,7 @@ def _journal_lines(draw: random.Random) -> list[dict]:
         {
             "line_id": line_id,
             "extract_id": draw.choice([1] * 100 + list(range(2, 200))),
-            "exported_at": START + timedelta(minutes=30 * draw.randrange(7), days=draw.randrange(2)),
+            "exported_at": START + timedelta(draw.randrange(2), minutes=30 * draw.randrange(7)),
             **cells,
         }
         for line_id, cells in zip(ids, lines)

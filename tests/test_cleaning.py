@@ -89,7 +89,10 @@ def test_rules_are_skipped_where_columns_are_absent(spark):
     assert_rows(repair.repair_log(lines), [])
     assert_rows(
         checks.check_required(lines),
-        [("null_value", "Journal Entry Number", 1, True), ("absent_column", "Fiscal Year", 1, True)],
+        [
+            ("null_value", "Journal Entry Number", 1, True),
+            ("absent_column", "Fiscal Year", 1, True),
+        ],
     )
 
 

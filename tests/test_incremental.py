@@ -15,7 +15,7 @@ from tests.support.tables import read_rows
 @pytest.fixture
 def open_store(spark, tmp_path):
     """Opens the store anew, as each run of a job does."""
-    return lambda: TableStore(spark, str(tmp_path), buckets=4)
+    return lambda: TableStore(spark, str(tmp_path))
 
 
 def stopped_before_commit(run):
@@ -45,17 +45,27 @@ def test_a_second_writer_is_turned_away(spark, open_store):
     assert_rows(open_store().read("numbers"), [(0,)])
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, open_store):
-    def merge(name, ids):
-        store = open_store()
-        with store.batch(name):
-            store.merge("numbers", ids, ["id"], lambda rows: rows.distinct())
-        return set(store.read("numbers").inputFiles())
+def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, open_store):
+    store = open_store()
+    with store.batch("first"):
+        before = set(store.append("numbers", spark.range(100, numPartitions=4)).inputFiles())
+    with store.batch("second"):
+        store.merge("numbers", spark.range(99, 101), ["id"], lambda rows: rows.distinct())
+    merged = open_store().read("numbers")
+    assert (len(before), len(before & set(merged.inputFiles()))) == (4, 3)
+    assert_rows(merged, [(n,) for n in range(101)])
+
 
-    before, after = merge("all", spark.range(100)), merge("one", spark.range(100, 101))
-    assert (len(before), len(before & after)) == (4, 3)
-    assert merge("none", spark.range(0)) == after
-    assert_rows(open_store().read("numbers"), [(n,) for n in range(101)])
+def test_replacing_keys_updates_inserts_and_deletes(spark, open_store):
+    def table(*rows):
+        return spark.createDataFrame(rows, "key string, value int")
+
+    store = open_store()
+    with store.batch("both"):
+        store.append("values", table(("kept", 1), ("changed", 2), (None, 3)))
+        keys = table(("changed", 0), ("new", 0), (None, 0)).select("key")
+        store.replace_keys("values", keys, table(("changed", 4), ("new", 5)))
+    assert_rows(open_store().read("values"), [("kept", 1), ("changed", 4), ("new", 5)])
 
 
 def test_extracts_are_loaded_once_despite_a_stop(spark, awkward_dir, open_store):

@@ -122,7 +122,7 @@ def test_normalising_a_file_without_journal_columns(spark, paths):
         (["preview", "-n", "1", "--csv-option", "nullValue=AP"], "Source", None),
         (["format-dates", "--no-fuzzy", "--default-date", "2020-01-01"], "Period", None),
         (["handle-missing"], "Functional Amount", 1234.5),
-        (["format-numbers", "--integers", "JE Line Number", "--padding", "4"], "JE Line Number", "0002"),
+        (["format-numbers", "--floats", "JE Line Number"], "JE Line Number", "2.00"),
         (["empty-rows", "--mode", "flag"], "is_empty_row", False),
         (["normalise", "--decimals", "1", "--threshold", "0.9"], "Functional Amount", "1,234.5"),
         (["normalise-extracts"], "Functional Currency Code", "USD"),

@@ -70,7 +70,7 @@ def test_the_two_float_formats_break_ties_differently(spark):
 
 
 @settings(max_examples=10, deadline=None)
-@given(st.lists(st.floats(-1e12, 1e12) | st.integers(-99999, 99999).map(lambda n: n / 1000), min_size=50))
+@given(st.lists(st.floats(-1e12, 1e12) | st.decimals(-99, 99, places=3).map(float), min_size=50))
 def test_grouped_format_uses_the_exact_binary_value(spark, values):
     formatted = evaluate(spark, numbers.format_float("value"), values, pa.float64())
     assert formatted == [f"{value:,.2f}" for value in values]
