@@ -14,6 +14,7 @@ from ledgerprep.plans.results import JobResult
 from ledgerprep.session import build_session
 from ledgerprep.sources.csv_files import read_extract_files
 from ledgerprep.sources.outputs import to_json_records
+from ledgerprep.sources.workspace import discard_work_tables
 
 _SHOWN_ROWS = 5
 
@@ -93,8 +94,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(level=logging.WARNING)
     logging.getLogger("ledgerprep").setLevel(logging.INFO)
 
-    job = arguments.pop("job")
-    result = job(SparkSession.getActiveSession() or build_session(), **arguments)
+    job, spark = arguments.pop("job"), SparkSession.getActiveSession() or build_session()
+    try:
+        result = job(spark, **arguments)
+    finally:
+        discard_work_tables(spark)
     shown = to_json_records(result.rows).take(arguments.get("n", _SHOWN_ROWS))
     rows = [json.loads(row.record) for row in shown]
     print(json.dumps({"counts": result.counts, "reports": list(result.reports), "rows": rows}))

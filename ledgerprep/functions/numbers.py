@@ -6,7 +6,7 @@ spares Spark an exception for each malformed cell.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DecimalType
 
 from ledgerprep.functions.columns import ColumnOrName, as_column, as_text
 
@@ -77,10 +77,10 @@ def to_integer(column: ColumnOrName) -> Column:
     )
 
 
-def from_accounting_notation(column: ColumnOrName) -> Column:
+def from_accounting_notation(column: ColumnOrName, as_type: DataType | str = "double") -> Column:
     """The value of text like ``$1,234.50``, ``(5.00)``, ``5.00-`` or ``5.00 CR``, else null."""
     text = F.trim(as_column(column))
-    size = F.regexp_replace(text, r"[^\d.]", "").try_cast("double")
+    size = F.regexp_replace(text, r"[^\d.]", "").try_cast(as_type)
     return F.when(text.rlike(_DEBIT_NOTATION), size).when(text.rlike(_CREDIT_NOTATION), 0 - size)
 
 

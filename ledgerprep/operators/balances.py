@@ -10,7 +10,13 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerprep.functions.numbers import is_number, money_or_zero, to_money
+from ledgerprep.functions.numbers import (
+    MONEY,
+    from_accounting_notation,
+    is_number,
+    money_or_zero,
+    to_money,
+)
 from ledgerprep.functions.text import all_filled, fingerprint, is_filled
 from ledgerprep.operators.components import connected_components
 from ledgerprep.operators.dates import parse_dates
@@ -135,6 +141,27 @@ def imbalance_causes(lines: DataFrame, rounding_limit: float = 0.05) -> DataFram
     )
 
 
+def balances_after_recovery(lines: DataFrame) -> DataFrame:
+    """The totals of journals with amounts in accounting notation, without and with those.
+
+    Repair reads ``(5.00)`` and ``1,234.50`` as zero. A journal that is ``balanced`` once they
+    are read needs a better export from its sender, and no investigation.
+    """
+    amounts = lines.select(
+        ENTRY,
+        money_or_zero(AMOUNT).alias("plain"),
+        F.when(~is_number(AMOUNT), from_accounting_notation(AMOUNT, MONEY)).alias("recovered"),
+    )
+    total_after = F.sum("plain") + F.sum("recovered")
+    totals = amounts.groupBy(ENTRY).agg(
+        F.count("recovered").alias("recovered_lines"),
+        F.sum("plain").alias("total_before"),
+        total_after.alias("total_after"),
+        (total_after == 0).alias("balanced"),
+    )
+    return _as_doubles(totals.where("recovered_lines > 0"), "total_before", "total_after")
+
+
 def match_orphan_lines(lines: DataFrame) -> DataFrame:
     """For each line with a blank entry number, the journals of its extract that it would balance.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerprep.functions.text import comparable, is_filled, tidy_code
 from ledgerprep.operators.keyed_table import KEY
-from ledgerprep.operators.similarity_join import candidate_pairs, score_pairs
+from ledgerprep.operators.similarity_join import candidate_pairs, score_pairs, similarity_families
 from ledgerprep.operators.skew import lookup_join, spread, tiled_join
 from ledgerprep.schema import ACCOUNT, ACCOUNT_NAME, ENTRY
 from ledgerprep.sources.workspace import materialise
@@ -92,3 +92,19 @@ def similar_account_pairs(accounts: DataFrame, threshold: float = 0.95) -> DataF
         .where("account_a < account_b")
         .select("account_a", "account_b", "score")
     )
+
+
+def duplicate_account_groups(accounts: DataFrame, threshold: float = 0.95) -> DataFrame:
+    """Accounts chained together by nearly equal descriptions, each with its group's first number.
+
+    Unlike a list of pairs, this has one row per account however many share a description.
+    """
+    described = _described(accounts)
+    families = similarity_families(described.select("text").distinct(), threshold)
+    members = lookup_join(described, families.toDF("text", "family"), ["text"]).select(
+        KEY, F.coalesce("family", "text").alias("family")
+    )
+    groups = members.groupBy("family").agg(
+        F.min(KEY).alias("group_account"), F.count("*").alias("group_size")
+    )
+    return lookup_join(members, groups.where("group_size > 1"), ["family"], "inner").drop("family")

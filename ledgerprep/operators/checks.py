@@ -1,15 +1,15 @@
 """Reports on missing values, repeated lines and lost lines. None of them changes the journal."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerprep.functions.columns import quoted
 from ledgerprep.functions.numbers import money_or_zero
-from ledgerprep.functions.text import fingerprint
+from ledgerprep.functions.text import fingerprint, is_filled, tidy_code
 from ledgerprep.operators.empty_rows import EMPTY_FLAG, drop_empty_rows, flag_empty_rows
-from ledgerprep.operators.skew import with_group_values
+from ledgerprep.operators.skew import lookup_join, with_group_values
 from ledgerprep.schema import (
     ACCOUNT,
     AMOUNT,
@@ -27,6 +27,7 @@ from ledgerprep.schema import (
     UNKNOWN,
 )
 from ledgerprep.sources.csv_files import with_canonical_names
+from ledgerprep.sources.workspace import materialise
 
 # What a null in each critical cell is called as the reason for holding a line back.
 NULL_REASONS = {
@@ -158,6 +159,64 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def resent_extracts(lines: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """Extracts in which at least ``min_share`` of the lines came with an earlier extract already.
+
+    ``repeats_extract_id`` is the extract that first delivered most of them.
+    """
+    deliveries = (
+        drop_empty_rows(lines)
+        .groupBy(fingerprint(CELLS).alias("content"), "extract_id")
+        .agg(F.count("*").alias("lines"))
+        .transform(materialise)
+    )
+    origins = (
+        deliveries.groupBy("content")
+        .agg(F.min("extract_id").alias("origin"), F.count("*").alias("extracts"))
+        .where("extracts > 1")
+    )
+    earlier = F.when(F.col("origin") < F.col("extract_id"), F.col("origin"))
+    repeated = F.when(F.col("earlier").isNotNull(), F.col("lines"))
+    most_first = F.when(repeated.isNotNull(), F.struct(-repeated, "earlier"))
+    return (
+        lookup_join(deliveries, origins, ["content"])
+        .groupBy("extract_id", earlier.alias("earlier"))
+        .agg(F.sum("lines").alias("lines"))
+        .groupBy("extract_id")
+        .agg(
+            F.min_by("earlier", most_first).alias("repeats_extract_id"),
+            F.sum("lines").alias("line_count"),
+            F.sum(repeated).alias("repeated_lines"),
+        )
+        .where(F.col("repeated_lines") >= F.col("line_count") * min_share)
+    )
+
+
+def journal_conflicts(
+    lines: DataFrame, cells: Sequence[str] = (FISCAL_YEAR, UNIT, SOURCE, CURRENCY, PREPARER)
+) -> DataFrame:
+    """The cells on which the lines of a journal within one extract ought to agree but do not.
+
+    Blank cells, case and outer spaces are ignored. Two of the differing values are shown.
+    """
+
+    def extremes(cell: str) -> Column:
+        values = F.struct(F.min(cell).alias("smallest_value"), F.max(cell).alias("largest_value"))
+        return values.alias(CANONICAL_NAMES[cell])
+
+    journal = ["extract_id", ENTRY]
+    codes = (F.when(is_filled(cell), tidy_code(cell)).alias(cell) for cell in cells)
+    return (
+        lines.where(is_filled(ENTRY))
+        .select(*journal, *codes)
+        .groupBy(*journal)
+        .agg(*map(extremes, cells))
+        .unpivot(journal, None, "column_name", "values")
+        .select(*journal, "column_name", "values.*")
+        .where("smallest_value != largest_value")
+    )
+
+
 def line_number_gaps(lines: DataFrame) -> DataFrame:
     """Journals whose line numbers show lost, repeated or unnumbered lines.
 

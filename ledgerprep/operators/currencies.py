@@ -38,11 +38,13 @@ def fill_currency(df: DataFrame, only_code: Column | None = None) -> DataFrame:
     """Give null codes the only code in use, or else a marker that asks for the unit mapping.
 
     Without a business unit column there is nothing to map by, so no marker is set. ``only_code``
-    defaults to that of all of ``df``; pass a column to decide per file, or null on a stream.
+    defaults to that of all of ``df``. A stream has none, since a later line may bring another.
     """
     if CURRENCY not in df.columns:
         return df
-    fills = [only_currency(df) if only_code is None else only_code]
+    if only_code is None:
+        only_code = F.lit(None) if df.isStreaming else only_currency(df)
+    fills = [only_code]
     if UNIT in df.columns:
         fills.append(F.lit(CURRENCY_MARKER))
     return df.withColumn(CURRENCY, F.coalesce(CURRENCY, *fills))

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerprep.functions.text import is_filled
-from ledgerprep.operators.components import connected_components
 from ledgerprep.operators.headers import with_labels
-from ledgerprep.operators.similarity_join import candidate_pairs, score_pairs
+from ledgerprep.operators.similarity_join import candidate_pairs, score_pairs, similarity_families
 from ledgerprep.operators.skew import lookup_join
 from ledgerprep.operators.vocabulary import BUILT_IN, DEFAULT_THRESHOLD, Vocabulary, with_best_match
 from ledgerprep.sources.workspace import materialise, materialise_observed
@@ -25,9 +24,7 @@ def label_clusters(headers: DataFrame, threshold: float = 0.85) -> DataFrame:
     A family is named for its smallest label, and a label unlike any other is a family of one.
     """
     labels = materialise(_distinct_labels(headers))
-    pairs = candidate_pairs(labels, labels, threshold).where("first < second")
-    links = score_pairs(pairs, "first", "second", threshold).select("first", "second")
-    members = connected_components(links).withColumnRenamed("node", "label")
+    members = similarity_families(labels, threshold).withColumnRenamed("node", "label")
     families = members.groupBy("component").agg(
         F.min("label").alias("smallest"), F.count("*").alias("size")
     )

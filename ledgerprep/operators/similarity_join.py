@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerprep.functions.blocking import blocking_profile, may_reach
 from ledgerprep.functions.columns import with_evaluated
 from ledgerprep.functions.similarity import similarity
+from ledgerprep.operators.components import connected_components
 from ledgerprep.operators.skew import spread, tiled_join
 
 
@@ -42,3 +43,10 @@ def score_pairs(pairs: DataFrame, first: str, second: str, floor: float = 0.0) -
 def similar_pairs(firsts: DataFrame, seconds: DataFrame, threshold: float) -> DataFrame:
     """Every ``first`` and ``second`` whose ``score``, in that order, reaches ``threshold``."""
     return score_pairs(candidate_pairs(firsts, seconds, threshold), "first", "second", threshold)
+
+
+def similarity_families(texts: DataFrame, threshold: float) -> DataFrame:
+    """The :func:`connected_components` of texts that are similar, the smaller one scored first."""
+    pairs = candidate_pairs(texts, texts, threshold).where("first < second")
+    links = score_pairs(pairs, "first", "second", threshold)
+    return connected_components(links.select("first", "second"))

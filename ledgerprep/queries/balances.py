@@ -7,6 +7,7 @@ from ledgerprep.queries.sql import (
     ALL_LINES,
     CELL_LIST,
     KEPT_LINES,
+    as_accounting,
     as_double,
     as_money,
     filled,
@@ -93,6 +94,24 @@ FROM journals JOIN without_copies USING (journal_entry_number) WHERE total <> 0
 """
 
 
+def balances_after_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which journals balance once their amounts in accounting notation are read and not zeroed."""
+    return balances.balances_after_recovery(load_table(spark, data_dir, "journal_lines"))
+
+
+BALANCES_AFTER_RECOVERY_SQL = f"""
+WITH amounts AS (
+    SELECT *, if({as_double("functional_amount")} IS NULL,
+                 {as_accounting("functional_amount", "DECIMAL(28, 6)")}, NULL) AS recovered
+    FROM {ALL_LINES}
+)
+SELECT journal_entry_number, count(recovered) AS recovered_lines,
+    sum(amount)::DOUBLE AS total_before, sum(coalesce(recovered, amount))::DOUBLE AS total_after,
+    total_after = 0 AS balanced
+FROM amounts GROUP BY 1 HAVING recovered_lines > 0
+"""
+
+
 def match_orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """For lines without an entry number, the journals of the same file they would balance."""
     return balances.match_orphan_lines(load_table(spark, data_dir, "journal_lines"))

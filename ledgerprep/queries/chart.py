@@ -42,3 +42,8 @@ def recover_account_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_account_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of accounts whose descriptions are so alike that they may be duplicates."""
     return chart.similar_account_pairs(load_table(spark, data_dir, "gl_accounts"))
+
+
+def duplicate_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of accounts with nearly the same description, as proposals for merging them."""
+    return chart.duplicate_account_groups(load_table(spark, data_dir, "gl_accounts"))

@@ -14,7 +14,17 @@ from ledgerprep.queries.sql import (
     as_iso_date,
     for_each_cell,
 )
-from ledgerprep.schema import AMOUNT, CELLS, CRITICAL_CELLS, CURRENCY, ENTRY, PREPARER, SOURCE
+from ledgerprep.schema import (
+    AMOUNT,
+    CELLS,
+    CRITICAL_CELLS,
+    CURRENCY,
+    ENTRY,
+    FISCAL_YEAR,
+    PREPARER,
+    SOURCE,
+    UNIT,
+)
 from ledgerprep.sources.tables import load_spread, load_table, table_path
 from ledgerprep.sources.workspace import new_folder
 
@@ -116,6 +126,39 @@ FROM journal_lines WHERE {HAS_CONTENT} GROUP BY {CELL_LIST} HAVING copies > 1
 """
 
 
+def resent_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that mostly repeat an earlier one, and should replace it and not add to it."""
+    return checks.resent_extracts(load_table(spark, data_dir, "journal_lines"))
+
+
+RESENT_EXTRACTS_SQL = f"""
+WITH traced AS (
+    SELECT extract_id, min(extract_id) OVER (PARTITION BY {CELL_LIST}) AS origin,
+        count(*) OVER (PARTITION BY extract_id) AS line_count
+    FROM journal_lines WHERE {HAS_CONTENT}
+), repeats AS (
+    SELECT *, count(*) AS n FROM traced WHERE origin < extract_id GROUP BY ALL
+)
+SELECT extract_id, first(origin ORDER BY n DESC, origin) AS repeats_extract_id, line_count,
+    sum(n)::BIGINT AS repeated_lines
+FROM repeats GROUP BY extract_id, line_count HAVING 2 * repeated_lines >= line_count
+"""
+
+
+def journal_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journals whose lines disagree on year, unit, source, currency or preparer within a file."""
+    return checks.journal_conflicts(load_table(spark, data_dir, "journal_lines"))
+
+
+_CONFLICTS = """
+SELECT extract_id, journal_entry_number, '{name}' AS column_name,
+    min(upper(trim({cell}, ' '))) AS smallest_value, max(upper(trim({cell}, ' '))) AS largest_value
+FROM journal_lines WHERE trim(journal_entry_number, ' ') <> '' AND trim({cell}, ' ') <> ''
+GROUP BY ALL HAVING smallest_value <> largest_value
+"""
+JOURNAL_CONFLICTS_SQL = for_each_cell(_CONFLICTS, (FISCAL_YEAR, UNIT, SOURCE, CURRENCY, PREPARER))
+
+
 def line_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journals whose line numbers show lost, repeated or unnumbered lines."""
     return checks.line_number_gaps(load_table(spark, data_dir, "journal_lines"))

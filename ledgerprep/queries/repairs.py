@@ -5,7 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerprep.operators import currencies, repair
 from ledgerprep.operators.empty_rows import drop_empty_rows
 from ledgerprep.plans.audit import repair_with_log
-from ledgerprep.queries.sql import HAS_CONTENT, as_double, as_iso_date, currency_fill, filled
+from ledgerprep.queries.sql import (
+    HAS_CONTENT,
+    as_accounting,
+    as_double,
+    as_iso_date,
+    currency_fill,
+    filled,
+)
 from ledgerprep.schema import CURRENCY, UNIT
 from ledgerprep.sources.tables import load_spread, load_table
 from ledgerprep.sources.workspace import new_folder
@@ -40,14 +47,9 @@ def recover_zeroed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.zeroed_amounts(load_table(spark, data_dir, "journal_lines"))
 
 
-_BODY = r"\$?(\d+|\d{1,3}(,\d{3})+)(\.\d+)?"
-RECOVER_ZEROED_AMOUNTS_SQL = rf"""
+RECOVER_ZEROED_AMOUNTS_SQL = f"""
 SELECT line_id, functional_amount AS raw_amount,
-    try_cast(regexp_replace(functional_amount, '[^0-9.]', '', 'g') AS DOUBLE) * CASE
-        WHEN upper(trim(functional_amount, ' ')) SIMILAR TO '{_BODY}( DR)?' THEN 1
-        WHEN upper(trim(functional_amount, ' '))
-            SIMILAR TO '\({_BODY}\)|-{_BODY}|{_BODY}(-| CR)' THEN -1
-    END AS recovered_amount
+    {as_accounting("functional_amount", "DOUBLE")} AS recovered_amount
 FROM journal_lines
 WHERE {filled("functional_amount")} AND {as_double("functional_amount")} IS NULL
 """

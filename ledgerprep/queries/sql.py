@@ -41,6 +41,14 @@ def as_money(text: str) -> str:
         WHEN {size} < 1e23 THEN try_cast({_stripped(text)} AS DECIMAL(28, 6)) END"""
 
 
+def as_accounting(text: str, number_type: str) -> str:
+    """The value of a text in accounting notation, else null."""
+    body, tidied = r"\$?(\d+|\d{1,3}(,\d{3})+)(\.\d+)?", f"upper(trim({text}, ' '))"
+    return rf"""try_cast(regexp_replace({text}, '[^0-9.]', '', 'g') AS {number_type}) * CASE
+        WHEN {tidied} SIMILAR TO '{body}( DR)?' THEN 1
+        WHEN {tidied} SIMILAR TO '\({body}\)|-{body}|{body}(-| CR)' THEN -1 END"""
+
+
 def as_iso_date(text: str) -> str:
     """A yyyy, yyyy-M or yyyy-M-d text as a date, else null."""
     pattern = r"(?s)^(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[T ].*)?)?)?$"

@@ -43,3 +43,7 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
+
+    def remove(self) -> None:
+        """Delete the folder with all its content. Only for folders that this run has made."""
+        self._files.delete(self._path, True)

@@ -6,10 +6,14 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from ledgerprep.sources.folders import Folder
 from ledgerprep.sources.outputs import write_table
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# The folders that :func:`materialise` has made in this process.
+_work_tables: list[str] = []
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -37,7 +41,10 @@ def materialise(df: DataFrame) -> DataFrame:
 
     A written table survives the loss of executors, and tells the planner its true size.
     """
-    return write_table(df, new_folder(df.sparkSession, "work"))
+    path = new_folder(df.sparkSession, "work")
+    stored = write_table(df, path)
+    _work_tables.append(path)
+    return stored
 
 
 def materialise_observed(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -45,3 +52,12 @@ def materialise_observed(df: DataFrame, **aggregates: Column) -> tuple[DataFrame
     observed = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
     return materialise(df.observe(observed, *named)), observed.get
+
+
+def discard_work_tables(spark: SparkSession) -> None:
+    """Remove the tables that this process has materialised, and nothing else.
+
+    Results that have not been written yet may read from them, so call this when a run is done.
+    """
+    while _work_tables:
+        Folder(spark, _work_tables.pop()).remove()

@@ -5,7 +5,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerprep.functions.text import fingerprint
@@ -24,7 +23,7 @@ def start_cleaning(
     A null currency code always gets the marker, since a later line may bring another code.
     """
     dated = parse_journal_dates(drop_empty_rows(lines))
-    return start_appending(repair_missing(dated, only_currency=F.lit(None)), output_dir, interval)
+    return start_appending(repair_missing(dated), output_dir, interval)
 
 
 def start_dropping_repeats(

@@ -12,8 +12,10 @@ from ledgerprep.operators.repair import repair_missing
 from ledgerprep.queries import balances, checks, dates, profiles, repairs, rows
 from ledgerprep.schema import AMOUNT, ENTRY, LINE_NUMBER
 from ledgerprep.session import temporary_settings
+from ledgerprep.sources.folders import Folder
+from ledgerprep.sources.outputs import write_table
 from ledgerprep.sources.tables import load_table
-from ledgerprep.sources.workspace import materialise, shared_root
+from ledgerprep.sources.workspace import discard_work_tables, materialise, new_folder, shared_root
 from tests.support.compare import final_plan
 
 
@@ -68,6 +70,14 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert shared_root(spark).removeprefix("file:") in file
 
 
+def test_discarding_work_tables_spares_results(spark):
+    result = write_table(materialise(spark.range(3)), new_folder(spark, "result"))
+    (work_file,) = materialise(spark.range(1, numPartitions=1)).inputFiles()
+    discard_work_tables(spark)
+    assert Folder(spark, work_file.rpartition("/")[0]).names() == []
+    assert result.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -101,6 +101,14 @@ def test_all_similar_account_pairs_are_found(spark, data_dir, described):
     assert_rows(chart.similar_account_pairs(spark, data_dir), expected)
 
 
+def test_duplicate_account_groups(spark, data_dir, described):
+    texts = {n: text.lower().strip() for n, text in described.items() if not slow.is_blank(text)}
+    pairs = combinations(sorted(texts, key=texts.get), 2)
+    groups = slow.components((a, b) for a, b in pairs if ratio(texts[a], texts[b], 0.95))
+    expected = [(number, min(group), len(group)) for number, group in groups.items()]
+    assert_rows(chart.duplicate_account_groups(spark, data_dir), expected)
+
+
 def test_close_names_get_their_best_account(spark, data_dir, described):
     names = {
         line["line_id"]: line["gl_account_name"]
