@@ -19,14 +19,17 @@ from ledgerprep.functions.columns import ColumnOrName, as_column, as_text, quote
 # Two-digit years fall into the hundred years around it.
 DEFAULT_DATE = date(2000, 1, 1)
 
+# What :func:`date_parts` gives for text in none of the layouts.
+NO_LAYOUT = "--"
+
+_NUMERIC_MONTHS = ("{year}[-/]{month}", "{month}[-/]{year}")
 # The first layout that fits decides, which makes month-first win over day-first.
 LAYOUTS = (
     "{year}[-/.]{month}[-/.]{day}",
     "{year}{month_padded}{day_padded}",
     "{month_to_12}[-/.]{day}[-/.]{year_or_short}",
     "{day}[-/.]{month}[-/.]{year_or_short}",
-    "{year}[-/]{month}",
-    "{month}[-/]{year}",
+    *_NUMERIC_MONTHS,
     "{day}{ordinal}{gap}{month_name}{gap}{year_or_short}",
     "{month_name}{gap}{day}{ordinal}{gap}{year_or_short}",
     "{month_name}{gap}{year}",
@@ -34,7 +37,7 @@ LAYOUTS = (
     "{day_to_31}{ordinal}{gap}{month_name}",
     "{day_to_31}",
 )
-PERIOD_LAYOUTS = ("{year}{month_valid}", *LAYOUTS)
+PERIOD_LAYOUTS = tuple(dict.fromkeys(["{year}{month_valid}", *_NUMERIC_MONTHS, *LAYOUTS]))
 
 _MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 _MONTH_WORD = (
@@ -60,12 +63,11 @@ _PLACEHOLDERS = {
 }
 
 _WORDS = rf"(?:(?=\D)(?!{_MONTH_WORD}).)*+"
-_CLOCK = (
-    r"(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:[.,]\d++)?)?"
-    r"|\d\d?(?= ?[ap]\.?m\b)|(?<=\dT)\d{4}(?:\d\d)?|(?<=\+)\d{4}"
-)
-_TIME = rf"(?:{_CLOCK}){_WORDS}(?:(?<=[+-])\d\d?(?::?\d\d)?{_WORDS})?"
+_CLOCK = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:[.,]\d++)?)?"
+_SHORT_CLOCK = r"\d\d?(?= ?[ap]\.?m\b)|(?<=\dT)\d{4}(?:\d\d)?|(?<=\+)\d{4}"
+_TIME = rf"(?:{_CLOCK}|{_SHORT_CLOCK}){_WORDS}(?:(?<=[+-])\d\d?(?::?\d\d)?{_WORDS})?"
 
+_NUMERIC_PARTS = r"^(?!0000)\d{4}-\d\d?-\d\d?\z"
 _ISO_DATE = r"(?s)^\s*+(?!0000)\d{4}(?:-\d\d?(?:-\d\d?(?:[T ].*+)?)?)?\s*+\z"
 _MAY_HOLD_DATE = rf"(?i)\d|{_MONTH_WORD}|{_WEEKDAY_WORD}"
 _SERIAL_OR_IDENTIFIER = r"^\D*+(?:\d{5}|\d{15,}+)\D*+\z"
@@ -84,49 +86,47 @@ def _in_order(layouts: str) -> str:
 
 
 def date_parts(column: ColumnOrName, layouts: Sequence[str] = LAYOUTS) -> Column:
-    """The year, month and day that a text spells out, as written and with absent parts empty.
+    """The ``year-month-day`` that a text spells out, as written and with absent parts empty.
 
-    Words, a time and a zone around the date are skipped: ``as of Mar 2024`` gives ``2024``,
-    ``Mar`` and no day.
+    Words, a time and a zone around the date are skipped: ``as of Mar 2024`` gives ``2024-Mar-``.
     """
     text, any_layout = as_text(column), "|".join(layouts)
     found = rf"(?<!\d)(?:{any_layout.format(**_PLACEHOLDERS)})(?!:?\d)"
     whole_text = rf"(?is)^(?:{_WORDS}(?:{_TIME})??{found}{_WORDS}(?:{_TIME})??\z|.*+)"
 
     def if_alone(layout: str) -> Column:
-        pattern = rf"^{layout.format(**_PLACEHOLDERS)}\z"
+        pattern = rf"^{layout.format(**_PLACEHOLDERS)}(?:[T ]{_CLOCK})?\z"
         return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, _in_order(layout)))
 
     # Most cells are nothing but a date in one of the first layouts, which small patterns settle.
-    shortcuts = map(if_alone, layouts[:3])
-    searched = F.regexp_replace(text, whole_text, _in_order(any_layout))
-    return F.split(F.coalesce(*shortcuts, searched), "-")
-
-
-def has_parts(parts: str) -> Column:
-    """False for the :func:`date_parts` of a text in none of the layouts."""
-    return F.array_join(as_column(parts), "") != ""
+    return F.coalesce(
+        F.when(text.rlike(_NUMERIC_PARTS), text),
+        *map(if_alone, layouts[:4]),
+        F.regexp_replace(text, whole_text, _in_order(any_layout)),
+    )
 
 
 def date_from_parts(parts: str, default: date = DEFAULT_DATE) -> Column:
     """The date for a column of :func:`date_parts`; null if there is none or it is impossible."""
-    year, month, day = (f"{quoted(parts)}[{index}]" for index in range(3))
-    first_year = default.year - 50
-    found = F.expr(f"""
-        try_cast(
-            CASE WHEN length({year}) = 4 THEN nullif({year}, '0000')
-                 WHEN {year} != '' THEN string({first_year} + pmod(int({year}) - {first_year}, 100))
-                 WHEN {month} != '' OR {day} != '' THEN '{default.year:04d}' END
-            || '-' ||
-            CASE WHEN length({month}) = 3 THEN string(find_in_set(lower({month}), '{_MONTHS}'))
-                 WHEN {month} = '' THEN '{default.month}' ELSE {month} END
-            || '-' || if({day} = '', '1', {day})
-        AS date)
+    text, first_year = quoted(parts), default.year - 50
+    year, day = f"substring_index({text}, '-', 1)", f"substring_index({text}, '-', -1)"
+    month = f"substring_index(substring_index({text}, '-', 2), '-', -1)"
+    completed = F.expr(f"""
+        CASE length({year}) WHEN 0 THEN '{default.year:04d}'
+            WHEN 2 THEN string({first_year} + pmod(int({year}) - {first_year}, 100))
+            ELSE if({text} LIKE '0000%', NULL, {year}) END
+        || '-' ||
+        CASE length({month}) WHEN 3 THEN string(find_in_set(lower({month}), '{_MONTHS}'))
+            WHEN 0 THEN '{default.month}' ELSE {month} END
+        || '-' || if({text} LIKE '%-', '1', {day})
     """)
+    written = as_column(parts)
+    iso = F.when(written.rlike(_NUMERIC_PARTS), written).when(written != NO_LAYOUT, completed)
+    found = iso.try_cast("date")
     if default.day == 1:
         return found
     default_day = F.least(F.date_add(found, default.day - 1), F.last_day(found))
-    return F.when(F.expr(f"{day} = ''"), default_day).otherwise(found)
+    return F.when(written.endswith("-"), default_day).otherwise(found)
 
 
 def fuzzy_date(column: ColumnOrName, default: date = DEFAULT_DATE) -> Column:

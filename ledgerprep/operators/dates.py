@@ -3,18 +3,18 @@
 from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerprep.functions.columns import as_column, with_evaluated
 from ledgerprep.functions.dates import (
     DEFAULT_DATE,
     LAYOUTS,
+    NO_LAYOUT,
     PERIOD_LAYOUTS,
     date_from_parts,
     date_parts,
     fuzzy_date,
-    has_parts,
 )
 from ledgerprep.schema import DATE_CELLS, PERIOD
 
@@ -34,26 +34,21 @@ def parse_dates(
     is sent to Python, but the detour slows every row, so it is a choice.
     """
     targets = columns if isinstance(columns, Mapping) else {column: column for column in columns}
-    if not targets:
+    leftovers = {target: f"_leftover_{index}" for index, target in enumerate(targets.values())}
+    # One step per column keeps each generated method small enough for the JIT compiler.
+    for source, target in targets.items():
+        parts = date_parts(source, PERIOD_LAYOUTS if source == PERIOD else LAYOUTS)
+        results = {target: date_from_parts("_parts", default)}
+        if fuzzy:
+            results[leftovers[target]] = F.when(F.col("_parts") == NO_LAYOUT, as_column(source))
+        df = with_evaluated(df, {"_parts": parts}).withColumns(results).drop("_parts")
+    if not (fuzzy and targets):
         return df
-    parts = {source: f"_date_parts_{index}" for index, source in enumerate(targets)}
-    with_parts = with_evaluated(
-        df,
-        {
-            name: date_parts(source, PERIOD_LAYOUTS if source == PERIOD else LAYOUTS)
-            for source, name in parts.items()
-        },
-    )
-
-    def parsed(source: str) -> Column:
-        known = date_from_parts(parts[source], default)
-        if not fuzzy:
-            return known
-        leftover = F.when(~has_parts(parts[source]), as_column(source))
-        return F.coalesce(known, fuzzy_date(leftover, default))
-
-    dates = {target: parsed(source) for source, target in targets.items()}
-    return with_parts.withColumns(dates).drop(*parts.values())
+    rescued = {
+        target: F.coalesce(as_column(target), fuzzy_date(leftover, default))
+        for target, leftover in leftovers.items()
+    }
+    return df.withColumns(rescued).drop(*leftovers.values())
 
 
 def parse_journal_dates(
