@@ -28,12 +28,12 @@ def every_fifth(id_column: str) -> Column:
 
 
 def _tokens(**groups: Column) -> Column:
-    """One list of tokens from several nullable arrays, each token tagged with its group's name."""
+    """One list of tokens from several texts or arrays of them, tagged with their group's name.
 
-    def tagged(tag: str, values: Column) -> Column:
-        return F.transform(F.coalesce(values, F.array()), lambda v: F.concat_ws(":", F.lit(tag), v))
-
-    return F.concat(*(tagged(tag, values) for tag, values in groups.items()))
+    Tagging by joining and splitting stays in generated code, which ``transform`` would leave.
+    """
+    tagged = (F.concat_ws(f"\n{tag}:", F.lit(""), values) for tag, values in groups.items())
+    return F.array_remove(F.split(F.concat(*tagged), "\n"), "")
 
 
 def _words(text: ColumnOrName) -> Column:
@@ -63,10 +63,10 @@ def suggest_header_names(headers: DataFrame, hold_out: Column) -> Predictions:
     """Learn ``confirmed_name`` from a column's header and from what its sample values look like."""
     letters = F.regexp_replace(F.lower("header_text"), r"[^\p{L}\p{N}]+", "")
     tokens = _tokens(
-        header=F.array(F.lower("header_text")),
-        letters=F.array(letters),
+        header=F.lower("header_text"),
+        letters=letters,
         trigram=F.regexp_extract_all(F.concat(F.lit("^"), letters, F.lit("$")), F.lit("(?=(...))")),
-        shape=F.transform("sample_values", lambda value: _shape(value)),
+        shape=F.transform("sample_values", lambda value: F.coalesce(_shape(value), F.lit("null"))),
         word=_words(F.array_join("sample_values", " ")),
     )
     label = F.col("confirmed_name")
@@ -79,9 +79,9 @@ def suggest_header_names(headers: DataFrame, hold_out: Column) -> Predictions:
 def suggest_sources(lines: DataFrame, hold_out: Column) -> Predictions:
     """Learn a line's source from its account group and side, preparer, numbering and wording."""
     tokens = _tokens(
-        posting=F.array(F.concat_ws(" ", F.substring(F.trim(ACCOUNT), 1, 4), _side(AMOUNT))),
-        preparer=F.array(F.trim(PREPARER)),
-        numbering=F.array(_shape(ENTRY)),
+        posting=F.concat_ws(" ", F.substring(F.trim(ACCOUNT), 1, 4), _side(AMOUNT)),
+        preparer=F.trim(PREPARER),
+        numbering=_shape(ENTRY),
         journal_word=_words(DESCRIPTION),
         line_word=_words(LINE_DESCRIPTION),
     )
@@ -97,8 +97,8 @@ def suggest_account_groups(lines: DataFrame, hold_out: Column) -> Predictions:
     whole_digits = F.length(F.regexp_replace(AMOUNT, r"(?s)\..*|\D", ""))
     tokens = _tokens(
         phrase=F.split(F.lower(F.trim(LINE_DESCRIPTION)), ","),
-        origin=F.array(F.concat_ws(" ", origin, _side(AMOUNT))),
-        size=F.array(whole_digits.cast("string")),
+        origin=F.concat_ws(" ", origin, _side(AMOUNT)),
+        size=whole_digits.cast("string"),
     )
     group = F.regexp_extract(ACCOUNT, r"^ *(\d{4})", 1)
     examples = _line_examples(lines, F.when(group != "", group), tokens, hold_out)
