@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerprep.functions.columns import quoted
+from ledgerprep.functions.columns import quoted, with_canonical_names
 from ledgerprep.functions.numbers import money_or_zero
 from ledgerprep.functions.text import fingerprint, is_filled, tidy_code
 from ledgerprep.operators.empty_rows import EMPTY_FLAG, drop_empty_rows, flag_empty_rows
@@ -26,7 +26,6 @@ from ledgerprep.schema import (
     UNIT,
     UNKNOWN,
 )
-from ledgerprep.sources.csv_files import with_canonical_names
 from ledgerprep.sources.workspace import materialise
 
 # What a null in each critical cell is called as the reason for holding a line back.

@@ -30,7 +30,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes partitions by bytes, and would leave such work to a few tasks.
     """
-    return df.repartition(task_count(df), *keys)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(min(task_count(df), 2 * cores), *keys)
 
 
 def lookup_join(
@@ -105,7 +106,7 @@ def tiled_join(
             F.pmod(F.xxhash64(*side.columns), F.col(own)).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
         )
-        return spread(sliced, key, *tiles)
+        return sliced.repartition(task_count(side), key, *tiles)
 
     # Size estimates overlook exploded rows, so a broadcast must not be left to them.
     right_tiles = cut(right, "_right_tile", "_left_tile").hint("merge")

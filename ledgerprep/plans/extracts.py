@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from ledgerprep.functions.columns import with_canonical_names
 from ledgerprep.operators.balances import unbalanced_journals
 from ledgerprep.operators.checks import null_counts
 from ledgerprep.operators.raw_extracts import clean_extracts, extract_layouts, has_column
 from ledgerprep.operators.vocabulary import BUILT_IN, DEFAULT_THRESHOLD, Vocabulary
 from ledgerprep.plans.results import JobResult, finish
 from ledgerprep.schema import AMOUNT, CRITICAL_CELLS, ENTRY, FISCAL_YEAR
-from ledgerprep.sources.csv_files import with_canonical_names
 from ledgerprep.sources.outputs import write_table
 from ledgerprep.sources.workspace import materialise
 

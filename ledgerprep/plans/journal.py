@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerprep.functions.columns import with_canonical_names, with_field_names
 from ledgerprep.functions.dates import DEFAULT_DATE
 from ledgerprep.operators import checks, empty_rows, formatting
 from ledgerprep.operators.balances import unbalanced_journals
@@ -23,7 +24,7 @@ from ledgerprep.operators.repair import repair_missing
 from ledgerprep.operators.vocabulary import DEFAULT_THRESHOLD
 from ledgerprep.plans.results import JobResult, finish
 from ledgerprep.schema import AMOUNT, CURRENCY, ENTRY, LINE_NUMBER, field_name
-from ledgerprep.sources.csv_files import read_csv, with_canonical_names, with_field_names
+from ledgerprep.sources.csv_files import read_csv
 from ledgerprep.sources.outputs import write_json_records
 
 CsvOptions = Mapping[str, Any] | None

@@ -59,6 +59,17 @@ def as_iso_date(text: str) -> str:
     return f"try(make_date(nullif({year}, 0), coalesce({month}, 1), coalesce({day}, 1)))"
 
 
+def grouped_text(number: str) -> str:
+    """A double with thousands commas and two decimals."""
+    return f"if(isnan({number}), 'NaN', format('{{:,.2f}}', {number}))"
+
+
+def padded_text(text: str) -> str:
+    """The number in a text, cut to an integer and zero-padded to five places."""
+    exact = f"try_cast({_stripped(text)} AS DECIMAL(38, 18))"
+    return f"if(abs({as_double(text)}) < 1e19, printf('%05d', try(trunc({exact})::BIGINT)), NULL)"
+
+
 HAS_CONTENT = "(" + " OR ".join(map(filled, CELLS)) + ")"
 
 # All lines, and those with content, each with the amount that it adds to a balance.
@@ -178,6 +189,19 @@ def currency_fill(lines: str) -> str:
         FROM {lines})"""
 
 
+def repairs_of(lines: str) -> dict[str, str]:
+    """The repaired value of each cell that has a rule, for lines whose dates are still text."""
+    month = f"strftime({as_iso_date('effective_date')}, '%Y%m')"
+    return {
+        "posting_period": f"coalesce(posting_period, {month})",
+        "entry_date": as_iso_date("entry_date"),
+        "functional_amount": f"coalesce({as_double('functional_amount')}, 0)",
+        "functional_currency_code": f"coalesce(functional_currency_code, {currency_fill(lines)})",
+        "je_source": "coalesce(je_source, 'Unknown')",
+        "preparer_id": "coalesce(preparer_id, 'Unknown')",
+    }
+
+
 def label_of(header: str) -> str:
     """The cleaned label of a header."""
     space = r"\t-\r\x1c-\x1f\x85\p{Z}"

@@ -1,12 +1,8 @@
 """Readers for CSV files: those that share one header, and extracts that each have their own."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerprep.schema import canonical_name, field_name
-
 
 def read_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     """Read CSV files with a header row. Every cell is text, and an empty one is null.
@@ -17,22 +13,6 @@ def read_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     return spark.read.option("header", True).options(**options).csv(path)
 
 
-def _renamed(df: DataFrame, new_name: Callable[[str], str]) -> DataFrame:
-    """Rename every column, except where another one already has the new name."""
-    taken = {name.lower() for name in df.columns}
-    return df.toDF(*(c if new_name(c).lower() in taken else new_name(c) for c in df.columns))
-
-
-def with_field_names(df: DataFrame) -> DataFrame:
-    """Turn canonical headers such as ``Entry Date`` into the names that the operators use."""
-    return _renamed(df, field_name)
-
-
-def with_canonical_names(df: DataFrame) -> DataFrame:
-    """Turn field names such as ``entry_date`` into the headers that files carry."""
-    return _renamed(df, canonical_name)
-
-
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("extract_id"),

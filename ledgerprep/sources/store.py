@@ -31,11 +31,6 @@ class TableStore:
         if names := self._commits.names():
             self._state = json.loads(self._commits.read_text(names[-1]))
 
-    @property
-    def is_new(self) -> bool:
-        """Whether no batch has been applied yet."""
-        return self._state["version"] == 0
-
     def has_table(self, table: str) -> bool:
         """Whether a batch has written this table."""
         return table in self._state["schemas"]
@@ -86,7 +81,8 @@ class TableStore:
         """Fold changes into a table, rewriting only the files that hold one of their keys.
 
         ``combine`` reduces the changes and the rows of those files to their new content, which
-        is returned as stored. It must leave rows that are already reduced as they are.
+        is returned as stored. It must leave rows that are already reduced as they are. The
+        changes are read twice, so cache them if they are costly.
         """
         if self.has_table(table):
             changes = self._withdraw(table, changes.select(*keys)).unionByName(changes)

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerprep.operators import request_log
 from ledgerprep.operators.keyed_table import KEY
+from ledgerprep.session import cached
 from ledgerprep.sources.store import TableStore
 from ledgerprep.streaming.runner import start_merging
 
@@ -22,11 +23,12 @@ def start_account_table(
     """
 
     def apply_batch(batch: DataFrame, store: TableStore) -> None:
-        if store.is_new:
+        if not store.has_table(ACCOUNTS):
             batch = request_log.with_opening_rows(batch, opening_accounts)
-        rewritten = store.merge(DECISIVE_REQUESTS, batch, [KEY], request_log.compact_log)
-        changed = batch.select(KEY).distinct()
-        accounts = request_log.table_from_compact_log(rewritten).join(changed, KEY, "left_semi")
-        store.replace_keys(ACCOUNTS, changed, accounts)
+        with cached(batch):
+            rewritten = store.merge(DECISIVE_REQUESTS, batch, [KEY], request_log.compact_log)
+            changed = batch.select(KEY).distinct()
+            accounts = request_log.table_from_compact_log(rewritten)
+            store.replace_keys(ACCOUNTS, changed, accounts.join(changed, KEY, "left_semi"))
 
     return start_merging(request_log.change_requests(requests), output_dir, apply_batch, interval)

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerprep.functions.columns import with_canonical_names
 from ledgerprep.operators.raw_extracts import conform_rows, extract_layouts
 from ledgerprep.operators.vocabulary import BUILT_IN, DEFAULT_THRESHOLD, Vocabulary
-from ledgerprep.sources.csv_files import number_lines, with_canonical_names
+from ledgerprep.session import cached
+from ledgerprep.sources.csv_files import number_lines
 from ledgerprep.sources.store import TableStore
 from ledgerprep.streaming.runner import start_merging
 
+LAYOUTS = "layouts"
 LOADED_ROWS = "loaded_rows"
 VERDICTS = "verdicts"
 
@@ -29,21 +32,17 @@ def start_intake(
     accepted = F.array_size("missing_required") == 0
 
     def apply_batch(batch: DataFrame, store: TableStore) -> None:
-        lines = number_lines(batch).persist()
-        layouts = extract_layouts(lines, vocabulary, threshold).persist()
-        try:
-            rows = conform_rows(lines, layouts.where(accepted))
-            stored = store.append(LOADED_ROWS, with_canonical_names(rows))
-            loaded = stored.groupBy("extract_id").agg(F.count("*").alias("rows_loaded"))
-            verdicts = layouts.select(
-                "extract_id",
-                accepted.alias("accepted"),
-                "missing_required",
-                F.col("data_rows").alias("rows_read"),
-            )
-            store.append(VERDICTS, verdicts.join(loaded, "extract_id", "left").fillna(0))
-        finally:
-            layouts.unpersist()
-            lines.unpersist()
+        with cached(number_lines(batch)) as lines:
+            layouts = store.append(LAYOUTS, extract_layouts(lines, vocabulary, threshold))
+            rows = with_canonical_names(conform_rows(lines, layouts.where(accepted)))
+            stored = store.append(LOADED_ROWS, rows)
+        loaded = stored.groupBy("extract_id").agg(F.count("*").alias("rows_loaded"))
+        verdicts = layouts.select(
+            "extract_id",
+            accepted.alias("accepted"),
+            "missing_required",
+            F.col("data_rows").alias("rows_read"),
+        )
+        store.append(VERDICTS, verdicts.join(loaded, "extract_id", "left").fillna(0))
 
     return start_merging(files, output_dir, apply_batch, interval)

@@ -8,6 +8,7 @@ from ledgerprep.functions.numbers import money_or_zero
 from ledgerprep.operators.checks import finding_counts, summed_finding_counts
 from ledgerprep.operators.empty_rows import drop_empty_rows, flag_empty_rows
 from ledgerprep.schema import AMOUNT, ENTRY
+from ledgerprep.session import cached
 from ledgerprep.sources.store import TableStore
 from ledgerprep.streaming.runner import start_merging
 
@@ -34,8 +35,9 @@ def start_balance_watch(
     )
 
     def apply_batch(changed: DataFrame, store: TableStore) -> None:
-        still_off = changed.where("total_amount != 0")
-        store.replace_keys(UNBALANCED_JOURNALS, changed.select(ENTRY), still_off)
+        with cached(changed):
+            still_off = changed.where("total_amount != 0")
+            store.replace_keys(UNBALANCED_JOURNALS, changed.select(ENTRY), still_off)
 
     return start_merging(totals, output_dir, apply_batch, interval)
 
@@ -57,7 +59,8 @@ def start_daily_findings(
             .agg(*finding_counts())
             .join(extracts.select("extract_id", "feed"), "extract_id", "left")
         )
-        store.merge(DAILY_FINDINGS, per_extract.drop("extract_id"), keys, add_up)
+        with cached(per_extract.drop("extract_id")) as counts:
+            store.merge(DAILY_FINDINGS, counts, keys, add_up)
 
     return start_merging(lines, output_dir, apply_batch, interval)
 
@@ -82,7 +85,8 @@ def start_burst_watch(
             F.sum("amount").alias("total_amount"),
             (F.sum("amount") == 0).alias("balanced"),
         )
-        store.merge(BURSTS, spans.drop("slot"), [ENTRY], lambda df: _join_spans(df, gap_minutes))
+        with cached(spans.drop("slot")) as new_spans:
+            store.merge(BURSTS, new_spans, [ENTRY], lambda rows: _join_spans(rows, gap_minutes))
 
     amounts = lines.where(F.col(ENTRY).isNotNull()).select(
         ENTRY, "exported_at", money_or_zero(AMOUNT).alias("amount")
