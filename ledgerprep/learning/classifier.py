@@ -3,9 +3,9 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -13,8 +13,11 @@ from ledgerprep.sources.workspace import materialise
 
 log = logging.getLogger(__name__)
 
-# The model holds this many weights per label, whatever the number of rows or tokens.
-HASHED_FEATURES = 2**15
+# The model travels to every task, so its size is bounded whatever the data. It has a class for
+# each of the commonest labels, and tokens are hashed into as many features as then fit.
+MAX_CLASSES = 2**11
+MAX_FEATURES = 2**15
+MAX_WEIGHTS = 2**23
 SMOOTHING = 0.01
 
 
@@ -25,6 +28,17 @@ class Predictions(NamedTuple):
     held_out_accuracy: float | None
 
 
+def _fit(training: DataFrame, labels: list[str], predicted: str) -> PipelineModel:
+    indexer = StringIndexerModel.from_labels(labels, "label", "class", handleInvalid="skip")
+    features = min(MAX_FEATURES, MAX_WEIGHTS // len(labels))
+    stages = [
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True),
+        NaiveBayes(labelCol="class", smoothing=SMOOTHING, probabilityCol="", rawPredictionCol=""),
+        IndexToString(inputCol="prediction", outputCol=predicted, labels=labels),
+    ]
+    return Pipeline(stages=stages).fit(indexer.transform(training))
+
+
 def train_and_predict(examples: DataFrame, key: str, predicted: str) -> Predictions:
     """Learn ``label`` from ``tokens``, and predict it for held-out and unlabelled rows.
 
@@ -37,19 +51,12 @@ def train_and_predict(examples: DataFrame, key: str, predicted: str) -> Predicti
     training = examples.where(is_training)
     targets = examples.where(~is_training & F.col("has_content"))
 
-    indexer = StringIndexer(inputCol="label", outputCol="class").fit(training)
-    if len(labels := indexer.labels) < 2:
-        scored = targets.withColumn(predicted, F.lit(labels[0] if labels else None).cast("string"))
+    by_frequency = training.groupBy("label").count().orderBy(F.desc("count"), "label")
+    labels = [row.label for row in by_frequency.take(MAX_CLASSES)]
+    if len(labels) > 1:
+        scored = _fit(training, labels, predicted).transform(targets)
     else:
-        hasher = HashingTF(
-            inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
-        )
-        bayes = NaiveBayes(
-            labelCol="class", smoothing=SMOOTHING, probabilityCol="", rawPredictionCol=""
-        )
-        namer = IndexToString(inputCol="prediction", outputCol=predicted, labels=labels)
-        model = Pipeline(stages=[hasher, bayes, namer]).fit(indexer.transform(training))
-        scored = model.transform(targets)
+        scored = targets.withColumn(predicted, F.lit(labels[0] if labels else None).cast("string"))
 
     quality = Observation()
     accuracy = F.avg((F.col(predicted) == F.col("label")).cast("int")).alias("accuracy")

@@ -91,10 +91,11 @@ class OrderedGroups:
         rows, tasks = materialise(df), task_count(df)
         sizes = rows.groupBy(*self.keys).agg(F.count("*").alias("_size"))
         crowded = sizes.where(F.col("_size") > MAX_WHOLE_GROUP_ROWS)
-        if crowded.isEmpty():
+        largest = crowded.orderBy(F.desc("_size")).limit(tasks).toArrow()
+        if largest.num_rows == 0:
             return rows
-        largest = materialise(crowded.orderBy(F.desc("_size")).limit(tasks))
-        sized = lookup_join(rows, F.broadcast(largest), self.keys)
+        to_cut = df.sparkSession.createDataFrame(largest, crowded.schema)
+        sized = lookup_join(rows, F.broadcast(to_cut), self.keys)
         cut, whole = sized.where("_size IS NOT NULL"), sized.where("_size IS NULL")
 
         # Spark picks the cuts from a sample, so they are written down to hold for every later use.

@@ -15,10 +15,16 @@ from ledgerprep.schema import AMOUNT, CELLS, CURRENCY, ENTRY, UNIT, canonical_na
 
 # 2**14 registers give distinct counts a standard error below one percent.
 _DISTINCT_SKETCH_BITS = 14
-# Sketches of the scan tasks are merged in this many groups first, so no task receives them all.
+# This size keeps the rank of a quantile within about 0.04 percent.
+_QUANTILE_SKETCH_SIZE = 8192
 _MERGE_GROUPS = 128
 
 
+def _merge_group() -> Column:
+    """A key under which the sketches of some scan tasks meet first, so no task gets them all."""
+    return F.spark_partition_id() % _MERGE_GROUPS
+
+
 def _one_row_per_column(df: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Turn columns of summaries into rows of ``column_name`` and ``summary``."""
     named = df.selectExpr(*keep, *columns).toDF(*keep, *map(canonical_name, columns))
@@ -30,15 +36,18 @@ def distinct_profile(lines: DataFrame, columns: Sequence[str] = CELLS) -> DataFr
 
     def summary(column: str) -> Column:
         # The sketch would skip empty text, so it is given hashes.
-        sketch = f"hll_sketch_agg(xxhash64({column}), {_DISTINCT_SKETCH_BITS})"
-        estimate = f"hll_sketch_estimate({sketch} FILTER (WHERE {column} IS NOT NULL))"
-        return F.expr(
-            f"struct(count({column}) AS filled_count, {estimate} AS distinct_estimate) AS {column}"
-        )
+        hashed = f"if({column} IS NULL, NULL, xxhash64({column}))"
+        sketch = f"hll_sketch_agg({hashed}, {_DISTINCT_SKETCH_BITS})"
+        return F.expr(f"struct(count({column}) AS filled, {sketch} AS sketch) AS {column}")
 
-    per_unit = lines.groupBy(F.col(UNIT).alias("unit")).agg(*map(summary, columns))
-    return _one_row_per_column(per_unit, ["unit"], columns).select(
-        F.col("unit").alias(UNIT), "column_name", "summary.*"
+    partial = lines.groupBy(F.col(UNIT).alias("unit"), _merge_group()).agg(*map(summary, columns))
+    return (
+        _one_row_per_column(partial, ["unit"], columns)
+        .groupBy(F.col("unit").alias(UNIT), "column_name")
+        .agg(
+            F.sum("summary.filled").alias("filled_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("summary.sketch")).alias("distinct_estimate"),
+        )
     )
 
 
@@ -52,7 +61,7 @@ def frequent_values(
     # A sketch that tracks n values miscounts by at most 3.5 / n of the rows.
     tracked, cut_off = math.ceil(15 / min_share), 0.75 * min_share
     listed = math.ceil(2 / min_share)
-    partial = lines.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+    partial = lines.groupBy(_merge_group()).agg(
         F.count("*").alias("rows"),
         *(F.expr(f"approx_top_k_accumulate({c}, {tracked}) AS {c}") for c in columns),
     )
@@ -72,12 +81,19 @@ def frequent_values(
 def amount_quantiles(lines: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per currency, the number of finite amounts and estimated quantiles of their sizes."""
     sizes = with_evaluated(lines, {"size": F.abs(to_double(AMOUNT))})
-    quantiles = F.percentile_approx("size", [percent / 100 for percent in percents], 10_000)
-    # Spark orders NaN above infinity, so one comparison leaves out both.
-    finite = sizes.where(F.col("size") < math.inf)
-    return finite.groupBy(CURRENCY).agg(
-        F.count("*").alias("amount_count"),
-        *(quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
+    sketch = F.kll_sketch_agg_double("size", _QUANTILE_SKETCH_SIZE)
+    quantiles = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias(f"p{percent}")
+        for percent in percents
+    )
+    return (
+        # Spark orders NaN above infinity, so one comparison leaves out both.
+        sizes.where(F.col("size") < math.inf)
+        .groupBy(CURRENCY, _merge_group())
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy(CURRENCY)
+        .agg(F.sum("rows").alias("amount_count"), F.kll_merge_agg_double("sketch").alias("sketch"))
+        .select(CURRENCY, "amount_count", *quantiles)
     )
 
 

@@ -45,7 +45,10 @@ def start_balance_watch(
 def start_daily_findings(
     lines: DataFrame, extracts: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Count empty rows and missing critical values per feed and day of export."""
+    """Count empty rows and missing critical values per feed and day of export.
+
+    Lines of an extract that ``extracts`` does not list are counted under a null feed.
+    """
     keys = ["feed", "export_day"]
 
     def add_up(counts: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerprep.learning import classifier
 from ledgerprep.learning.suggestions import every_fifth, suggest_header_names
 from ledgerprep.learning.unusual import unusual_journals
 from ledgerprep.queries import predictions
@@ -110,6 +111,14 @@ def test_training_on_one_label_or_none(spark, label):
     assert_rows(result.rows.where("held_out"), [(5, True, label)])
 
 
+def test_labels_beyond_the_size_of_the_model_still_get_a_prediction(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "MAX_CLASSES", 2)
+    names = {1: "a", 2: "a", 3: "b", 4: "b", 5: "rare", 6: "rare", 10: "b"}
+    rows = [{"sample_id": n, "header_text": t, "confirmed_name": t} for n, t in names.items()]
+    result = suggest_header_names(frame(spark, "header_samples", rows), every_fifth("sample_id"))
+    assert_rows(result.rows, [(5, True, "a"), (10, True, "b")])
+
+
 def test_planted_journals_stand_out(spark):
     def entry(number, amount, pairs=1, entered="2024-03-02", source="AP", off_by=0):
         cells = {ENTRY: number, UNIT: "BU1", SOURCE: source, ACCOUNT: "1010"}

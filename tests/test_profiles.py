@@ -50,6 +50,8 @@ def test_frequent_values_are_listed_and_rare_ones_are_not(spark, data_dir, lines
 def test_sketches_hold_when_values_outnumber_them(spark):
     many = spark.range(400_000, numPartitions=8).selectExpr(
         f"'BU1' AS {UNIT}",
+        f"'USD' AS {CURRENCY}",
+        f"string(-id) AS {AMOUNT}",
         f"CASE WHEN id % 100 = 0 THEN 'common' WHEN id % 250 = 1 THEN 'rare' "
         f"ELSE string(id) END AS {ENTRY}",
     )
@@ -57,6 +59,8 @@ def test_sketches_hold_when_values_outnumber_them(spark):
     assert frequent.cell_value == "common" and abs(frequent.count_estimate - 4000) <= 2000
     estimate = profiles.distinct_profile(many, [ENTRY]).first().distinct_estimate
     assert estimate == pytest.approx(394_402, rel=0.05)
+    quantiles = profiles.amount_quantiles(many).first()[2:]
+    assert quantiles == pytest.approx((200_000, 360_000, 396_000), abs=400)
 
 
 def test_quantiles_have_about_the_right_rank(spark, data_dir, lines):
