@@ -70,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
     def add(name: str, job: Callable[..., JobResult], *options: argparse.ArgumentParser) -> None:
-        summary = job.__doc__.splitlines()[0]
+        summary = job.__doc__.splitlines()[0].replace("``", "")
         command = commands.add_parser(name, parents=options, help=summary, description=summary)
         command.add_argument("input_path", help="a CSV file, a folder or a pattern")
         command.add_argument("output_dir", help="a folder that holds no earlier output")

@@ -15,27 +15,30 @@ _QUOTED = r'(?:[^"\\]++|\\.)*+'
 _FIELD = rf'(?s)\G(?:"(?={_QUOTED}",))?+((?<="){_QUOTED}|[^,]*+)"?,'
 
 
-def _escaped_fields(line: Column) -> Column:
+def raw_fields(line: ColumnOrName) -> Column:
+    """The fields of a line without enclosing quotes, but otherwise as written."""
+    line = as_column(line)
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def field_count(line: ColumnOrName) -> Column:
-    """The number of fields in a line. A trailing comma adds an empty one."""
-    return F.array_size(_escaped_fields(as_column(line)))
+def field_at(fields: str, position: str) -> Column:
+    """The text of one of some :func:`raw_fields`; null if it is empty or not there.
 
+    Both arguments are SQL expressions, and positions count from 0.
+    """
+    return F.expr(rf"""nullif(replace(get({fields}, {position}), r'\"', '"'), '')""")
 
-def field_texts(line: ColumnOrName) -> Column:
-    """The fields of a line without enclosing quotes. Empty fields and spaces are kept."""
-    line = as_column(line)
-    fields, escaped_quote = _escaped_fields(line), F.lit('\\"')
-    unescaped = F.transform(fields, lambda field: F.replace(field, escaped_quote, F.lit('"')))
-    return F.when(line.contains(escaped_quote), unescaped).otherwise(fields)
+
+def field_count(line: ColumnOrName) -> Column:
+    """The number of fields in a line. A trailing comma adds an empty one."""
+    return F.array_size(raw_fields(line))
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """The :func:`field_texts` of a line, with null for an empty field."""
-    return F.transform(field_texts(line), lambda field: F.when(field != "", field))
+    """The text of each field of a line. An empty one is null; spaces are kept."""
+    escaped, plain = F.lit('\\"'), F.lit('"')
+    return F.transform(raw_fields(line), lambda f: F.when(f != "", F.replace(f, escaped, plain)))
 
 
 def fit_to_width(fields: Column, width: Column) -> Column:

@@ -34,6 +34,7 @@ from ledgerprep.schema import (
     FISCAL_YEAR,
     UNIT,
 )
+from ledgerprep.sources.workspace import materialise
 
 
 def _exceeds(total: Column, tolerance: float) -> Column:
@@ -111,22 +112,26 @@ def imbalance_causes(lines: DataFrame, rounding_limit: float = 0.05) -> DataFram
     """
     amounts = lines.where(F.col(ENTRY).isNotNull()).withColumn("amount", to_money(AMOUNT))
     total = F.col("total_amount")
-    unbalanced = (
-        amounts.groupBy(ENTRY, "amount", fingerprint(CELLS))
-        .agg(F.count("*").alias("copies"), F.sum("amount").alias("all_copies"))
-        .groupBy(ENTRY)
+    unbalanced = materialise(
+        amounts.groupBy(ENTRY)
         .agg(
-            F.sum("all_copies").alias("total_amount"),
-            F.sum("amount").alias("total_without_copies"),
-            F.sum("copies").alias("line_count"),
+            F.sum("amount").alias("total_amount"),
+            F.count("*").alias("line_count"),
             F.bool_or(F.col("amount").isNull()).alias("has_zeroed"),
         )
         .where(total != 0)
     )
-    doubled = (
-        amounts.select(ENTRY, (F.col("amount") * 2).alias("total_amount"))
+    # Only the journals that their totals do not explain are looked at line by line.
+    unclear = unbalanced.where("line_count > 1 AND NOT has_zeroed").select(ENTRY, "total_amount")
+    contents = amounts.select(ENTRY, "amount", fingerprint(CELLS).alias("content"))
+    details = (
+        lookup_join(contents, unclear, [ENTRY], "inner")
         .distinct()
-        .withColumn("is_twice_a_line", F.lit(True))
+        .groupBy(ENTRY)
+        .agg(
+            F.sum("amount").alias("total_without_copies"),
+            F.bool_or(F.col("amount") * 2 == total).alias("is_twice_a_line"),
+        )
     )
     cause = (
         F.when(F.col("has_zeroed"), "zeroed_amount")
@@ -136,7 +141,7 @@ def imbalance_causes(lines: DataFrame, rounding_limit: float = 0.05) -> DataFram
         .when(F.col("is_twice_a_line"), "wrong_sign")
         .otherwise("unexplained")
     )
-    return unbalanced.join(doubled, [ENTRY, "total_amount"], "left").select(
+    return unbalanced.join(details, ENTRY, "left").select(
         ENTRY, total.cast("double"), cause.alias("cause")
     )
 

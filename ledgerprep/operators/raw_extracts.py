@@ -2,6 +2,7 @@
 
 The input has one row per line of a file: ``extract_id``, ``line_no`` and ``line_text``. Headers
 are found by aggregation and joined back, so the lines of a large file stay spread over tasks.
+What is joined back is materialised first: if it proves small, the lines are not shuffled at all.
 """
 
 from collections.abc import Sequence
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from ledgerprep.functions.columns import with_evaluated
 from ledgerprep.functions.csv_fields import (
+    field_at,
     field_count,
-    field_texts,
     fit_to_width,
+    raw_fields,
     split_fields,
     usable_names,
 )
@@ -34,6 +36,7 @@ from ledgerprep.schema import (
     SOURCE,
     UNIT,
 )
+from ledgerprep.sources.workspace import materialise
 
 
 def _has_text() -> Column:
@@ -65,14 +68,14 @@ def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def scan_extracts(lines: DataFrame) -> DataFrame:
     """Each data line as untyped ``cells``, beside the ``column_names`` of its extract."""
-    fields = {"fields": split_fields("header_line"), "lowered": field_texts(F.lower("header_line"))}
+    fields = {"fields": split_fields("header_line"), "lowered": raw_fields(F.lower("header_line"))}
     headers = with_evaluated(find_headers(lines), fields).select(
         "extract_id",
         "header_line_no",
         usable_names(F.col("fields"), F.col("lowered")).alias("column_names"),
     )
     cells = fit_to_width(split_fields("line_text"), F.array_size("column_names"))
-    return _data_lines(lines, headers).select(
+    return _data_lines(lines, materialise(headers)).select(
         "extract_id", "line_no", "column_names", cells.alias("cells")
     )
 
@@ -85,7 +88,7 @@ def shape_report(lines: DataFrame) -> DataFrame:
     width, header_width = F.col("width"), F.col("header_width")
     is_repeat = width.isNotNull() & (F.col("line_text") == F.col("header_line"))
     return (
-        lookup_join(lines, headers, ["extract_id"])
+        lookup_join(lines, materialise(headers), ["extract_id"])
         .withColumn("width", F.when(_is_data_line(), field_count("line_text")))
         .groupBy("extract_id", "header_width")
         .agg(
@@ -143,12 +146,13 @@ def conform_rows(lines: DataFrame, layouts: DataFrame, keep: Sequence[str] = ())
     names = F.lit(list(CANONICAL_NAMES.values()))
     slots = F.transform(names, lambda name: F.try_element_at("positions", name)).alias("slots")
     guide = layouts.select("extract_id", "header_line_no", "header_width", slots, *keep)
-    fields = F.slice(field_texts("line_text"), 1, F.col("header_width"))
-    cells = (f"nullif(get(fields, slots[{slot}]), '') AS {cell}" for slot, cell in enumerate(CELLS))
+    fields = F.slice(raw_fields("line_text"), 1, F.col("header_width"))
+    cells = (field_at("fields", f"get(slots, {slot})") for slot in range(len(CELLS)))
     return (
         with_evaluated(_data_lines(lines, guide), {"fields": fields})
-        .where("trim(array_join(fields, '')) != ''")
-        .selectExpr("extract_id", "line_no", *cells, *keep)
+        .where("trim(concat_ws('', fields)) != ''")
+        .select("extract_id", "line_no", *cells, *keep)
+        .toDF("extract_id", "line_no", *CELLS, *keep)
     )
 
 
@@ -165,7 +169,7 @@ def clean_extracts(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     repaired_cells = (PERIOD, AMOUNT, CURRENCY, SOURCE, PREPARER)
     facts = {f"has_{cell}": has_column(cell) for cell in repaired_cells}
     facts["currency_fill"] = F.coalesce("only_code", F.when(has_column(UNIT), CURRENCY_MARKER))
-    with_facts = layouts.join(codes, "extract_id", "left").withColumns(facts)
+    with_facts = materialise(layouts.join(codes, "extract_id", "left").withColumns(facts))
     return (
         parse_journal_dates(conform_rows(lines, with_facts, keep=list(facts)))
         .withColumn(CURRENCY, F.coalesce(CURRENCY, "currency_fill"))

@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerprep.sources.workspace import materialise
+
 # A group is spread over at most this many join keys.
 SALTS = 1024
 # Neighbouring ids share a salt, so an ordinary journal still travels as a single row.
@@ -63,7 +65,8 @@ def with_group_values(
     is aggregated, and is copied once for each of them for the join back.
 
     Groups that fail ``having`` stay out of the join, and their rows get nulls. ``onto`` is the
-    subset of the rows that needs the values, if not all do.
+    subset of the rows that needs the values. Without it a job runs first to measure the groups,
+    since all rows can skip the shuffle if those are few.
     """
     salt = F.expr(f"pmod(xxhash64({row_id} div {IDS_PER_SALT}), {SALTS})")
     groups = rows.groupBy(*keys).agg(
@@ -72,9 +75,10 @@ def with_group_values(
     )
     if having is not None:
         groups = groups.where(having)
-    salted = (rows if onto is None else onto).withColumn("_salt", salt)
     copies = groups.withColumn("_salt", F.explode("_salt"))
-    return lookup_join(salted, copies, [*keys, "_salt"]).drop("_salt")
+    if onto is None:
+        onto, copies = rows, materialise(copies)
+    return lookup_join(onto.withColumn("_salt", salt), copies, [*keys, "_salt"]).drop("_salt")
 
 
 def tiled_join(

@@ -77,7 +77,8 @@ def merge_lines(batch: DataFrame, store: TableStore, batch_name: str) -> None:
 def _latest_versions(lines: DataFrame) -> DataFrame:
     content = F.struct(*(c for c in lines.columns if c not in (*LINE_KEY, "versions")))
     return (
-        lines.groupBy(*LINE_KEY)
+        # This aggregation sorts, which is far quicker if the first key tells most rows apart.
+        lines.groupBy(F.xxhash64(*LINE_KEY), *LINE_KEY)
         .agg(
             F.max_by(content, F.struct("exported_at", "line_id")).alias("latest"),
             F.sum("versions").alias("versions"),

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerprep.sources.tables import stream_reader
+
 
 def read_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     """Read CSV files with a header row. Every cell is text, and an empty one is null.
@@ -48,7 +50,4 @@ def watch_extract_files(
     spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the lines of arriving files. Pass each batch to :func:`number_lines`."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(path))
+    return _with_origin(stream_reader(spark, files_per_batch).text(path))

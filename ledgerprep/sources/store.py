@@ -80,32 +80,37 @@ class TableStore:
     ) -> DataFrame:
         """Fold changes into a table, rewriting only the files that hold one of their keys.
 
-        ``combine`` reduces the changes and the rows of those files to their new content, which
-        is returned as stored. It must leave rows that are already reduced as they are. The
-        changes are read twice, so cache them if they are costly.
+        ``combine`` reduces the changes and the stored rows with the same keys to their new
+        content, which is returned as stored. The changes are read twice; cache costly ones.
         """
         if self.has_table(table):
-            changes = self._withdraw(table, changes.select(*keys)).unionByName(changes)
+            changes = self.remove_keys(table, changes.select(*keys)).unionByName(changes)
         return self.append(table, combine(changes))
 
     def replace_keys(self, table: str, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of all stored rows with these keys; a key without a row is gone."""
         if self.has_table(table):
-            bystanders = lookup_join(self._withdraw(table, keys), keys, keys.columns, "left_anti")
-            rows = bystanders.unionByName(rows)
+            self.remove_keys(table, keys)
         self.append(table, rows.hint("rebalance"))
 
-    def _withdraw(self, table: str, keys: DataFrame) -> DataFrame:
-        """Strike the files that hold any of the keys from a table, and return their rows.
+    def remove_keys(self, table: str, keys: DataFrame) -> DataFrame:
+        """Take the rows with any of these keys out of a table, and return them.
 
-        Finding them reads nothing but the key columns.
+        Finding their files reads only the key columns. The other rows of those files are copied,
+        without a shuffle if the keys found are few.
         """
         located = self.read(table).select(*keys.columns, "_metadata.file_name")
-        hits = lookup_join(located, keys.distinct(), keys.columns, "left_semi")
+        hits = write_table(
+            lookup_join(located, keys.distinct(), keys.columns, "left_semi").distinct(),
+            f"{self.root}/removed_keys/{table}/{uuid4().hex}",
+        )
         names = {name for (name,) in hits.select("file_name").distinct().collect()}
         files = self._state["files"][table]
-        self._state["files"][table] = [file for file in files if basename(file) not in names]
-        return self._read_files(table, (file for file in files if basename(file) in names))
+        touched = self._read_files(table, (file for file in files if basename(file) in names))
+        if names:
+            self._state["files"][table] = [file for file in files if basename(file) not in names]
+            self.append(table, lookup_join(touched, hits, keys.columns, "left_anti"))
+        return lookup_join(touched, hits, keys.columns, "left_semi")
 
     def _read_files(self, table: str, files: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(self._state["schemas"][table])

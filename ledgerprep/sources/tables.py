@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgerprep.schema import CELLS
 
@@ -21,6 +22,7 @@ TABLE_SCHEMAS = {
 }
 
 _IDS_PER_RUN = 64
+_BYTES_PER_BATCH = 2**38
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -51,14 +53,18 @@ def _spread_if_few_splits(table: DataFrame, splits: int) -> DataFrame:
     return table.repartition(cores, F.expr(f"{table.columns[0]} div {_IDS_PER_RUN}"))
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that works off a backlog in batches, so that a stop loses the work of only one."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+
+
 def watch_table(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that arrive under ``path``, by the declared schema of a table."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return stream_reader(spark, files_per_batch).schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

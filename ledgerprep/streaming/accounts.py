@@ -26,9 +26,8 @@ def start_account_table(
         if not store.has_table(ACCOUNTS):
             batch = request_log.with_opening_rows(batch, opening_accounts)
         with cached(batch):
-            rewritten = store.merge(DECISIVE_REQUESTS, batch, [KEY], request_log.compact_log)
-            changed = batch.select(KEY).distinct()
-            accounts = request_log.table_from_compact_log(rewritten)
-            store.replace_keys(ACCOUNTS, changed, accounts.join(changed, KEY, "left_semi"))
+            decisive = store.merge(DECISIVE_REQUESTS, batch, [KEY], request_log.compact_log)
+            accounts = request_log.table_from_compact_log(decisive)
+            store.replace_keys(ACCOUNTS, batch.select(KEY), accounts)
 
     return start_merging(request_log.change_requests(requests), output_dir, apply_batch, interval)
