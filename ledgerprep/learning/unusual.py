@@ -10,6 +10,7 @@ from ledgerprep.operators.empty_rows import drop_empty_rows
 from ledgerprep.operators.ordered import with_rank
 from ledgerprep.operators.skew import lookup_join
 from ledgerprep.schema import (
+    ACCOUNT,
     AMOUNT,
     CRITICAL_CELLS,
     EFFECTIVE_DATE,
@@ -27,6 +28,8 @@ MEASURES = ("debit_total", "line_count", "entry_lag_days")
 _QUARTILE_RANGE = 1.349
 # Peers that are all alike would otherwise make the slightest difference look extreme.
 _MIN_SPREAD = 0.5
+# Such a date may be day first, and misreading it would invent a delay of months.
+_AMBIGUOUS_DATE = r"^\D*(?:0?[1-9]|1[0-2])[-/.](?:0?[1-9]|1[0-2])[-/.]"
 
 
 def _on_log_scale(measure: str) -> Column:
@@ -41,8 +44,12 @@ def _sound_journals(lines: DataFrame) -> DataFrame:
         return F.coalesce(given, F.lit(UNKNOWN)).alias(cell)
 
     is_complete = F.expr(" AND ".join(f"{cell} IS NOT NULL" for cell in CRITICAL_CELLS))
+    dates = [EFFECTIVE_DATE, ENTRY_DATE]
+    certain = {cell: F.when(~F.col(cell).rlike(_AMBIGUOUS_DATE), F.col(cell)) for cell in dates}
     return (
-        parse_dates(drop_empty_rows(lines), [EFFECTIVE_DATE, ENTRY_DATE])
+        drop_empty_rows(lines)
+        .withColumns({"is_complete": is_complete, **certain})
+        .transform(parse_dates, dates)
         .withColumn("amount", money_or_zero(AMOUNT))
         .groupBy(ENTRY)
         .agg(
@@ -51,20 +58,40 @@ def _sound_journals(lines: DataFrame) -> DataFrame:
             F.sum(F.greatest("amount", F.lit(0))).cast("double").alias("debit_total"),
             F.count("*").alias("line_count"),
             F.max(F.datediff(ENTRY_DATE, EFFECTIVE_DATE)).alias("entry_lag_days"),
-            (F.bool_and(is_complete) & (F.sum("amount") == 0)).alias("is_sound"),
+            (F.bool_and("is_complete") & (F.sum("amount") == 0)).alias("is_sound"),
         )
         .where("is_sound")
         .drop("is_sound")
     )
 
 
+def _rarest_account_shares(lines: DataFrame, journals: DataFrame) -> DataFrame:
+    """Per journal, the share of its source's journals that use its least usual account group."""
+    uses = (
+        lines.select(ENTRY, F.regexp_extract(ACCOUNT, r"^ *(\d{4})", 1).alias("account_group"))
+        .where("account_group != ''")
+        .distinct()
+        .join(journals.select(ENTRY, SOURCE), ENTRY)
+    )
+    shares = (
+        uses.groupBy(SOURCE, "account_group")
+        .agg(F.count("*").alias("users"))
+        .join(journals.groupBy(SOURCE).count(), SOURCE)
+        .selectExpr(SOURCE, "account_group", "users / count AS share")
+    )
+    with_shares = lookup_join(uses, shares, [SOURCE, "account_group"])
+    return with_shares.groupBy(ENTRY).agg(F.min("share").alias("rarest_account_share"))
+
+
 def unusual_journals(lines: DataFrame, min_score: float = 3.5, min_peers: int = 20) -> DataFrame:
     """The sound journals that deviate most from those of the same unit and source, ranked.
 
     Size, number of lines and the delay from effective to entry date are compared on a log scale
-    with the median and quartiles of the peers, which outliers cannot pull along. ``score`` is
-    the largest deviation in standard deviations, and ``reason`` its measure. Where a unit has
-    fewer than ``min_peers`` journals of a source, all its journals serve as peers.
+    with the median and quartiles of the peers, which outliers cannot pull along. Where a unit has
+    fewer than ``min_peers`` journals of a source, all its journals serve as peers. An account
+    group that the source hardly ever posts to counts like an equally rare deviation.
+
+    ``score`` is the largest deviation in standard deviations, and ``reason`` names its column.
     """
     journals = materialise(_sound_journals(lines))
     quartiles = F.struct(
@@ -81,10 +108,15 @@ def unusual_journals(lines: DataFrame, min_score: float = 3.5, min_peers: int =
         score = F.abs(_on_log_scale(measure) - median) / spread
         return F.struct(score.alias("score"), F.lit(measure).alias("reason"))
 
+    rarity = F.struct(
+        F.sqrt(2 * F.abs(F.ln("rarest_account_share"))).alias("score"),
+        F.lit("rarest_account_share").alias("reason"),
+    )
     deviating = (
         lookup_join(lookup_join(journals, of_source, [UNIT, SOURCE]), of_unit, [UNIT])
-        .withColumn("largest", F.greatest(*map(deviation, MEASURES)))
-        .select(*journals.columns, "largest.*")
+        .join(_rarest_account_shares(lines, journals), ENTRY, "left")
+        .withColumn("largest", F.greatest(rarity, *map(deviation, MEASURES)))
+        .select(*journals.columns, "rarest_account_share", "largest.*")
         .where(F.col("score") >= min_score)
     )
     as_one_group = deviating.withColumn("group", F.lit("all"))

@@ -61,7 +61,8 @@ def fill_currency_per_extract(lines: DataFrame) -> DataFrame:
         having=only_code.isNotNull(),
         onto=lines.where(missing),
     )
-    basis = F.when(only_code.isNotNull(), "only_code").when(~missing, "marker")
+    is_marked = F.col(CURRENCY) == CURRENCY_MARKER
+    basis = F.when(only_code.isNotNull(), "only_code").when(is_marked, "marker")
     filled = fill_currency(with_code, only_code).withColumn("basis", basis).drop("_only_code")
     # Lines that have a code are the bulk, and stay out of the join.
     return lines.where(~missing).withColumn("basis", F.lit("given")).unionByName(filled)

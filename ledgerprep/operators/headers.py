@@ -21,7 +21,7 @@ from ledgerprep.operators.vocabulary import (
     label_matcher,
     with_best_match,
 )
-from ledgerprep.schema import CANONICAL_NAMES, LINEAGE_COLUMNS, REQUIRED_CELLS
+from ledgerprep.schema import CANONICAL_NAMES, LINEAGE_COLUMNS, REQUIRED_CELLS, field_name
 from ledgerprep.sources.workspace import materialise
 
 
@@ -124,7 +124,7 @@ def conform_columns(
     )
     places = {name: -negated_place for _, negated_place, name in weakest_first}
     winners = {place: name for name, place in places.items()}
-    won = {name.lower() for name in winners.values()}
+    won = {spelling.lower() for name in places for spelling in (name, field_name(name))}
     kept = [f"{c}_{place}" if c.lower() in won else c for place, c in enumerate(df.columns)]
     return df.toDF(*(winners.get(place, name) for place, name in enumerate(kept)))
 

@@ -9,13 +9,14 @@ from tests.support import tables
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session that, like a cluster, gives a failed task a second attempt."""
     # A zone with daylight saving shows up any rule that leans on the session's zone.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

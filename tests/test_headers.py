@@ -4,6 +4,7 @@ from operator import itemgetter
 
 import pytest
 
+from ledgerprep.functions.columns import with_field_names
 from ledgerprep.operators import headers, vocabulary
 from ledgerprep.operators.vocabulary import BUILT_IN
 from ledgerprep.queries import headers as queries
@@ -132,6 +133,11 @@ def test_conforming_the_columns_of_a_frame(spark):
     assert list(conformed.first()) == sent
 
 
+def test_a_losing_column_cannot_pass_for_the_winner(spark):
+    df = spark.createDataFrame([("won", "lost")], ["Fiscal Year", "fiscal_year"])
+    assert with_field_names(headers.conform_columns(df)).first().fiscal_year == "won"
+
+
 def test_missing_required_columns(spark, data_dir, samples, aliases):
     expected = []
     for extract_id, columns in slow.grouped(samples, itemgetter("extract_id")).items():

@@ -2,12 +2,13 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from ledgerprep import cli
 from ledgerprep.plans import audit, journal
 from ledgerprep.queries.rows import json_records
-from ledgerprep.schema import CANONICAL_NAMES, ENTRY
+from ledgerprep.schema import CANONICAL_NAMES, ENTRY, field_name
 from ledgerprep.sources.tables import load_table
 from tests.support.compare import assert_rows
 from tests.support.tables import read_rows
@@ -152,3 +153,26 @@ def test_quarantine_loses_no_line_and_splits_no_journal(spark, sample_dir, tmp_p
     assert result.counts["rows_in"] == lines.count()
     assert result.rows.columns == [*lines.columns, "reasons"]
     assert accepted.join(result.rows, ENTRY, "left_semi").isEmpty()
+
+
+def test_counts_stay_right_when_tasks_fail_and_are_retried(spark, awkward_dir, tmp_path):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made up for the test")
+
+    lines = load_table(spark, awkward_dir, "journal_lines")
+    flaky = lines.mapInArrow(fail_on_first_attempt, lines.schema)
+    smooth = audit.quarantine(lines, f"{tmp_path}/smooth")
+    retried = audit.quarantine(flaky, f"{tmp_path}/retried")
+    assert retried.counts == smooth.counts
+    assert_rows(retried.rows, smooth.rows.collect())
+
+
+def test_the_repair_log_describes_the_journal_beside_it(spark, awkward_dir, tmp_path):
+    log = audit.repair_with_log(load_table(spark, awkward_dir, "journal_lines"), str(tmp_path)).rows
+    repaired = {row.line_id: row for row in spark.read.parquet(f"{tmp_path}/journal").collect()}
+    assert len(repaired) == len(read_rows(awkward_dir, "journal_lines"))
+    for entry in log.collect():
+        stored = repaired[entry.line_id][field_name(entry.column_name)]
+        assert entry.new_value == (None if stored is None else str(stored))

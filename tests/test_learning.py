@@ -126,13 +126,20 @@ def test_planted_journals_stand_out(spark):
         return [cells | {AMOUNT: str(value)} for value in (amount, off_by - amount)] * pairs
 
     # Made-up journals: invoices near 100, payroll near a million, and a few that do not fit.
-    rows = [line for n in range(40) for line in entry(f"AP{n}", 80 + n)]
+    rows = [line for n in range(600) for line in entry(f"AP{n}", 80 + n % 40)]
     rows += [line for n in range(25) for line in entry(f"PAY{n}", 10**6 + n, source="PAYROLL")]
     rows += entry("large", 10**6) + entry("long", 2, pairs=50)
+    rows += entry("day first", 100, entered="02/03/2024")
     rows += entry("late", 100, entered="2025-03-01") + entry("unbalanced", 10**7, off_by=1)
+    rows += [line | {ACCOUNT: "7900-X"} for line in entry("misposted", 100)]
     assert_rows(
         unusual_journals(journal(spark, rows)).select(ENTRY, "reason", "score_rank"),
-        [("large", "debit_total", 1), ("late", "entry_lag_days", 2), ("long", "line_count", 3)],
+        [
+            ("large", "debit_total", 1),
+            ("late", "entry_lag_days", 2),
+            ("long", "line_count", 3),
+            ("misposted", "rarest_account_share", 4),
+        ],
     )
 
 

@@ -1,14 +1,18 @@
 """Properties of the physical plans that matter more with every terabyte."""
 
 import re
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
 from ledgerprep.operators.dates import parse_journal_dates
 from ledgerprep.operators.empty_rows import drop_empty_rows
 from ledgerprep.operators.formatting import format_numbers
 from ledgerprep.operators.repair import repair_missing
+from ledgerprep.operators.vocabulary import BUILT_IN, label_matcher
 from ledgerprep.queries import balances, checks, dates, profiles, repairs, rows
 from ledgerprep.schema import AMOUNT, ENTRY, LINE_NUMBER
 from ledgerprep.session import temporary_settings
@@ -65,6 +69,16 @@ def test_reports_scan_the_journal_once_within_the_jvm(spark, awkward_dir, query)
     assert "Python" not in plan
 
 
+def test_task_helpers_run_where_the_package_is_not_installed(tmp_path):
+    script = (
+        "import pickle, sys; sys.modules['ledgerprep'] = None; "
+        "print(pickle.load(sys.stdin.buffer)('amout')[0])"
+    )
+    helper = cloudpickle.dumps(label_matcher(BUILT_IN, 0.7))
+    output = subprocess.check_output([sys.executable, "-c", script], input=helper, cwd=tmp_path)
+    assert output.strip() == b"Functional Amount"
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     (file,) = materialise(spark.range(1, numPartitions=1)).inputFiles()
     assert shared_root(spark).removeprefix("file:") in file
