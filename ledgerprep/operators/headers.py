@@ -45,7 +45,7 @@ def strongest_claim() -> Column:
 
 
 def missing_required() -> Column:
-    """The aggregate that lists the required names which no ``canonical_name`` of a group is."""
+    """The aggregate that lists the required names absent from a group's ``canonical_name``."""
     names = (CANONICAL_NAMES[cell] for cell in REQUIRED_CELLS)
     absent = (F.when(F.count_if(F.col("canonical_name") == name) == 0, name) for name in names)
     return F.array_compact(F.array(*absent))
@@ -116,17 +116,16 @@ def conform_columns(
     """
     cleaned = F.transform(F.lit(df.columns), lambda name: clean_label(name))
     (labels,) = df.sparkSession.range(1, numPartitions=1).select(cleaned).first()
-    matches = enumerate(map(label_matcher(vocabulary, threshold), labels))
-    weakest_first = sorted(
-        (score, -place, name)
-        for place, (name, score) in matches
-        if name is not None and df.columns[place] not in LINEAGE_COLUMNS
-    )
-    places = {name: -negated_place for _, negated_place, name in weakest_first}
-    winners = {place: name for name, place in places.items()}
-    won = {spelling.lower() for name in places for spelling in (name, field_name(name))}
-    kept = [f"{c}_{place}" if c.lower() in won else c for place, c in enumerate(df.columns)]
-    return df.toDF(*(winners.get(place, name) for place, name in enumerate(kept)))
+    best_scores, winning_places = {}, {}
+    for place, (name, score) in enumerate(map(label_matcher(vocabulary, threshold), labels)):
+        if name and score > best_scores.get(name, 0) and df.columns[place] not in LINEAGE_COLUMNS:
+            best_scores[name], winning_places[name] = score, place
+
+    taken = {spelling.lower() for name in winning_places for spelling in (name, field_name(name))}
+    new_names = [f"{c}_{place}" if c.lower() in taken else c for place, c in enumerate(df.columns)]
+    for name, place in winning_places.items():
+        new_names[place] = name
+    return df.toDF(*new_names)
 
 
 def check_extract_columns(

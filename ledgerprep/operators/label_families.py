@@ -12,6 +12,8 @@ from ledgerprep.operators.skew import lookup_join
 from ledgerprep.operators.vocabulary import BUILT_IN, DEFAULT_THRESHOLD, Vocabulary, with_best_match
 from ledgerprep.sources.workspace import materialise, materialise_observed
 
+_STEPS_PER_LINEAGE_CUT = 10
+
 
 def _distinct_labels(headers: DataFrame) -> DataFrame:
     spellings = with_labels(headers.select("header_text").distinct())
@@ -65,4 +67,6 @@ def expand_aliases(
         if not found["labels"]:
             break
         named = named.unionByName(newest)
+        if step % _STEPS_PER_LINEAGE_CUT == 0:
+            named = materialise(named)
     return labels.select("label").join(named, "label", "left")

@@ -19,6 +19,9 @@ _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression takes milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs that run batch after batch reuse their generated code, and share the JVM with no one.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -18,11 +18,11 @@ class Folder:
         """The full address, including the file system's scheme."""
         return self._files.makeQualified(self._path).toUri().toString()
 
-    def names(self) -> list[str]:
-        """The names of the visible files and folders inside, in order."""
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each visible file inside, by name. A folder that is absent has none."""
         entries = self._files.listStatus(self._path) if self._files.exists(self._path) else []
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        sizes = ((entry.getPath().getName(), entry.getLen()) for entry in entries)
+        return {name: size for name, size in sizes if not name.startswith(("_", "."))}
 
     def read_text(self, name: str) -> str:
         """The content of a file inside."""

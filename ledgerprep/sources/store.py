@@ -19,6 +19,9 @@ from ledgerprep.operators.skew import lookup_join
 from ledgerprep.sources.folders import Folder
 from ledgerprep.sources.outputs import write_table
 
+SMALL_FILE_BYTES = 2**22
+MAX_SMALL_FILES = 100
+
 
 class TableStore:
     """The tables under one folder, as of the last finished batch."""
@@ -28,8 +31,8 @@ class TableStore:
         self.root = root
         self._commits = Folder(spark, f"{root}/commits")
         self._state = {"version": 0, "applied": {}, "schemas": {}, "files": {}}
-        if names := self._commits.names():
-            self._state = json.loads(self._commits.read_text(names[-1]))
+        if commits := self._commits.file_sizes():
+            self._state = json.loads(self._commits.read_text(max(commits)))
 
     def has_table(self, table: str) -> bool:
         """Whether a batch has written this table."""
@@ -50,6 +53,8 @@ class TableStore:
         """Make all writes of a ``with`` block visible together, or none if the block fails."""
         before = deepcopy(self._state)
         try:
+            for table in self._state["files"]:
+                self._combine_small_files(table)
             yield
             self._state["applied"][name] = number
             self._commit()
@@ -61,14 +66,15 @@ class TableStore:
         """Add rows to a table, and return them as stored."""
         folder = f"{table}/{uuid4().hex}"
         written = write_table(rows, f"{self.root}/{folder}")
-        names = Folder(self.spark, f"{self.root}/{folder}").names()
         self._state["schemas"][table] = rows.schema.jsonValue()
-        self._state["files"].setdefault(table, []).extend(f"{folder}/{name}" for name in names)
+        files = self._state["files"].setdefault(table, {})
+        for name, size in Folder(self.spark, f"{self.root}/{folder}").file_sizes().items():
+            files[f"{folder}/{name}"] = size
         return written
 
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table."""
-        self._state["files"][table] = []
+        self._state["files"][table] = {}
         return self.append(table, rows)
 
     def merge(
@@ -105,13 +111,25 @@ class TableStore:
             f"{self.root}/removed_keys/{table}/{uuid4().hex}",
         )
         names = {name for (name,) in hits.select("file_name").distinct().collect()}
-        files = self._state["files"][table]
-        touched = self._read_files(table, (file for file in files if basename(file) in names))
-        if names:
-            self._state["files"][table] = [file for file in files if basename(file) not in names]
+        files = [file for file in self._state["files"][table] if basename(file) in names]
+        touched = self._strike(table, files)
+        if files:
             self.append(table, lookup_join(touched, hits, keys.columns, "left_anti"))
         return lookup_join(touched, hits, keys.columns, "left_semi")
 
+    def _combine_small_files(self, table: str) -> None:
+        """Keep a long series of small batches from slowing every later read."""
+        sizes = self._state["files"][table]
+        small = [file for file in sizes if sizes[file] < SMALL_FILE_BYTES]
+        if len(small) > max(MAX_SMALL_FILES, 2 * self.spark.sparkContext.defaultParallelism):
+            self.append(table, self._strike(table, small).hint("rebalance"))
+
+    def _strike(self, table: str, files: Sequence[str]) -> DataFrame:
+        """Take files off a table's list, and return their rows."""
+        for file in files:
+            del self._state["files"][table][file]
+        return self._read_files(table, files)
+
     def _read_files(self, table: str, files: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(self._state["schemas"][table])
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{file}" for file in files))

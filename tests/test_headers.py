@@ -6,7 +6,8 @@ import pytest
 
 from ledgerprep.functions.columns import with_field_names
 from ledgerprep.operators import headers, vocabulary
-from ledgerprep.operators.vocabulary import BUILT_IN
+from ledgerprep.operators.label_families import expand_aliases
+from ledgerprep.operators.vocabulary import BUILT_IN, Candidate
 from ledgerprep.queries import headers as queries
 from ledgerprep.schema import CANONICAL_NAMES, REQUIRED_CELLS
 from tests.support import brute_force as slow
@@ -191,3 +192,11 @@ def test_alias_expansion(spark, data_dir, labels, aliases):
             break
     expected = [(label, *named.get(label, (None, None))) for label in labels]
     assert_rows(queries.alias_expansion(spark, data_dir), expected)
+
+
+def test_alias_expansion_follows_a_long_chain(spark):
+    # Made-up labels, each of which resembles only the ones next to it.
+    letters = "zq" + "".join(map(chr, range(0x4E00, 0x4E0E)))
+    chain = [letters[start : start + 4] for start in range(13)]
+    grown = expand_aliases(one_extract(spark, chain[1:]), [Candidate("Period", chain[0])])
+    assert_rows(grown, [(label, "Period", step) for step, label in enumerate(chain[1:])])

@@ -5,7 +5,7 @@ from ledgerprep.plans import accounts, incremental
 from ledgerprep.queries.accounts import ACCOUNT_TABLE_REPLAY_SQL, account_request_outcomes
 from ledgerprep.schema import CELLS, ENTRY, LINE_NUMBER
 from ledgerprep.sources.folders import Folder
-from ledgerprep.sources.store import TableStore
+from ledgerprep.sources.store import MAX_SMALL_FILES, TableStore
 from ledgerprep.sources.tables import load_table
 from tests.support import brute_force as slow
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -68,6 +68,16 @@ def test_replacing_keys_updates_inserts_and_deletes(spark, open_store):
     assert_rows(open_store().read("values"), [("kept", 1), ("changed", 4), ("new", 5)])
 
 
+def test_small_files_are_combined_by_the_next_batch(spark, open_store):
+    store, many = open_store(), MAX_SMALL_FILES + 2 * spark.sparkContext.defaultParallelism
+    with store.batch("scattered"):
+        store.append("numbers", spark.range(many, numPartitions=many))
+    with store.batch("next"):
+        store.append("numbers", spark.range(many, many + 1, numPartitions=1))
+    assert len(open_store().read("numbers").inputFiles()) == 2
+    assert_rows(open_store().read("numbers"), [(n,) for n in range(many + 1)])
+
+
 def test_extracts_are_loaded_once_despite_a_stop(spark, awkward_dir, open_store):
     lines = load_table(spark, awkward_dir, "journal_lines")
     incremental.load_new_extracts(lines.where("extract_id BETWEEN 50 AND 99"), open_store())

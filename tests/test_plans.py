@@ -88,7 +88,7 @@ def test_discarding_work_tables_spares_results(spark):
     result = write_table(materialise(spark.range(3)), new_folder(spark, "result"))
     (work_file,) = materialise(spark.range(1, numPartitions=1)).inputFiles()
     discard_work_tables(spark)
-    assert Folder(spark, work_file.rpartition("/")[0]).names() == []
+    assert Folder(spark, work_file.rpartition("/")[0]).file_sizes() == {}
     assert result.count() == 3
 
 
