@@ -83,7 +83,8 @@ def similar_account_pairs(accounts: DataFrame, threshold: float = 0.95) -> DataF
     """
     described = _described(accounts)
     texts = described.groupBy("text").agg(F.count("*").alias("accounts"))
-    near = candidate_pairs(texts.select("text"), texts.select("text"), threshold)
+    distinct = texts.select("text")
+    near = candidate_pairs(distinct, distinct, threshold)
     shared = texts.where("accounts > 1").select("text", "text", F.lit(1.0))
     scored = score_pairs(near.where("first != second"), "first", "second", threshold)
     halves = materialise(scored.union(shared).join(described.toDF("account_a", "first"), "first"))

@@ -12,24 +12,29 @@ from ledgerprep.functions.columns import with_evaluated
 from ledgerprep.functions.similarity import similarity
 from ledgerprep.operators.components import connected_components
 from ledgerprep.operators.skew import spread, tiled_join
+from ledgerprep.sources.workspace import materialise
 
 
-def _by_key(texts: DataFrame, name: str, threshold: float) -> DataFrame:
-    profile = blocking_profile(name, threshold)
-    profiled = with_evaluated(spread(texts).toDF(name), {"profile": profile})
+def _profiled(texts: DataFrame, threshold: float) -> DataFrame:
+    named = spread(texts).toDF("text")
+    return materialise(named.withColumn("profile", blocking_profile("text", threshold)))
+
+
+def _by_key(profiled: DataFrame, name: str) -> DataFrame:
     outline = F.struct("profile.length", "profile.sketch").alias(f"{name}_outline")
-    return profiled.select(name, outline, F.explode(F.array_distinct("profile.keys")).alias("key"))
+    key = F.explode(F.array_distinct("profile.keys")).alias("key")
+    return profiled.select(F.col("text").alias(name), outline, key)
 
 
 def candidate_pairs(firsts: DataFrame, seconds: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``first``, ``second`` that include all that reach ``threshold`` in either order.
 
     Each input is one column of distinct, non-null texts. The lower the threshold, the more texts
-    meet: the keys are sharp from about 0.85, and tell little below 0.7.
+    meet: the keys are sharp from about 0.85, and tell little below 0.7. This runs jobs.
     """
-    met = tiled_join(
-        _by_key(firsts, "first", threshold), _by_key(seconds, "second", threshold), "key"
-    )
+    left = _profiled(firsts, threshold)
+    right = left if seconds is firsts else _profiled(seconds, threshold)
+    met = tiled_join(_by_key(left, "first"), _by_key(right, "second"), "key")
     plausible = met.where(may_reach(F.col("first_outline"), F.col("second_outline"), threshold))
     return spread(plausible.select("first", "second"), "first", "second").distinct()
 
