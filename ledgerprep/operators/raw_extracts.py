@@ -102,17 +102,16 @@ def shape_report(lines: DataFrame) -> DataFrame:
 
 
 def extract_layouts(
-    lines: DataFrame, vocabulary: Vocabulary = BUILT_IN, threshold: float = DEFAULT_THRESHOLD
+    headers: DataFrame, vocabulary: Vocabulary = BUILT_IN, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """One row per extract that says how to read it.
+    """One row per extract that says how to read it, given the result of :func:`find_headers`.
 
     ``positions`` maps each canonical name to the field that wins it, counted from 0.
     ``unused_headers`` are the other fields, and ``missing_required`` the names not found.
     """
     header = ["extract_id", "header_line_no", "header_width", "data_rows"]
     fields = (
-        find_headers(lines)
-        .withColumn("header_width", field_count("header_line"))
+        headers.withColumn("header_width", field_count("header_line"))
         .select(
             *header,
             F.posexplode_outer(split_fields("header_line")).alias("column_no", "header_text"),

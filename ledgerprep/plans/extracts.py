@@ -5,7 +5,12 @@ from pyspark.sql import DataFrame
 from ledgerprep.functions.columns import with_canonical_names
 from ledgerprep.operators.balances import unbalanced_journals
 from ledgerprep.operators.checks import null_counts
-from ledgerprep.operators.raw_extracts import clean_extracts, extract_layouts, has_column
+from ledgerprep.operators.raw_extracts import (
+    clean_extracts,
+    extract_layouts,
+    find_headers,
+    has_column,
+)
 from ledgerprep.operators.vocabulary import BUILT_IN, DEFAULT_THRESHOLD, Vocabulary
 from ledgerprep.plans.results import JobResult, finish
 from ledgerprep.schema import AMOUNT, CRITICAL_CELLS, ENTRY, FISCAL_YEAR
@@ -24,7 +29,8 @@ def normalise_extracts(
     Three reports go by extract: ``headers`` (unused headers and absent columns), ``null_fields``
     and ``unbalanced_journals``. The last two skip what an extract has no column for.
     """
-    layouts = materialise(extract_layouts(lines, vocabulary, threshold))
+    header_lines = materialise(find_headers(lines))
+    layouts = materialise(extract_layouts(header_lines, vocabulary, threshold))
     journal = write_table(clean_extracts(lines, layouts), f"{output_dir}/journal")
 
     headers = layouts.select(

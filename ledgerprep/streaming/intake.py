@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerprep.functions.columns import with_canonical_names
-from ledgerprep.operators.raw_extracts import conform_rows, extract_layouts
+from ledgerprep.operators.raw_extracts import conform_rows, extract_layouts, find_headers
 from ledgerprep.operators.vocabulary import BUILT_IN, DEFAULT_THRESHOLD, Vocabulary
 from ledgerprep.session import cached
 from ledgerprep.sources.csv_files import number_lines
@@ -33,7 +33,8 @@ def start_intake(
 
     def apply_batch(batch: DataFrame, store: TableStore) -> None:
         with cached(number_lines(batch)) as lines:
-            layouts = store.append(LAYOUTS, extract_layouts(lines, vocabulary, threshold))
+            headers = find_headers(lines)
+            layouts = store.append(LAYOUTS, extract_layouts(headers, vocabulary, threshold))
             rows = with_canonical_names(conform_rows(lines, layouts.where(accepted)))
             stored = store.append(LOADED_ROWS, rows)
         loaded = stored.groupBy("extract_id").agg(F.count("*").alias("rows_loaded"))
