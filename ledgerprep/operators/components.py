@@ -1,77 +1,75 @@
 """Groups of things joined by chains of links: the connected components of a graph.
 
-The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020). Every node takes the name of its neighbour with the smallest hash,
-which removes a constant share of the nodes, so even a long chain needs few passes.
+The graph is contracted until no link is left. In each pass every node takes the name of its
+smallest neighbour, which settles stars and cliques at once. Where that stalls, as on a sorted
+chain, the next pass orders the nodes by a fresh hash. Such a pass removes a constant share of the
+nodes of any graph (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020),
+so the number of passes is logarithmic.
 """
 
-from collections.abc import Iterator
 from itertools import count
+from math import inf
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerprep.operators.skew import lookup_join
+from ledgerprep.operators.skew import broadcast_if_small, lookup_join, task_count, tasks_for
 from ledgerprep.sources.workspace import materialise, materialise_observed
 
-# Once no more links than this are left, one task resolves them sooner than another pass would.
-LINKS_PER_TASK = 200_000
+_LINKS_PER_TASK = 2_000_000
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that is linked to another. This runs jobs.
 
     ``links`` has two non-null columns of one type, in either direction. A component is known by
-    one of its nodes; which one is arbitrary.
+    its smallest node.
     """
-    links = links.toDF("a", "b")
-    renamings = []
-    for seed in count():
+    links, tasks = links.toDF("a", "b"), task_count(links)
+    passes, links_before, hashed = [], inf, False
+    for number in count():
         ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links, left = materialise_observed(ordered.where("a != b").distinct(), links=F.count("*"))
-        if left["links"] <= links_per_task:
+        distinct = ordered.where("a != b").distinct().coalesce(tasks)
+        links, left = materialise_observed(distinct, links=F.count("*"))
+        if left["links"] == 0:
             break
-        renaming = materialise(_smallest_neighbours(links, seed))
-        renamings.append(renaming)
+        stalled = 2 * left["links"] > links_before
+        hashed, links_before = hashed or stalled, left["links"]
+        tasks, most_nodes = tasks_for(links, links_before, _LINKS_PER_TASK), 2 * links_before
+        renaming = materialise(_first_neighbours(links, number if stalled else None).coalesce(tasks))
+        passes.append((renaming, most_nodes))
         for end in ("a", "b"):
-            links = lookup_join(links, renaming.toDF(end, "name"), [end], "inner")
-            links = links.drop(end).withColumnRenamed("name", end)
+            names = broadcast_if_small(renaming.toDF(end, "name"), most_nodes)
+            links = lookup_join(links, names, [end]).drop(end).withColumnRenamed("name", end)
 
-    result_schema = links.toDF("node", "component").schema
-    components = materialise(links.coalesce(1).mapInPandas(_resolve, result_schema))
-    for renaming in reversed(renamings):
-        joined = lookup_join(renaming, components.toDF("name", "component"), ["name"])
-        component = F.coalesce("component", "name").alias("component")
-        components = materialise(joined.select("node", component))
-    return components
+    if not passes:
+        return links.toDF("node", "component")
+    components = _final_names(passes)
+    return _named_by_smallest(materialise(components)) if hashed else components
 
 
-def _smallest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with its new ``name``: itself or a neighbour, whichever hashes lowest."""
+def _first_neighbours(links: DataFrame, seed: int | None) -> DataFrame:
+    """Each ``node`` with its new ``name``: itself or a neighbour, whichever sorts or hashes first."""
 
-    def drawn(end: str):
+    def drawn(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name"))
 
-    offers = links.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(drawn("a"), drawn("b")).alias("offer")
-    )
-    return offers.groupBy("node").agg(F.min("offer")["name"].alias("name"))
+    first = F.min("a") if seed is None else F.min(F.least(drawn("a"), drawn("b")))["name"]
+    ends = links.withColumn("node", F.explode(F.array("a", "b")))
+    return ends.groupBy("node").agg(first.alias("name"))
 
 
-def _resolve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Union-find over the remaining links."""
-    parents: dict = {}
+def _final_names(passes: list[tuple[DataFrame, int]]) -> DataFrame:
+    """Follow every node through all renamings, from the last and smallest table backwards."""
+    later, later_nodes = passes[-1]
+    for renaming, nodes in reversed(passes[:-1]):
+        finals = broadcast_if_small(later.toDF("name", "final"), later_nodes)
+        joined = lookup_join(renaming, finals, ["name"])
+        later, later_nodes = joined.select("node", F.coalesce("final", "name")), nodes
+    return later.toDF("node", "component")
 
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
 
-    for batch in batches:
-        for a, b in zip(batch["a"], batch["b"]):
-            smaller, larger = sorted((root(a), root(b)))
-            parents[larger] = smaller
-    if nodes := list(parents):
-        yield pd.DataFrame({"node": nodes, "component": [root(node) for node in nodes]})
+def _named_by_smallest(components: DataFrame) -> DataFrame:
+    smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
+    named = lookup_join(components, smallest, ["component"])
+    return named.select("node", F.col("smallest").alias("component"))

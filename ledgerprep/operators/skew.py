@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerprep.sources.workspace import materialise
+from ledgerprep.sources.workspace import materialise, materialise_observed
 
 # A group is spread over at most this many join keys.
 SALTS = 1024
@@ -19,6 +19,9 @@ TILE_ROWS = 1024
 # The largest keys are cut into tiles. Their list is broadcast, which this number bounds.
 MAX_TILED_KEYS = 20_000
 
+# A table of short rows is broadcast up to this many, and shuffled beyond.
+MAX_BROADCAST_ROWS = 500_000
+
 
 def task_count(df: DataFrame) -> int:
     """How many partitions keep the cluster busy: one per core, or more if it is set up so."""
@@ -27,6 +30,11 @@ def task_count(df: DataFrame) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(df: DataFrame, amount: int, per_task: int) -> int:
+    """How many tasks a measured amount of work needs, but at least one per core."""
+    return max(-(-amount // per_task), df.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores, evenly or by keys, ahead of work that is heavy for its bytes.
 
@@ -36,6 +44,17 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(min(task_count(df), 2 * cores), *keys)
 
 
+def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
+    """Mark a table of short rows for broadcast if it was counted at few enough of them."""
+    return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table
+
+
+def lookup_table(table: DataFrame) -> DataFrame:
+    """Store and count a table of short rows, so that joins to it shuffle only if it is large."""
+    stored, seen = materialise_observed(table, rows=F.count("*"))
+    return broadcast_if_small(stored, seen["rows"])
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

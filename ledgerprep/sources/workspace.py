@@ -1,6 +1,9 @@
 """Working storage that every executor can reach and that outlives any of them."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -13,6 +16,8 @@ _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # The folders that :func:`materialise` has made in this process.
 _work_tables: list[str] = []
+# The list that notes new ones, which within :func:`scratch_tables` is that block's own.
+_owner: ContextVar[list[str]] = ContextVar("owner", default=_work_tables)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -41,10 +46,7 @@ def materialise(df: DataFrame) -> DataFrame:
 
     A written table survives the loss of executors, and tells the planner its true size.
     """
-    path = new_folder(df.sparkSession, "work")
-    stored = write_table(df, path)
-    _work_tables.append(path)
-    return stored
+    return _store(df, _owner.get())
 
 
 def materialise_observed(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -54,10 +56,36 @@ def materialise_observed(df: DataFrame, **aggregates: Column) -> tuple[DataFrame
     return materialise(df.observe(observed, *named)), observed.get
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what this thread materialises within a ``with`` block, once the block ends.
+
+    The block gets a function that materialises a result which is to outlive it.
+    """
+    outer, own = _owner.get(), []
+    token = _owner.set(own)
+    try:
+        yield lambda df: _store(df, outer)
+    finally:
+        _owner.reset(token)
+        _discard(spark, own)
+
+
 def discard_work_tables(spark: SparkSession) -> None:
     """Remove the tables that this process has materialised, and nothing else.
 
     Results that have not been written yet may read from them, so call this when a run is done.
     """
-    while _work_tables:
-        Folder(spark, _work_tables.pop()).remove()
+    _discard(spark, _work_tables)
+
+
+def _store(df: DataFrame, made: list[str]) -> DataFrame:
+    path = new_folder(df.sparkSession, "work")
+    stored = write_table(df, path)
+    made.append(path)
+    return stored
+
+
+def _discard(spark: SparkSession, made: list[str]) -> None:
+    while made:
+        Folder(spark, made.pop()).remove()

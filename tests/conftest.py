@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from ledgerprep.operators import ordered
+from ledgerprep.operators import ordered, skew
 from ledgerprep.session import build_session, temporary_settings
 from tests.support import tables
 
@@ -25,6 +25,7 @@ def spark():
 def as_if_large(spark, monkeypatch):
     """Plan as for large data: groups are cut, nothing is broadcast unasked or merged."""
     monkeypatch.setattr(ordered, "MAX_WHOLE_GROUP_ROWS", 5)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", -1)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -86,13 +86,11 @@ def test_tiled_join_equals_a_plain_join_and_spreads_the_pairs(spark):
     assert largest_task_share(tiled) < 0.3
 
 
-@pytest.mark.parametrize("links_per_task", [0, 150, 10_000])
-def test_components_of_a_chain_a_star_and_noise(spark, links_per_task):
+def test_components_of_a_chain_a_star_and_noise(spark):
     draw = random.Random(4)
     links = [(n, n + 1) for n in range(500)] + [(1000, n) for n in range(1001, 1300)]
     links += [(draw.randrange(2000, 2400), draw.randrange(2400, 2800)) for _ in range(300)]
     links += [(b, a) for a, b in links[:50]]
     df = spark.createDataFrame([*links, (9999, 9999)], "x bigint, y bigint")
-    found = slow.grouped(connected_components(df, links_per_task).collect(), lambda r: r.component)
-    groups = sorted(sorted(row.node for row in rows) for rows in found.values())
-    assert groups == sorted(map(sorted, set(slow.components(links).values())))
+    expected = [(node, min(group)) for node, group in slow.components(links).items()]
+    assert_rows(connected_components(df), expected)
