@@ -36,7 +36,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         stalled = 2 * left["links"] > links_before
         hashed, links_before = hashed or stalled, left["links"]
         tasks, most_nodes = tasks_for(links, links_before, _LINKS_PER_TASK), 2 * links_before
-        renaming = materialise(_first_neighbours(links, number if stalled else None).coalesce(tasks))
+        seed = number if stalled else None
+        renaming = materialise(_first_neighbours(links, seed).coalesce(tasks))
         passes.append((renaming, most_nodes))
         for end in ("a", "b"):
             names = broadcast_if_small(renaming.toDF(end, "name"), most_nodes)
@@ -49,7 +50,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _first_neighbours(links: DataFrame, seed: int | None) -> DataFrame:
-    """Each ``node`` with its new ``name``: itself or a neighbour, whichever sorts or hashes first."""
+    """Each ``node`` with its new ``name``: itself or the neighbour that sorts or hashes first."""
 
     def drawn(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name"))
