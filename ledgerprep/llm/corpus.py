@@ -43,7 +43,7 @@ def fold_ascii(text: Column) -> Column:
 
 
 def uniform(seed: str, *columns: str) -> Column:
-    """A number in [0, 1) that depends only on the columns, so that a retried task draws it again."""
+    """A number in [0, 1) that depends only on the columns, so a retried task draws it again."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)
 
 
@@ -75,7 +75,7 @@ def with_looked_up(
     """
     keys, found = {key: spare_name(df, f"key_{key}") for key in on}, spare_name(df, "found")
     values = F.struct(*(column for column in table.columns if column not in on))
-    packed = table.select(*(F.col(key).alias(name) for key, name in keys.items()), values.alias(found))
+    packed = table.select(*keys, values).toDF(*keys.values(), found)
     same = [on[key].eqNullSafe(F.col(name)) for key, name in keys.items()]
     joined = df.join(packed, same, "left")
     return joined.withColumns(dict(columns(F.col(found)))).drop(found, *keys.values())

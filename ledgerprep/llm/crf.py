@@ -53,8 +53,9 @@ def fit_chain(
     """
     order, steps = _step_by_step(lengths)
     truth, starts = np.eye(shape[1])[labels[order]], slice(len(lengths))
-    true_moves = sum((truth[before].T @ truth[now] for before, now in steps), np.zeros(shape[1:] * 2))
-    true_moves[0] += truth[starts].sum(axis=0)
+    true_moves = np.zeros((shape[1], shape[1]))
+    true_moves[0] = truth[starts].sum(axis=0)
+    true_moves += sum(truth[before].T @ truth[now] for before, now in steps)
     # Most items look alike, so scores and gradients go through their distinct sets of features.
     looks, look_of_item = np.unique(features[:, order], axis=1, return_inverse=True)
     used = np.unique(looks)
@@ -87,8 +88,10 @@ def _step_by_step(lengths: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, sl
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     step, edges = owners_of(running), offsets_of(running)
     order = starts[np.arange(len(step)) - edges[step]] + step
-    spans = pairwise(pairwise(edges.tolist()))
-    return order, [(slice(a, a + stop - start), slice(start, stop)) for (a, _), (start, stop) in spans]
+    return order, [
+        (slice(before, before + stop - start), slice(start, stop))
+        for (before, _), (start, stop) in pairwise(pairwise(edges.tolist()))
+    ]
 
 
 def _expectations(

@@ -96,11 +96,11 @@ def repeated_fingerprints(rows: DataFrame, bits: int, shards: int) -> DataFrame:
 
 def _folded_digests(texts: pa.Array) -> pa.Array:
     data, offsets = flat_bytes(pc.ascii_lower(texts))
-    return pa.array([sha256(data[start:stop]).digest() for start, stop in pairwise(offsets.tolist())])
+    return pa.array([sha256(data[start:stop]).digest() for start, stop in pairwise(offsets)])
 
 
 def _compare_bytes(suspects: DataFrame) -> DataFrame:
-    """``keep_id`` and ``group_size`` by ``doc_id`` and ``digest``, grouping on the texts themselves.
+    """``keep_id`` and ``group_size`` by ``doc_id`` and ``digest``, grouping on whole texts.
 
     Copies are counted before the shuffle, and a large group is salted for the way back.
     """

@@ -100,7 +100,7 @@ def mix_documents(
     """
     tokens = F.greatest(word_count() if tokens is None else as_column(tokens), F.lit(0))
     levels = {f"level_{n}": as_text(margin.level) for n, margin in enumerate(margins)}
-    labelled = docs.select(*(level.alias(name) for name, level in levels.items()), tokens.alias("n"))
+    labelled = docs.select(*levels.values(), tokens).toDF(*levels, "n")
     cells, seen = materialise_observed(
         labelled.groupBy(*levels).agg(F.sum("n").cast("double").alias("tokens")),
         cells=F.count("*"),
@@ -142,8 +142,10 @@ def rake(
             for level in levels:
                 drawn = F.sum(F.col("tokens") * _probability()).over(Window.partitionBy(level))
                 factor = F.coalesce(F.try_divide(f"{level}_target", drawn), F.lit(0.0))
-                cells = cells.withColumn("weight", F.least(factor * F.col("weight"), F.lit(_MAX_WEIGHT)))
-        cells, seen = materialise_observed(cells, moved=F.max(F.abs(_probability() - F.col("before"))))
+                scaled = F.least(factor * F.col("weight"), F.lit(_MAX_WEIGHT))
+                cells = cells.withColumn("weight", scaled)
+        moved = F.max(F.abs(_probability() - F.col("before")))
+        cells, seen = materialise_observed(cells, moved=moved)
         if (seen["moved"] or 0) <= tolerance:
             break
     return cells

@@ -97,7 +97,7 @@ def _with_original(sketches: DataFrame) -> DataFrame:
 def _neighbourhoods(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """``anchor`` and ``doc_id`` for the documents of all shared buckets, anchors included."""
     width = similarity.band_registers * hyperminhash.REGISTER.itemsize
-    bands = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
+    bands = sketches.withColumn("band", F.explode(F.lit(list(range(similarity.bands)))))
     registers = F.substring("registers", F.col("band") * width + 1, width)
     buckets = bands.select("doc_id", F.xxhash64("band", registers).alias("bucket"))
     anchored = buckets.join(_smallest_where_shared(buckets, "bucket", "anchor"), "bucket")

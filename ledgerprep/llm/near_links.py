@@ -88,8 +88,8 @@ def link_tiles(
     """Links ``a``, ``b`` between the components that hold near copies within a tile.
 
     Rows have a ``text``, a ``component`` and a ``block``, and come sorted by tile and block. A tile
-    compares its first block with its second, which may be the same. Pairs that are connected already
-    are skipped, so a tile gives fewer links than it has rows.
+    compares its first block with its second, which may be the same. Pairs that are connected
+    already are skipped, so a tile gives fewer links than it has rows.
     """
     for tiles in _whole_tiles(batches):
         texts = _Texts(tiles["text"].combine_chunks(), similarity)

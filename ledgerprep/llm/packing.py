@@ -50,16 +50,16 @@ def pack_documents(
 
     ``weights`` are the positive target shares by source. They hold in every sequence, to within a
     few tokens, until a source runs out. Null and unlisted sources share a queue, which has the
-    weight of ``None`` or else the smallest one. Without ``weights`` the targets are the corpus's own
-    shares, and the ``max_queues`` largest sources have a queue to themselves.
+    weight of ``None`` or else the smallest one. Without ``weights`` the targets are the corpus's
+    own shares, and the ``max_queues`` largest sources have a queue to themselves.
 
-    A null or empty text is just the end id. Every row is packed, also if its id is null or repeated.
+    A null or empty text is just the end id. Every row is packed, even with a null or repeated id.
     """
     if sequence_length < 1 or (weights is not None and min(weights.values(), default=0) <= 0):
         raise ValueError("sequence_length and all weights must be positive")
     encoded, stored_as = _encoded(docs, tokenizer_file, end_id)
     if weights is None:
-        sizes = encoded.dropna(subset="source").groupBy("source").agg(F.sum("doc_tokens").alias("n"))
+        sizes = encoded.groupBy("source").agg(F.sum("doc_tokens").alias("n")).dropna()
         sources = [row.source for row in sizes.orderBy(F.desc("n"), "source").take(max_queues)]
     else:
         sources = [source for source in weights if source is not None]
@@ -71,7 +71,7 @@ def pack_documents(
     if weights is None:
         shares = np.maximum(lengths, 1)
     else:
-        shares = np.array([weights.get(source, min(weights.values())) for source in [None, *sources]])
+        shares = np.array([weights.get(None, min(weights.values())), *map(weights.get, sources)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _cut_queues(batches, RoundRobin(lengths, shares, sequence_length), stored_as)
@@ -120,7 +120,8 @@ def _encoded(docs: DataFrame, tokenizer_file: str, end_id: int) -> tuple[DataFra
 
     udf = text_udf(encode, "struct<doc_tokens: bigint, ids: binary>", tokens.SLICE_BYTES)
     needed = docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), "text")
-    return materialise(with_fields(needed, udf("text"), "doc_tokens", "ids").drop("text")), stored_as
+    encoded = with_fields(needed, udf("text"), "doc_tokens", "ids").drop("text")
+    return materialise(encoded), stored_as
 
 
 def _queue_of(sources: list[str]) -> Column:

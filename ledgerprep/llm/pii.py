@@ -21,14 +21,14 @@ from ledgerprep.llm.pii_patterns import KINDS, TELLTALE, Span, pattern_spans
 from ledgerprep.llm.word_shapes import FEATURE_BITS, shaped_words
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>"
-_ARROW_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
+_ARROW_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
 )
 
 
 @dataclass(frozen=True)
 class Tagger:
-    """Label 0 is outside. Labels ``2 * n + 1`` and ``2 * n + 2`` begin and continue ``kinds[n]``."""
+    """Label 0 is outside; ``2 * n + 1`` and ``2 * n + 2`` begin and continue ``kinds[n]``."""
 
     kinds: tuple[str, ...]
     model: ChainModel
@@ -95,7 +95,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
         for spans in filter(None, found):
             spans[:] = _without_covered(spans)
             spans.sort(key=lambda span: (span[1], ranks.get(span[0], len(ranks)), span[2]))
-        return pa.array(found, _ARROW_SPANS)
+        return pa.array(found, pa.list_(_ARROW_SPAN))
 
     return with_derived(docs, text_udf(find, _SPANS)("text"), lambda spans: {"spans": spans})
 

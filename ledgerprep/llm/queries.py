@@ -96,7 +96,7 @@ def packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_digests(pieces: DataFrame, *more: str) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids, followed by ``more`` of their columns."""
+    """Packed pieces with a checksum in place of their ids, and then ``more`` of their columns."""
     checksum = F.crc32("ids").alias("ids_crc32")
     place = "doc_tokens", "sequence_id", "offset", "source"
     return pieces.select("doc_id", "start", "length", checksum, *place, *more)

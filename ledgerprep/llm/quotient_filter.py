@@ -39,9 +39,11 @@ class CountingQuotientFilter:
         # The stable sort finds stretches that are in order already, and only merges them.
         order = np.argsort(fingerprints, kind="stable")
         firsts = run_starts(fingerprints[order])
-        fingerprints, extra = fingerprints[order][firsts], np.add.reduceat(counts[order], firsts) - 1
+        fingerprints = fingerprints[order][firsts]
+        extra = np.add.reduceat(counts[order], firsts) - 1
 
         wanted = int((len(extra) + np.count_nonzero(extra)) / _LOAD)
+        bits = max(bits, _MIN_REMAINDER_BITS)
         remainder_bits = max(bits - wanted.bit_length(), _MIN_REMAINDER_BITS)
         quotients, low = fingerprints >> remainder_bits, (1 << remainder_bits) - 1
         digits = sum((extra >> shift) > 0 for shift in range(0, 63, remainder_bits))
@@ -79,10 +81,10 @@ class CountingQuotientFilter:
 
     def to_bytes(self) -> bytes:
         """Three bits of metadata per slot, and as many bytes as a remainder needs."""
-        header = struct.pack(_HEADER_FORMAT, self.quotient_bits, self.remainder_bits, len(self.slots))
+        header = self.quotient_bits, self.remainder_bits, len(self.slots)
         flags = np.packbits([self.occupied, self.ends_run, self.is_counter])
         narrow = self.slots.view(np.uint8).reshape(-1, 8)[:, : -(-self.remainder_bits // 8)]
-        return header + flags.tobytes() + narrow.tobytes()
+        return struct.pack(_HEADER_FORMAT, *header) + flags.tobytes() + narrow.tobytes()
 
     @classmethod
     def from_bytes(cls, data: bytes) -> "CountingQuotientFilter":

@@ -1,4 +1,4 @@
-"""Deficit round-robin (Shreedhar and Varghese, 1995) over queues of tokens, one round per window."""
+"""Deficit round-robin (Shreedhar and Varghese, 1995) over token queues, one round per window."""
 
 from bisect import bisect_right
 from functools import lru_cache

@@ -132,7 +132,7 @@ def _gaps(boundaries: np.ndarray, keys: pa.Array) -> np.ndarray:
 
 
 def _count_below(sizes: DataFrame, probes: np.ndarray) -> Histogram:
-    """One pass over all rows, none of which is below the first probe. It gathers a row per probe."""
+    """One pass over all rows, none below the first probe. It gathers one row per probe."""
 
     @F.arrow_udf("int")
     def gap_of(keys: pa.Array) -> pa.Array:

@@ -1,8 +1,8 @@
 """Token counts that follow edits without encoding whole documents again.
 
-Each document keeps a segment tree whose leaves are short runs of pre-tokens. An edit is looked up in
-the tree. Only the leaves that hold it or the character on either side of it are encoded again, for
-beyond these no pre-token can change, and then the sums above them are renewed.
+Each document keeps a segment tree whose leaves are short runs of pre-tokens. An edit is looked up
+in the tree. Only the leaves that hold it or the character on either side of it are encoded again,
+for beyond these no pre-token can change, and then the sums above them are renewed.
 """
 
 from collections.abc import Iterator
@@ -87,7 +87,8 @@ def apply_edits(counted: DataFrame, edits: Column, tokenizer_file: str) -> DataF
     def edit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for rows in slices(batch.field("text")):
-                yield pa.array([row and edited(row) for row in batch[rows].to_pylist()], _ARROW_EDITED)
+                results = [row and edited(row) for row in batch[rows].to_pylist()]
+                yield pa.array(results, _ARROW_EDITED)
 
     def renewed(result: Column) -> dict[str, Column]:
         kept = {name: F.coalesce(result[name], name) for name in ("text", "n_tokens", "token_tree")}
@@ -142,8 +143,9 @@ def _leaves(sums: np.ndarray, count: int | None = None) -> np.ndarray:
 
 def _in_order(edits: list[dict], length: int) -> list[tuple[int, int, str]]:
     placed = [edit for edit in edits if edit and edit["start"] is not None]
+    placed.sort(key=lambda edit: (edit["start"], max(edit["start"], edit["end"] or 0)))
     ordered, done = [], 0
-    for edit in sorted(placed, key=lambda edit: (edit["start"], max(edit["start"], edit["end"] or 0))):
+    for edit in placed:
         start = min(max(edit["start"], done), length)
         done = min(max(edit["end"] or 0, start), length)
         ordered.append((start, done, edit["replacement"] or ""))

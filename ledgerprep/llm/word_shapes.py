@@ -114,7 +114,8 @@ def _features(
     detailed = shapes * 31 + digit_counts
     previous, following = np.roll(detailed, 1), np.roll(detailed, -1)
     previous[line_starts] = following[line_starts - 1] = 0
-    templates = shapes, detailed, masks << 5 | digit_counts, masks << 5 | lengths, previous, following
+    outlines = masks << 5 | digit_counts, masks << 5 | lengths
+    templates = shapes, detailed, *outlines, previous, following
     features = np.empty((len(templates), len(shapes)), np.int32)
     for number, values in enumerate(templates):
         salted = (values * 7 + number).view(np.uint64)
