@@ -75,7 +75,7 @@ def test_a_crowded_filter_does_not_win_by_false_positives():
 
 def test_without_labels_or_rows_nothing_is_recognised(spark):
     unlabelled = documents(spark, [doc(1, "some words", lang=None)])
-    filters = train_language_filters(unlabelled)
-    assert_rows(identify_languages(unlabelled, filters).select("lang_pred", "score"), [("und", 0.0)])
+    identified = identify_languages(unlabelled, train_language_filters(unlabelled))
+    assert_rows(identified.select("lang_pred", "score"), [("und", 0.0)])
     empty = documents(spark, [])
     assert identify_languages(empty, train_language_filters(empty)).collect() == []

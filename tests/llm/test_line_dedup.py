@@ -57,7 +57,8 @@ def test_by_hand(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_a_hot_line_and_documents_of_very_many_lines(spark):
     book = "\n".join(f"this is line number {n} of a book" for n in range(40_000))
-    rows = numbered([book, book, *(f"the same header on every page\n{n}" for n in range(3000)), book])
+    pages = (f"the same header on every page\n{n}" for n in range(3000))
+    rows = numbered([book, book, *pages, book])
     assert_rows(drop_repeated_lines(documents(spark, rows)).select(*RESULT), brute_force(rows))
 
 

@@ -2,7 +2,6 @@ import re
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerprep.llm import mixing, queries
 from ledgerprep.llm.mixing import Margin, mix_documents

@@ -84,7 +84,8 @@ def test_the_sample_corpus_round_trips_with_its_mixture_in_every_sequence(spark,
     for piece in pieces:
         held[piece.sequence_id, piece.source] += piece.length
     for number in range(sources.total() // 2048):
-        assert all(abs(held[number, s] - 2048 * n / sources.total()) < 3 for s, n in sources.items())
+        for source, tokens in sources.items():
+            assert abs(held[number, source] - 2048 * tokens / sources.total()) < 3
 
 
 def test_given_weights_hold_however_the_work_is_cut(spark, monkeypatch):
