@@ -1,22 +1,60 @@
-"""Bulk lookups, inserts, updates and deletes on a keyed table such as the chart of accounts.
+"""Bulk lookups, inserts, updates and deletes on any keyed table, such as the chart of accounts.
 
-The table has a unique ``account_number`` and a ``description``. A request has those two and a
-``request_id`` and ``requested_at``; rows with the same id are copies. Requests are served in
-order of time, then id, and numbers compare exactly.
+A :class:`Layout` names the table's key and value columns. A request has those, an id and a time;
+rows with the same id are copies. Requests are served in order of time, then id, and keys compare
+exactly.
 
-Within a batch of one kind a single request decides each number, so aggregation finds it and no
+Within a batch of one kind a single request decides each key, so aggregation finds it and no
 ordering is needed. For a log of mixed kinds see :mod:`ledgerprep.operators.request_log`.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerprep.functions.columns import quoted
 from ledgerprep.operators.skew import lookup_join
 
 KEY = "account_number"
-REQUEST_ORDER = ("requested_at", "request_id")
+
+
+def _none_null(columns: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns))
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The columns of a table whose ``keys`` are unique and never null, and of requests against it.
+
+    With ``upserts``, a log may also hold UPSERT requests, which create or update as needed.
+    """
+
+    keys: Sequence[str]
+    values: Sequence[str]
+    request_id: str = "request_id"
+    requested_at: str = "requested_at"
+    upserts: bool = False
+
+    @property
+    def columns(self) -> list[str]:
+        return [*self.keys, *self.values]
+
+    @property
+    def order(self) -> list[str]:
+        return [self.requested_at, self.request_id]
+
+    def has_key(self) -> Column:
+        return _none_null(self.keys)
+
+    def is_complete(self) -> Column:
+        """True for a request with its whole key and all values."""
+        return _none_null(self.columns)
+
+
+CHART = Layout(keys=(KEY,), values=("description",))
 
 
 class Applied(NamedTuple):
@@ -26,83 +64,84 @@ class Applied(NamedTuple):
     outcomes: DataFrame
 
 
-def _against(table: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each request once, with whether it is complete and the table's row for its number.
+def _answer(
+    table: DataFrame, requests: DataFrame, layout: Layout, status: Column, *more: Column | str
+) -> DataFrame:
+    """Each request once with its status, which may use the table's row for its key.
 
-    Every operation joins the requests only here, so that a hot number's partition can be split.
+    Every operation joins the requests only here, so that a hot key's partition can be split.
     """
-    is_complete = F.col(KEY).isNotNull() & F.col("description").isNotNull()
-    once = requests.select("request_id", KEY, is_complete.alias("is_complete")).distinct()
-    joined = lookup_join(once, table.withColumn("exists", F.lit(True)), [KEY])
-    return joined.fillna(False, ["exists"])
+    asked = [layout.request_id, *layout.keys]
+    once = requests.select(*asked, layout.is_complete().alias("_is_complete")).distinct()
+    joined = lookup_join(once, table.withColumn("_exists", F.lit(True)), layout.keys)
+    return joined.fillna(False, ["_exists"]).select(*asked, status.alias("status"), *more)
 
 
-def _outcomes(requests: DataFrame, status: Column, *more: Column) -> DataFrame:
-    return requests.select("request_id", KEY, status.alias("status"), *more)
+def _final_values(layout: Layout) -> list[Column]:
+    return [F.col(value).alias(f"final_{value}") for value in layout.values]
 
 
-def list_records(table: DataFrame) -> DataFrame:
+def list_records(table: DataFrame, layout: Layout = CHART) -> DataFrame:
     """Every record of the table."""
-    return table.select(KEY, "description")
+    return table.select(layout.columns)
 
 
-def lookup(table: DataFrame, requests: DataFrame) -> DataFrame:
-    """Answer each request with ``found`` and the description, or with ``not_found``."""
-    status = F.when(F.col("exists"), "found").otherwise("not_found")
-    return _outcomes(_against(table, requests), status, F.col("description"))
+def lookup(table: DataFrame, requests: DataFrame, layout: Layout = CHART) -> DataFrame:
+    """Answer each request with ``found`` and the values, or with ``not_found``."""
+    status = F.when(F.col("_exists"), "found").otherwise("not_found")
+    return _answer(list_records(table, layout), requests, layout, status, *layout.values)
 
 
-def insert(table: DataFrame, requests: DataFrame) -> Applied:
-    """Add new numbers. The first complete request for one wins, and nothing is overwritten.
+def insert(table: DataFrame, requests: DataFrame, layout: Layout = CHART) -> Applied:
+    """Add new keys. The first complete request for one wins, and nothing is overwritten.
 
-    A request is ``invalid`` without a number or description, else ``created`` or a ``conflict``.
+    A request is ``invalid`` if a key or value is null, else ``created`` or a ``conflict``.
     """
     created = (
-        requests.dropna(subset=[KEY, "description"])
-        .groupBy(KEY)
-        .agg(F.min(F.struct(*REQUEST_ORDER, "description")).alias("first"))
-        .join(table, KEY, "left_anti")
-        .select(KEY, "first.description", F.col("first.request_id").alias("winner"))
+        requests.where(layout.is_complete())
+        .groupBy(*layout.keys)
+        .agg(F.min(F.struct(*layout.order, *layout.values)).alias("_first"))
+        .join(table, list(layout.keys), "left_anti")
+        .select(*layout.keys, "_first.*")
+        .select(*layout.columns, F.col(layout.request_id).alias("_winner"))
     )
     status = (
-        F.when(~F.col("is_complete"), "invalid")
-        .when(F.col("request_id") == F.col("winner"), "created")
+        F.when(~F.col("_is_complete"), "invalid")
+        .when(F.col(layout.request_id) == F.col("_winner"), "created")
         .otherwise("conflict")
     )
-    grown = list_records(table).unionByName(created, allowMissingColumns=True)
-    final = F.col("description").alias("final_description")
-    return Applied(list_records(grown), _outcomes(_against(grown, requests), status, final))
+    grown = list_records(table, layout).unionByName(created, allowMissingColumns=True)
+    outcomes = _answer(grown, requests, layout, status, *_final_values(layout))
+    return Applied(list_records(grown, layout), outcomes)
 
 
-def update(table: DataFrame, requests: DataFrame) -> Applied:
-    """Replace descriptions. The last complete request for a number wins, and none inserts.
+def update(table: DataFrame, requests: DataFrame, layout: Layout = CHART) -> Applied:
+    """Replace values. The last complete request for a key wins, and none inserts.
 
-    A request is ``not_found`` for an unknown number, else ``invalid`` without a description,
-    else ``updated``.
+    A request is ``not_found`` for an unknown key, else ``invalid`` if a value is null, else
+    ``updated``.
     """
     latest = (
-        requests.dropna(subset=[KEY, "description"])
-        .groupBy(KEY)
-        .agg(F.max_by("description", F.struct(*REQUEST_ORDER)).alias("latest"))
-    )
-    updated = table.join(latest, KEY, "left").select(
-        KEY, F.coalesce("latest", "description").alias("description")
+        requests.where(layout.is_complete())
+        .groupBy(*layout.keys)
+        .agg(F.max_by(F.struct(*layout.values), F.struct(*layout.order)).alias("_latest"))
     )
+    values = (F.coalesce(F.col("_latest")[value], value).alias(value) for value in layout.values)
+    updated = table.join(latest, list(layout.keys), "left").select(*layout.keys, *values)
     status = (
-        F.when(~F.col("exists"), "not_found")
-        .when(~F.col("is_complete"), "invalid")
+        F.when(~F.col("_exists"), "not_found")
+        .when(~F.col("_is_complete"), "invalid")
         .otherwise("updated")
     )
-    final = F.col("description").alias("final_description")
-    return Applied(updated, _outcomes(_against(updated, requests), status, final))
-
-
-def delete(table: DataFrame, requests: DataFrame) -> Applied:
-    """Remove numbers. The first request for a known one is ``deleted``, any other ``not_found``."""
-    first = requests.groupBy(KEY).agg(
-        F.min_by("request_id", F.struct(*REQUEST_ORDER)).alias("winner")
-    )
-    deleted = first.join(table, KEY, "left_semi")
-    remaining = list_records(table).join(first, KEY, "left_anti")
-    status = F.when(F.col("request_id") == F.col("winner"), "deleted").otherwise("not_found")
-    return Applied(remaining, _outcomes(_against(deleted, requests), status))
+    return Applied(updated, _answer(updated, requests, layout, status, *_final_values(layout)))
+
+
+def delete(table: DataFrame, requests: DataFrame, layout: Layout = CHART) -> Applied:
+    """Remove keys. The first request for a known one is ``deleted``, any other ``not_found``."""
+    keys, request_id = list(layout.keys), F.col(layout.request_id)
+    winner = F.min_by(request_id, F.struct(layout.order))
+    first = requests.groupBy(keys).agg(winner.alias("_winner"))
+    deleted = first.join(table, keys, "left_semi")
+    remaining = list_records(table, layout).join(first, keys, "left_anti")
+    status = F.when(request_id == F.col("_winner"), "deleted").otherwise("not_found")
+    return Applied(remaining, _answer(deleted, requests, layout, status))

@@ -1,21 +1,21 @@
-"""Replaying a mixed log of GET, POST, PUT and DELETE requests against the chart of accounts.
+"""Replaying a mixed log of GET, POST, PUT and DELETE requests against a keyed table.
 
-POST adds an absent number, PUT changes a present one and DELETE removes it. The result is that
-of serving the requests one by one, but nothing runs one by one: a number is present after any
-complete POST and absent after any DELETE, whether or not that request succeeded. So the nearest
+POST adds an absent key, PUT changes a present one and DELETE removes it. The result is that of
+serving the requests one by one, but nothing runs one by one: a key is present after any complete
+POST or UPSERT and absent after any DELETE, whether or not that request succeeded. So the nearest
 such request before another one decides its outcome, and a split window finds it.
+
+Functions without a ``layout`` are for the chart of accounts.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerprep.operators.keyed_table import KEY, REQUEST_ORDER
+from ledgerprep.operators.keyed_table import CHART, KEY, Layout
 from ledgerprep.operators.ordered import OrderedGroups, following, previous, running_sum
 from ledgerprep.operators.skew import lookup_join
 from ledgerprep.schema import ACCOUNT
 
-_PER_ACCOUNT = OrderedGroups([KEY], REQUEST_ORDER)
-
 CHANGES = ("created", "updated", "deleted")
 REFUSALS = ("invalid", "conflict", "not_found", "not_allowed")
 
@@ -24,79 +24,89 @@ def _is(verb: str) -> Column:
     return F.col("verb") == verb
 
 
-def _may_change() -> Column:
-    """True for a request that changes the table if it comes at the right moment."""
-    is_complete = F.col("verb").isin("POST", "PUT") & F.col("description").isNotNull()
-    return F.col(KEY).isNotNull() & (is_complete | _is("DELETE"))
+def _per_key(layout: Layout) -> OrderedGroups:
+    return OrderedGroups(layout.keys, layout.order)
 
 
-def _as_log(requests: DataFrame) -> DataFrame:
-    return requests.select(*REQUEST_ORDER, "verb", KEY, "description")
+def _as_log(requests: DataFrame, layout: Layout = CHART) -> DataFrame:
+    return requests.select(*layout.order, "verb", *layout.columns)
 
 
 def change_requests(requests: DataFrame) -> DataFrame:
-    """The requests that can change the table, as rows of a log."""
-    return _as_log(requests.where(_may_change()))
+    """The requests that change the chart if they come at the right moment, as rows of a log."""
+    writes = F.col("verb").isin("POST", "PUT") & CHART.is_complete()
+    return _as_log(requests.where(writes | (_is("DELETE") & CHART.has_key())))
 
 
-def with_opening_rows(log: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Put the existing accounts into a log, as POST rows without time or id, which sort first."""
-    opening = accounts.select(KEY, "description", F.lit("POST").alias("verb"))
+def with_opening_rows(log: DataFrame, table: DataFrame, layout: Layout = CHART) -> DataFrame:
+    """Put the existing records into a log, as POST rows without time or id, which sort first."""
+    opening = table.select(*layout.columns, F.lit("POST").alias("verb"))
     return log.unionByName(opening, allowMissingColumns=True)
 
 
-def _with_status(log: DataFrame, groups: OrderedGroups = _PER_ACCOUNT) -> DataFrame:
+def _with_status(log: DataFrame, groups: OrderedGroups, layout: Layout = CHART) -> DataFrame:
     """Split a log that holds no copies, and add the ``status`` of each row."""
-    creates = _is("POST") & (_may_change() | F.col("request_id").isNull())
-    leaves_present = F.when(creates, True).when(_is("DELETE"), False)
-    present = F.coalesce("was_present", F.lit(False))
+    upserts = _is("UPSERT") & F.lit(layout.upserts)
+    adds, is_complete = _is("POST") | upserts, layout.is_complete() | F.isnull(layout.request_id)
+    leaves_present = F.when(adds & is_complete, True).when(_is("DELETE"), False)
+    present = F.coalesce("_was_present", F.lit(False))
     status = (
-        F.when(creates, F.when(present, "conflict").otherwise("created"))
-        .when(_is("POST"), "invalid")
+        F.when(adds & ~is_complete, "invalid")
+        .when(adds, F.when(~present, "created").when(upserts, "updated").otherwise("conflict"))
         .when(F.col("verb").isin("GET", "PUT", "DELETE") & ~present, "not_found")
         .when(_is("GET"), "found")
-        .when(_is("PUT"), F.when(F.isnull("description"), "invalid").otherwise("updated"))
+        .when(_is("PUT"), F.when(is_complete, "updated").otherwise("invalid"))
         .when(_is("DELETE"), "deleted")
         .otherwise("not_allowed")
     )
-    scanned = groups.scan(groups.split(log), was_present=previous(leaves_present))
-    return scanned.withColumn("status", status).drop("was_present")
+    scanned = groups.scan(groups.split(log), _was_present=previous(leaves_present))
+    return scanned.withColumn("status", status).drop("_was_present")
 
 
-def served_log(accounts: DataFrame, requests: DataFrame) -> DataFrame:
-    """The opening rows and each request once, with their ``status``."""
-    return _with_status(with_opening_rows(_as_log(requests).distinct(), accounts))
+def served_log(table: DataFrame, requests: DataFrame, layout: Layout = CHART) -> DataFrame:
+    """The opening rows and each request once, with their ``status``. This runs jobs."""
+    log = with_opening_rows(_as_log(requests, layout).distinct(), table, layout)
+    return _with_status(log, _per_key(layout), layout)
 
 
-def final_table(served: DataFrame) -> DataFrame:
-    """The accounts present at the end of a :func:`served_log`."""
-    last_change = F.max(F.struct(*REQUEST_ORDER, "status", "description"))
+def last_changes(served: DataFrame, layout: Layout = CHART) -> DataFrame:
+    """Per key of a :func:`served_log`, the values and ``status`` of its last change."""
+    last_change = F.max(F.struct(*layout.order, "status", *layout.values))
     return (
         served.where(F.col("status").isin(*CHANGES))
-        .groupBy(KEY)
-        .agg(last_change.alias("last"))
-        .where(F.col("last.status") != "deleted")
-        .select(KEY, "last.description")
+        .groupBy(*layout.keys)
+        .agg(last_change.alias("_last"))
+        .select(*layout.keys, "_last.*")
+        .select(*layout.columns, "status")
     )
 
 
-def refused_requests(served: DataFrame) -> DataFrame:
+def final_table(served: DataFrame, layout: Layout = CHART) -> DataFrame:
+    """The records present at the end of a :func:`served_log`."""
+    return last_changes(served, layout).where("status != 'deleted'").drop("status")
+
+
+def refused_requests(served: DataFrame, layout: Layout = CHART) -> DataFrame:
     """The requests of a :func:`served_log` that were turned down, with the ``reason``."""
-    return served.where(F.col("status").isin(*REFUSALS)).select(
-        "request_id", "requested_at", "verb", KEY, "description", F.col("status").alias("reason")
+    refused = served.where(F.col("status").isin(*REFUSALS))
+    return refused.select(*layout.order, "verb", *layout.columns, F.col("status").alias("reason"))
+
+
+def outcomes(served: DataFrame, layout: Layout = CHART) -> DataFrame:
+    """Each request of a :func:`served_log` and, if it succeeded, the values right after it."""
+    status = F.col("status")
+    # The struct lets an opening row with null values count as a value.
+    written = F.when(status.isin("created", "updated"), F.struct(*layout.values))
+    scanned = _per_key(layout).scan(served, _current=previous(written))
+    shown = F.when(status == "found", F.col("_current")).otherwise(written)
+    return scanned.where(F.col(layout.request_id).isNotNull()).select(
+        layout.request_id, *layout.keys, "status", *(shown[v].alias(v) for v in layout.values)
     )
 
 
 def request_outcomes(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     """The ``status`` of each request and, if it succeeded, the description right after it."""
-    status = F.col("status")
-    # The struct lets an opening row with a null description count as a value.
-    written = F.when(status.isin("created", "updated"), F.struct("description"))
-    served = _PER_ACCOUNT.scan(served_log(accounts, requests), current=previous(written))
-    shown = F.when(status == "found", F.col("current")).otherwise(written)["description"]
-    return served.where(F.col("request_id").isNotNull()).select(
-        "request_id", "status", shown.alias("description")
-    )
+    return outcomes(served_log(accounts, requests)).drop(KEY)
 
 
 def account_history(accounts: DataFrame, requests: DataFrame) -> DataFrame:
@@ -106,7 +116,7 @@ def account_history(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     """
     status = F.col("status")
     changes = served_log(accounts, change_requests(requests)).where(status.isin(*CHANGES))
-    versions = _PER_ACCOUNT.scan(
+    versions = _per_key(CHART).scan(
         changes,
         version_no=running_sum((status != "deleted").cast("int")),
         valid_to=following(F.col("requested_at")),
@@ -138,7 +148,7 @@ def postings_to_deleted_accounts(
         suspects.drop("first_delete"), allowMissingColumns=True
     )
     groups = OrderedGroups([KEY], ["requested_at", "line_id", "request_id"])
-    change = F.when(F.col("status").isin(*CHANGES), F.struct("status", *REQUEST_ORDER))
+    change = F.when(F.col("status").isin(*CHANGES), F.struct("status", *CHART.order))
     return (
         groups.scan(_with_status(timeline, groups), last=previous(change))
         .where(F.col("line_id").isNotNull() & (F.col("last.status") == "deleted"))
@@ -160,10 +170,10 @@ def compact_log(log: DataFrame) -> DataFrame:
     own_group_per_post = F.when(_is("POST"), F.col("request_id"))
     latest = (
         log.groupBy(KEY, "verb", own_group_per_post)
-        .agg(F.max(F.struct(*REQUEST_ORDER, "description")).alias("latest"))
+        .agg(F.max(F.struct(*CHART.order, "description")).alias("latest"))
         .select(KEY, "verb", "latest.*")
     )
-    moment = F.struct(*REQUEST_ORDER)
+    moment = F.struct(*CHART.order)
     last_deletes = latest.where(_is("DELETE")).select(KEY, moment.alias("last_delete"))
     still_matters = F.col("last_delete").isNull() | (moment >= F.col("last_delete"))
     return _as_log(lookup_join(latest, last_deletes, [KEY]).where(still_matters))
@@ -171,7 +181,7 @@ def compact_log(log: DataFrame) -> DataFrame:
 
 def table_from_compact_log(log: DataFrame) -> DataFrame:
     """The accounts present after a :func:`compact_log`, each with its ``last_request_id``."""
-    request = F.struct(*REQUEST_ORDER, "description")
+    request = F.struct(*CHART.order, "description")
     present = (
         log.groupBy(KEY)
         .agg(

@@ -6,12 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerprep.operators import keyed_table, request_log
+from ledgerprep.operators.keyed_table import KEY
 from ledgerprep.plans.results import JobResult, finish
 from ledgerprep.session import run_together
 from ledgerprep.sources.outputs import write_table
-from ledgerprep.sources.store import TableStore
+from ledgerprep.sources.store import MergedTable, TableStore
+from ledgerprep.sources.workspace import scratch_tables
 
-ACCOUNTS = "accounts"
+
+def _newest_states(states: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("version", "status", "description")).alias("newest")
+    return states.groupBy(KEY).agg(newest).select(KEY, "newest.*")
+
+
+ACCOUNTS = MergedTable(
+    "accounts", [KEY], _newest_states, live="status != 'deleted'", view=keyed_table.list_records
+)
 REFUSED_REQUESTS = "refused_requests"
 
 BULK_OPERATIONS: dict[str, Callable[[DataFrame, DataFrame], keyed_table.Applied]] = {
@@ -37,16 +47,25 @@ def replay_requests(
 ) -> DataFrame:
     """Serve a log against the stored accounts, record the refusals, and return the new table.
 
-    An empty store starts from ``opening_accounts``. A log whose name the store knows is not
+    An empty store starts from ``opening_accounts``. Only the accounts that the log names are
+    replayed, and only those that it changes are written. A log whose name the store knows is not
     served again, so the job can be repeated after a stop.
     """
-    if not store.has_batch(log_name):
-        accounts = store.read(ACCOUNTS) if store.has_table(ACCOUNTS) else opening_accounts
-        served = request_log.served_log(accounts, requests)
-        with store.batch(log_name):
-            run_together(
-                store.spark,
-                lambda: store.overwrite(ACCOUNTS, request_log.final_table(served)),
-                lambda: store.append(REFUSED_REQUESTS, request_log.refused_requests(served)),
-            )
+    if store.has_batch(log_name):
+        return store.read(ACCOUNTS)
+    is_new = not store.has_table(ACCOUNTS.name)
+    accounts = opening_accounts if is_new else store.read(ACCOUNTS)
+    with scratch_tables(store.spark), store.batch(log_name):
+        named = accounts.join(requests.select(KEY).distinct(), KEY, "left_semi")
+        served = request_log.served_log(named, requests)
+        changes = request_log.last_changes(served.where("request_id IS NOT NULL"))
+        changes = changes.withColumn("version", F.lit(store.version + 1))
+        if is_new:
+            opening = accounts.selectExpr(KEY, "description", "'created' AS status", "0 AS version")
+            changes = changes.unionByName(opening)
+        run_together(
+            store.spark,
+            lambda: store.merge(ACCOUNTS, changes),
+            lambda: store.append(REFUSED_REQUESTS, request_log.refused_requests(served)),
+        )
     return store.read(ACCOUNTS)

@@ -6,24 +6,24 @@ from pyspark.sql import functions as F
 from ledgerprep.functions.numbers import money_or_zero
 from ledgerprep.functions.text import all_filled
 from ledgerprep.operators.empty_rows import drop_empty_rows
-from ledgerprep.schema import AMOUNT, ENTRY, FISCAL_YEAR, LINE_NUMBER, UNIT
+from ledgerprep.schema import AMOUNT, ENTRY, LINE_KEY, LINE_NUMBER
 from ledgerprep.session import run_together
-from ledgerprep.sources.store import TableStore
+from ledgerprep.sources.store import MergedTable, TableStore
 from ledgerprep.sources.workspace import materialise_observed
 
 JOURNAL = "journal"
 FINISHED_EXTRACTS = "finished_extracts"
-LATEST_LINES = "latest_lines"
 UNKEYED_LINES = "unkeyed_lines"
 
-LINE_KEY = (UNIT, FISCAL_YEAR, ENTRY, LINE_NUMBER)
-
 
 def load_new_extracts(lines: DataFrame, store: TableStore) -> None:
     """Add the extracts not loaded yet to the stored journal, with exact amounts.
 
     Extracts must arrive whole. Their lines and the record that they are finished become visible
     together, so a stop can neither lose nor double a line. Empty rows are left out.
+
+    Pass only the files that have arrived since the last finished run, and a run costs what they
+    cost. Extracts that are passed again are recognised from their id column and skipped.
     """
     sizes = lines.groupBy("extract_id").agg(F.count("*").alias("rows_read"))
     if store.has_table(FINISHED_EXTRACTS):
@@ -69,7 +69,7 @@ def merge_lines(batch: DataFrame, store: TableStore, batch_name: str) -> None:
     with store.batch(batch_name):
         run_together(
             store.spark,
-            lambda: store.merge(LATEST_LINES, keyed, LINE_KEY, _latest_versions),
+            lambda: store.merge(LATEST_LINES, keyed),
             lambda: store.append(UNKEYED_LINES, batch.where(~has_key)),
         )
 
@@ -85,3 +85,6 @@ def _latest_versions(lines: DataFrame) -> DataFrame:
         )
         .select(*LINE_KEY, "latest.*", "versions")
     )
+
+
+LATEST_LINES = MergedTable("latest_lines", LINE_KEY, _latest_versions)

@@ -20,20 +20,24 @@ class JobResult:
     """The main output as stored, the job's row counts, and its reports by name."""
 
     rows: DataFrame
-    counts: Mapping[str, int] = field(default_factory=dict)
+    counts: Mapping[str, float] = field(default_factory=dict)
     reports: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
 def finish(
     rows: DataFrame,
     output_dir: str,
-    counts: Mapping[str, int] | None = None,
+    counts: Mapping[str, float] | None = None,
     reports: Mapping[str, DataFrame] | None = None,
+    stored: Mapping[str, DataFrame] | None = None,
 ) -> JobResult:
-    """Store each report as JSON records in a folder of its name, and counts in ``counts.json``."""
+    """Store each report as JSON records in a folder of its name, and counts in ``counts.json``.
+
+    ``stored`` are the reports that the job has written already.
+    """
     reports = reports or {}
     writes = (partial(write_json_records, df, f"{output_dir}/{n}") for n, df in reports.items())
-    stored = dict(zip(reports, run_together(rows.sparkSession, *writes)))
+    stored = {**dict(zip(reports, run_together(rows.sparkSession, *writes))), **(stored or {})}
     if counts:
         Folder(rows.sparkSession, output_dir).publish_text("counts.json", json.dumps(counts))
     log.info("finished %s: counts %s, reports %s", output_dir, counts or {}, list(stored))

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerprep.functions.text import clean_label
 from ledgerprep.operators import headers, label_families
-from ledgerprep.queries.sql import label_of
+from ledgerprep.plans.header_mapping import keep_header_mapping
+from ledgerprep.queries.sql import filled, label_of
 from ledgerprep.sources.tables import load_table
+from ledgerprep.sources.workspace import new_folder
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +87,29 @@ def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def alias_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that labels get when every matched label serves as a further alias."""
     return label_families.expand_aliases(_samples(spark, data_dir), _aliases(spark, data_dir))
+
+
+def header_mapping_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name that each header gets from what was confirmed earlier for its sender and label."""
+    extracts, output_dir = load_table(spark, data_dir, "extracts"), new_folder(spark, "mapping")
+    return keep_header_mapping(_samples(spark, data_dir), extracts, output_dir).rows
+
+
+HEADER_MAPPING_UPKEEP_SQL = f"""
+WITH requests AS (
+    SELECT *, {label_of("header_text")} AS label
+    FROM header_samples LEFT JOIN extracts USING (extract_id)
+), served AS (
+    SELECT *, feed IS NOT NULL AND {filled("label")} AS is_valid,
+        nullif(lag(confirmed_name IGNORE NULLS) OVER (
+            PARTITION BY feed, label ORDER BY received_at, sample_id), 'none') AS stored
+    FROM requests
+)
+SELECT sample_id, feed, label,
+    CASE WHEN NOT is_valid THEN 'invalid'
+        WHEN confirmed_name <> 'none' THEN if(stored IS NULL, 'created', 'updated')
+        WHEN stored IS NULL THEN 'not_found'
+        WHEN confirmed_name IS NULL THEN 'found' ELSE 'deleted' END AS status,
+    if(is_valid, nullif(coalesce(confirmed_name, stored), 'none'), NULL) AS mapped_name
+FROM served
+"""

@@ -51,6 +51,9 @@ LINEAGE_COLUMNS = ("line_id", "extract_id", "exported_at")
 
 DATE_CELLS = (PERIOD, EFFECTIVE_DATE, ENTRY_DATE)
 
+# The cells by which a line is recognised when it is sent again.
+LINE_KEY = (UNIT, FISCAL_YEAR, ENTRY, LINE_NUMBER)
+
 # Columns that an extract must have, and that strict row filtering asks a value of.
 REQUIRED_CELLS = (FISCAL_YEAR, UNIT, ENTRY, LINE_NUMBER, ACCOUNT)
 

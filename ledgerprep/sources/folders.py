@@ -24,6 +24,11 @@ class Folder:
         sizes = ((entry.getPath().getName(), entry.getLen()) for entry in entries)
         return {name: size for name, size in sizes if not name.startswith(("_", "."))}
 
+    def usage(self) -> tuple[int, int]:
+        """The bytes and the number of all files inside."""
+        summary = self._files.getContentSummary(self._path)
+        return summary.getLength(), summary.getFileCount()
+
     def read_text(self, name: str) -> str:
         """The content of a file inside."""
         stream = self._files.open(self._path_of(self._path, name))

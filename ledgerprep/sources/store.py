@@ -1,15 +1,15 @@
 """Parquet tables that incremental jobs change batch by batch, each batch exactly once.
 
-A batch writes new files and then publishes one small commit file, which lists the files that make
-up each table and the batches applied so far. A run that stops earlier has changed nothing, and no
-file is ever altered or removed. One job at a time may write to a store.
+A batch writes new folders and then publishes one small commit file, which lists the folders that
+make up each table and the batches applied so far. A run that stops earlier has changed nothing, and
+no file is ever altered or removed. One job at a time may write to a store.
 """
 
 import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
-from posixpath import basename
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,28 @@ from ledgerprep.sources.outputs import write_table
 
 SMALL_FILE_BYTES = 2**22
 MAX_SMALL_FILES = 100
+# Up to this share of a table's bytes, changes are folded in by key and the rest is only scanned.
+_FEW_CHANGES = 0.2
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A table that takes changes without being read or rewritten.
+
+    ``fold`` reduces rows that share their ``keys``, in any order and in any number of steps. Rows
+    that then fail the condition ``live`` are gone, and ``view`` shapes the rest for readers.
+    """
+
+    name: str
+    keys: Sequence[str]
+    fold: Callable[[DataFrame], DataFrame]
+    live: str = "true"
+    view: Callable[[DataFrame], DataFrame] | None = None
+
+    @property
+    def changes(self) -> str:
+        """The name under which its changes wait."""
+        return f"{self.name}_changes"
 
 
 class TableStore:
@@ -30,10 +52,15 @@ class TableStore:
         self.spark = spark
         self.root = root
         self._commits = Folder(spark, f"{root}/commits")
-        self._state = {"version": 0, "applied": {}, "schemas": {}, "files": {}}
+        self._state = {"version": 0, "applied": {}, "schemas": {}, "folders": {}}
         if commits := self._commits.file_sizes():
             self._state = json.loads(self._commits.read_text(max(commits)))
 
+    @property
+    def version(self) -> int:
+        """How many batches have been finished."""
+        return self._state["version"]
+
     def has_table(self, table: str) -> bool:
         """Whether a batch has written this table."""
         return table in self._state["schemas"]
@@ -42,18 +69,21 @@ class TableStore:
         """Whether a batch has been applied. A stream numbers its batches under one name."""
         return self._state["applied"].get(name, -1) >= number
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str | MergedTable) -> DataFrame:
         """The rows of a table."""
+        if isinstance(table, MergedTable):
+            rows = self._folded(table)
+            return table.view(rows) if table.view else rows
         if not self.has_table(table):
             raise LookupError(f"no batch has written the table {table!r} in {self.root} yet")
-        return self._read_files(table, self._state["files"][table])
+        return self._read_folders(table, self._state["folders"][table])
 
     @contextmanager
     def batch(self, name: str, number: int = 0) -> Iterator[None]:
         """Make all writes of a ``with`` block visible together, or none if the block fails."""
         before = deepcopy(self._state)
         try:
-            for table in self._state["files"]:
+            for table in self._state["folders"]:
                 self._combine_small_files(table)
             yield
             self._state["applied"][name] = number
@@ -67,72 +97,61 @@ class TableStore:
         folder = f"{table}/{uuid4().hex}"
         written = write_table(rows, f"{self.root}/{folder}")
         self._state["schemas"][table] = rows.schema.jsonValue()
-        files = self._state["files"].setdefault(table, {})
-        for name, size in Folder(self.spark, f"{self.root}/{folder}").file_sizes().items():
-            files[f"{folder}/{name}"] = size
+        usage = Folder(self.spark, f"{self.root}/{folder}").usage()
+        self._state["folders"].setdefault(table, {})[folder] = usage
         return written
 
-    def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of a table."""
-        self._state["files"][table] = {}
-        return self.append(table, rows)
-
-    def merge(
-        self,
-        table: str,
-        changes: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-    ) -> DataFrame:
-        """Fold changes into a table, rewriting only the files that hold one of their keys.
-
-        ``combine`` reduces the changes and the stored rows with the same keys to their new
-        content, which is returned as stored. The changes are read twice; cache costly ones.
-        """
-        if self.has_table(table):
-            changes = self.remove_keys(table, changes.select(*keys)).unionByName(changes)
-        return self.append(table, combine(changes))
-
-    def replace_keys(self, table: str, keys: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in place of all stored rows with these keys; a key without a row is gone."""
-        if self.has_table(table):
-            self.remove_keys(table, keys)
-        self.append(table, rows.hint("rebalance"))
-
-    def remove_keys(self, table: str, keys: DataFrame) -> DataFrame:
-        """Take the rows with any of these keys out of a table, and return them.
+    def merge(self, table: MergedTable, changes: DataFrame) -> None:
+        """Store changes beside a table, to be folded in whenever it is read.
 
-        Finding their files reads only the key columns. The other rows of those files are copied,
-        without a shuffle if the keys found are few.
+        The table is rewritten only once its changes have outgrown it, so over time a batch costs a
+        fixed multiple of its own size.
         """
-        located = self.read(table).select(*keys.columns, "_metadata.file_name")
-        hits = write_table(
-            lookup_join(located, keys.distinct(), keys.columns, "left_semi").distinct(),
-            f"{self.root}/removed_keys/{table}/{uuid4().hex}",
-        )
-        names = {name for (name,) in hits.select("file_name").distinct().collect()}
-        files = [file for file in self._state["files"][table] if basename(file) in names]
-        touched = self._strike(table, files)
-        if files:
-            self.append(table, lookup_join(touched, hits, keys.columns, "left_anti"))
-        return lookup_join(touched, hits, keys.columns, "left_semi")
+        if not self.has_table(table.name):
+            self.append(table.name, table.fold(changes).where(table.live))
+            return
+        if self._bytes(table.changes) > 2 * self._bytes(table.name):
+            folded = self._folded(table)
+            self._state["folders"] |= {table.name: {}, table.changes: {}}
+            self.append(table.name, folded)
+        self.append(table.changes, table.fold(changes))
+
+    def unused_folders(self) -> list[str]:
+        """What stopped runs and rewrites have left behind. It may go when nobody uses the store."""
+        return [
+            f"{self.root}/{table}/{name}"
+            for table, listed in self._state["folders"].items()
+            for name in Folder(self.spark, f"{self.root}/{table}").file_sizes()
+            if f"{table}/{name}" not in listed
+        ]
+
+    def _folded(self, table: MergedTable) -> DataFrame:
+        rows = self.read(table.name)
+        if not self._bytes(table.changes):
+            return rows
+        changes = self.read(table.changes)
+        if self._bytes(table.changes) > _FEW_CHANGES * self._bytes(table.name):
+            return table.fold(rows.unionByName(changes)).where(table.live)
+        keys = changes.select(*table.keys).distinct()
+        touched, rest = (lookup_join(rows, keys, table.keys, how) for how in ("semi", "anti"))
+        return rest.unionByName(table.fold(touched.unionByName(changes)).where(table.live))
+
+    def _bytes(self, table: str) -> int:
+        return sum(size for size, _ in self._state["folders"].get(table, {}).values())
 
     def _combine_small_files(self, table: str) -> None:
         """Keep a long series of small batches from slowing every later read."""
-        sizes = self._state["files"][table]
-        small = [file for file in sizes if sizes[file] < SMALL_FILE_BYTES]
-        if len(small) > max(MAX_SMALL_FILES, 2 * self.spark.sparkContext.defaultParallelism):
-            self.append(table, self._strike(table, small).hint("rebalance"))
-
-    def _strike(self, table: str, files: Sequence[str]) -> DataFrame:
-        """Take files off a table's list, and return their rows."""
-        for file in files:
-            del self._state["files"][table][file]
-        return self._read_files(table, files)
-
-    def _read_files(self, table: str, files: Iterable[str]) -> DataFrame:
+        folders = self._state["folders"][table]
+        small = {name: n for name, (size, n) in folders.items() if size < n * SMALL_FILE_BYTES}
+        cores = self.spark.sparkContext.defaultParallelism
+        if sum(small.values()) > max(MAX_SMALL_FILES, 2 * cores):
+            for name in small:
+                del folders[name]
+            self.append(table, self._read_folders(table, small).hint("rebalance"))
+
+    def _read_folders(self, table: str, folders: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(self._state["schemas"][table])
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{file}" for file in files))
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}" for name in folders))
 
     def _commit(self) -> None:
         self._state["version"] += 1

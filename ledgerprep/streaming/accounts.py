@@ -5,12 +5,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerprep.operators import request_log
 from ledgerprep.operators.keyed_table import KEY
-from ledgerprep.session import cached
-from ledgerprep.sources.store import TableStore
+from ledgerprep.sources.store import MergedTable, TableStore
 from ledgerprep.streaming.runner import start_merging
 
-ACCOUNTS = "accounts"
-DECISIVE_REQUESTS = "decisive_requests"
+ACCOUNTS = MergedTable(
+    "decisive_requests", [KEY], request_log.compact_log, view=request_log.table_from_compact_log
+)
 
 
 def start_account_table(
@@ -19,15 +19,12 @@ def start_account_table(
     """Keep the accounts as they would be had all requests so far been served in order of time.
 
     A late request can change what later ones did, so the accounts alone are not enough to go on.
-    The few requests per account that can still matter are stored beside them.
+    The few requests per account that can still matter are stored, and read as accounts.
     """
 
     def apply_batch(batch: DataFrame, store: TableStore) -> None:
-        if not store.has_table(ACCOUNTS):
+        if not store.has_table(ACCOUNTS.name):
             batch = request_log.with_opening_rows(batch, opening_accounts)
-        with cached(batch):
-            decisive = store.merge(DECISIVE_REQUESTS, batch, [KEY], request_log.compact_log)
-            accounts = request_log.table_from_compact_log(decisive)
-            store.replace_keys(ACCOUNTS, batch.select(KEY), accounts)
+        store.merge(ACCOUNTS, batch)
 
     return start_merging(request_log.change_requests(requests), output_dir, apply_batch, interval)

@@ -8,13 +8,53 @@ from ledgerprep.functions.numbers import money_or_zero
 from ledgerprep.operators.checks import finding_counts, summed_finding_counts
 from ledgerprep.operators.empty_rows import drop_empty_rows, flag_empty_rows
 from ledgerprep.schema import AMOUNT, ENTRY
-from ledgerprep.session import cached
-from ledgerprep.sources.store import TableStore
+from ledgerprep.sources.store import MergedTable, TableStore
 from ledgerprep.streaming.runner import start_merging
 
-UNBALANCED_JOURNALS = "unbalanced_journals"
-DAILY_FINDINGS = "daily_findings"
-BURSTS = "bursts"
+_FEED_AND_DAY = ("feed", "export_day")
+
+
+def _latest_totals(totals: DataFrame) -> DataFrame:
+    """Of the running totals of a journal, the one that counts the most lines."""
+    latest = F.max(F.struct("line_count", "total_amount", "last_exported_at"))
+    return totals.groupBy(ENTRY).agg(latest.alias("latest")).select(ENTRY, "latest.*")
+
+
+def _added_findings(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_FEED_AND_DAY).agg(*summed_finding_counts())
+
+
+def _joined_spans(spans: DataFrame) -> DataFrame:
+    """Join the spans of a journal that start while an earlier one is still open.
+
+    The window sees one span per batch and slot of time, however many lines a journal has.
+    """
+    in_time = Window.partitionBy(ENTRY).orderBy("first_at", "last_at")
+    reach = F.max("open_until").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("opens_burst", F.col("first_at") > reach)
+        .withColumn("burst", F.count_if("opens_burst").over(in_time))
+        .groupBy(ENTRY, "burst")
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.max("open_until").alias("open_until"),
+            F.sum("line_count").alias("line_count"),
+            F.sum("total_amount").alias("total_amount"),
+        )
+        .drop("burst")
+    )
+
+
+def _checked_bursts(spans: DataFrame) -> DataFrame:
+    return spans.drop("open_until").withColumn("balanced", F.col("total_amount") == 0)
+
+
+UNBALANCED_JOURNALS = MergedTable(
+    "unbalanced_journals", [ENTRY], _latest_totals, live="total_amount != 0"
+)
+DAILY_FINDINGS = MergedTable("daily_findings", _FEED_AND_DAY, _added_findings)
+BURSTS = MergedTable("bursts", [ENTRY], _joined_spans, view=_checked_bursts)
 
 
 def start_balance_watch(
@@ -35,9 +75,7 @@ def start_balance_watch(
     )
 
     def apply_batch(changed: DataFrame, store: TableStore) -> None:
-        with cached(changed):
-            still_off = changed.where("total_amount != 0")
-            store.replace_keys(UNBALANCED_JOURNALS, changed.select(ENTRY), still_off)
+        store.merge(UNBALANCED_JOURNALS, changed)
 
     return start_merging(totals, output_dir, apply_batch, interval)
 
@@ -49,10 +87,6 @@ def start_daily_findings(
 
     Lines of an extract that ``extracts`` does not list are counted under a null feed.
     """
-    keys = ["feed", "export_day"]
-
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*keys).agg(*summed_finding_counts())
 
     def apply_batch(batch: DataFrame, store: TableStore) -> None:
         # Counting comes before the join, so a huge extract enters it as one row per day.
@@ -62,8 +96,7 @@ def start_daily_findings(
             .agg(*finding_counts())
             .join(extracts.select("extract_id", "feed"), "extract_id", "left")
         )
-        with cached(per_extract.drop("extract_id")) as counts:
-            store.merge(DAILY_FINDINGS, counts, keys, add_up)
+        store.merge(DAILY_FINDINGS, per_extract)
 
     return start_merging(lines, output_dir, apply_batch, interval)
 
@@ -76,6 +109,7 @@ def start_burst_watch(
     Spark's session windows would need a watermark that drops late lines. Here the bursts are
     stored, and a line of any age extends one or joins two.
     """
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     slot = F.floor((F.col("exported_at") - epoch).cast("bigint") / (60 * gap_minutes))
 
@@ -86,35 +120,11 @@ def start_burst_watch(
             F.max("exported_at").alias("last_at"),
             F.count("*").alias("line_count"),
             F.sum("amount").alias("total_amount"),
-            (F.sum("amount") == 0).alias("balanced"),
+            (F.max("exported_at") + gap).alias("open_until"),
         )
-        with cached(spans.drop("slot")) as new_spans:
-            store.merge(BURSTS, new_spans, [ENTRY], lambda rows: _join_spans(rows, gap_minutes))
+        store.merge(BURSTS, spans)
 
     amounts = lines.where(F.col(ENTRY).isNotNull()).select(
         ENTRY, "exported_at", money_or_zero(AMOUNT).alias("amount")
     )
     return start_merging(amounts, output_dir, apply_batch, interval)
-
-
-def _join_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
-    """Join the spans of a journal that overlap or lie within the gap of each other.
-
-    The window sees at most two spans per slot of time, however many lines a journal has.
-    """
-    in_time = Window.partitionBy(ENTRY).orderBy("first_at", "last_at")
-    reach = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    opens_burst = F.col("first_at") > reach + F.make_dt_interval(mins=F.lit(gap_minutes))
-    return (
-        spans.withColumn("opens_burst", opens_burst)
-        .withColumn("burst", F.count_if("opens_burst").over(in_time))
-        .groupBy(ENTRY, "burst")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("line_count").alias("line_count"),
-            F.sum("total_amount").alias("total_amount"),
-            (F.sum("total_amount") == 0).alias("balanced"),
-        )
-        .drop("burst")
-    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerprep.session import temporary_settings
-from ledgerprep.sources.store import TableStore
+from ledgerprep.sources.store import MergedTable, TableStore
 
 # Rows may be months late, so state never expires and does not belong on the heap. These settings
 # apply only where the session has not made its own choice.
@@ -66,6 +66,6 @@ def read_appended(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(f"{output_dir}/rows")
 
 
-def read_merged(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+def read_merged(spark: SparkSession, output_dir: str, table: str | MergedTable) -> DataFrame:
     """A table of a merging job as of its last finished batch."""
     return TableStore(spark, output_dir).read(table)

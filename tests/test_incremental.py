@@ -1,11 +1,14 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerprep.plans import accounts, incremental
 from ledgerprep.queries.accounts import ACCOUNT_TABLE_REPLAY_SQL, account_request_outcomes
 from ledgerprep.schema import CELLS, ENTRY, LINE_NUMBER
+from ledgerprep.session import temporary_settings
 from ledgerprep.sources.folders import Folder
-from ledgerprep.sources.store import MAX_SMALL_FILES, TableStore
+from ledgerprep.sources.store import MAX_SMALL_FILES, MergedTable, TableStore
 from ledgerprep.sources.tables import load_table
 from tests.support import brute_force as slow
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -18,6 +21,10 @@ def open_store(spark, tmp_path):
     return lambda: TableStore(spark, str(tmp_path))
 
 
+def added_up(stock):
+    return stock.groupBy("item").agg(F.sum("count").alias("count"))
+
+
 def stopped_before_commit(run):
     def stop(*_):
         raise InterruptedError
@@ -45,27 +52,40 @@ def test_a_second_writer_is_turned_away(spark, open_store):
     assert_rows(open_store().read("numbers"), [(0,)])
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, open_store):
-    store = open_store()
-    with store.batch("first"):
-        before = set(store.append("numbers", spark.range(100, numPartitions=4)).inputFiles())
-    with store.batch("second"):
-        store.merge("numbers", spark.range(99, 101), ["id"], lambda rows: rows.distinct())
-    merged = open_store().read("numbers")
-    assert (len(before), len(before & set(merged.inputFiles()))) == (4, 3)
-    assert_rows(merged, [(n,) for n in range(101)])
-
-
-def test_replacing_keys_updates_inserts_and_deletes(spark, open_store):
-    def table(*rows):
-        return spark.createDataFrame(rows, "key string, value int")
-
-    store = open_store()
-    with store.batch("both"):
-        store.append("values", table(("kept", 1), ("changed", 2), (None, 3)))
-        keys = table(("changed", 0), ("new", 0), (None, 0)).select("key")
-        store.replace_keys("values", keys, table(("changed", 4), ("new", 5)))
-    assert_rows(open_store().read("values"), [("kept", 1), ("changed", 4), ("new", 5)])
+def test_a_small_merge_writes_little(spark, open_store, tmp_path):
+    def lines(start, stop, step=1):
+        cells = (f"md5(string(id % 50000 + {n})) AS {cell}" for n, cell in enumerate(CELLS))
+        lineage = "id AS line_id", "TIMESTAMP_NTZ '2024-01-01' AS exported_at"
+        return spark.range(start, stop, step).selectExpr(*lineage, *cells)
+
+    def stored_bytes():
+        return sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+
+    in_32_files = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with temporary_settings(spark, in_32_files):
+        incremental.merge_lines(lines(0, 50_000), open_store(), "all")
+        files, before = open_store().read(incremental.LATEST_LINES).inputFiles(), stored_bytes()
+        incremental.merge_lines(lines(50_000, 100_000, 250), open_store(), "resent")
+    merged = open_store().read(incremental.LATEST_LINES)
+    assert len(files) == 32 and set(files) < set(merged.inputFiles())
+    assert stored_bytes() - before < before / 10
+    assert_rows(merged.groupBy("versions").count(), [(1, 49_800), (2, 200)])
+
+
+def test_merges_update_insert_and_delete_before_and_after_a_rewrite(spark, open_store):
+    table = MergedTable("stock", ["item"], added_up, live="count != 0")
+    expected, deliveries = Counter(), [{"kept": 1, "changed": 2, None: 3}, {None: -3, "new": 5}]
+    for number, delivery in enumerate([*deliveries, *[{"changed": 1}] * 3, {None: 1}]):
+        store = open_store()
+        with store.batch("deliveries", number):
+            store.merge(table, spark.createDataFrame(delivery.items(), "item string, count bigint"))
+        expected.update(delivery)
+        assert_rows(open_store().read(table), (+expected).items())
+    unused, files = open_store().unused_folders(), open_store().read(table).inputFiles()
+    assert unused and not any(folder in file for folder in unused for file in files)
 
 
 def test_small_files_are_combined_by_the_next_batch(spark, open_store):
@@ -129,9 +149,9 @@ def test_replaying_in_parts_and_again_stores_the_same(spark, awkward_dir, open_s
         return accounts.replay_requests(chart, requests.where(part), open_store(), part)
 
     early, late = "day(requested_at) < 11", "day(requested_at) >= 11"
-    replay(early)
+    first_files = replay(early).inputFiles()
     stopped_before_commit(lambda: replay(late))
-    replay(late)
+    assert set(first_files) < set(replay(late).inputFiles())
     assert_matches_sql(replay(early), ACCOUNT_TABLE_REPLAY_SQL, awkward_dir)
 
     outcomes = account_request_outcomes(spark, awkward_dir).collect()
