@@ -1,6 +1,6 @@
 """Reading amounts and line numbers from text, and writing them back as text.
 
-Every cast stands behind a pattern. That keeps out Java's own notations, such as ``12d``, and
+Every cast stands behind a pattern. That keeps out Java's own notations, such as ``0x1p3``, and
 spares Spark an exception for each malformed cell.
 """
 
@@ -29,6 +29,11 @@ def is_number(column: ColumnOrName) -> Column:
     return F.coalesce(as_text(column).rlike(_ANY_NUMBER), F.lit(False))
 
 
+def without_float_suffix(column: ColumnOrName) -> Column:
+    """A cell without the ``d`` or ``f`` that some programs write after a number, as in ``12d``."""
+    return F.regexp_replace(as_text(column), r"[dDfF](?<=[\d.].)\s*+\z", "")
+
+
 def to_double(column: ColumnOrName) -> Column:
     """The number in a cell, or null. Outer ASCII white space is ignored."""
     text = as_text(column)
@@ -84,6 +89,11 @@ def from_accounting_notation(column: ColumnOrName, as_type: DataType | str = "do
     return F.when(text.rlike(_DEBIT_NOTATION), size).when(text.rlike(_CREDIT_NOTATION), 0 - size)
 
 
+def recovered_money(column: ColumnOrName) -> Column:
+    """The exact amount in a cell, be it a plain number or in accounting notation; else null."""
+    return F.coalesce(to_money(column), from_accounting_notation(column, MONEY))
+
+
 def format_float(column: ColumnOrName, decimals: int = 2, separators: bool = True) -> Column:
     """A numeric column as text with fixed decimals, in any locale. Null stays null.
 

@@ -1,24 +1,21 @@
-"""Naive Bayes over hashed tokens, trained and applied with MLlib."""
+"""A decision list (Yarowsky, 1994) that is learned by aggregation and applied by one join.
+
+A row is described by clues, each of some kind, such as a word of its description. Every clue seen
+in training becomes a rule for its commonest label, and a row follows its most reliable rule.
+The model is a table, so neither the labels nor the vocabulary have a limit, and predicting costs
+one join row per clue however many labels there are.
+"""
 
-import logging
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerprep.sources.workspace import materialise
-
-log = logging.getLogger(__name__)
+from ledgerprep.operators.skew import lookup_join, lookup_table
+from ledgerprep.sources.workspace import materialise, materialise_observed
 
-# The model travels to every task, so its size is bounded whatever the data. It has a class for
-# each of the commonest labels, and tokens are hashed into as many features as then fit.
-MAX_CLASSES = 2**11
-MAX_FEATURES = 2**15
-MAX_WEIGHTS = 2**23
-SMOOTHING = 0.01
+# Every row has this clue, so one without any other follows the commonest label of all.
+_ANY_ROW = "any:"
 
 
 class Predictions(NamedTuple):
@@ -28,39 +25,61 @@ class Predictions(NamedTuple):
     held_out_accuracy: float | None
 
 
-def _fit(training: DataFrame, labels: list[str], predicted: str) -> PipelineModel:
-    indexer = StringIndexerModel.from_labels(labels, "label", "class", handleInvalid="skip")
-    features = min(MAX_FEATURES, MAX_WEIGHTS // len(labels))
-    stages = [
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True),
-        NaiveBayes(labelCol="class", smoothing=SMOOTHING, probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="prediction", outputCol=predicted, labels=labels),
-    ]
-    return Pipeline(stages=stages).fit(indexer.transform(training))
+def clues(**kinds: Column) -> Column:
+    """The clues of a row, ``kind:value``, from a text or an array of texts for each kind.
+
+    Tagging by joining and splitting stays in generated code, which ``transform`` would leave.
+    """
+    tagged = (F.concat_ws(f"\0{kind}:", F.lit(""), values) for kind, values in kinds.items())
+    return F.split(F.concat(F.lit(_ANY_ROW), *tagged), "\0")
+
+
+def learn_rules(training: DataFrame) -> DataFrame:
+    """Each ``clue`` with its commonest ``label``, its ``reliability`` and its ``support``.
+
+    Rows with the same ``batch`` are not independent, and count once for a clue and label. A rare
+    clue is trusted as far as the other clues of its kind prove consistent: its hit rate is shrunk
+    as under a Dirichlet prior, fitted to how often two rows with one clue agree.
+    """
+    seen = training.select(F.explode("clues").alias("clue"), "label", "batch").distinct()
+    n = F.col("count")
+    counted = materialise(
+        seen.groupBy("clue", "label")
+        .count()
+        .groupBy("clue", F.substring_index("clue", ":", 1).alias("kind"))
+        .agg(
+            F.min_by("label", F.struct(-n, "label")).alias("label"),
+            F.max(n).alias("hits"),
+            F.sum(n).alias("support"),
+            F.try_divide(F.sum(n * (n - 1.0)), F.sum(n) * (F.sum(n) - 1.0)).alias("agreement"),
+        )
+    )
+    consistency = (F.sum(F.coalesce("agreement", F.lit(0))) + 0.5) / (F.count("agreement") + 1)
+    kinds = counted.groupBy("kind").agg((1 / consistency - 1).alias("doubt"))
+    reliability = F.col("hits") / (F.col("support") + F.col("doubt"))
+    return counted.join(lookup_table(kinds), "kind").select(
+        "clue", "label", reliability.alias("reliability"), "support"
+    )
 
 
 def train_and_predict(examples: DataFrame, key: str, predicted: str) -> Predictions:
-    """Learn ``label`` from ``tokens``, and predict it for held-out and unlabelled rows.
+    """Learn ``label`` from ``clues``, and predict it for held-out and unlabelled rows.
 
-    Labelled rows with ``hold_out`` set take no part in training, and rows without ``has_content``
-    are not predicted. The result has the columns ``key``, ``held_out`` and ``predicted``, which
-    is null only if nothing was left to train on.
+    Labelled rows with ``hold_out`` set take no part in training. The result has the columns
+    ``key``, ``held_out`` and ``predicted``, which is null only if nothing was left to train on.
     """
-    labelled = F.col("label").isNotNull()
-    is_training = labelled & ~F.col("hold_out")
-    training = examples.where(is_training)
-    targets = examples.where(~is_training & F.col("has_content"))
-
-    by_frequency = training.groupBy("label").count().orderBy(F.desc("count"), "label")
-    labels = [row.label for row in by_frequency.take(MAX_CLASSES)]
-    if len(labels) > 1:
-        scored = _fit(training, labels, predicted).transform(targets)
-    else:
-        scored = targets.withColumn(predicted, F.lit(labels[0] if labels else None).cast("string"))
-
-    quality = Observation()
-    accuracy = F.avg((F.col(predicted) == F.col("label")).cast("int")).alias("accuracy")
-    measured = scored.observe(quality, accuracy)
-    rows = materialise(measured.select(key, labelled.alias("held_out"), predicted))
-    log.info("held-out accuracy of %s: %s", predicted, quality.get["accuracy"])
-    return Predictions(rows, quality.get["accuracy"])
+    is_training = F.col("label").isNotNull() & ~F.col("hold_out")
+    asked = examples.where(~is_training).select(
+        key, F.col("label").alias("truth"), F.explode("clues").alias("clue")
+    )
+    most_reliable_first = F.struct(-F.col("reliability"), -F.col("support"), "label")
+    best = F.min_by("label", F.when(F.col("label").isNotNull(), most_reliable_first))
+    decided = (
+        lookup_join(asked, learn_rules(examples.where(is_training)), ["clue"])
+        .groupBy(key, "truth")
+        .agg(best.alias(predicted))
+    )
+    is_right = (F.col(predicted) == F.col("truth")).cast("int")
+    stored, seen = materialise_observed(decided, accuracy=F.avg(is_right))
+    rows = stored.select(key, F.col("truth").isNotNull().alias("held_out"), predicted)
+    return Predictions(rows, seen["accuracy"])

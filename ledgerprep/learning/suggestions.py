@@ -1,25 +1,17 @@
 """Predictions for what no rule can repair: header names, sources and account groups.
 
-Each function describes a row as tagged tokens and leaves the rest to the classifier. ``hold_out``
-picks the labelled rows that are kept from training to measure accuracy; they are predicted too.
+Each function describes a row by clues and leaves the rest to the classifier. ``hold_out`` picks
+the labelled rows that are kept from training to measure accuracy; they are predicted too.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerprep.functions.columns import ColumnOrName, as_column
+from ledgerprep.functions.columns import ColumnOrName, as_column, with_evaluated
 from ledgerprep.functions.text import is_filled, tidy_code
-from ledgerprep.learning.classifier import Predictions, train_and_predict
-from ledgerprep.operators.empty_rows import has_content
-from ledgerprep.schema import (
-    ACCOUNT,
-    AMOUNT,
-    DESCRIPTION,
-    ENTRY,
-    LINE_DESCRIPTION,
-    PREPARER,
-    SOURCE,
-)
+from ledgerprep.learning.classifier import Predictions, clues, train_and_predict
+from ledgerprep.operators.empty_rows import drop_empty_rows
+from ledgerprep.schema import ACCOUNT, AMOUNT, CELLS, DESCRIPTION, LINE_DESCRIPTION, SOURCE
 
 
 def every_fifth(id_column: str) -> Column:
@@ -27,19 +19,14 @@ def every_fifth(id_column: str) -> Column:
     return F.col(id_column) % 5 == 0
 
 
-def _tokens(**groups: Column) -> Column:
-    """One list of tokens from several texts or arrays of them, tagged with their group's name.
-
-    Tagging by joining and splitting stays in generated code, which ``transform`` would leave.
-    """
-    tagged = (F.concat_ws(f"\n{tag}:", F.lit(""), values) for tag, values in groups.items())
-    return F.array_remove(F.split(F.concat(*tagged), "\n"), "")
-
-
 def _words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
 
+def _phrases(text: ColumnOrName) -> Column:
+    return F.split(F.lower(F.trim(text)), ",")
+
+
 def _shape(text: ColumnOrName) -> Column:
     """What a value looks like: ``DOC-AA0012`` gives ``A-A9999``."""
     letters = F.regexp_replace(F.regexp_replace(text, r"\p{Lu}+", "A"), r"\p{Ll}+", "a")
@@ -53,53 +40,74 @@ def _side(amount: ColumnOrName) -> Column:
     return F.when(text.rlike(r"\d"), F.when(is_credit, "credit").otherwise("debit"))
 
 
-def _line_examples(lines: DataFrame, label: Column, tokens: Column, hold_out: Column) -> DataFrame:
-    return lines.withColumns(
-        {"label": label, "tokens": tokens, "hold_out": hold_out, "has_content": has_content(lines)}
-    )
+def _together(*parts: ColumnOrName) -> Column:
+    """One clue from several values, which may say more in combination than each does alone."""
+    return F.concat_ws("|", *parts)
+
+
+def _described(lines: DataFrame) -> DataFrame:
+    """The lines with content, with the values that several of their clues share."""
+    shared = {
+        "_side": _side(AMOUNT),
+        "_phrase": F.get(_phrases(LINE_DESCRIPTION), 0),
+        "_opening": F.get(_words(DESCRIPTION), 0),
+    }
+    return with_evaluated(drop_empty_rows(lines), shared)
 
 
 def suggest_header_names(headers: DataFrame, hold_out: Column) -> Predictions:
     """Learn ``confirmed_name`` from a column's header and from what its sample values look like."""
     letters = F.regexp_replace(F.lower("header_text"), r"[^\p{L}\p{N}]+", "")
-    tokens = _tokens(
+    marked = F.concat(F.lit("^"), letters, F.lit("$"))
+    described = clues(
         header=F.lower("header_text"),
         letters=letters,
-        trigram=F.regexp_extract_all(F.concat(F.lit("^"), letters, F.lit("$")), F.lit("(?=(...))")),
+        part=F.regexp_extract_all(marked, F.lit("(?=(....))")),
         shape=F.transform("sample_values", lambda value: F.coalesce(_shape(value), F.lit("null"))),
         word=_words(F.array_join("sample_values", " ")),
     )
-    label = F.col("confirmed_name")
-    examples = headers.withColumns(
-        {"label": label, "tokens": tokens, "hold_out": hold_out, "has_content": F.lit(True)}
+    examples = headers.withColumnRenamed("confirmed_name", "label").withColumns(
+        {"clues": described, "hold_out": hold_out, "batch": F.col("sample_id")}
     )
     return train_and_predict(examples, "sample_id", "predicted_name")
 
 
 def suggest_sources(lines: DataFrame, hold_out: Column) -> Predictions:
-    """Learn a line's source from its account group and side, preparer, numbering and wording."""
-    tokens = _tokens(
-        posting=F.concat_ws(" ", F.substring(F.trim(ACCOUNT), 1, 4), _side(AMOUNT)),
-        preparer=F.trim(PREPARER),
-        numbering=_shape(ENTRY),
+    """Learn a line's source from all its other cells. The lines of a file count as one witness."""
+    group = F.substring(F.trim(ACCOUNT), 1, 4)
+    described = clues(
+        **{cell: F.lower(F.trim(cell)) for cell in CELLS if cell != SOURCE},
+        group=group,
+        posting=_together(group, "_side"),
+        worded_posting=_together(group, "_side", "_phrase"),
+        opened_posting=_together(group, "_side", "_opening"),
+        opening=F.col("_opening"),
         journal_word=_words(DESCRIPTION),
         line_word=_words(LINE_DESCRIPTION),
     )
     label = F.when(is_filled(SOURCE), tidy_code(SOURCE))
-    examples = _line_examples(lines, label, tokens, hold_out)
+    examples = _described(lines).withColumns(
+        {"label": label, "clues": described, "hold_out": hold_out, "batch": F.col("extract_id")}
+    )
     return train_and_predict(examples, "line_id", "predicted_source")
 
 
 def suggest_account_groups(lines: DataFrame, hold_out: Column) -> Predictions:
-    """Learn the first four digits of the account from descriptions, source and amount."""
-    # The opening word of a journal's description says much the same as its source.
-    origin = F.when(is_filled(SOURCE), tidy_code(SOURCE)).otherwise(F.get(_words(DESCRIPTION), 0))
-    whole_digits = F.length(F.regexp_replace(AMOUNT, r"(?s)\..*|\D", ""))
-    tokens = _tokens(
-        phrase=F.split(F.lower(F.trim(LINE_DESCRIPTION)), ","),
-        origin=F.concat_ws(" ", origin, _side(AMOUNT)),
-        size=whole_digits.cast("string"),
+    """Learn the first four digits of the account from both descriptions, source and amount."""
+    source, size = tidy_code(SOURCE), F.length(F.regexp_replace(AMOUNT, r"(?s)\..*|\D", ""))
+    described = clues(
+        line=F.lower(LINE_DESCRIPTION),
+        phrase=_phrases(LINE_DESCRIPTION),
+        sided_phrase=_together("_phrase", "_side"),
+        sourced_phrase=_together("_phrase", "_side", source),
+        opened_phrase=_together("_phrase", "_side", "_opening"),
+        journal=_together(F.lower(DESCRIPTION), "_side"),
+        journal_word=_words(DESCRIPTION),
+        origin=_together(source, "_side"),
+        size=_together(source, "_side", size),
+    )
+    label = F.nullif(F.regexp_extract(ACCOUNT, r"^ *(\d{4})", 1), F.lit(""))
+    examples = _described(lines).withColumns(
+        {"label": label, "clues": described, "hold_out": hold_out, "batch": F.col("line_id")}
     )
-    group = F.regexp_extract(ACCOUNT, r"^ *(\d{4})", 1)
-    examples = _line_examples(lines, F.when(group != "", group), tokens, hold_out)
     return train_and_predict(examples, "line_id", "predicted_group")

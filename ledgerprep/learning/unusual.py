@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerprep.functions.numbers import money_or_zero
+from ledgerprep.functions.numbers import recovered_money
 from ledgerprep.functions.text import is_filled, tidy_code
 from ledgerprep.operators.dates import parse_dates
 from ledgerprep.operators.empty_rows import drop_empty_rows
@@ -13,6 +13,7 @@ from ledgerprep.schema import (
     ACCOUNT,
     AMOUNT,
     CRITICAL_CELLS,
+    CURRENCY,
     EFFECTIVE_DATE,
     ENTRY,
     ENTRY_DATE,
@@ -24,6 +25,10 @@ from ledgerprep.sources.workspace import materialise
 
 MEASURES = ("debit_total", "line_count", "entry_lag_days")
 
+# Some senders restart their entry numbers in every unit.
+_JOURNAL = [ENTRY, UNIT]
+# Sizes compare only within one currency.
+_LEDGER = [UNIT, CURRENCY]
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
 # Peers that are all alike would otherwise make the slightest difference look extreme.
@@ -37,30 +42,32 @@ def _on_log_scale(measure: str) -> Column:
 
 
 def _sound_journals(lines: DataFrame) -> DataFrame:
-    """One row of measures for each journal that balances and has all its critical values."""
+    """One row of measures for each journal that has all critical values and truly balances.
+
+    That takes one currency, and amounts that are all readable and not all zero.
+    """
 
     def code(cell: str) -> Column:
-        given = F.min(F.when(is_filled(cell), tidy_code(cell)))
-        return F.coalesce(given, F.lit(UNKNOWN)).alias(cell)
+        return F.when(is_filled(cell), tidy_code(cell))
 
-    is_complete = F.expr(" AND ".join(f"{cell} IS NOT NULL" for cell in CRITICAL_CELLS))
+    is_complete = F.expr(" AND ".join(f"{c} IS NOT NULL" for c in (*CRITICAL_CELLS, "amount")))
     dates = [EFFECTIVE_DATE, ENTRY_DATE]
     certain = {cell: F.when(~F.col(cell).rlike(_AMBIGUOUS_DATE), F.col(cell)) for cell in dates}
+    balances = (F.sum("amount") == 0) & F.min(code(CURRENCY)).eqNullSafe(F.max(code(CURRENCY)))
     return (
         drop_empty_rows(lines)
+        .withColumn("amount", recovered_money(AMOUNT))
         .withColumns({"is_complete": is_complete, **certain})
         .transform(parse_dates, dates)
-        .withColumn("amount", money_or_zero(AMOUNT))
-        .groupBy(ENTRY)
+        .groupBy(_JOURNAL)
         .agg(
-            code(UNIT),
-            code(SOURCE),
+            *(F.coalesce(F.min(code(c)), F.lit(UNKNOWN)).alias(c) for c in (CURRENCY, SOURCE)),
             F.sum(F.greatest("amount", F.lit(0))).cast("double").alias("debit_total"),
             F.count("*").alias("line_count"),
             F.max(F.datediff(ENTRY_DATE, EFFECTIVE_DATE)).alias("entry_lag_days"),
-            (F.bool_and("is_complete") & (F.sum("amount") == 0)).alias("is_sound"),
+            (F.bool_and("is_complete") & balances).alias("is_sound"),
         )
-        .where("is_sound")
+        .where("is_sound AND debit_total > 0")
         .drop("is_sound")
     )
 
@@ -68,10 +75,10 @@ def _sound_journals(lines: DataFrame) -> DataFrame:
 def _rarest_account_shares(lines: DataFrame, journals: DataFrame) -> DataFrame:
     """Per journal, the share of its source's journals that use its least usual account group."""
     uses = (
-        lines.select(ENTRY, F.regexp_extract(ACCOUNT, r"^ *(\d{4})", 1).alias("account_group"))
+        lines.select(*_JOURNAL, F.regexp_extract(ACCOUNT, r"^ *(\d{4})", 1).alias("account_group"))
         .where("account_group != ''")
         .distinct()
-        .join(journals.select(ENTRY, SOURCE), ENTRY)
+        .join(journals.select(*_JOURNAL, SOURCE), _JOURNAL)
     )
     shares = (
         uses.groupBy(SOURCE, "account_group")
@@ -80,27 +87,28 @@ def _rarest_account_shares(lines: DataFrame, journals: DataFrame) -> DataFrame:
         .selectExpr(SOURCE, "account_group", "users / count AS share")
     )
     with_shares = lookup_join(uses, shares, [SOURCE, "account_group"])
-    return with_shares.groupBy(ENTRY).agg(F.min("share").alias("rarest_account_share"))
+    return with_shares.groupBy(_JOURNAL).agg(F.min("share").alias("rarest_account_share"))
 
 
 def unusual_journals(lines: DataFrame, min_score: float = 3.5, min_peers: int = 20) -> DataFrame:
-    """The sound journals that deviate most from those of the same unit and source, ranked.
+    """The sound journals that deviate most from those of their unit, currency and source, ranked.
 
     Size, number of lines and the delay from effective to entry date are compared on a log scale
     with the median and quartiles of the peers, which outliers cannot pull along. Where a unit has
-    fewer than ``min_peers`` journals of a source, all its journals serve as peers. An account
+    fewer than ``min_peers`` journals of a source, all in that currency serve as peers. An account
     group that the source hardly ever posts to counts like an equally rare deviation.
 
     ``score`` is the largest deviation in standard deviations, and ``reason`` names its column.
     """
+    lines = lines.withColumn(UNIT, tidy_code(UNIT))
     journals = materialise(_sound_journals(lines))
     quartiles = F.struct(
         *(F.percentile_approx(_on_log_scale(m), [0.25, 0.5, 0.75]).alias(m) for m in MEASURES)
     )
-    of_source = journals.groupBy(UNIT, SOURCE).agg(
+    of_source = journals.groupBy(*_LEDGER, SOURCE).agg(
         F.when(F.count("*") >= min_peers, quartiles).alias("source_norm")
     )
-    of_unit = journals.groupBy(UNIT).agg(quartiles.alias("unit_norm"))
+    of_unit = journals.groupBy(_LEDGER).agg(quartiles.alias("unit_norm"))
 
     def deviation(measure: str) -> Column:
         low, median, high = (F.coalesce("source_norm", "unit_norm")[measure][i] for i in range(3))
@@ -113,8 +121,8 @@ def unusual_journals(lines: DataFrame, min_score: float = 3.5, min_peers: int =
         F.lit("rarest_account_share").alias("reason"),
     )
     deviating = (
-        lookup_join(lookup_join(journals, of_source, [UNIT, SOURCE]), of_unit, [UNIT])
-        .join(_rarest_account_shares(lines, journals), ENTRY, "left")
+        lookup_join(lookup_join(journals, of_source, [*_LEDGER, SOURCE]), of_unit, _LEDGER)
+        .join(_rarest_account_shares(lines, journals), _JOURNAL, "left")
         .withColumn("largest", F.greatest(rarity, *map(deviation, MEASURES)))
         .select(*journals.columns, "rarest_account_share", "largest.*")
         .where(F.col("score") >= min_score)

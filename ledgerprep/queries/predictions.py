@@ -1,29 +1,43 @@
-"""Learned suggestions for missing values, and journals that stand out. Accuracy is logged."""
+"""Learned suggestions for missing values, and journals that stand out.
+
+Each model reports its held-out accuracy in a ``counts.json``, in a new folder named after it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerprep.learning import suggestions
+from ledgerprep.learning.classifier import Predictions
 from ledgerprep.learning.suggestions import every_fifth
 from ledgerprep.learning.unusual import unusual_journals
+from ledgerprep.plans.results import finish
 from ledgerprep.sources.tables import load_spread
+from ledgerprep.sources.workspace import new_folder
+
+
+def _reported(name: str, predictions: Predictions) -> DataFrame:
+    rows, accuracy = predictions
+    return finish(rows, new_folder(rows.sparkSession, name), {"held_out_accuracy": accuracy}).rows
 
 
 def learn_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """A name for each unconfirmed column, learned from confirmed headers and their values."""
     headers = load_spread(spark, data_dir, "header_samples")
-    return suggestions.suggest_header_names(headers, every_fifth("sample_id")).rows
+    predictions = suggestions.suggest_header_names(headers, every_fifth("sample_id"))
+    return _reported("learn_header_names", predictions)
 
 
 def learn_missing_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """A source for each line that repair could only mark as unknown. Whole files are held out."""
     lines = load_spread(spark, data_dir, "journal_lines")
-    return suggestions.suggest_sources(lines, every_fifth("extract_id")).rows
+    predictions = suggestions.suggest_sources(lines, every_fifth("extract_id"))
+    return _reported("learn_missing_source", predictions)
 
 
 def learn_account_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account group for each line without an account number."""
     lines = load_spread(spark, data_dir, "journal_lines")
-    return suggestions.suggest_account_groups(lines, every_fifth("line_id")).rows
+    predictions = suggestions.suggest_account_groups(lines, every_fifth("line_id"))
+    return _reported("learn_account_group", predictions)
 
 
 def score_unusual_journals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,20 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerprep.learning import classifier
-from ledgerprep.learning.suggestions import every_fifth, suggest_header_names
+from ledgerprep.learning.suggestions import (
+    every_fifth,
+    suggest_account_groups,
+    suggest_header_names,
+    suggest_sources,
+)
 from ledgerprep.learning.unusual import unusual_journals
 from ledgerprep.queries import predictions
 from ledgerprep.schema import (
     ACCOUNT,
     AMOUNT,
     CELLS,
+    CURRENCY,
+    DESCRIPTION,
     EFFECTIVE_DATE,
     ENTRY,
     ENTRY_DATE,
@@ -111,12 +117,29 @@ def test_training_on_one_label_or_none(spark, label):
     assert_rows(result.rows.where("held_out"), [(5, True, label)])
 
 
-def test_labels_beyond_the_size_of_the_model_still_get_a_prediction(spark, monkeypatch):
-    monkeypatch.setattr(classifier, "MAX_CLASSES", 2)
-    names = {1: "a", 2: "a", 3: "b", 4: "b", 5: "rare", 6: "rare", 10: "b"}
-    rows = [{"sample_id": n, "header_text": t, "confirmed_name": t} for n, t in names.items()]
-    result = suggest_header_names(frame(spark, "header_samples", rows), every_fifth("sample_id"))
-    assert_rows(result.rows, [(5, True, "a"), (10, True, "b")])
+def generated_lines(spark, count, **cells):
+    """Made-up lines whose cells are SQL expressions of ``id``."""
+    columns = (f"string({cells.get(cell, 'NULL')}) AS {cell}" for cell in CELLS)
+    return spark.range(count).selectExpr("id AS line_id", "id AS extract_id", *columns)
+
+
+@pytest.mark.parametrize(("groups", "descriptions"), [(3000, 3000), (24, 100_000)])
+def test_no_label_or_description_is_one_too_many(spark, groups, descriptions):
+    cells = {
+        ACCOUNT: f"1000 + id div 5 % {groups}",
+        LINE_DESCRIPTION: "'item ' || id div 5",
+        DESCRIPTION: "'run ' || pmod(hash(id), 50000)",
+        AMOUNT: "hash(id)",
+    }
+    lines = generated_lines(spark, 5 * descriptions, **cells)
+    assert suggest_account_groups(lines, every_fifth("line_id")).held_out_accuracy == 1
+
+
+def test_each_other_cell_can_give_the_source_away(spark):
+    others = [cell for cell in CELLS if cell != SOURCE]
+    cells = {cell: f"if(id div 20 = {n}, id % 2, NULL)" for n, cell in enumerate(others)}
+    lines = generated_lines(spark, 20 * len(others), **cells, **{SOURCE: "id % 2"})
+    assert suggest_sources(lines, every_fifth("extract_id")).held_out_accuracy == 1
 
 
 def test_planted_journals_stand_out(spark):
@@ -132,6 +155,12 @@ def test_planted_journals_stand_out(spark):
     rows += entry("day first", 100, entered="02/03/2024")
     rows += entry("late", 100, entered="2025-03-01") + entry("unbalanced", 10**7, off_by=1)
     rows += [line | {ACCOUNT: "7900-X"} for line in entry("misposted", 100)]
+    # These would stand out only by a misreading: of their amounts, unit or currency.
+    rows += [entry("single", 0)[0] | {AMOUNT: "(104708)"}]
+    rows += [line | {AMOUNT: "n/a"} for line in entry("unreadable", 100)]
+    rows += [line | {AMOUNT: a} for line, a in zip(entry("bracketed", 0), ["$100.00", "(100)"])]
+    rows += [line | {UNIT: "BU2"} for line in entry("AP1", 10**6, pairs=40)]
+    rows += [line | {CURRENCY: "JPY"} for line in entry("in yen", 10**6)]
     assert_rows(
         unusual_journals(journal(spark, rows)).select(ENTRY, "reason", "score_rank"),
         [
