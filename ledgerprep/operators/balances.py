@@ -150,19 +150,23 @@ def balances_after_recovery(lines: DataFrame) -> DataFrame:
     """The totals of journals with amounts in accounting notation, without and with those.
 
     Repair reads ``(5.00)`` and ``1,234.50`` as zero. A journal that is ``balanced`` once they
-    are read needs a better export from its sender, and no investigation.
+    are read needs a better export from its sender, and no investigation. It never is while it has
+    ``unreadable_lines``, whose amount is missing, malformed or not finite.
     """
     amounts = lines.select(
         ENTRY,
-        money_or_zero(AMOUNT).alias("plain"),
+        to_money(AMOUNT).alias("plain"),
         F.when(~is_number(AMOUNT), from_accounting_notation(AMOUNT, MONEY)).alias("recovered"),
     )
-    total_after = F.sum("plain") + F.sum("recovered")
+    total_before = F.coalesce(F.sum("plain"), F.lit(0))
+    total_after = total_before + F.sum("recovered")
+    unreadable = F.count_if(F.coalesce("plain", "recovered").isNull())
     totals = amounts.groupBy(ENTRY).agg(
         F.count("recovered").alias("recovered_lines"),
-        F.sum("plain").alias("total_before"),
+        unreadable.alias("unreadable_lines"),
+        total_before.alias("total_before"),
         total_after.alias("total_after"),
-        (total_after == 0).alias("balanced"),
+        ((total_after == 0) & (unreadable == 0)).alias("balanced"),
     )
     return _as_doubles(totals.where("recovered_lines > 0"), "total_before", "total_after")
 
@@ -187,7 +191,7 @@ def match_orphan_lines(lines: DataFrame) -> DataFrame:
     return _as_doubles(matched.fillna(0, ["candidate_count"]), "amount")
 
 
-def trial_balance(lines: DataFrame) -> DataFrame:
+def trial_balance(lines: DataFrame, fuzzy: bool = True) -> DataFrame:
     """Debit, credit and closing balance per unit, account, currency and month.
 
     Lines without a date are totalled under a null month, which enters no closing balance.
@@ -195,7 +199,7 @@ def trial_balance(lines: DataFrame) -> DataFrame:
     ledger = [UNIT, ACCOUNT, CURRENCY]
     amount, zero = F.col("amount"), F.lit(0)
     monthly = (
-        parse_dates(drop_empty_rows(lines), [EFFECTIVE_DATE])
+        parse_dates(drop_empty_rows(lines), [EFFECTIVE_DATE], fuzzy)
         .withColumn("amount", money_or_zero(AMOUNT))
         .groupBy(*ledger, F.trunc(EFFECTIVE_DATE, "month").alias("month_start"))
         .agg(

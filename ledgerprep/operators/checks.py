@@ -158,10 +158,11 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def resent_extracts(lines: DataFrame, min_share: float = 0.5) -> DataFrame:
-    """Extracts in which at least ``min_share`` of the lines came with an earlier extract already.
+def resent_extracts(lines: DataFrame, min_share: float = 0.5, min_cover: float = 0.9) -> DataFrame:
+    """Extracts in which at least ``min_share`` of the lines first came with one earlier extract.
 
-    ``repeats_extract_id`` is the extract that first delivered most of them.
+    That is ``repeats_extract_id``, and ``covered_share`` is how much of it has come again. Only an
+    extract that covers at least ``min_cover`` of it ``replaces`` it.
     """
     deliveries = (
         drop_empty_rows(lines)
@@ -171,23 +172,41 @@ def resent_extracts(lines: DataFrame, min_share: float = 0.5) -> DataFrame:
     )
     origins = (
         deliveries.groupBy("content")
-        .agg(F.min("extract_id").alias("origin"), F.count("*").alias("extracts"))
+        .agg(
+            F.min("extract_id").alias("repeats_extract_id"),
+            F.min_by("lines", "extract_id").alias("first_lines"),
+            F.count("*").alias("extracts"),
+        )
         .where("extracts > 1")
     )
-    earlier = F.when(F.col("origin") < F.col("extract_id"), F.col("origin"))
-    repeated = F.when(F.col("earlier").isNotNull(), F.col("lines"))
-    most_first = F.when(repeated.isNotNull(), F.struct(-repeated, "earlier"))
-    return (
-        lookup_join(deliveries, origins, ["content"])
-        .groupBy("extract_id", earlier.alias("earlier"))
-        .agg(F.sum("lines").alias("lines"))
-        .groupBy("extract_id")
+    overlap = F.struct("repeats_extract_id", "repeated_lines", "covered_lines")
+    most_first = F.struct(-F.col("repeated_lines"), "repeats_extract_id")
+    repeats = (
+        lookup_join(deliveries, origins, ["content"], "inner")
+        .where("repeats_extract_id < extract_id")
+        .groupBy("extract_id", "repeats_extract_id")
         .agg(
-            F.min_by("earlier", most_first).alias("repeats_extract_id"),
-            F.sum("lines").alias("line_count"),
-            F.sum(repeated).alias("repeated_lines"),
+            F.sum("lines").alias("repeated_lines"),
+            F.sum(F.least("lines", "first_lines")).alias("covered_lines"),
         )
+        .groupBy("extract_id")
+        .agg(F.min_by(overlap, most_first).alias("most"))
+        .select("extract_id", "most.*")
+    )
+    sizes = deliveries.groupBy("extract_id").agg(F.sum("lines").alias("line_count"))
+    covered_share = F.col("covered_lines") / F.col("earlier_lines")
+    return (
+        repeats.join(sizes, "extract_id")
         .where(F.col("repeated_lines") >= F.col("line_count") * min_share)
+        .join(sizes.toDF("repeats_extract_id", "earlier_lines"), "repeats_extract_id")
+        .select(
+            "extract_id",
+            "repeats_extract_id",
+            "line_count",
+            "repeated_lines",
+            covered_share.alias("covered_share"),
+            (covered_share >= min_cover).alias("replaces"),
+        )
     )
 
 

@@ -106,8 +106,9 @@ WITH amounts AS (
     FROM {ALL_LINES}
 )
 SELECT journal_entry_number, count(recovered) AS recovered_lines,
+    count(*) FILTER ({_IS_ZEROED} AND recovered IS NULL) AS unreadable_lines,
     sum(amount)::DOUBLE AS total_before, sum(coalesce(recovered, amount))::DOUBLE AS total_after,
-    total_after = 0 AS balanced
+    total_after = 0 AND unreadable_lines = 0 AS balanced
 FROM amounts GROUP BY 1 HAVING recovered_lines > 0
 """
 

@@ -127,21 +127,27 @@ FROM journal_lines WHERE {HAS_CONTENT} GROUP BY {CELL_LIST} HAVING copies > 1
 
 
 def resent_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that mostly repeat an earlier one, and should replace it and not add to it."""
+    """The files that mostly repeat an earlier one, and whether they hold enough to replace it."""
     return checks.resent_extracts(load_table(spark, data_dir, "journal_lines"))
 
 
 RESENT_EXTRACTS_SQL = f"""
-WITH traced AS (
-    SELECT extract_id, min(extract_id) OVER (PARTITION BY {CELL_LIST}) AS origin,
-        count(*) OVER (PARTITION BY extract_id) AS line_count
-    FROM journal_lines WHERE {HAS_CONTENT}
-), repeats AS (
-    SELECT *, count(*) AS n FROM traced WHERE origin < extract_id GROUP BY ALL
+WITH deliveries AS (
+    SELECT extract_id, [{CELL_LIST}] AS content, count(*) AS n
+    FROM journal_lines WHERE {HAS_CONTENT} GROUP BY ALL
+), sized AS (
+    SELECT *, (sum(n) OVER (PARTITION BY extract_id))::BIGINT AS line_count,
+        extract_id = min(extract_id) OVER (PARTITION BY content) AS is_first
+    FROM deliveries
 )
-SELECT extract_id, first(origin ORDER BY n DESC, origin) AS repeats_extract_id, line_count,
-    sum(n)::BIGINT AS repeated_lines
-FROM repeats GROUP BY extract_id, line_count HAVING 2 * repeated_lines >= line_count
+SELECT later.extract_id, earlier.extract_id AS repeats_extract_id, later.line_count,
+    sum(later.n)::BIGINT AS repeated_lines,
+    sum(least(later.n, earlier.n)) / earlier.line_count AS covered_share,
+    covered_share >= 0.9 AS replaces
+FROM sized later JOIN sized earlier USING (content) WHERE earlier.is_first AND NOT later.is_first
+GROUP BY later.extract_id, earlier.extract_id, later.line_count, earlier.line_count
+HAVING 2 * repeated_lines >= later.line_count
+QUALIFY row_number() OVER (PARTITION BY later.extract_id ORDER BY earlier.extract_id) = 1
 """
 
 
