@@ -29,6 +29,7 @@ LAYOUTS = (
     "{year}{month_padded}{day_padded}",
     "{month_to_12}[-/.]{day}[-/.]{year_or_short}",
     "{day}[-/.]{month}[-/.]{year_or_short}",
+    "{year}{month_padded}{day_padded}{compact_clock}",
     *_NUMERIC_MONTHS,
     "{day}{ordinal}{gap}{month_name}{gap}{year_or_short}",
     "{month_name}{gap}{day}{ordinal}{gap}{year_or_short}",
@@ -46,10 +47,13 @@ _MONTH_WORD = (
 )
 _WEEKDAY_WORD = r"(?<!\p{L})(?:mon|tue|wed|thu|fri|sat|sun)(?:\p{L}{0,3}day)?(?!\p{L})"
 
+_COMPACT_CLOCK = r"(?:[01]\d|2[0-3])[0-5]\d(?:[0-5]\d(?:\.\d++)?)?"
+
 # A placeholder whose name starts with year, month or day captures that part in one group.
 _PLACEHOLDERS = {
     "year": r"(\d{4})",
     "year_or_short": r"(?<!\d)(\d{4}|\d\d)",
+    "year_recent": r"(?<!\d)((?:19|20)\d\d)",
     "month": r"(\d\d?)",
     "month_padded": r"(\d\d)",
     "month_valid": r"(0[1-9]|1[0-2])",
@@ -58,14 +62,38 @@ _PLACEHOLDERS = {
     "day": r"(\d\d?)",
     "day_padded": r"(\d\d)",
     "day_to_31": r"(3[01]|[0-2]?\d)",
+    "compact_clock": _COMPACT_CLOCK,
     "ordinal": r"(?:st|nd|rd|th)?",
     "gap": r"[-/.,\s\h]*+",
 }
 
 _WORDS = rf"(?:(?=\D)(?!{_MONTH_WORD}).)*+"
 _CLOCK = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:[.,]\d++)?)?"
-_SHORT_CLOCK = r"\d\d?(?= ?[ap]\.?m\b)|(?<=\dT)\d{4}(?:\d\d)?|(?<=\+)\d{4}"
-_TIME = rf"(?:{_CLOCK}|{_SHORT_CLOCK}){_WORDS}(?:(?<=[+-])\d\d?(?::?\d\d)?{_WORDS})?"
+_SHORT_CLOCK = (
+    r"\d\d?(?= ?[ap]\.?m\b)|(?<=\dT)\d\d(?:\d\d(?:\d\d(?:[.,]\d++)?)?)?"
+    rf"|(?<=\d{{8}}[ _]|[-/.]\d{{1,4}}[ _]){_COMPACT_CLOCK}"
+)
+_ZONE = (
+    r"(?<=(?:utc|gmt) ?[+-])\d\d?(?::?\d\d)?|(?<=\+|[ \d]-)(?:0\d|1[0-4]):?[034][05]"
+    r"|(?<=\d ?\+)(?:0\d|1[0-4])"
+)
+_TIME = rf"(?:{_CLOCK}|{_SHORT_CLOCK}|{_ZONE}){_WORDS}(?:(?<=[+-])\d\d?(?::?\d\d)?{_WORDS})?"
+
+# Layouts that name year, month and day so clearly that they can be told from other numbers around
+# them. Four-digit years are looked for first, so "net 30 May 15, 2024" is not in 2015.
+_COMPLETE_LAYOUTS = (
+    (
+        "{year_recent}[-/.]{month_to_12}[-/.]{day_to_31}",
+        "{year_recent}{month_valid}{day_padded}",
+        "{day_to_31}[-/.]{day_to_31}[-/.]{year_recent}",
+        "{day_to_31}{ordinal}{gap}{month_name}{gap}{year_recent}",
+        "{month_name}{gap}{day_to_31}{ordinal}{gap}{year_recent}",
+    ),
+    (
+        "{day_to_31}(?<mark>[-/.]){day_to_31}\\k<mark>{year_or_short}",
+        "{day_to_31}[-/]{month_name}[-/]{year_or_short}",
+    ),
+)
 
 _NUMERIC_PARTS = r"^(?!0000)\d{4}-\d\d?-\d\d?\z"
 _ISO_DATE = r"(?s)^\s*+(?!0000)\d{4}(?:-\d\d?(?:-\d\d?(?:[T ].*+)?)?)?\s*+\z"
@@ -106,6 +134,17 @@ def date_parts(column: ColumnOrName, layouts: Sequence[str] = LAYOUTS) -> Column
     )
 
 
+def complete_date_text(column: ColumnOrName) -> Column:
+    """The first stretch of a text that gives a year, month and day, whatever is around; or null."""
+
+    def first_of(layouts: Sequence[str]) -> Column:
+        found = "|".join(layouts).format(**_PLACEHOLDERS)
+        pattern = rf"(?i)(?<!\d[/.]?)(?:{found})(?![/.:]?\d)"
+        return F.regexp_substr(as_text(column), F.lit(pattern))
+
+    return F.coalesce(*map(first_of, _COMPLETE_LAYOUTS))
+
+
 def date_from_parts(parts: str, default: date = DEFAULT_DATE) -> Column:
     """The date for a column of :func:`date_parts`; null if there is none or it is impossible."""
     text, first_year = quoted(parts), default.year - 50

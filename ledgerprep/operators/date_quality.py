@@ -1,4 +1,7 @@
-"""Finding dates that are unreadable, inconsistent or misread, and supplying missing ones."""
+"""Finding dates that are unreadable, inconsistent or misread, and supplying missing ones.
+
+Dates are read by :func:`ledgerprep.operators.dates.parse_dates`, which explains ``fuzzy``.
+"""
 
 from datetime import date
 
@@ -23,7 +26,7 @@ from ledgerprep.schema import (
 DUMMY_DATE = date(1900, 1, 1)
 
 
-def date_parse_failures(lines: DataFrame, fuzzy: bool = False) -> DataFrame:
+def date_parse_failures(lines: DataFrame, fuzzy: bool = True) -> DataFrame:
     """Each text in a date column that is not blank yet parses to null, and how widely it occurs."""
     parsed = parse_dates(lines, {cell: f"parsed_{cell}" for cell in DATE_CELLS}, fuzzy)
     failures = [
@@ -43,11 +46,11 @@ def date_parse_failures(lines: DataFrame, fuzzy: bool = False) -> DataFrame:
     )
 
 
-def period_mismatches(lines: DataFrame) -> DataFrame:
+def period_mismatches(lines: DataFrame, fuzzy: bool = True) -> DataFrame:
     """Lines whose period is another month than their effective date; negative if it is earlier."""
     given = lines.where(F.col(PERIOD).isNotNull() & F.col(EFFECTIVE_DATE).isNotNull())
     months = with_evaluated(
-        parse_dates(given, [PERIOD, EFFECTIVE_DATE]),
+        parse_dates(given, [PERIOD, EFFECTIVE_DATE], fuzzy),
         {
             "period_month": F.trunc(PERIOD, "month"),
             "effective_month": F.trunc(EFFECTIVE_DATE, "month"),
@@ -59,13 +62,15 @@ def period_mismatches(lines: DataFrame) -> DataFrame:
     )
 
 
-def fill_effective_dates(lines: DataFrame, dummy: date = DUMMY_DATE) -> DataFrame:
+def fill_effective_dates(
+    lines: DataFrame, dummy: date = DUMMY_DATE, fuzzy: bool = True
+) -> DataFrame:
     """A date, and its ``basis``, for each line without a usable effective date.
 
     The earliest date of the line's journal in the same extract comes first, then the line's own
     period, then the dummy date.
     """
-    dated = parse_dates(drop_empty_rows(lines), [EFFECTIVE_DATE])
+    dated = parse_dates(drop_empty_rows(lines), [EFFECTIVE_DATE], fuzzy)
     undated = F.col(EFFECTIVE_DATE).isNull()
     with_journal = with_group_values(
         dated.where(F.col(ENTRY).isNotNull()),
@@ -73,7 +78,7 @@ def fill_effective_dates(lines: DataFrame, dummy: date = DUMMY_DATE) -> DataFram
         {"journal_date": F.min(EFFECTIVE_DATE), "has_undated": F.bool_or(undated)},
         row_id="line_id",
         having=F.col("has_undated"),
-        onto=parse_dates(dated.where(undated), [PERIOD]),
+        onto=parse_dates(dated.where(undated), [PERIOD], fuzzy),
     )
     basis = (
         F.when(F.col("journal_date").isNotNull(), "journal")
@@ -84,8 +89,8 @@ def fill_effective_dates(lines: DataFrame, dummy: date = DUMMY_DATE) -> DataFram
     return with_journal.select("line_id", filled.alias("filled_date"), basis.alias("basis"))
 
 
-def derive_fiscal_years(lines: DataFrame, extracts: DataFrame, units: DataFrame) -> DataFrame:
-    """A fiscal year, and its ``basis``, for each line in which it is blank.
+def with_derived_year(dated: DataFrame, extracts: DataFrame, units: DataFrame) -> DataFrame:
+    """Add a ``derived_year``, and its ``basis``, to lines whose effective date is parsed.
 
     ``FY`` and four digits in the file name come first, then the effective date under the unit's
     calendar. A fiscal year is named for the year it ends in.
@@ -95,21 +100,24 @@ def derive_fiscal_years(lines: DataFrame, extracts: DataFrame, units: DataFrame)
         "extract_id", file_year.cast("int").alias("file_year")
     )
     late_starts = units.where(F.col("fiscal_start_month").between(2, 12))
-    yearless = (
-        parse_dates(drop_empty_rows(lines.where(~is_filled(FISCAL_YEAR))), [EFFECTIVE_DATE])
-        .join(named_years, "extract_id", "left")
-        .join(late_starts, UNIT, "left")
-    )
+    placed = dated.join(named_years, "extract_id", "left").join(late_starts, UNIT, "left")
     ends_next_year = F.month(EFFECTIVE_DATE) >= F.col("fiscal_start_month")
-    dated_year = F.year(EFFECTIVE_DATE) + F.when(ends_next_year, 1).otherwise(0)
+    year = F.coalesce("file_year", F.year(EFFECTIVE_DATE) + F.when(ends_next_year, 1).otherwise(0))
     basis = (
         F.when(F.col("file_year").isNotNull(), "file_name")
         .when(F.col(EFFECTIVE_DATE).isNotNull(), "effective_date")
         .otherwise("none")
     )
-    return yearless.select(
-        "line_id", F.coalesce("file_year", dated_year).alias("derived_year"), basis.alias("basis")
-    )
+    return placed.select(*dated.columns, year.alias("derived_year"), basis.alias("basis"))
+
+
+def derive_fiscal_years(
+    lines: DataFrame, extracts: DataFrame, units: DataFrame, fuzzy: bool = True
+) -> DataFrame:
+    """The result of :func:`with_derived_year` for each line whose fiscal year is blank."""
+    yearless = drop_empty_rows(lines.where(~is_filled(FISCAL_YEAR)))
+    derived = with_derived_year(parse_dates(yearless, [EFFECTIVE_DATE], fuzzy), extracts, units)
+    return derived.select("line_id", "derived_year", "basis")
 
 
 def _date_of(month: str, day: str) -> Column:

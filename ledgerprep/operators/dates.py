@@ -12,6 +12,7 @@ from ledgerprep.functions.dates import (
     LAYOUTS,
     NO_LAYOUT,
     PERIOD_LAYOUTS,
+    complete_date_text,
     date_from_parts,
     date_parts,
     fuzzy_date,
@@ -22,7 +23,7 @@ from ledgerprep.schema import DATE_CELLS, PERIOD
 def parse_dates(
     df: DataFrame,
     columns: Iterable[str] | Mapping[str, str],
-    fuzzy: bool = False,
+    fuzzy: bool = True,
     default: date = DEFAULT_DATE,
 ) -> DataFrame:
     """Parse columns in place, or into new ones if ``columns`` maps each source to a target.
@@ -30,8 +31,8 @@ def parse_dates(
     Text without a date, and an impossible date, give null. In the period column a valid
     ``yyyyMM`` is that month. Parts that a text leaves out come from ``default``.
 
-    With ``fuzzy``, text in none of the known layouts is also tried with dateutil. Only that text
-    is sent to Python, but the detour slows every row, so it is a choice.
+    Text in none of the known layouts is also tried with dateutil. Only that text is sent to
+    Python; turn ``fuzzy`` off to stay in the JVM altogether.
     """
     targets = columns if isinstance(columns, Mapping) else {column: column for column in columns}
     leftovers = {target: f"_leftover_{index}" for index, target in enumerate(targets.values())}
@@ -52,12 +53,30 @@ def parse_dates(
 
 
 def parse_journal_dates(
-    df: DataFrame, fuzzy: bool = False, default: date = DEFAULT_DATE
+    df: DataFrame, fuzzy: bool = True, default: date = DEFAULT_DATE
 ) -> DataFrame:
     """Parse those of period, effective date and entry date that ``df`` has."""
     return parse_dates(df, [cell for cell in DATE_CELLS if cell in df.columns], fuzzy, default)
 
 
 def find_dates(df: DataFrame, column: str, default: date = DEFAULT_DATE) -> DataFrame:
-    """Add ``found_date``: the date that the free text in ``column`` mentions, in any layout."""
-    return parse_dates(df, {column: "found_date"}, fuzzy=True, default=default)
+    """Add the ``found_date`` that the free text in ``column`` mentions, and ``is_partial``.
+
+    A complete date is found beside any other numbers. Failing that the whole text is read as a
+    date, which is partial if ``default`` had to supply its year, month or day. Both are null
+    without a date.
+    """
+    complete = F.col("_complete")
+    texts = with_evaluated(df, {"_complete": complete_date_text(column)}).withColumns(
+        {
+            "found_date": F.coalesce(complete, as_column(column)),
+            "_again": F.when(complete.isNull(), as_column(column)),
+        }
+    )
+    # A date is partial if it moves with the default. The century may move in any case.
+    other_default = date(default.year + 4, default.month % 12 + 1, default.day % 28 + 1)
+    parsed = parse_dates(texts, ["found_date"], default=default)
+    parsed = parse_dates(parsed, ["_again"], default=other_default)
+    first, again = (F.date_format(reading, "yyMMdd") for reading in ("found_date", "_again"))
+    is_partial = F.when(first.isNotNull(), complete.isNull() & ~first.eqNullSafe(again))
+    return parsed.withColumn("is_partial", is_partial).drop("_complete", "_again")

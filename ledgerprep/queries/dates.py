@@ -10,7 +10,7 @@ from ledgerprep.sources.tables import load_spread, load_table
 
 
 def parse_dates_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's free note and the date that it mentions in any layout, or null."""
+    """Each line's free note, the date that it mentions in any layout, and if that is partial."""
     notes = load_table(spark, data_dir, "journal_lines").select("line_id", NOTE)
     return find_dates(notes, NOTE)
 

@@ -4,11 +4,12 @@ import pyarrow as pa
 import pytest
 from dateutil import parser
 
-from ledgerprep.operators.dates import parse_dates, parse_journal_dates
-from ledgerprep.queries.dates import parse_dates_free_text
-from ledgerprep.schema import NOTE, PERIOD
+from ledgerprep.operators.dates import find_dates, parse_dates, parse_journal_dates
+from ledgerprep.plans import journal as jobs
+from ledgerprep.queries import balances, cleaning, dates, extracts, streams
+from ledgerprep.schema import AMOUNT, EFFECTIVE_DATE, NOTE, PERIOD
 from tests.support.compare import assert_rows
-from tests.support.tables import journal, read_rows
+from tests.support.tables import journal, journal_rows, read_rows, write_tables
 
 LAYOUTS = [
     "%Y-%m-%d",
@@ -57,7 +58,7 @@ def by_dateutil(text):
 def test_known_layouts_agree_with_dateutil_without_python(spark):
     days = [date(2023, 12, 1) + timedelta(days=n) for n in range(400)]
     texts = sorted({day.strftime(layout) for day in days for layout in LAYOUTS})
-    assert parsed(spark, texts) == {text: by_dateutil(text) for text in texts}
+    assert parsed(spark, texts, fuzzy=False) == {text: by_dateutil(text) for text in texts}
 
 
 @pytest.mark.parametrize("fuzzy", [False, True])
@@ -86,13 +87,13 @@ def test_other_layouts_need_fuzzy(spark):
         "the 3rd of May in 60": date(1960, 5, 3),
         "call on Friday": date(2000, 1, 7),
     }
-    assert parsed(spark, list(expected)) == dict.fromkeys(expected)
-    assert parsed(spark, list(expected), fuzzy=True) == expected
+    assert parsed(spark, list(expected), fuzzy=False) == dict.fromkeys(expected)
+    assert parsed(spark, list(expected)) == expected
 
 
 def test_a_date_at_the_end_of_a_long_text_is_found(spark):
     text = "carried forward 😀 " * 2000 + "15 March 2024"
-    assert parsed(spark, [text]) == {text: date(2024, 3, 15)}
+    assert parsed(spark, [text], fuzzy=False) == {text: date(2024, 3, 15)}
 
 
 def test_missing_parts_come_from_the_default(spark):
@@ -102,7 +103,7 @@ def test_missing_parts_come_from_the_default(spark):
         "P03": date(2031, 7, 3),
         "1/2/80": date(2080, 1, 2),
     }
-    assert parsed(spark, list(expected), default=date(2031, 7, 31)) == expected
+    assert parsed(spark, list(expected), fuzzy=False, default=date(2031, 7, 31)) == expected
 
 
 def test_journal_dates_can_be_parsed_twice_and_with_columns_absent(spark):
@@ -112,7 +113,73 @@ def test_journal_dates_can_be_parsed_twice_and_with_columns_absent(spark):
     assert_rows(parse_journal_dates(once), once.collect())
 
 
-def test_dates_in_free_notes_agree_with_dateutil(spark, sample_dir):
-    lines = read_rows(sample_dir, "journal_lines")
-    expected = [(line["line_id"], line[NOTE], by_dateutil(line[NOTE])) for line in lines]
-    assert_rows(parse_dates_free_text(spark, sample_dir), expected)
+TIMED = [
+    "2024-03-15 UTC+2",
+    "20240315 103000",
+    "20240315103000",
+    "2024-03-15T10",
+    "2024-03-15 -0500",
+    "202403152359",
+    "2024-03-15+02",
+    "15.03.2024 2330 GMT-05:00",
+    "20240315T233000.5+0900",
+]
+
+
+def test_times_and_zones_are_skipped_without_python(spark):
+    assert parsed(spark, TIMED, fuzzy=False) == dict.fromkeys(TIMED, date(2024, 3, 15))
+
+
+def test_every_job_reads_dates_by_the_same_rule(spark, tmp_path):
+    texts, day, month = [*TIMED, "2024 March 15"], date(2024, 3, 15), date(2024, 3, 1)
+    file = ["Effective Date", *texts]
+    lines = [{EFFECTIVE_DATE: text, PERIOD: "2024-04", AMOUNT: "1"} for text in texts]
+    tables = {
+        "journal_lines": journal_rows(lines),
+        "csv_lines": [{"extract_id": 1, "line_no": n, "line_text": t} for n, t in enumerate(file)],
+        "header_aliases": [{"alias_no": 1, "canonical_name": file[0], "candidate": file[0]}],
+    }
+    folder = write_tables(tmp_path, tables)
+    (tmp_path / "in.csv").write_text("\n".join(file))
+    for result in (
+        jobs.format_dates(spark, f"{folder}/in.csv", f"{folder}/dated").rows,
+        jobs.normalise(spark, f"{folder}/in.csv", f"{folder}/normalised").rows,
+        cleaning.journal_dates(spark, folder),
+        extracts.normalise_raw_extracts(spark, folder),
+        streams.stream_clean_lines(spark, folder),
+    ):
+        assert_rows(result.select(EFFECTIVE_DATE), [(day,)] * 10)
+    assert_rows(balances.trial_balance(spark, folder).select("month_start"), [(month,)])
+    assert_rows(dates.period_mismatches(spark, folder).select("effective_month"), [(month,)] * 10)
+    assert_rows(dates.derive_fiscal_year(spark, folder).select("derived_year"), [(2024,)] * 10)
+    assert dates.date_parse_failures(spark, folder).isEmpty()
+    assert dates.fill_effective_dates(spark, folder).isEmpty()
+
+
+def test_complete_dates_are_found_beside_other_numbers_and_partial_ones_marked(spark):
+    expected = [
+        ("net 30 from 9.9.23", date(2023, 9, 9), False),
+        ("pay by 9/8/24 or add 2%", date(2024, 9, 8), False),
+        ("Q1 accrual 15 March 2024", date(2024, 3, 15), False),
+        ("net 30 May 15, 2024", date(2024, 5, 15), False),
+        ("invoice 4711 of 2024-03-15, 2 reminders", date(2024, 3, 15), False),
+        ("3 parts due 15-Mar-24.", date(2024, 3, 15), False),
+        ("the 3rd of May in 1960", date(1960, 5, 3), False),
+        ("due 8 January", date(2000, 1, 8), True),
+        ("as of Mar 2024", date(2024, 3, 1), True),
+        ("call on Friday", date(2000, 1, 7), True),
+        ("net 30 from 30.2.23", None, None),
+        ("ports 80 and 443 of 10.11.12.13", None, None),
+        ("on hold", None, None),
+        (None, None, None),
+    ]
+    notes = spark.createDataFrame([row[:1] for row in expected], "note string")
+    assert_rows(find_dates(notes, "note"), expected)
+
+
+def test_free_notes_keep_every_date_that_dateutil_finds(spark, sample_dir):
+    found = {row.line_id: row for row in dates.parse_dates_free_text(spark, sample_dir).collect()}
+    for line in read_rows(sample_dir, "journal_lines"):
+        note, day = line[NOTE], found[line["line_id"]].found_date
+        numeric = [word for word in (note or "").split() if word.count(".") + word.count("/") == 2]
+        assert day == by_dateutil(numeric[0] if numeric else note)

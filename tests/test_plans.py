@@ -8,23 +8,31 @@ from types import SimpleNamespace
 import pytest
 from pyspark import cloudpickle
 
+from ledgerprep.operators.balances import trial_balance
+from ledgerprep.operators.date_quality import date_parse_failures, period_mismatches
 from ledgerprep.operators.dates import parse_journal_dates
 from ledgerprep.operators.empty_rows import drop_empty_rows
 from ledgerprep.operators.formatting import format_numbers
 from ledgerprep.operators.repair import repair_missing
 from ledgerprep.operators.vocabulary import BUILT_IN, label_matcher
-from ledgerprep.queries import balances, checks, dates, profiles, repairs, rows
+from ledgerprep.queries import balances, checks, profiles, repairs, rows
 from ledgerprep.schema import AMOUNT, ENTRY, LINE_NUMBER
 from ledgerprep.session import temporary_settings
 from ledgerprep.sources.folders import Folder
 from ledgerprep.sources.outputs import write_table
 from ledgerprep.sources.tables import load_table
-from ledgerprep.sources.workspace import discard_work_tables, materialise, new_folder, shared_root
+from ledgerprep.sources.workspace import (
+    discard_work_tables,
+    materialise,
+    new_folder,
+    scratch_tables,
+    shared_root,
+)
 from tests.support.compare import final_plan
 
 
 def cleaned(lines):
-    repaired = repair_missing(parse_journal_dates(drop_empty_rows(lines)))
+    repaired = repair_missing(parse_journal_dates(drop_empty_rows(lines), fuzzy=False))
     return format_numbers(repaired, [AMOUNT], [LINE_NUMBER], padding=5)
 
 
@@ -47,16 +55,20 @@ def test_the_balance_check_reads_two_columns_and_shuffles_once(spark, awkward_di
     assert plan.count("Exchange") == 1
 
 
+def with_known_layouts_only(report):
+    return lambda spark, folder: report(load_table(spark, folder, "journal_lines"), fuzzy=False)
+
+
 @pytest.mark.parametrize(
     "query",
     [
         balances.journal_totals,
-        balances.trial_balance,
+        with_known_layouts_only(trial_balance),
         checks.check_required,
         checks.duplicate_lines,
         checks.line_number_gaps,
-        dates.date_parse_failures,
-        dates.period_mismatches,
+        with_known_layouts_only(date_parse_failures),
+        with_known_layouts_only(period_mismatches),
         profiles.approx_distinct_profile,
         profiles.approx_frequent_values,
         repairs.distinct_currencies,
@@ -92,6 +104,15 @@ def test_discarding_work_tables_spares_results(spark):
     assert result.count() == 3
 
 
+def test_scratch_tables_go_with_their_block_and_others_stay(spark):
+    earlier = materialise(spark.range(2))
+    with scratch_tables(spark) as keep:
+        scratch = materialise(earlier.coalesce(1))
+        result = keep(scratch)
+    assert Folder(spark, scratch.inputFiles()[0].rpartition("/")[0]).file_sizes() == {}
+    assert earlier.count() == result.count() == 2
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
