@@ -109,10 +109,16 @@ def sample_journals(lines: DataFrame, rate: float = 0.05, seed: int = 0) -> Data
     return lines.where(F.col(ENTRY).isNotNull() & drawn)
 
 
-def first_rows(df: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` rows with the smallest ``line_id``; without that column, the first ones read."""
+def first_rows(df: DataFrame, n: int = 5, position: Column | None = None) -> DataFrame:
+    """The ``n`` rows with the smallest ``line_id``, or without that column by ``position``.
+
+    With neither, they are the first ones read.
+    """
     if n < 0:
         raise ValueError(f"n must not be negative, got {n}")
     if "line_id" in df.columns:
-        df = df.orderBy(F.col("line_id").try_cast("bigint").asc_nulls_last())
-    return df.limit(n)
+        position = F.col("line_id").try_cast("bigint")
+    if position is None:
+        return df.limit(n)
+    placed = df.withColumn("_position", position)
+    return placed.orderBy(F.asc_nulls_last("_position")).limit(n).drop("_position")

@@ -6,6 +6,7 @@ What is joined back is materialised first: if it proves small, the lines are not
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +20,14 @@ from ledgerprep.functions.csv_fields import (
     split_fields,
     usable_names,
 )
+from ledgerprep.functions.dates import DEFAULT_DATE
+from ledgerprep.functions.numbers import to_double, to_integer
+from ledgerprep.functions.text import is_filled
 from ledgerprep.operators.currencies import only_currency_of_group
-from ledgerprep.operators.dates import parse_journal_dates
+from ledgerprep.operators.dates import parse_dates, parse_journal_dates
 from ledgerprep.operators.headers import match_headers, missing_required, strongest_claim
 from ledgerprep.operators.repair import coerce_amount, derive_period, fill_unknown
-from ledgerprep.operators.skew import lookup_join
+from ledgerprep.operators.skew import lookup_join, lookup_table
 from ledgerprep.operators.vocabulary import BUILT_IN, DEFAULT_THRESHOLD, Vocabulary
 from ledgerprep.schema import (
     AMOUNT,
@@ -31,6 +35,8 @@ from ledgerprep.schema import (
     CELLS,
     CURRENCY,
     CURRENCY_MARKER,
+    DATE_CELLS,
+    LINE_NUMBER,
     PERIOD,
     PREPARER,
     SOURCE,
@@ -155,26 +161,78 @@ def conform_rows(lines: DataFrame, layouts: DataFrame, keep: Sequence[str] = ())
     )
 
 
-def clean_extracts(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def clean_extracts(
+    lines: DataFrame, layouts: DataFrame, fuzzy: bool = True, default_date: date = DEFAULT_DATE
+) -> DataFrame:
     """Conform, parse and repair the lines of each extract as if it were loaded alone.
 
-    A column that an extract lacks stays null, and its currency is decided by its own rows.
+    A column that an extract lacks stays null, and its currency is decided by its own rows. The
+    lines are split once and stored, and that decision reads only their codes. This runs jobs.
     """
-    codes = (
-        conform_rows(lines, layouts.where(has_column(CURRENCY)))
-        .groupBy("extract_id")
-        .agg(only_currency_of_group().alias("only_code"))
-    )
     repaired_cells = (PERIOD, AMOUNT, CURRENCY, SOURCE, PREPARER)
-    facts = {f"has_{cell}": has_column(cell) for cell in repaired_cells}
-    facts["currency_fill"] = F.coalesce("only_code", F.when(has_column(UNIT), CURRENCY_MARKER))
-    with_facts = materialise(layouts.join(codes, "extract_id", "left").withColumns(facts))
+    facts = {f"has_{cell}": has_column(cell) for cell in (*repaired_cells, UNIT)}
+    rows = materialise(conform_rows(lines, layouts.withColumns(facts), keep=list(facts)))
+    only_code = only_currency_of_group().alias("only_code")
+    codes = lookup_table(rows.groupBy("extract_id").agg(only_code).dropna())
+    marker = F.when(F.col(f"has_{UNIT}"), CURRENCY_MARKER)
     return (
-        parse_journal_dates(conform_rows(lines, with_facts, keep=list(facts)))
-        .withColumn(CURRENCY, F.coalesce(CURRENCY, "currency_fill"))
+        parse_journal_dates(lookup_join(rows, codes, ["extract_id"]), fuzzy, default_date)
+        .withColumn(CURRENCY, F.coalesce(CURRENCY, "only_code", marker))
         .transform(derive_period)
-        .transform(coerce_amount)
+        .transform(coerce_amount, float_suffix=False)
         .transform(fill_unknown)
         .withColumns({cell: F.when(F.col(f"has_{cell}"), F.col(cell)) for cell in repaired_cells})
         .select("extract_id", "line_no", *CELLS)
     )
+
+
+def check_column_contents(
+    lines: DataFrame,
+    vocabulary: Vocabulary = BUILT_IN,
+    threshold: float = DEFAULT_THRESHOLD,
+    fuzzy: bool = True,
+    default_date: date = DEFAULT_DATE,
+) -> DataFrame:
+    """Per extract and date or number column, how many filled cells cleaning cannot read.
+
+    A column that would lose most of them is ``suspect``: its header has matched the wrong name, or
+    the sender's notation is unknown. Columns count from 1. This runs jobs.
+    """
+    headers = materialise(find_headers(lines))
+    layouts = materialise(extract_layouts(headers, vocabulary, threshold))
+    dates = {cell: f"read_{cell}" for cell in DATE_CELLS}
+    values = {**dates, AMOUNT: to_double(AMOUNT), LINE_NUMBER: to_integer(LINE_NUMBER)}
+    readings = (
+        F.struct(
+            F.lit(CANONICAL_NAMES[cell]).alias("canonical_name"),
+            is_filled(cell).alias("is_filled"),
+            F.when(is_filled(cell) & F.isnull(value), F.col("line_no")).alias("lost_line"),
+        )
+        for cell, value in values.items()
+    )
+    counts = (
+        parse_dates(conform_rows(lines, layouts), dates, fuzzy, default_date)
+        .select("extract_id", F.inline(F.array(*readings)))
+        .groupBy("extract_id", "canonical_name")
+        .agg(
+            F.count_if("is_filled").alias("filled_count"),
+            F.count("lost_line").alias("lost_count"),
+            F.min("lost_line").alias("first_lost_line"),
+        )
+    )
+    columns = (
+        layouts.select("extract_id", F.explode("positions").alias("canonical_name", "position"))
+        .where(F.col("canonical_name").isin([CANONICAL_NAMES[cell] for cell in values]))
+        .join(headers, "extract_id")
+        .select(
+            "extract_id",
+            "canonical_name",
+            (F.col("position") + 1).alias("column_no"),
+            F.get(split_fields("header_line"), "position").alias("header_text"),
+        )
+    )
+    return (
+        columns.join(counts, ["extract_id", "canonical_name"], "left")
+        .fillna(0, ["filled_count", "lost_count"])
+        .withColumn("suspect", 2 * F.col("lost_count") > F.col("filled_count"))
+    )

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from ledgerprep.functions.dates import iso_date
-from ledgerprep.functions.numbers import from_accounting_notation, is_number, to_double
+from ledgerprep.functions.numbers import (
+    from_accounting_notation,
+    is_number,
+    to_double,
+    without_float_suffix,
+)
 from ledgerprep.functions.text import is_filled
 from ledgerprep.operators.currencies import fill_currency
 from ledgerprep.schema import (
@@ -31,6 +36,11 @@ def _is_date(df: DataFrame, column: str) -> bool:
     return isinstance(df.schema[column].dataType, DateType)
 
 
+def _read_amount(text: Column, float_suffix: bool = True) -> Column:
+    plain = to_double(text)
+    return F.coalesce(plain, to_double(without_float_suffix(text))) if float_suffix else plain
+
+
 def derive_period(df: DataFrame) -> DataFrame:
     """Fill a null period with the month of an ISO effective date.
 
@@ -50,11 +60,14 @@ def cast_entry_date(df: DataFrame) -> DataFrame:
     return df.withColumn(ENTRY_DATE, iso_date(ENTRY_DATE))
 
 
-def coerce_amount(df: DataFrame) -> DataFrame:
-    """Make the amount a double. Null and malformed text, even ``1,234.50``, become zero."""
+def coerce_amount(df: DataFrame, float_suffix: bool = True) -> DataFrame:
+    """Make the amount a double. Null and malformed text, even ``1,234.50``, become zero.
+
+    With ``float_suffix``, ``12d`` and ``1.5f`` are numbers, as they are to a plain cast.
+    """
     if AMOUNT not in df.columns:
         return df
-    return df.withColumn(AMOUNT, F.coalesce(to_double(AMOUNT), F.lit(0.0)))
+    return df.withColumn(AMOUNT, F.coalesce(_read_amount(F.col(AMOUNT), float_suffix), F.lit(0.0)))
 
 
 def fill_unknown(
@@ -64,13 +77,15 @@ def fill_unknown(
     return df.fillna(value, [column for column in columns if column in df.columns])
 
 
-def repair_missing(df: DataFrame, only_currency: Column | None = None) -> DataFrame:
-    """Apply all repair rules. For ``only_currency`` see :func:`fill_currency`."""
+def repair_missing(
+    df: DataFrame, only_currency: Column | None = None, float_suffix: bool = True
+) -> DataFrame:
+    """Apply all repair rules. The options go to :func:`fill_currency` and :func:`coerce_amount`."""
     return (
         fill_currency(df, only_currency)
         .transform(derive_period)
         .transform(cast_entry_date)
-        .transform(coerce_amount)
+        .transform(coerce_amount, float_suffix)
         .transform(fill_unknown)
     )
 
@@ -92,7 +107,8 @@ def repair_log(lines: DataFrame) -> DataFrame:
 
     def log_entry(cell: str) -> Column:
         old, new = F.col(f"old_{cell}"), F.col(cell)
-        changed = ~is_number(old) if cell == AMOUNT else old.isNull() != new.isNull()
+        read = _read_amount(old) if cell == AMOUNT else old
+        changed = read.isNull() != new.isNull()
         entry = F.struct(
             F.lit(CANONICAL_NAMES[cell]).alias("column_name"),
             F.lit(actions[cell]).alias("repair_action"),

@@ -1,8 +1,11 @@
 """The job that turns many CSV extracts with differing headers into one typed journal table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from ledgerprep.functions.columns import with_canonical_names
+from ledgerprep.functions.dates import DEFAULT_DATE
 from ledgerprep.operators.balances import unbalanced_journals
 from ledgerprep.operators.checks import null_counts
 from ledgerprep.operators.raw_extracts import (
@@ -23,6 +26,8 @@ def normalise_extracts(
     output_dir: str,
     vocabulary: Vocabulary = BUILT_IN,
     threshold: float = DEFAULT_THRESHOLD,
+    fuzzy: bool = True,
+    default_date: date = DEFAULT_DATE,
 ) -> JobResult:
     """Conform and clean each extract on its own, and write all of them to ``journal``.
 
@@ -31,7 +36,8 @@ def normalise_extracts(
     """
     header_lines = materialise(find_headers(lines))
     layouts = materialise(extract_layouts(header_lines, vocabulary, threshold))
-    journal = write_table(clean_extracts(lines, layouts), f"{output_dir}/journal")
+    cleaned = clean_extracts(lines, layouts, fuzzy, default_date)
+    journal = write_table(cleaned, f"{output_dir}/journal")
 
     headers = layouts.select(
         "extract_id",

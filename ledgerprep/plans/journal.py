@@ -2,21 +2,22 @@
 
 ``csv_options`` go to Spark's CSV reader. Columns may be named by their canonical or field name;
 the records carry the canonical one. Counts and null findings are observed while the records are
-written, so they cost no further pass.
+written, and the currencies while the balances are, so no job reads its input more than twice.
 """
 
 from collections.abc import Iterable, Mapping
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerprep.functions.columns import with_canonical_names, with_field_names
+from ledgerprep.functions.columns import quoted, with_canonical_names, with_field_names
 from ledgerprep.functions.dates import DEFAULT_DATE
+from ledgerprep.functions.numbers import without_float_suffix
 from ledgerprep.operators import checks, empty_rows, formatting
 from ledgerprep.operators.balances import unbalanced_journals
-from ledgerprep.operators.currencies import only_currency
+from ledgerprep.operators.currencies import only_currency_of_group
 from ledgerprep.operators.dates import parse_journal_dates
 from ledgerprep.operators.headers import conform_columns
 from ledgerprep.operators.profiles import first_rows
@@ -24,7 +25,7 @@ from ledgerprep.operators.repair import repair_missing
 from ledgerprep.operators.vocabulary import DEFAULT_THRESHOLD
 from ledgerprep.plans.results import JobResult, finish
 from ledgerprep.schema import AMOUNT, CURRENCY, ENTRY, LINE_NUMBER, field_name
-from ledgerprep.sources.csv_files import read_csv
+from ledgerprep.sources.csv_files import file_position, read_csv
 from ledgerprep.sources.outputs import write_json_records
 
 CsvOptions = Mapping[str, Any] | None
@@ -39,18 +40,26 @@ def _export(lines: DataFrame, output_dir: str) -> DataFrame:
     return records.toDF(*lines.columns)
 
 
-def _findings(lines: DataFrame, nulls: Observation) -> dict[str, DataFrame]:
-    """The reports on a repaired journal, given its raw lines and its observed null counts."""
-    counts = lines.sparkSession.range(1, numPartitions=1).select(
-        *(F.lit(count).cast("bigint").alias(column) for column, count in nulls.get.items())
+def _check_balances(lines: DataFrame, output_dir: str) -> tuple[dict[str, DataFrame], Column]:
+    """Write the unbalanced journals, and learn on the way whether all lines share one currency."""
+    code = only_currency_of_group() if CURRENCY in lines.columns else F.max(F.lit(None))
+    if not {ENTRY, AMOUNT} <= set(lines.columns):
+        return {}, F.lit(lines.agg(code).first()[0] if CURRENCY in lines.columns else None)
+    seen, name = Observation(), "unbalanced_journals"
+    needed = lines.select(*(cell for cell in (ENTRY, AMOUNT, CURRENCY) if cell in lines.columns))
+    unbalanced = unbalanced_journals(needed.observe(seen, code.alias("code")))
+    return {name: write_json_records(unbalanced, f"{output_dir}/{name}")}, F.lit(seen.get["code"])
+
+
+def _null_reports(spark: SparkSession, nulls: Observation) -> dict[str, DataFrame]:
+    """The reports on the observed null counts of a repaired journal."""
+    counts = spark.range(1, numPartitions=1).selectExpr(
+        *(f"{count}L AS {quoted(column)}" for column, count in nulls.get.items())
     )
-    reports = {
+    return {
         "required_fields": checks.required_findings(counts),
         "nulls_left": checks.null_findings(counts),
     }
-    if {ENTRY, AMOUNT} <= set(lines.columns):
-        reports["unbalanced_journals"] = unbalanced_journals(lines)
-    return reports
 
 
 def preview(
@@ -61,7 +70,7 @@ def preview(
     csv_options: CsvOptions = None,
 ) -> JobResult:
     """Write the first ``n`` lines as they are."""
-    first = first_rows(_read(spark, input_path, csv_options), n)
+    first = first_rows(_read(spark, input_path, csv_options), n, file_position())
     return finish(_export(first, output_dir), output_dir)
 
 
@@ -122,9 +131,12 @@ def handle_missing(
 ) -> JobResult:
     """Repair missing values, and report what stays missing and which journals do not balance."""
     lines, nulls = _read(spark, input_path, csv_options), Observation()
-    repaired = repair_missing(lines).observe(nulls, *checks.null_counts(lines.columns))
+    if AMOUNT in lines.columns:
+        lines = lines.withColumn(AMOUNT, without_float_suffix(AMOUNT))
+    balances, currency = _check_balances(lines, output_dir)
+    repaired = repair_missing(lines, currency).observe(nulls, *checks.null_counts(lines.columns))
     records = _export(repaired, output_dir)
-    return finish(records, output_dir, reports=_findings(lines, nulls))
+    return finish(records, output_dir, reports=_null_reports(spark, nulls), stored=balances)
 
 
 def normalise(
@@ -146,20 +158,18 @@ def normalise(
     """
     raw = read_csv(spark, input_path, **(csv_options or {}))
     lines = with_field_names(conform_columns(raw, threshold=threshold))
-    # Looked up apart from the observed rows below, which would otherwise be counted twice.
-    kept = empty_rows.drop_empty_rows(lines)
-    currency = only_currency(kept) if CURRENCY in lines.columns else None
+    balances, currency = _check_balances(empty_rows.drop_empty_rows(lines), output_dir)
 
     rows, nulls = Observation(), Observation()
     repaired = (
         lines.observe(rows, *empty_rows.row_counts(lines))
         .transform(empty_rows.drop_empty_rows)
         .transform(parse_journal_dates, fuzzy, default_date)
-        .transform(repair_missing, currency)
+        .transform(repair_missing, currency, float_suffix=False)
         .observe(nulls, *checks.null_counts(lines.columns))
     )
     formatted = formatting.format_numbers(
         repaired, [AMOUNT], [LINE_NUMBER], decimals, separators, padding
     )
     records = _export(formatted, output_dir)
-    return finish(records, output_dir, rows.get, _findings(lines, nulls))
+    return finish(records, output_dir, rows.get, _null_reports(spark, nulls), balances)

@@ -59,3 +59,9 @@ def normalise_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = load_table(spark, data_dir, "csv_lines")
     aliases = load_table(spark, data_dir, "header_aliases")
     return normalise_extracts(lines, new_folder(spark, "normalise_raw_extracts"), aliases).rows
+
+
+def check_column_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date and number columns of the raw extracts, with the cells that cleaning would lose."""
+    lines = load_table(spark, data_dir, "csv_lines")
+    return raw_extracts.check_column_contents(lines, load_table(spark, data_dir, "header_aliases"))

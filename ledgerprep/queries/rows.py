@@ -1,18 +1,15 @@
 """Empty rows, number formats and the JSON export."""
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from ledgerprep.operators import empty_rows
 from ledgerprep.operators.formatting import format_numbers
+from ledgerprep.plans.results import finish
 from ledgerprep.queries.sql import CELL_LIST, HAS_CONTENT, filled
 from ledgerprep.schema import CELLS, REQUIRED_CELLS
-from ledgerprep.sources.outputs import to_json_records
+from ledgerprep.sources.outputs import to_json_records, write_table
 from ledgerprep.sources.tables import load_table
-from ledgerprep.sources.workspace import new_folder
-
-log = logging.getLogger(__name__)
+from ledgerprep.sources.workspace import materialise, new_folder
 
 _HAS_REQUIRED = " AND ".join(map(filled, REQUIRED_CELLS))
 
@@ -22,13 +19,14 @@ def _journal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _handle_and_report(lines: DataFrame, mode: str) -> DataFrame:
-    counts = lines.agg(*empty_rows.row_counts(lines, mode, REQUIRED_CELLS)).first()
-    log.info("empty rows in mode %s: %s", mode, counts.asDict())
-    return empty_rows.handle_empty_rows(lines, mode, REQUIRED_CELLS)
+    output_dir, counts = new_folder(lines.sparkSession, f"empty_rows_{mode}"), Observation()
+    counted = lines.observe(counts, *empty_rows.row_counts(lines, mode, REQUIRED_CELLS))
+    handled = empty_rows.handle_empty_rows(counted, mode, REQUIRED_CELLS)
+    return finish(write_table(handled, f"{output_dir}/rows"), output_dir, counts.get).rows
 
 
 def flag_empty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every journal row, flagged if it holds nothing. The counts are logged."""
+    """Every journal row, flagged if it holds nothing. Counts go to ``counts.json``."""
     return _handle_and_report(_journal(spark, data_dir), "flag")
 
 
@@ -38,7 +36,7 @@ SELECT line_id, {CELL_LIST}, NOT {HAS_CONTENT} AS is_empty_row FROM journal_line
 
 
 def require_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The journal rows with a value in every required column. The counts are logged."""
+    """The journal rows with a value in every required column. Counts go to ``counts.json``."""
     return _handle_and_report(_journal(spark, data_dir), "strict")
 
 
@@ -100,6 +98,6 @@ FROM report_figures
 
 def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each journal line as a JSON object that keeps its nulls, also written out one per line."""
-    records = to_json_records(_journal(spark, data_dir), keep=["line_id"])
+    records = materialise(to_json_records(_journal(spark, data_dir), keep=["line_id"]))
     records.select("record").write.text(new_folder(spark, "json_records"))
     return records

@@ -34,6 +34,11 @@ def as_double(text: str) -> str:
     return f"if({number} SIMILAR TO '{_FINITE}|{_NOT_FINITE}', try_cast({number} AS DOUBLE), NULL)"
 
 
+def as_suffixed_double(text: str) -> str:
+    """The number in a text, which may end in d or f, else null."""
+    return as_double(rf"regexp_replace({text}, '([0-9.])[dDfF][[:space:]]*$', '\1')")
+
+
 def as_money(text: str) -> str:
     """The amount in a text with six decimals, else null."""
     size = f"abs({as_double(text)})"
@@ -195,7 +200,7 @@ def repairs_of(lines: str) -> dict[str, str]:
     return {
         "posting_period": f"coalesce(posting_period, {month})",
         "entry_date": as_iso_date("entry_date"),
-        "functional_amount": f"coalesce({as_double('functional_amount')}, 0)",
+        "functional_amount": f"coalesce({as_suffixed_double('functional_amount')}, 0)",
         "functional_currency_code": f"coalesce(functional_currency_code, {currency_fill(lines)})",
         "je_source": "coalesce(je_source, 'Unknown')",
         "preparer_id": "coalesce(preparer_id, 'Unknown')",

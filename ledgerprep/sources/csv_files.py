@@ -1,7 +1,10 @@
 """Readers for CSV files: those that share one header, and extracts that each have their own."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerprep.sources.tables import stream_reader
 
@@ -9,10 +12,38 @@ from ledgerprep.sources.tables import stream_reader
 def read_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     """Read CSV files with a header row. Every cell is text, and an empty one is null.
 
-    ``options`` go to Spark's CSV reader. All files must have the same header; for files that do
-    not, see :func:`read_extract_files`.
+    ``options`` go to Spark's CSV reader. All files must have the same header, and reading fails if
+    they do not. For such files see :func:`read_extract_files`.
     """
-    return spark.read.option("header", True).options(**options).csv(path)
+
+    def read(schema: StructType | None = None, **own) -> DataFrame:
+        return spark.read.options(**{"header": True, **options, **own}).csv(path, schema)
+
+    rows = read()
+    if not _has_numbered_names(rows.columns):
+        return read(rows.schema, enforceSchema=False)
+    # Spark would hold each header against the names that it has made up, so they are compared here.
+    headers = (
+        read(rows.schema, header=False)
+        .select(F.struct("*").alias("fields"), file_position().alias("at"))
+        .groupBy("at.file_path")
+        .agg(F.min_by("fields", "at").alias("header"))
+    )
+    if headers.select("header").distinct().count() > 1:
+        raise ValueError(f"the files in {path} differ in their header")
+    return rows
+
+
+def file_position() -> Column:
+    """Sorts freshly read rows by the path of their file, and then by their place in it."""
+    block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    return F.struct(*block, F.monotonically_increasing_id())
+
+
+def _has_numbered_names(names: Sequence[str]) -> bool:
+    """Whether Spark may have put its position after an empty or repeated name."""
+    stems = [n.lower().removesuffix(str(at)) for at, n in enumerate(names) if n.endswith(str(at))]
+    return "_c" in stems or len(set(stems)) < len(stems)
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

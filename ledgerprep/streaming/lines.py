@@ -23,7 +23,7 @@ def start_cleaning(
     A null currency code always gets the marker, since a later line may bring another code.
     """
     dated = parse_journal_dates(drop_empty_rows(lines))
-    return start_appending(repair_missing(dated), output_dir, interval)
+    return start_appending(repair_missing(dated, float_suffix=False), output_dir, interval)
 
 
 def start_dropping_repeats(

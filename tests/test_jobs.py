@@ -7,11 +7,14 @@ from pyspark.errors import AnalysisException
 
 from ledgerprep import cli
 from ledgerprep.plans import audit, journal
-from ledgerprep.queries.rows import json_records
-from ledgerprep.schema import CANONICAL_NAMES, ENTRY, field_name
+from ledgerprep.queries.predictions import learn_account_group
+from ledgerprep.queries.rows import flag_empty_rows, json_records, require_values
+from ledgerprep.schema import ACCOUNT, CANONICAL_NAMES, ENTRY, field_name
+from ledgerprep.session import temporary_settings
 from ledgerprep.sources.tables import load_table
+from ledgerprep.sources.workspace import shared_root
 from tests.support.compare import assert_rows
-from tests.support.tables import read_rows
+from tests.support.tables import journal_rows, read_rows, write_tables
 
 HEADER = (
     "Journal Entry Number,Business Unit,Period,Effective Date,Functional Amount,"
@@ -47,6 +50,47 @@ def test_preview_keeps_text_and_nulls(spark, paths):
     assert records(paths[1]) == [dict(zip(HEADER.split(","), cells))]
 
 
+def test_preview_follows_the_order_of_the_files(spark, tmp_path: Path):
+    (tmp_path / "a.csv").write_text("Source\na1\na2\n")
+    (tmp_path / "b.csv").write_text("Source\n" + "".join(f"b{n}\n" for n in range(5000)))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        journal.preview(spark, f"{tmp_path}/*.csv", f"{tmp_path}/out", n=4)
+    assert column(f"{tmp_path}/out", "Source") == ["a1", "a2", "b0", "b1"]
+
+
+@pytest.mark.parametrize("more_names", ["", ",zz,zz"])
+def test_files_with_reordered_headers_are_refused(spark, tmp_path: Path, more_names):
+    (tmp_path / "a.csv").write_text(f"je_no,amount{more_names}\nJ1,5\n")
+    (tmp_path / "b.csv").write_text(f"amount,je_no{more_names}\n-4,J1\n")
+    with pytest.raises(Exception, match="header"):
+        journal.normalise(spark, f"{tmp_path}/*.csv", f"{tmp_path}/out")
+
+
+def test_repair_reads_float_suffixes_in_amounts_and_balances(spark, paths):
+    header = "Journal Entry Number,Functional Amount"
+    Path(paths[0]).write_text(f"{header}\nJ,12d\nJ,-1e1F \nJ,d\nJ,-2\n")
+    reports = journal.handle_missing(spark, *paths).reports
+    assert column(paths[1], "Functional Amount") == [12, -10, 0, -2]
+    assert reports["unbalanced_journals"].isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("query", "counts"),
+    [
+        (flag_empty_rows, {"rows_in": 6, "rows_out": 6, "rows_flagged": 1}),
+        (require_values, {"rows_in": 6, "rows_out": 0, "rows_flagged": 0}),
+        (learn_account_group, {"held_out_accuracy": 1}),
+    ],
+)
+def test_queries_store_what_they_report(spark, tmp_path: Path, query, counts):
+    folder = write_tables(tmp_path, {"journal_lines": journal_rows([{ACCOUNT: "1010"}] * 5 + [{}])})
+    shared = Path(shared_root(spark).removeprefix("file:"))
+    earlier = set(shared.rglob("counts.json"))
+    query(spark, folder)
+    (report,) = set(shared.rglob("counts.json")) - earlier
+    assert json.loads(report.read_text()) == counts
+
+
 def test_preview_refuses_a_negative_size(spark, paths):
     with pytest.raises(ValueError, match="negative"):
         journal.preview(spark, *paths, n=-1)

@@ -4,7 +4,7 @@ import pytest
 
 from ledgerprep.functions.csv_fields import split_fields
 from ledgerprep.operators.dates import parse_journal_dates
-from ledgerprep.operators.raw_extracts import scan_extracts
+from ledgerprep.operators.raw_extracts import check_column_contents, scan_extracts
 from ledgerprep.operators.repair import repair_missing
 from ledgerprep.plans.extracts import normalise_extracts
 from ledgerprep.queries import extracts
@@ -104,3 +104,35 @@ def test_reports_go_by_extract(spark, tmp_path):
     )
     assert_rows(reports["null_fields"], [(1, "Journal Entry Number", 1), (2, "Business Unit", 1)])
     assert_rows(reports["unbalanced_journals"], [(1, "J1", 1.0), (2, "J1", -1.0)])
+
+
+def test_columns_that_cleaning_would_empty_are_suspect(spark):
+    lines = csv_lines(
+        spark,
+        ["", "zzz,date,Amount", 'x,20240315 103000,"1,5"', "x,TBD,(5)", "x, ,NaN", "x,2024 May 3"],
+        ["line_no,amt,amount"],
+        ["line_no,pd", "1,202403", "line_no,pd", "1e30,2024-03"],
+    )
+    assert_rows(
+        check_column_contents(lines),
+        [
+            (1, "Effective Date", 2, "date", 3, 1, 4, False),
+            (1, "Functional Amount", 3, "Amount", 3, 2, 3, True),
+            (2, "JE Line Number", 1, "line_no", 0, 0, None, False),
+            (2, "Functional Amount", 3, "amount", 0, 0, None, False),
+            (3, "JE Line Number", 1, "line_no", 3, 2, 3, True),
+            (3, "Period", 2, "pd", 3, 1, 3, False),
+        ],
+    )
+
+
+def test_checked_columns_count_what_the_csv_module_reads(spark, data_dir):
+    checked = {"Period", "Effective Date", "Entry Date", "Functional Amount", "JE Line Number"}
+    expected = [
+        (extract_id, name, at + 1, header[at], sum(not slow.is_blank(c[at]) for c in rows.values()))
+        for extract_id, (header, rows) in slow.csv_files(data_dir).items()
+        for name, at in slow.winners(header, slow.site_vocabulary(data_dir)).items()
+        if name in checked
+    ]
+    found = extracts.check_column_contents(spark, data_dir)
+    assert_rows(found.select(found.columns[:5]), expected)
