@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 from ledgerprep.plans import journal
 from ledgerprep.plans.extracts import normalise_extracts
+from ledgerprep.plans.keyed import apply_requests
+from ledgerprep.plans.remediation import remediate
 from ledgerprep.plans.results import JobResult
 from ledgerprep.session import build_session
 from ledgerprep.sources.csv_files import read_extract_files
@@ -40,6 +42,7 @@ def _options() -> argparse.ArgumentParser:
 
 def _parser() -> argparse.ArgumentParser:
     csv, dates, numbers, matching, size, columns, modes = (_options() for _ in range(7))
+    dummy, keyed = _options(), _options()
     csv.add_argument(
         "--csv-option",
         dest="csv_options",
@@ -65,6 +68,12 @@ def _parser() -> argparse.ArgumentParser:
     columns.add_argument("--integers", dest="integer_columns", nargs="+", metavar="COLUMN")
     modes.add_argument("--mode", choices=["auto", "flag", "strict"])
     modes.add_argument("--required", nargs="+", metavar="COLUMN", help="for strict mode")
+    dummy.add_argument("--dummy-date", type=date.fromisoformat, help="marks lines without any date")
+    keyed.add_argument("--keys", nargs="+", metavar="COLUMN", required=True)
+    keyed.add_argument("--values", nargs="+", metavar="COLUMN", required=True)
+    keyed.add_argument("--table", dest="table_path", help="the table to start from, else none")
+    keyed.add_argument("--request-id", metavar="COLUMN", help="identifies a request")
+    keyed.add_argument("--requested-at", metavar="COLUMN", help="orders the requests")
 
     parser = argparse.ArgumentParser(prog="ledgerprep", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
@@ -72,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(name: str, job: Callable[..., JobResult], *options: argparse.ArgumentParser) -> None:
         summary = job.__doc__.splitlines()[0].replace("``", "")
         command = commands.add_parser(name, parents=options, help=summary, description=summary)
-        command.add_argument("input_path", help="a CSV file, a folder or a pattern")
+        command.add_argument("input_path", help="a file, a folder or a pattern")
         command.add_argument("output_dir", help="a folder that holds no earlier output")
         command.set_defaults(job=job)
 
@@ -82,7 +91,9 @@ def _parser() -> argparse.ArgumentParser:
     add("format-numbers", journal.format_numbers, csv, columns, numbers)
     add("empty-rows", journal.handle_empty_rows, csv, modes)
     add("normalise", journal.normalise, csv, matching, dates, numbers)
-    add("normalise-extracts", _normalise_extract_files, matching)
+    add("normalise-extracts", _normalise_extract_files, matching, dates)
+    add("remediate", remediate, dummy)
+    add("apply-requests", apply_requests, keyed)
     return parser
 
 

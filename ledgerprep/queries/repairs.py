@@ -5,15 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerprep.operators import currencies, repair
 from ledgerprep.operators.empty_rows import drop_empty_rows
 from ledgerprep.plans.audit import repair_with_log
+from ledgerprep.plans.remediation import remediate
 from ledgerprep.queries.sql import (
     HAS_CONTENT,
     as_accounting,
     as_double,
     as_iso_date,
+    as_money,
+    as_suffixed_double,
     currency_fill,
     filled,
+    with_dates,
 )
-from ledgerprep.schema import CURRENCY, UNIT
+from ledgerprep.schema import AMOUNT, CURRENCY, EFFECTIVE_DATE, ENTRY, FISCAL_YEAR, PERIOD, UNIT
 from ledgerprep.sources.tables import load_spread, load_table
 from ledgerprep.sources.workspace import new_folder
 
@@ -29,7 +33,7 @@ SELECT line_id, 'Period' AS column_name, 'derived' AS repair_action, NULL AS old
     strftime({as_iso_date("effective_date")}, '%Y%m') AS new_value
 FROM journal_lines WHERE posting_period IS NULL AND new_value IS NOT NULL
 UNION ALL SELECT line_id, 'Functional Amount', 'zeroed', functional_amount, '0.0'
-FROM journal_lines WHERE {as_double("functional_amount")} IS NULL
+FROM journal_lines WHERE {as_suffixed_double("functional_amount")} IS NULL
 UNION ALL SELECT line_id, 'Entry Date', 'discarded', entry_date, NULL
 FROM journal_lines WHERE entry_date IS NOT NULL AND {as_iso_date("entry_date")} IS NULL
 UNION ALL SELECT line_id, 'Functional Currency Code', 'filled', NULL,
@@ -125,3 +129,46 @@ SELECT unit AS business_unit, code AS currency_code,
 FROM counts LEFT JOIN business_units u ON u.business_unit = unit
 QUALIFY row_number() OVER (PARTITION BY unit ORDER BY n DESC, code) = 1
 """
+
+
+def journal_remediate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of every line with all that can be mended, and whether it balances."""
+    ledger = remediate(spark, data_dir, new_folder(spark, "journal_remediate")).rows
+    cells = ENTRY, FISCAL_YEAR, PERIOD, EFFECTIVE_DATE, CURRENCY, ledger[AMOUNT].cast("double")
+    return ledger.select("line_id", *cells, "amount_zeroed", "balanced")
+
+
+_CURRENT_LINES = f"""(
+    SELECT * FROM journal_lines WHERE {HAS_CONTENT}
+    QUALIFY NOT ({filled("journal_entry_number")} AND {filled("je_line_number")})
+        OR row_number() OVER (
+            PARTITION BY business_unit, fiscal_year, journal_entry_number, je_line_number
+            ORDER BY exported_at DESC, line_id DESC) = 1
+)"""
+JOURNAL_REMEDIATE_SQL = rf"""
+WITH mended AS (
+    SELECT *,
+        coalesce(effective_day, min(effective_day) FILTER (journal_entry_number IS NOT NULL)
+            OVER (PARTITION BY extract_id, journal_entry_number), period_day) AS known_day,
+        if(count(DISTINCT functional_currency_code) OVER file = 1,
+           min(functional_currency_code) OVER file, NULL) AS only_code,
+        coalesce({as_money("functional_amount")},
+                 {as_accounting("functional_amount", "DECIMAL(28, 6)")}) AS money
+    FROM {with_dates(_CURRENT_LINES)}
+    LEFT JOIN extracts USING (extract_id) LEFT JOIN business_units USING (business_unit)
+    WINDOW file AS (PARTITION BY extract_id)
+)
+SELECT line_id, journal_entry_number,
+    if({filled("fiscal_year")}, fiscal_year, coalesce(
+        try_cast(regexp_extract(file_name, '(?i)fy(\d{{4}})', 1) AS INTEGER),
+        year(known_day) + if(fiscal_start_month BETWEEN 2 AND month(known_day), 1, 0))::VARCHAR)
+        AS fiscal_year,
+    coalesce(period_day, date_trunc('month', known_day)::DATE) AS posting_period,
+    coalesce(known_day, DATE '1900-01-01') AS effective_date,
+    coalesce(functional_currency_code, only_code, currency_code, 'CHECK_BU_MAPPING')
+        AS functional_currency_code,
+    coalesce(money, 0)::DOUBLE AS functional_amount, money IS NULL AS amount_zeroed,
+    journal_entry_number IS NOT NULL AND bool_and(money IS NOT NULL) OVER journal
+        AND sum(money) OVER journal = 0 AS balanced
+FROM mended WINDOW journal AS (PARTITION BY journal_entry_number)
+"""

@@ -25,10 +25,12 @@ def assert_rows(df: DataFrame, expected: Iterable) -> None:
     assert found == wanted, f"extra {list(found - wanted)[:3]}, missing {list(wanted - found)[:3]}"
 
 
-def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(
+    df: DataFrame, sql: str, data_dir: str, tables: Iterable[str] = tuple(TABLE_SCHEMAS)
+) -> None:
     """The same columns and rows as a statement over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
+        for name in tables:
             database.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
         result = database.execute(sql)
         assert df.columns == [column[0] for column in result.description]
