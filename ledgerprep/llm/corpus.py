@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerprep.functions.columns import with_evaluated
+from ledgerprep.operators.skew import broadcast_if_small
 from ledgerprep.sources.tables import table_path
+from ledgerprep.sources.workspace import materialise_observed
 
 ASCII_SPACE = " \t\n\v\f\r"
 
@@ -79,3 +81,24 @@ def with_looked_up(
     same = [on[key].eqNullSafe(F.col(name)) for key, name in keys.items()]
     joined = df.join(packed, same, "left")
     return joined.withColumns(dict(columns(F.col(found)))).drop(found, *keys.values())
+
+
+def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of the documents whose ``doc_id`` has a verdict of ``kept``. This runs a job.
+
+    Of rows that repeat both id and text, one stays. Only such rows are grouped by their text.
+    """
+    per_id = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    unusual, seen = materialise_observed(
+        per_id.where("NOT kept OR n > 1"), ids=F.count("*"), repeated=F.count_if("kept")
+    )
+
+    def among(ids: DataFrame, how: str) -> DataFrame:
+        name = spare_name(docs, "id")
+        ids = broadcast_if_small(ids.select(F.col("doc_id").alias(name)), seen["ids"])
+        return docs.join(ids, F.col("doc_id").eqNullSafe(F.col(name)), how)
+
+    single = among(unusual, "anti")
+    if not seen["repeated"]:
+        return single
+    return single.union(among(unusual.where("kept"), "semi").dropDuplicates(["doc_id", "text"]))

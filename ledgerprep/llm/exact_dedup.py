@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerprep.llm.batches import flat_bytes, run_starts, text_udf
-from ledgerprep.llm.corpus import fold_ascii, text_or_empty
+from ledgerprep.llm.corpus import fold_ascii, kept_rows, text_or_empty
 from ledgerprep.llm.quotient_filter import CountingQuotientFilter
 from ledgerprep.operators.skew import lookup_join, lookup_table, tasks_for, with_group_values
 from ledgerprep.sources.workspace import materialise, materialise_observed
@@ -62,6 +62,11 @@ def find_exact_copies(docs: DataFrame, fingerprint_bits: int = 48) -> DataFrame:
     )
 
 
+def drop_exact_copies(docs: DataFrame) -> DataFrame:
+    """The :func:`kept_rows` of ``docs`` by the verdicts of :func:`find_exact_copies`."""
+    return kept_rows(docs, find_exact_copies(docs))
+
+
 def repeated_fingerprints(rows: DataFrame, bits: int, shards: int) -> DataFrame:
     """The values of ``fingerprint`` that occur more than once, found by merging filters."""
     # The shard is known from the key of a filter, so the filter holds only the rest.

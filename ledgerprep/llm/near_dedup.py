@@ -12,6 +12,8 @@ No pairs are ever listed. Instead:
    compared block against block, leaving out the pairs within the largest component.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerprep.llm import hyperminhash
 from ledgerprep.llm.batches import cut_bytes, struct_of, text_udf
-from ledgerprep.llm.corpus import with_fields
+from ledgerprep.llm.corpus import kept_rows, with_fields
 from ledgerprep.llm.near_links import TILE, Similarity, link_tiles
 from ledgerprep.llm.shingles import Words
 from ledgerprep.operators.components import connected_components
@@ -65,9 +67,8 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of ``docs`` that :func:`find_near_copies` keeps, with all their columns."""
-    dropped = find_near_copies(docs, similarity).where("NOT kept").select("doc_id")
-    return docs.join(lookup_table(dropped), "doc_id", "left_anti")
+    """The :func:`kept_rows` of ``docs`` by the verdicts of :func:`find_near_copies`."""
+    return kept_rows(docs, find_near_copies(docs, similarity))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -108,40 +109,45 @@ def _confirmed_groups(members: DataFrame, texts: DataFrame, similarity: Similari
     """Links that connect exactly what the near copies within the neighbourhoods connect."""
     members, counted = materialise_observed(members, rows=F.count("*"))
 
-    def small(table: DataFrame) -> DataFrame:
-        """For tables of ids that have no more rows than there are members."""
-        return broadcast_if_small(table, counted["rows"])
+    def join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join a table of ids that has no more rows than there are members."""
+        return lookup_join(rows, broadcast_if_small(table, counted["rows"]), [key], how)
 
-    wanted = texts.join(small(members), "doc_id", "left_semi")
-    texts = materialise(wanted.withColumn("weight", F.octet_length("text") + _DOCUMENT_BYTES))
-    texts = texts.where(F.col("text").rlike(r"\S"))
-    placed = texts.join(small(members), "doc_id")
+    weighed = texts.withColumn("weight", F.octet_length("text") + _DOCUMENT_BYTES)
+    texts = materialise(join(weighed.where(F.col("text").rlike(r"\S")), members, "doc_id", "semi"))
+    placed = join(texts, members, "doc_id")
     sizes = placed.groupBy("anchor").agg(_block_count(F.lit(True)).alias("blocks"))
     crowded, seen = materialise_observed(sizes.where("blocks > 1"), rows=F.count("*"))
-
-    sized = placed.join(small(crowded), "anchor", "left").fillna(1, "blocks")
+    sized = join(placed, crowded, "anchor", "left").fillna(1, "blocks")
     links = materialise(_link(_around_anchors(sized), similarity))
     if seen["rows"] == 0:
         return links
 
     components = materialise(connected_components(links)).toDF("doc_id", "component")
-    crowd = members.join(small(crowded), "anchor", "left_semi")
-    crowd = crowd.join(small(components), "doc_id", "left")
+    crowd = join(join(members, crowded, "anchor", "semi"), components, "doc_id", "left")
     crowd = materialise(crowd.withColumn("component", F.coalesce("component", "doc_id")))
-    documents = texts.join(small(crowd.drop("anchor").distinct()), "doc_id")
-    still_open = materialise(_may_link_outwards(documents, similarity))
-    crowd = crowd.join(small(still_open), "doc_id", "left_semi")
-
-    largest = crowd.groupBy("anchor", "component").count().groupBy("anchor")
-    largest = largest.agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    merged = crowd.join(small(largest), "anchor").withColumn("anchor", F.col("largest"))
-    merged = materialise(merged.drop("largest").distinct())
-    placed = texts.join(small(merged), "doc_id").withColumn("inside", F.expr("component = anchor"))
+    return components.union(_links_across_blocks(crowd, texts, similarity, join))
+
+
+def _links_across_blocks(
+    crowd: DataFrame, texts: DataFrame, similarity: Similarity, join: Callable[..., DataFrame]
+) -> DataFrame:
+    """The links between the components of crowded neighbourhoods that their blocks have missed.
+
+    Neighbourhoods with the same largest component mostly overlap, and are merged under it.
+    """
+    documents = join(texts, crowd.drop("anchor").distinct(), "doc_id")
+    crowd = join(crowd, materialise(_may_link_outwards(documents, similarity)), "doc_id", "semi")
+    counts = crowd.groupBy("anchor", "component").count()
+    largest = F.max_by("component", F.struct("count", "component")).alias("largest")
+    moved = join(crowd, counts.groupBy("anchor").agg(largest), "anchor")
+    merged = materialise(moved.selectExpr("largest AS anchor", "doc_id", "component").distinct())
+
+    placed = join(texts, merged, "doc_id").withColumn("inside", F.expr("component = anchor"))
     sizes = placed.groupBy("anchor").agg(
         _block_count(~F.col("inside")).alias("outer"), _block_count(F.col("inside")).alias("inner")
     )
-    sized = placed.join(small(materialise(sizes)), "anchor")
-    return components.union(_link(_across_blocks(sized), similarity))
+    return _link(_across_blocks(join(placed, materialise(sizes), "anchor")), similarity)
 
 
 def _block_count(belongs: Column) -> Column:

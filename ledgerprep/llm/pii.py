@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerprep.llm.batches import offsets_of, text_udf
 from ledgerprep.llm.corpus import with_derived
 from ledgerprep.llm.crf import ChainModel, fit_chain
+from ledgerprep.llm.edits import in_order, splice
 from ledgerprep.llm.pii_patterns import KINDS, TELLTALE, Span, pattern_spans
 from ledgerprep.llm.word_shapes import FEATURE_BITS, shaped_words
 
@@ -112,6 +113,19 @@ def masking_edits(spans: Column) -> Column:
     )
 
 
+def masked_text(spans: Column) -> Column:
+    """``text`` with the :func:`masking_edits` of its spans applied. A null text stays null."""
+
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array, edits: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), edits.to_pylist())
+        edited = [text and splice(text, in_order(own, len(text))) for text, own in rows]
+        return pa.array(edited, pa.string())
+
+    affected = F.when(F.size(spans) > 0, F.col("text"))
+    return F.coalesce(masked(affected, masking_edits(spans)), "text")
+
+
 def _without_covered(spans: list[tuple]) -> list[tuple]:
     """Leave out the tagger's spans that lie within one of the patterns'."""
     kept, reach = [], 0

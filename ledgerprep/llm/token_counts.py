@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerprep.llm import tokens
 from ledgerprep.llm.batches import slices, struct_of, text_udf
 from ledgerprep.llm.corpus import text_or_empty, with_derived, with_fields
+from ledgerprep.llm.edits import Edit, in_order, splice
 from ledgerprep.llm.segment_tree import CHARS, TOKENS, SegmentTree
 
 LEAF_WORDS = 16
@@ -42,7 +43,7 @@ class _Region:
     start: int
     last_leaf: int = 0
     end: int = 0
-    edits: list[tuple[int, int, str]] = field(default_factory=list)
+    edits: list[Edit] = field(default_factory=list)
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -107,13 +108,13 @@ def edit_document(
     encoder: tokens.WordEncoder, text: str, tree: SegmentTree | None, edits: list[dict]
 ) -> tuple[str, SegmentTree, int]:
     """The edited text, its tree, and how many characters were encoded to get there."""
-    edits = _in_order(edits, len(text))
-    edited = _splice(text, edits, 0, len(text))
+    edits = in_order(edits, len(text))
+    edited = splice(text, edits)
     if not tree or tree.totals[CHARS] != len(text):
         return edited, build_trees(encoder, pa.array([edited]))[0], len(edited)
 
     regions = _touched_regions(tree, edits)
-    pieces = [_splice(text, region.edits, region.start, region.end) for region in regions]
+    pieces = [splice(text, region.edits, region.start, region.end) for region in regions]
     measured = _running_sums(encoder, pa.array(pieces, pa.string()))
     # From the right, so that added leaves do not move the regions that are still to come.
     for region, sums in reversed(list(zip(regions, measured))):
@@ -141,32 +142,12 @@ def _leaves(sums: np.ndarray, count: int | None = None) -> np.ndarray:
     return edges[1:] - edges[:-1]
 
 
-def _in_order(edits: list[dict], length: int) -> list[tuple[int, int, str]]:
-    placed = [edit for edit in edits if edit and edit["start"] is not None]
-    placed.sort(key=lambda edit: (edit["start"], max(edit["start"], edit["end"] or 0)))
-    ordered, done = [], 0
-    for edit in placed:
-        start = min(max(edit["start"], done), length)
-        done = min(max(edit["end"] or 0, start), length)
-        ordered.append((start, done, edit["replacement"] or ""))
-    return ordered
-
-
-def _splice(text: str, edits: list[tuple[int, int, str]], start: int, end: int) -> str:
-    """A stretch of the text with the edits that lie in it."""
-    parts = []
-    for edit_start, edit_end, replacement in edits:
-        parts += text[start:edit_start], replacement
-        start = edit_end
-    return "".join([*parts, text[start:end]])
-
-
-def _touched_regions(tree: SegmentTree, edits: list[tuple[int, int, str]]) -> list[_Region]:
+def _touched_regions(tree: SegmentTree, edits: list[Edit]) -> list[_Region]:
     regions = []
     for edit in edits:
-        leaf, start, _ = tree.find(edit[0] - 1)
+        leaf, start, _ = tree.find(edit.start - 1)
         if not regions or leaf > regions[-1].last_leaf:
             regions.append(_Region(leaf, start))
-        regions[-1].last_leaf, _, regions[-1].end = tree.find(edit[1])
+        regions[-1].last_leaf, _, regions[-1].end = tree.find(edit.end)
         regions[-1].edits.append(edit)
     return regions

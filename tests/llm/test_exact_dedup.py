@@ -7,9 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerprep.llm import exact_dedup
-from ledgerprep.llm.exact_dedup import find_exact_copies, repeated_fingerprints
+from ledgerprep.llm.exact_dedup import drop_exact_copies, find_exact_copies, repeated_fingerprints
 from ledgerprep.llm.quotient_filter import CountingQuotientFilter
-from tests.llm.support import documents, fold, numbered, odd_rows, with_clashes
+from tests.llm.support import doc, documents, fold, numbered, odd_rows, with_clashes
 from tests.support import brute_force as slow
 from tests.support.compare import assert_rows
 
@@ -54,3 +54,9 @@ def test_colliding_fingerprints_and_a_hot_text_do_not_mislead(spark):
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_odd_rows(spark, rows):
     assert_rows(find_exact_copies(with_clashes(documents(spark, rows))), brute_force(rows))
+
+
+def test_dropping_leaves_one_row_per_text(spark):
+    rows = [*numbered(["a", "A", "b", None, ""]), doc(2, "b"), doc(None, "a")]
+    kept = drop_exact_copies(with_clashes(documents(spark, rows)))
+    assert_rows(kept.select("doc_id", "text"), [(1, "A"), (2, "b"), (4, "")])

@@ -10,10 +10,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ledgerprep.llm import queries
 from ledgerprep.llm.crf import ChainModel, fit_chain
-from ledgerprep.llm.pii import find_personal_data, train_tagger
+from ledgerprep.llm.pii import find_personal_data, masked_text, train_tagger
 from ledgerprep.llm.pii_examples import LABELLED_SCHEMA, example_labels
 from ledgerprep.llm.pii_patterns import KINDS, pattern_spans
 from tests.llm.support import (
@@ -113,6 +114,12 @@ def test_the_tagger_adds_what_the_patterns_miss(spark, tagger):
         assert found == expected[row.text]
 
 
+def test_masking_covers_overlapping_spans(spark):
+    docs = documents(spark, numbered(["é a@10.0.0.1.net, b@c.org!", "clean", "", None]))
+    masked = find_personal_data(docs, tagger=None).select(masked_text(F.col("spans")))
+    assert [text for (text,) in masked.collect()] == ["é <EMAIL><IP>, <EMAIL>!", "clean", "", None]
+
+
 def test_the_sample_corpus(spark, sample_dir):
     found = {row.doc_id: row for row in queries.personal_data(spark, sample_dir).collect()}
     for row in read_rows(sample_dir, "documents"):

@@ -71,7 +71,7 @@ def test_retried_tasks_change_nothing(spark, planted, results):
 
 @pytest.mark.parametrize(
     ("name", "rows_lost"),
-    [("language_id", 8), ("line_dedup", 0), ("near_dedup", 3)],
+    [("language_id", 8), ("line_dedup", 0), ("near_dedup", 5)],
 )
 def test_filtering_stages_on_odd_rows(spark, name, rows_lost):
     docs = documents(spark, odd_rows())

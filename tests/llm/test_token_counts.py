@@ -57,6 +57,12 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(name, batch):
     assert found == [token_ids(name, text) for text in batch]
 
 
+@both_tokenizers
+def test_every_small_character_before_every_kind_of_cut(name):
+    text = "".join(f"{c}, a{c}!{c} \n{c}{c}" for c in map(chr, range(0x3100)))
+    assert encoder(name).encode(pa.array([text]))[0].tolist() == token_ids(name, text)
+
+
 def test_a_tokenizer_that_depends_on_the_cuts_is_refused():
     prefixing = Tokenizer.from_file(tokenizer_path(COUNTING_TOKENIZER))
     prefixing.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
