@@ -51,7 +51,7 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that is 0.8 similar in five-word shingles.
 
-    Rows without words or without an id stay. Rows that share an id stay or go together.
+    Rows without words or without an id stay. Of rows that repeat both id and text, one does.
     """
     return drop_near_copies(on_all_cores(docs.select(*COLUMNS)))
 
