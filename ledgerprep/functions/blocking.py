@@ -1,11 +1,11 @@
 """Join keys under which similar texts are certain to meet.
 
 Two texts with a similarity of ``t`` are equal but for at most ``(1 - t)`` times their total length
-in unmatched characters, their budget. Two kinds of key follow from that, and neither loses a pair.
+in unmatched characters, their budget. Three kinds of key follow from that, and none loses a pair.
 
 Projections
     Deleting every occurrence of the unmatched letters makes the texts equal. Each letter has a
-    fixed random bit vector, and projection ``v`` keeps the letters whose vector has an odd overlap
+    fixed bit vector, and projection ``v`` keeps those letters whose vector has an odd overlap
     with ``v``. Any ``r`` vectors of ``r + 1`` bits have an even overlap with some nonzero ``v``,
     so one projection deletes them all (Pagh, "Locality-sensitive hashing without false
     negatives", 2016). Larger budgets are shared out over parts of the alphabet. A projection
@@ -14,10 +14,16 @@ Projections
 Substrings
     The unmatched characters cut the matched ones into few runs, so one run is long. These keys
     are much less selective, and serve where the budget is too large for projections.
+
+Rare letters
+    At low thresholds only this is left: two texts that match ``m`` characters share one that is
+    not among the ``m - 1`` commonest of either. The key is that letter, with the length band of the
+    shorter text. The two texts take different roles in it, so each has ``keys`` for the left side
+    of a join and ``partner_keys`` for the right.
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -33,20 +39,51 @@ _MAX_PROJECTION_BUDGET = 17
 _VECTOR_BITS = 6
 # Code points are folded onto this many letters.
 _ALPHABET = 256
+# Characters by how common they are in ledger texts. The order affects only the speed.
+_COMMON_LETTERS = " eatnroislcdupmg_hbfyvk-,w.123jxzq"
+# Lengths within this factor share a band.
+_BAND_FACTOR = 1.1
 # Keys are polynomial hashes with this base, which wrap around at 64 bits.
 _HASH_BASE = 0x5851F42D4C957F2D
 # Keeps a score that lies exactly on the threshold from being lost to floating-point error.
 _SLACK = 1e-9
 
 
-def _projection_keys(codes: np.ndarray, parts: int, budget: int) -> np.ndarray:
-    """One key per text and projection. With the same ``parts``, more budget only adds keys."""
+def _has_odd_overlap(vectors: np.ndarray, projections: np.ndarray) -> np.ndarray:
+    is_odd = np.array([bits.bit_count() % 2 == 1 for bits in range(2**_VECTOR_BITS)])
+    return is_odd[vectors[:, None] & projections]
+
+
+def _letter_codes(parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The part and the vector of each letter.
+
+    A projection that keeps few of the common letters brings unrelated texts together. So each of
+    these in turn goes where it helps the projections that have kept least so far.
+    """
     draw = np.random.RandomState(parts)
     part_of = draw.randint(parts, size=_ALPHABET)
     vector_of = draw.randint(2**_VECTOR_BITS, size=_ALPHABET)
-    is_odd = np.array([bits.bit_count() % 2 == 1 for bits in range(2**_VECTOR_BITS)])
+    vectors = np.arange(2**_VECTOR_BITS)
+    keeps = _has_odd_overlap(vectors, vectors[1:])
+    # Small budgets use only the first projections, which therefore count for more.
+    need = np.tile(vectors[1:] ** -0.5, (parts, 1))
+    for rank, letter in enumerate(map(ord, _COMMON_LETTERS)):
+        part, vector = divmod((need @ keeps.T).round(9).argmax(), len(vectors))
+        part_of[letter], vector_of[letter] = part, vector
+        need[part, keeps[vector]] *= (rank + 8) / (len(_COMMON_LETTERS) + 8)
+    return part_of, vector_of
+
+
+_LETTER_CODES = {
+    parts: _letter_codes(parts) for parts in range(1, _MAX_PROJECTION_BUDGET // _VECTOR_BITS + 2)
+}
+
+
+def _projection_keys(codes: np.ndarray, parts: int, budget: int) -> np.ndarray:
+    """One key per text and projection. With the same ``parts``, more budget only adds keys."""
+    part_of, vector_of = _LETTER_CODES[parts]
     part, projection = (axis.ravel() for axis in np.mgrid[:parts, 1 : 2 << (budget // parts)])
-    keeps = (part_of[:, None] == part) & is_odd[vector_of[:, None] & projection]
+    keeps = (part_of[:, None] == part) & _has_odd_overlap(vector_of, projection)
 
     keys = np.tile((parts << 16 | part << 8 | projection).astype(np.int64), (len(codes), 1))
     for letters in codes.T:
@@ -60,14 +97,34 @@ def _substring_keys(codes: np.ndarray, size: int) -> np.ndarray:
     return windows @ np.full(windows.shape[2], _HASH_BASE).cumprod()
 
 
-def _keys(codes: np.ndarray, threshold: float) -> np.ndarray:
-    """The keys of texts of one length, which are given as rows of code points."""
-    if threshold <= 2 / 3:
-        return _substring_keys(codes, 1)
-    if threshold < _MIN_PROJECTION_THRESHOLD:
-        # Counting both ends as matched characters leaves a run of two even in short texts.
-        return _substring_keys(np.pad(codes, [(0, 0), (1, 1)]), 2)
+def _rare_letter_keys(text: str, threshold: float) -> list[int]:
+    """The keys of a text: positive as the shorter one of a pair, and negative as the longer."""
+    if not text:
+        return [0]
+
+    def rarity(occurrence: tuple[str, int]) -> tuple[int, str]:
+        letter, nth = occurrence
+        return nth * (_COMMON_LETTERS.find(letter) % (len(_COMMON_LETTERS) + 1) + 4), letter
+
+    occurrences = ((c, nth) for c, count in Counter(text).items() for nth in range(1, count + 1))
+    rarest_first = [nth << 21 | ord(c) for c, nth in sorted(occurrences, key=rarity, reverse=True)]
 
+    def keys_beside(shorter: int) -> set[int]:
+        matched = math.ceil(threshold * (len(text) + shorter) / 2 - _SLACK)
+        return {code << 8 | _band(shorter) for code in rarest_first[: len(text) - matched + 1]}
+
+    shortest = max(math.ceil(len(text) * threshold / (2 - threshold) - _SLACK), 1)
+    shortest_of_band = {_band(n): n for n in range(len(text), shortest - 1, -1)}
+    as_longer = (-key for shorter in shortest_of_band.values() for key in keys_beside(shorter))
+    return [*keys_beside(len(text)), *as_longer]
+
+
+def _band(length: int) -> int:
+    return int(math.log(length, _BAND_FACTOR))
+
+
+def _keys(codes: np.ndarray, threshold: float) -> np.ndarray:
+    """The projection and substring keys of texts of one length, given as rows of code points."""
     # The shorter text of a pair sets the budget, and that may be this text or its partner.
     length, unmatched_per_matched = codes.shape[1], 2 * (1 - threshold) / threshold
     shortest_partner = math.ceil(length / (1 + unmatched_per_matched) - _SLACK)
@@ -93,15 +150,20 @@ def _sketches(codes: np.ndarray) -> np.ndarray:
 
 
 def profile_texts(texts: Sequence[str], threshold: float) -> list[dict]:
-    """The ``keys``, ``length`` and ``sketch`` of each text. Equally long ones are done together."""
+    """The ``keys``, ``partner_keys``, ``length`` and ``sketch`` of each text."""
     by_length, profiles = defaultdict(list), {}
     for text in texts:
         by_length[len(text)].append(text)
     for length, group in by_length.items():
         code_points = np.frombuffer("".join(group).encode("utf-32-le"), "<u4")
         codes = code_points.astype(np.int64).reshape(len(group), length)
-        for text, keys, sketch in zip(group, _keys(codes, threshold), _sketches(codes).tolist()):
-            profiles[text] = {"keys": keys, "length": length, "sketch": sketch}
+        if threshold < _MIN_PROJECTION_THRESHOLD:
+            keys = [np.array(_rare_letter_keys(text, threshold)) for text in group]
+            partner_keys = [-own for own in keys]
+        else:
+            keys = partner_keys = _keys(codes, threshold)
+        for text, *fields in zip(group, keys, partner_keys, _sketches(codes).tolist()):
+            profiles[text] = dict(zip(("keys", "partner_keys", "sketch"), fields), length=length)
     return [profiles[text] for text in texts]
 
 
@@ -112,10 +174,11 @@ def blocking_profile(column: ColumnOrName, threshold: float) -> Column:
 
     def profile_batch(texts: pa.Array) -> pa.Array:
         profiles = profile_texts([text.lower().strip() for text in texts.to_pylist()], threshold)
-        fields = {"keys": pa.list_(pa.int64()), "length": pa.int64(), "sketch": pa.int64()}
+        keys, number = pa.list_(pa.int64()), pa.int64()
+        fields = {"keys": keys, "partner_keys": keys, "length": number, "sketch": number}
         return pa.array(profiles, pa.struct(fields))
 
-    profile_type = "keys array<bigint>, length bigint, sketch bigint"
+    profile_type = "keys array<bigint>, partner_keys array<bigint>, length bigint, sketch bigint"
     return F.arrow_udf(profile_batch, profile_type)(as_column(column))
 
 

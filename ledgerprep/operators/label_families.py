@@ -1,5 +1,6 @@
 """Growing the header vocabulary from the spellings that senders actually use."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -7,13 +8,11 @@ from pyspark.sql import functions as F
 
 from ledgerprep.functions.text import is_filled
 from ledgerprep.operators.headers import with_labels
-from ledgerprep.operators.similarity_join import candidate_pairs, score_pairs, similarity_families
+from ledgerprep.operators.similarity_join import similar_pairs, similarity_families
 from ledgerprep.operators.skew import lookup_join
 from ledgerprep.operators.vocabulary import BUILT_IN, DEFAULT_THRESHOLD, Vocabulary, with_best_match
 from ledgerprep.sources.workspace import materialise, materialise_observed
 
-_STEPS_PER_LINEAGE_CUT = 10
-
 
 def _distinct_labels(headers: DataFrame) -> DataFrame:
     spellings = with_labels(headers.select("header_text").distinct())
@@ -43,30 +42,21 @@ def expand_aliases(
     """Name labels after the most similar label named before them, until none is left to name.
 
     ``round_no`` is a label's number of steps from the vocabulary: 0 for a direct match, and null
-    if it is never reached. Similar pairs are scored once, and each step only follows them.
+    if it is never reached. A step searches only between the labels still unnamed and those that
+    the step before has named, and keeps only each label's best partner. So no pair is met twice or
+    stored, and two labels of the same round are never compared.
     """
-    matched = with_best_match(_distinct_labels(headers), vocabulary, threshold)
-    labels = materialise(matched.drop("score"))
     is_named = F.col("canonical_name").isNotNull()
-    unnamed = labels.where(~is_named).select("label")
-    pairs = candidate_pairs(unnamed, labels.select("label"), threshold)
-    scored = score_pairs(pairs.where("first != second"), "first", "second", threshold)
-    links = materialise(scored.toDF("label", "neighbour", "score"))
-
-    named = newest = labels.where(is_named).withColumn("round_no", F.lit(0))
-    closest = F.min_by("canonical_name", F.struct(-F.col("score"), "neighbour"))
-    for step in count(1):
-        # A label next to one named in an earlier step would have been named already.
-        offers = links.join(newest.selectExpr("label AS neighbour", "canonical_name"), "neighbour")
-        reached = (
-            offers.join(named, "label", "left_anti")
-            .groupBy("label")
-            .agg(closest.alias("canonical_name"), F.lit(step).alias("round_no"))
-        )
-        newest, found = materialise_observed(reached, labels=F.count("*"))
-        if not found["labels"]:
-            break
-        named = named.unionByName(newest)
-        if step % _STEPS_PER_LINEAGE_CUT == 0:
-            named = materialise(named)
-    return labels.select("label").join(named, "label", "left")
+    closest = F.min_by("canonical_name", F.struct(-F.col("score"), "second"))
+    matched = with_best_match(_distinct_labels(headers), vocabulary, threshold).drop("score")
+    rounds = []
+    for number in count():
+        labels, seen = materialise_observed(matched, named=F.count_if(is_named), rows=F.count("*"))
+        newest, unnamed = labels.where(is_named), labels.where(~is_named).select("label")
+        rounds.append(newest.withColumn("round_no", F.lit(number)))
+        if seen["named"] in (0, seen["rows"]):
+            return reduce(DataFrame.union, rounds).unionByName(unnamed, allowMissingColumns=True)
+        pairs = similar_pairs(unnamed, newest.select("label"), threshold)
+        offers = lookup_join(pairs, newest.withColumnRenamed("label", "second"), ["second"])
+        best = offers.groupBy(F.col("first").alias("label")).agg(closest.alias("canonical_name"))
+        matched = unnamed.join(best, "label", "left")

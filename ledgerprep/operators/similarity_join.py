@@ -20,9 +20,9 @@ def _profiled(texts: DataFrame, threshold: float) -> DataFrame:
     return materialise(named.withColumn("profile", blocking_profile("text", threshold)))
 
 
-def _by_key(profiled: DataFrame, name: str) -> DataFrame:
+def _by_key(profiled: DataFrame, name: str, keys: str) -> DataFrame:
     outline = F.struct("profile.length", "profile.sketch").alias(f"{name}_outline")
-    key = F.explode(F.array_distinct("profile.keys")).alias("key")
+    key = F.explode(F.array_distinct(f"profile.{keys}")).alias("key")
     return profiled.select(F.col("text").alias(name), outline, key)
 
 
@@ -34,7 +34,9 @@ def candidate_pairs(firsts: DataFrame, seconds: DataFrame, threshold: float) ->
     """
     left = _profiled(firsts, threshold)
     right = left if seconds is firsts else _profiled(seconds, threshold)
-    met = tiled_join(_by_key(left, "first"), _by_key(right, "second"), "key")
+    met = tiled_join(
+        _by_key(left, "first", "keys"), _by_key(right, "second", "partner_keys"), "key"
+    )
     plausible = met.where(may_reach(F.col("first_outline"), F.col("second_outline"), threshold))
     return spread(plausible.select("first", "second"), "first", "second").distinct()
 

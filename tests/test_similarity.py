@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations, product
 
 import pytest
@@ -49,7 +50,7 @@ def test_similar_texts_always_share_a_key(threshold):
         if ratio(text, other, threshold):
             checked += 1
             one, another = profile_texts([text, other], threshold)
-            assert set(one["keys"]) & set(another["keys"]), (text, other)
+            assert set(one["keys"]) & set(another["partner_keys"]), (text, other)
     assert checked > 1000
 
 
@@ -63,6 +64,23 @@ def test_join_finds_exactly_the_similar_pairs(spark, threshold):
     assert_rows(similar_pairs(df, df, threshold), [row for row in scored if row[2] >= threshold])
 
 
+@pytest.mark.parametrize(
+    ("table", "column", "threshold", "most"),
+    [
+        ("header_samples", "header_text", 0.7, 0.6),
+        ("header_samples", "header_text", 0.85, 0.065),
+        ("gl_accounts", "description", 0.9, 0.025),
+    ],
+)
+def test_join_rows_per_pair_of_texts(sample_dir, table, column, threshold, most):
+    texts = {slow.label(row[column] or "").strip() for row in read_rows(sample_dir, table)}
+    profiles = profile_texts(list(texts), threshold)
+    sides = [(set(profile["keys"]), set(profile["partner_keys"])) for profile in profiles]
+    partners = Counter(key for _, right in sides for key in right)
+    rows = sum(partners[key] - (key in right) for left, right in sides for key in left)
+    assert rows / len(texts) ** 2 < most
+
+
 def test_a_common_prefix_does_not_make_candidates(spark):
     draw = random.Random(3)
     names = {"".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(2000)}
