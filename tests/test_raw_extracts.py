@@ -119,7 +119,7 @@ def test_columns_that_cleaning_would_empty_are_suspect(spark):
             (1, "Effective Date", 2, "date", 3, 1, 4, False),
             (1, "Functional Amount", 3, "Amount", 3, 2, 3, True),
             (2, "JE Line Number", 1, "line_no", 0, 0, None, False),
-            (2, "Functional Amount", 3, "amount", 0, 0, None, False),
+            (2, "Functional Amount", 2, "amt", 0, 0, None, False),
             (3, "JE Line Number", 1, "line_no", 3, 2, 3, True),
             (3, "Period", 2, "pd", 3, 1, 3, False),
         ],
