@@ -17,7 +17,7 @@ from ledgerprep.functions.dates import DEFAULT_DATE
 from ledgerprep.functions.numbers import without_float_suffix
 from ledgerprep.operators import checks, empty_rows, formatting
 from ledgerprep.operators.balances import unbalanced_journals
-from ledgerprep.operators.currencies import only_currency_of_group
+from ledgerprep.operators.currencies import only_currency, only_currency_of_group
 from ledgerprep.operators.dates import parse_journal_dates
 from ledgerprep.operators.headers import conform_columns
 from ledgerprep.operators.profiles import first_rows
@@ -42,12 +42,17 @@ def _export(lines: DataFrame, output_dir: str) -> DataFrame:
 
 def _check_balances(lines: DataFrame, output_dir: str) -> tuple[dict[str, DataFrame], Column]:
     """Write the unbalanced journals, and learn on the way whether all lines share one currency."""
-    code = only_currency_of_group() if CURRENCY in lines.columns else F.max(F.lit(None))
+    # A line of nulls changes no total. It stands in for absent columns, and keeps the input from
+    # being empty, in which case Spark would drop the observation.
+    cells = ENTRY, AMOUNT, CURRENCY
+    nulls = (f"string(NULL) AS {cell}" for cell in cells)
+    needed = lines.select([cell for cell in cells if cell in lines.columns]).unionByName(
+        lines.sparkSession.range(1, numPartitions=1).selectExpr(*nulls), allowMissingColumns=True
+    )
     if not {ENTRY, AMOUNT} <= set(lines.columns):
-        return {}, F.lit(lines.agg(code).first()[0] if CURRENCY in lines.columns else None)
+        return {}, only_currency(needed)
     seen, name = Observation(), "unbalanced_journals"
-    needed = lines.select(*(cell for cell in (ENTRY, AMOUNT, CURRENCY) if cell in lines.columns))
-    unbalanced = unbalanced_journals(needed.observe(seen, code.alias("code")))
+    unbalanced = unbalanced_journals(needed.observe(seen, only_currency_of_group().alias("code")))
     return {name: write_json_records(unbalanced, f"{output_dir}/{name}")}, F.lit(seen.get["code"])
 
 

@@ -154,6 +154,12 @@ def test_normalising_from_a_senders_own_headers(spark, paths):
     assert_rows(result.reports["unbalanced_journals"], [("J2", 5.0)])
 
 
+def test_normalising_a_file_of_empty_rows(spark, paths):
+    Path(paths[0]).write_text(f"{HEADER}\n,,\n")
+    result = journal.normalise(spark, *paths)
+    assert records(paths[1]) == [] and result.reports["unbalanced_journals"].isEmpty()
+
+
 def test_normalising_a_file_without_journal_columns(spark, paths):
     Path(paths[0]).write_text("zz,zz,\n1,2,3\n")
     result = journal.normalise(spark, *paths)
