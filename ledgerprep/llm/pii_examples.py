@@ -1,4 +1,4 @@
-"""The built-in labelled table, from which the tagger learns when no reviewed texts are at hand.
+"""The built-in labelled table, from which the tagger learns when you have no labels of your own.
 
 All values are drawn at random from the formats below and belong to nobody. As the tagger sees only
 shapes, random letters serve as the words around them.

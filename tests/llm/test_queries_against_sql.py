@@ -1,13 +1,11 @@
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerprep.llm import queries
 from ledgerprep.llm.corpus import TABLE_SCHEMAS
-from ledgerprep.sources.tables import table_path
 from tests.llm.support import arrow_documents, odd_rows
-from tests.support.compare import assert_rows, queries_with_sql
+from tests.support.compare import assert_matches_sql, queries_with_sql
 
 
 @pytest.fixture(scope="module")
@@ -29,9 +27,4 @@ def odd_dir(tmp_path_factory):
 @pytest.mark.parametrize(("query", "sql"), queries_with_sql([queries]))
 def test_query_matches_its_sql(spark, request, folder, query, sql):
     data_dir = request.getfixturevalue(folder)
-    with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
-        found, expected = query(spark, data_dir), database.execute(sql)
-        assert found.columns == [column[0] for column in expected.description]
-        assert_rows(found, expected.fetchall())
+    assert_matches_sql(query(spark, data_dir), sql, data_dir, TABLE_SCHEMAS)
