@@ -16,8 +16,6 @@ IDS_PER_SALT = 2048
 
 # A many-to-many join pairs about this many rows of each side under one key.
 TILE_ROWS = 1024
-# The largest keys are cut into tiles. Their list is broadcast, which this number bounds.
-MAX_TILED_KEYS = 20_000
 
 # A table of short rows is broadcast up to this many, and shuffled beyond.
 MAX_BROADCAST_ROWS = 500_000
@@ -107,23 +105,21 @@ def tiled_join(
 
     The cost of such a key is the product of its two sides, which Spark's skew handling does not
     see. Both sides are cut into slices, and each pair of slices is joined under a key of its own.
+    This runs a job to find those keys.
     """
     tiles = ["_left_tile", "_right_tile"]
     sides = left.select(key, F.lit(True).alias("_left")).union(right.select(key, F.lit(False)))
-    tile_count = F.col("_left_tile") * F.col("_right_tile")
-    crowded = (
+    crowded = lookup_table(
         sides.groupBy(key)
         .agg(
             F.ceil(F.count_if("_left") / tile_rows).alias("_left_tile"),
             F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_right_tile"),
         )
-        .where(tile_count > 1)
-        .orderBy(tile_count.desc(), key)
-        .limit(MAX_TILED_KEYS)
+        .where("_left_tile * _right_tile > 1")
     )
 
     def cut(side: DataFrame, own: str, other: str) -> DataFrame:
-        counted = side.join(F.broadcast(crowded), key, "left").fillna(1, tiles)
+        counted = side.join(crowded, key, "left").fillna(1, tiles)
         sliced = counted.select(
             *side.columns,
             F.pmod(F.xxhash64(*side.columns), F.col(own)).alias(own),
