@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -70,13 +71,20 @@ def test_retried_tasks_change_nothing(spark, planted, results):
 
 
 @pytest.mark.parametrize(
-    ("name", "rows_lost"),
-    [("language_id", 8), ("line_dedup", 0), ("near_dedup", 5)],
+    ("name", "lost_ids"),
+    [
+        # The texts without letters, and 1010 and 1015, which are in none of the made-up languages.
+        ("language_id", [*range(1000, 1006), -(2**62), None, 1010, 1015]),
+        ("line_dedup", []),
+        ("near_dedup", [-86, -86, 1007, 1012, 1014]),
+    ],
 )
-def test_filtering_stages_on_odd_rows(spark, name, rows_lost):
+def test_filtering_stages_on_odd_rows(spark, name, lost_ids):
     docs = documents(spark, odd_rows())
     result = dict(corpus_pipeline.STAGES)[name](spark, with_clashes(docs), "")
-    assert (result.dtypes, result.count()) == (docs.dtypes, len(odd_rows()) - rows_lost)
+    assert result.dtypes == docs.dtypes
+    left = Counter(row["doc_id"] for row in odd_rows()) - Counter(lost_ids)
+    assert Counter(row.doc_id for row in result.collect()) == left
 
 
 def test_mixing_and_packing_on_odd_rows(spark):
