@@ -6,13 +6,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**20
 # What a row counts for beside its bytes, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 256
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**22
+
 
 def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut texts or binary values into stretches of about ``max_bytes``. No value is ever cut."""
@@ -24,7 +27,13 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 def text_udf(
     function: Callable[[pa.Array], pa.Array], returns: str, max_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
-    """A Spark function that runs ``function`` on slices of texts, with null as the empty text."""
+    """A Spark function that runs ``function`` on slices of texts, with null as the empty text.
+
+    Both the JVM and Python hold a batch several times over, outside the heap. So this also limits
+    the bytes of Arrow batches in the session, unless the session has a limit of its own.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(_BATCH_BYTES)))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
