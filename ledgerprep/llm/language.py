@@ -24,6 +24,8 @@ MAX_LANGUAGES = 512
 
 _NGRAM_BYTES = (3, 5)
 _SLOT_BITS = 21
+# The masks are built in stretches of this many slots, spread over the tasks.
+_STRETCH_SLOTS = 2**12
 # One odd multiplier per multiply-shift hash function.
 _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 # Small enough for the n-grams of a slice to stay in the processor's cache.
@@ -87,7 +89,6 @@ def train_language_filters(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     masks = np.zeros((-(-len(sizes) // 8), 2**_SLOT_BITS), np.uint8)
-    fill = np.zeros(len(sizes))
     if sizes:
         number = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
         rates = F.lit([docs_per_language / size for size in sizes.values()])
@@ -96,12 +97,10 @@ def train_language_filters(
             _count_ngrams, "language int, ngram bigint, n bigint"
         )
         typical = _typical_ngrams(counts, min_rate, min_relative_rate)
-        filters = typical.groupBy("language").applyInArrow(_filter_of, "language int, bits binary")
-        for language, packed in filters.collect():
-            bits = np.unpackbits(np.frombuffer(packed, np.uint8))
-            masks[language // 8] |= bits << language % 8
-            fill[language] = bits.mean()
-    return LanguageFilters(tuple(sizes), masks, fill ** len(_MULTIPLIERS))
+        for group, start, stretch in _mask_stretches(typical).collect():
+            masks[group, start : start + _STRETCH_SLOTS] = np.frombuffer(stretch, np.uint8)
+    fill = [np.count_nonzero(masks[n // 8] & 1 << n % 8) / 2**_SLOT_BITS for n in range(len(sizes))]
+    return LanguageFilters(tuple(sizes), masks, np.array(fill) ** len(_MULTIPLIERS))
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -163,14 +162,32 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _typical_ngrams(counts: DataFrame, min_rate: float, min_relative_rate: float) -> DataFrame:
     """The n-grams to keep, which are at most ``1 / min_rate`` per language."""
     summed = counts.groupBy("language", "ngram").agg(F.sum("n").alias("n"))
-    rate = F.col("n") / F.sum("n").over(Window.partitionBy("language"))
-    common = summed.withColumn("rate", rate).where(F.col("rate") >= min_rate)
+    totals = F.broadcast(summed.groupBy("language").agg(F.sum("n").alias("total")))
+    rated = summed.join(totals, "language").withColumn("rate", F.col("n") / F.col("total"))
+    common = rated.where(F.col("rate") >= min_rate)
     compared = common.withColumn("top", F.max("rate").over(Window.partitionBy("ngram")))
     typical = compared.where(F.col("rate") >= min_relative_rate * F.col("top"))
     return typical.select("language", "ngram")
 
 
-def _filter_of(ngrams: pa.Table) -> pa.Table:
-    bits = np.zeros(2**_SLOT_BITS, bool)
-    bits[np.concatenate(_slots(ngrams["ngram"].to_numpy().view(np.uint64)))] = True
-    return pa.table({"language": ngrams["language"][:1], "bits": [np.packbits(bits).tobytes()]})
+def _mask_stretches(typical: DataFrame) -> DataFrame:
+    """The masks of each ``group`` of eight languages, in stretches of slots from ``start``."""
+
+    @F.arrow_udf("array<bigint>")
+    def slots_of(ngrams: pa.Array) -> pa.Array:
+        slots = np.column_stack(_slots(ngrams.to_numpy().view(np.uint64)))
+        return pa.ListArray.from_arrays(np.arange(len(slots) + 1) * slots.shape[1], slots.ravel())
+
+    def stretch(key: tuple[pa.Scalar, ...], bits: pa.Table) -> pa.Table:
+        masks = np.zeros(_STRETCH_SLOTS, np.uint8)
+        np.bitwise_or.at(masks, bits["place"].to_numpy(), bits["bit"].to_numpy().astype(np.uint8))
+        return pa.table({"group": [key[0]], "start": [key[1]], "masks": [masks.tobytes()]})
+
+    bits = typical.withColumn("slot", F.explode(slots_of("ngram"))).selectExpr(
+        "language div 8 AS group",
+        f"slot - slot % {_STRETCH_SLOTS} AS start",
+        f"slot % {_STRETCH_SLOTS} AS place",
+        "shiftleft(1, language % 8) AS bit",
+    )
+    stretches = bits.groupBy("group", "start")
+    return stretches.applyInArrow(stretch, "group bigint, start bigint, masks binary")
