@@ -134,16 +134,15 @@ def rake(
     It ends when a sweep over all margins moves no probability by more than ``tolerance``, or after
     ``max_sweeps``, as conflicting margins may never settle.
     """
+    before = _probability()
+    steps = [_fitted_to(level) for level in levels]
     for _ in range(0, max_sweeps, _SWEEPS_PER_JOB):
         if cell_count <= CELLS_PER_TASK:
             cells = cells.repartition(1)
         for _ in range(_SWEEPS_PER_JOB):
-            cells = cells.withColumn("before", _probability())
-            for level in levels:
-                drawn = F.sum(F.col("tokens") * _probability()).over(Window.partitionBy(level))
-                factor = F.coalesce(F.try_divide(f"{level}_target", drawn), F.lit(0.0))
-                scaled = F.least(factor * F.col("weight"), F.lit(_MAX_WEIGHT))
-                cells = cells.withColumn("weight", scaled)
+            cells = cells.withColumn("before", before)
+            for weight in steps:
+                cells = cells.withColumn("weight", weight)
         moved = F.max(F.abs(_probability() - F.col("before")))
         cells, seen = materialise_observed(cells, moved=moved)
         if (seen["moved"] or 0) <= tolerance:
@@ -155,6 +154,21 @@ def _probability() -> Column:
     return F.least("weight", F.lit(1.0))
 
 
+def _fitted_to(level: str) -> Column:
+    """The weight of a cell, scaled with all of its level towards that level's target.
+
+    Cells that are drawn whole do not respond, so the others have to move further. That longer step
+    is taken only up to a doubling or halving, beyond which it might overshoot.
+    """
+    weight, target, peers = F.col("weight"), F.col(f"{level}_target"), Window.partitionBy(level)
+    own = F.col("tokens") * _probability()
+    drawn, movable = F.sum(own).over(peers), F.sum(F.when(weight < 1, own)).over(peers)
+    plain = F.coalesce(F.try_divide(target, drawn), F.lit(0.0))
+    longer = F.coalesce(1 + F.try_divide(target - drawn, movable), plain)
+    factor = F.when(longer.between(0.5, 2), longer).otherwise(plain)
+    return F.least(factor * weight, F.lit(_MAX_WEIGHT))
+
+
 def _targets(cells: DataFrame, level: str, margin: Margin, budget: float) -> DataFrame:
     """The budget of tokens, divided among the levels that have any."""
     present = cells.groupBy(level).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
