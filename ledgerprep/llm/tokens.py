@@ -28,16 +28,26 @@ _ENTRY_BYTES = 128
 # Latin, Greek and Cyrillic end here. Their letters are normalised one by one.
 _SIMPLE_LETTERS_END = 0x530
 _LAST_SPACE = 0x3000
+# A made-up text with the cases on which a tokenizer might depend on the cuts.
 _PROBE = "It's 12.50,  said Zoë.\n\n\tÉté, İz  é Σας 語 'll... <|endoftext|> end "
+# No pre-token goes on from a letter to one of these, and no usual special token does.
+_CLOSING_MARKS = ',.;:!?#$%&*)"'
+
+
+def _endings(belongs: Callable[[str], bool], stop: int) -> np.ndarray:
+    """By the last two bytes of a text, whether it ends in such a character below ``stop``."""
+    table = np.zeros((256, 256), bool)
+    for *before, last in (chr(code).encode() for code in range(stop) if belongs(chr(code))):
+        table[before[-1] if before else slice(None), last] = True
+    return table
+
 
 _IS_SPACE = np.array([chr(b) in ASCII_SPACE for b in range(256)])
-_IS_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
-_MAY_START_WORD = np.array([chr(b) in ASCII_SPACE + ",." for b in range(256)])
-_WIDE_SPACE_ENDINGS = [
-    int.from_bytes(chr(code).encode()[-2:], "big")
-    for code in range(128, _LAST_SPACE + 1)
-    if chr(code).isspace()
-]
+_MAY_START_WORD = np.array([chr(b) in ASCII_SPACE + _CLOSING_MARKS for b in range(256)])
+# Two bytes identify a letter this small. Among longer characters they may mistake one for a space,
+# which only leaves a word uncut.
+_ENDS_IN_LETTER = _endings(lambda character: character.lower().isalpha(), _SIMPLE_LETTERS_END)
+_MAY_END_IN_SPACE = _endings(str.isspace, _LAST_SPACE + 1)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -48,16 +58,16 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of non-null texts, which add up to them, and the offsets of each text's words.
 
-    A word starts at ASCII white space that follows no white space, and at a comma or a full stop
-    that follows an ASCII letter.
+    A word starts at ASCII white space that follows no white space, and at a closing mark that
+    follows a letter.
     """
     data, offsets = flat_bytes(texts)
     at = np.flatnonzero(_MAY_START_WORD.take(data))
-    before = data[at - 1]
-    ending = data[np.maximum(at - 2, 0)].astype(np.int32) << 8 | before
-    after_space = _IS_SPACE.take(before) | np.isin(ending, _WIDE_SPACE_ENDINGS)
+    ending = data.take(at - 2, mode="clip").astype(np.int32) << 8 | data.take(at - 1, mode="clip")
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[at] = np.where(_IS_SPACE.take(data[at]), ~after_space, _IS_LETTER.take(before))
+    is_cut[at] = np.where(
+        _IS_SPACE.take(data[at]), ~_MAY_END_IN_SPACE.take(ending), _ENDS_IN_LETTER.take(ending)
+    )
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = cut_bytes(data, cuts).view(pa.string())
