@@ -1,7 +1,7 @@
 """Dropping the lines that many documents share, such as menus, footers and licence notes.
 
-Lines travel only as 128-bit hashes with their position. The positions to drop go back to their
-documents, which are put together again where they lie.
+Lines travel only as 128-bit hashes with their position. The positions to drop are then joined to
+the whole documents, so the texts are shuffled once and never sorted.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +16,8 @@ from ledgerprep.llm.corpus import (
     with_derived,
     with_looked_up,
 )
-from ledgerprep.operators.skew import broadcast_if_small, lookup_join, lookup_table
-from ledgerprep.sources.workspace import materialise, materialise_observed
+from ledgerprep.operators.skew import lookup_join
+from ledgerprep.sources.workspace import materialise
 
 _HASH = ["high", "low"]
 # A line is counted and joined under this many keys, so that one in every document is spread out.
@@ -36,17 +36,15 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, min_length: int
     """
     lines = materialise(_hashed_lines(docs, min_length))
     lines = lines.withColumn("salt", F.pmod(F.xxhash64("doc_id"), _SALTS))
-    shared = lookup_table(_shared_lines(lines, min_documents))
+    # Both lookups grow with the corpus, so they are hashed per partition and never broadcast.
+    shared = _shared_lines(lines, min_documents).hint("shuffle_hash")
     repeats = lookup_join(lines, shared, [*_HASH, "salt"], "inner").where("NOT doc_id <=> keeper")
-    drops, seen = materialise_observed(
-        repeats.groupBy("doc_id", "version").agg(F.collect_set("position").alias("positions")),
-        positions=F.sum(F.size("positions")),
-    )
+    drops = repeats.groupBy("doc_id", "version").agg(F.collect_set("position").alias("positions"))
 
     dropped = spare_name(docs, "dropped")
     marked = with_looked_up(
         docs,
-        broadcast_if_small(drops, seen["positions"] or 0),
+        materialise(drops).hint("shuffle_hash"),
         {"doc_id": F.col("doc_id"), "version": _version()},
         lambda found: {dropped: found["positions"]},
     )
