@@ -18,7 +18,7 @@ from ledgerprep.operators.vocabulary import BUILT_IN, DEFAULT_THRESHOLD, Vocabul
 from ledgerprep.plans.results import JobResult, finish
 from ledgerprep.schema import AMOUNT, CRITICAL_CELLS, ENTRY, FISCAL_YEAR
 from ledgerprep.sources.outputs import write_table
-from ledgerprep.sources.workspace import materialise
+from ledgerprep.sources.workspace import materialise, scratch_tables
 
 
 def normalise_extracts(
@@ -34,11 +34,15 @@ def normalise_extracts(
     Three reports go by extract: ``headers`` (unused headers and absent columns), ``null_fields``
     and ``unbalanced_journals``. The last two skip what an extract has no column for.
     """
-    header_lines = materialise(find_headers(lines))
-    layouts = materialise(extract_layouts(header_lines, vocabulary, threshold))
-    cleaned = clean_extracts(lines, layouts, fuzzy, default_date)
-    journal = write_table(cleaned, f"{output_dir}/journal")
+    with scratch_tables(lines.sparkSession):
+        header_lines = materialise(find_headers(lines))
+        layouts = materialise(extract_layouts(header_lines, vocabulary, threshold))
+        cleaned = clean_extracts(lines, layouts, fuzzy, default_date)
+        journal = write_table(cleaned, f"{output_dir}/journal")
+        return finish(journal, output_dir, reports=_reports(journal, layouts))
 
+
+def _reports(journal: DataFrame, layouts: DataFrame) -> dict[str, DataFrame]:
     headers = layouts.select(
         "extract_id",
         "unused_headers",
@@ -55,5 +59,4 @@ def normalise_extracts(
     unbalanced = unbalanced_journals(journal, keys=["extract_id", ENTRY]).join(
         layouts.where(has_column(ENTRY) & has_column(AMOUNT)), "extract_id", "left_semi"
     )
-    reports = {"headers": headers, "null_fields": null_fields, "unbalanced_journals": unbalanced}
-    return finish(journal, output_dir, reports=reports)
+    return {"headers": headers, "null_fields": null_fields, "unbalanced_journals": unbalanced}

@@ -9,7 +9,7 @@ from ledgerprep.operators.empty_rows import drop_empty_rows
 from ledgerprep.schema import AMOUNT, ENTRY, LINE_KEY, LINE_NUMBER
 from ledgerprep.session import run_together
 from ledgerprep.sources.store import MergedTable, TableStore
-from ledgerprep.sources.workspace import materialise_observed
+from ledgerprep.sources.workspace import materialise_observed, scratch_tables
 
 JOURNAL = "journal"
 FINISHED_EXTRACTS = "finished_extracts"
@@ -26,17 +26,23 @@ def load_new_extracts(lines: DataFrame, store: TableStore) -> None:
     cost. Extracts that are passed again are recognised from their id column and skipped.
     """
     sizes = lines.groupBy("extract_id").agg(F.count("*").alias("rows_read"))
-    if store.has_table(FINISHED_EXTRACTS):
+    if not store.has_table(FINISHED_EXTRACTS):
+        _store_extracts(lines, sizes, store)
+        return
+    with scratch_tables(store.spark):
         sizes, new = materialise_observed(
             sizes.join(store.read(FINISHED_EXTRACTS), "extract_id", "left_anti"),
             lowest=F.min("extract_id"),
             highest=F.max("extract_id"),
         )
-        if new["lowest"] is None:
-            return
-        # The range reaches the scan, which can then skip the files of earlier runs.
-        in_range = lines.where(F.col("extract_id").between(new["lowest"], new["highest"]))
-        lines = in_range.join(sizes, "extract_id", "left_semi").select(*lines.columns)
+        if new["lowest"] is not None:
+            # The range reaches the scan, which can then skip the files of earlier runs.
+            in_range = lines.where(F.col("extract_id").between(new["lowest"], new["highest"]))
+            new_lines = in_range.join(sizes, "extract_id", "left_semi").select(*lines.columns)
+            _store_extracts(new_lines, sizes, store)
+
+
+def _store_extracts(lines: DataFrame, sizes: DataFrame, store: TableStore) -> None:
     kept = drop_empty_rows(lines).withColumn(AMOUNT, money_or_zero(AMOUNT))
     with store.batch("load_new_extracts"):
         run_together(

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -63,8 +64,12 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions at once, so that small ones fill the gaps of large ones.
 
-    All have ended by the time their results are returned or the first failure is raised.
+    They run in the caller's context, and all have ended by the time their results are returned or
+    the first failure is raised.
     """
     with ThreadPoolExecutor() as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in running]

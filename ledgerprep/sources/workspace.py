@@ -58,7 +58,7 @@ def materialise_observed(df: DataFrame, **aggregates: Column) -> tuple[DataFrame
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Remove what this thread materialises within a ``with`` block, once the block ends.
+    """Remove what is materialised within a ``with`` block, once the block ends.
 
     The block gets a function that materialises a result which is to outlive it.
     """

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerprep.session import temporary_settings
 from ledgerprep.sources.store import MergedTable, TableStore
+from ledgerprep.sources.workspace import scratch_tables
 
 # Rows may be months late, so state never expires and does not belong on the heap. These settings
 # apply only where the session has not made its own choice.
@@ -46,7 +47,10 @@ def start_merging(
     apply_batch: Callable[[DataFrame, TableStore], None],
     interval: str | None,
 ) -> StreamingQuery:
-    """Apply each batch of a stream, exactly once, to the tables that :func:`read_merged` reads."""
+    """Apply each batch of a stream, exactly once, to the tables that :func:`read_merged` reads.
+
+    A batch's work tables go when it ends, so they do not pile up while the stream runs.
+    """
     store = TableStore(rows.sparkSession, output_dir)
 
     def apply_once(batch: DataFrame, number: int) -> None:
@@ -54,7 +58,7 @@ def start_merging(
             # The tables have this batch, but the stream's state only advances if it is read.
             batch.write.format("noop").mode("append").save()
             return
-        with store.batch(_STREAM, number):
+        with scratch_tables(store.spark), store.batch(_STREAM, number):
             apply_batch(batch, store)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(apply_once)
