@@ -8,11 +8,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerprep.functions.columns import with_evaluated
 from ledgerprep.functions.text import all_filled, any_filled
 from ledgerprep.schema import LINEAGE_COLUMNS, REQUIRED_CELLS
 
 EMPTY_FLAG = "is_empty_row"
 
+_CONTENT = "_has_content"
+
 
 def has_content(df: DataFrame) -> Column:
     """True for a row with at least one cell that is not blank."""
@@ -23,14 +26,23 @@ def _has_required(df: DataFrame, required: Iterable[str]) -> Column:
     return all_filled(column for column in required if column in df.columns)
 
 
+def _with_content(df: DataFrame) -> DataFrame:
+    """Add :func:`has_content` as a column that a filter can read without naming the cells.
+
+    Catalyst restates a filter for every combination of the renamed or computed columns in it, so
+    one that named all cells would double the time to plan with each of them.
+    """
+    return with_evaluated(df, {_CONTENT: has_content(df)})
+
+
 def drop_empty_rows(df: DataFrame) -> DataFrame:
     """Drop the rows in which every cell is blank."""
-    return df.where(has_content(df))
+    return _with_content(df).where(_CONTENT).drop(_CONTENT)
 
 
 def flag_empty_rows(df: DataFrame) -> DataFrame:
     """Keep every row and add ``is_empty_row``, which is never null."""
-    return df.withColumn(EMPTY_FLAG, ~has_content(df))
+    return _with_content(df).withColumn(EMPTY_FLAG, ~F.col(_CONTENT)).drop(_CONTENT)
 
 
 def require_values(df: DataFrame, required: Iterable[str] = REQUIRED_CELLS) -> DataFrame:

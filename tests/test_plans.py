@@ -8,16 +8,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark import cloudpickle
 
-from ledgerprep.operators.balances import trial_balance
+from ledgerprep.functions.columns import with_field_names
+from ledgerprep.operators.balances import trial_balance, unbalanced_journals
 from ledgerprep.operators.date_quality import date_parse_failures, period_mismatches
 from ledgerprep.operators.dates import parse_journal_dates
-from ledgerprep.operators.empty_rows import drop_empty_rows
+from ledgerprep.operators.empty_rows import EMPTY_FLAG, drop_empty_rows, flag_empty_rows
 from ledgerprep.operators.formatting import format_numbers
+from ledgerprep.operators.headers import conform_columns
 from ledgerprep.operators.repair import repair_missing
 from ledgerprep.operators.vocabulary import BUILT_IN, label_matcher
 from ledgerprep.queries import balances, checks, profiles, repairs, rows
-from ledgerprep.schema import AMOUNT, ENTRY, LINE_NUMBER
+from ledgerprep.schema import AMOUNT, CANONICAL_NAMES, CELLS, ENTRY, LINE_NUMBER
 from ledgerprep.session import temporary_settings
+from ledgerprep.sources.csv_files import read_csv
 from ledgerprep.sources.folders import Folder
 from ledgerprep.sources.outputs import write_table
 from ledgerprep.sources.tables import load_table
@@ -36,6 +39,31 @@ def cleaned(lines):
     return format_numbers(repaired, [AMOUNT], [LINE_NUMBER], padding=5)
 
 
+@pytest.mark.parametrize(
+    "without_empty",
+    [drop_empty_rows, lambda df: flag_empty_rows(df).where(f"NOT {EMPTY_FLAG}")],
+    ids=["dropped", "flagged"],
+)
+def test_no_filter_on_empty_rows_names_the_cells(spark, without_empty):
+    # The narrow table comes first: it fails at once where the wide one would never be planned.
+    for width in (3, 40):
+        cells = (f"if(id = {n}, 'x', NULL) AS cell_{n}" for n in range(width))
+        kept = without_empty(spark.range(width + 5).selectExpr("id AS line_id", *cells))
+        joined = kept.join(spark.range(100).toDF("line_id"), "line_id")
+        assert not re.search("Filter .*trim", final_plan(joined))
+        assert sorted(row.line_id for row in joined.collect()) == list(range(width))
+
+
+def test_operators_chain_after_all_headers_are_renamed(spark, tmp_path):
+    lines = [CANONICAL_NAMES, {ENTRY: "J1", AMOUNT: "5"}, {}, {ENTRY: "J1", AMOUNT: "-3"}]
+    path = tmp_path / "journal.csv"
+    path.write_text("\n".join(",".join(line.get(cell, "") for cell in CELLS) for line in lines))
+    named = with_field_names(conform_columns(read_csv(spark, str(path))))
+    journal = repair_missing(parse_journal_dates(drop_empty_rows(named)))
+    assert len(journal.collect()) == 2
+    assert unbalanced_journals(journal).collect() == [("J1", 2.0)]
+
+
 def test_cleaning_is_lazy_and_needs_neither_shuffle_nor_python(spark, awkward_dir):
     spark.sparkContext.setJobGroup("planning", "builds a plan")
     df = cleaned(load_table(spark, awkward_dir, "journal_lines"))
