@@ -11,31 +11,35 @@ Projections
     negatives", 2016). Larger budgets are shared out over parts of the alphabet. A projection
     samples the whole text, so a common prefix alone does not bring two texts together.
 
-Substrings
-    The unmatched characters cut the matched ones into few runs, so one run is long. These keys
-    are much less selective, and serve where the budget is too large for projections.
-
 Rare letters
     At low thresholds only this is left: two texts that match ``m`` characters share one that is
     not among the ``m - 1`` commonest of either. The key is that letter, with the length band of the
     shorter text. The two texts take different roles in it, so each has ``keys`` for the left side
     of a join and ``partner_keys`` for the right.
+
+Long texts
+    Where the budget is large, even unrelated texts share their letters and short substrings, and
+    would meet under hundreds of such keys. So they all get ``LONG_TEXT_KEY`` instead, and
+    :func:`plausible_pairs` tells them apart, a block against a block.
 """
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerprep.functions.columns import ColumnOrName, as_column
 
+LONG_TEXT_KEY = 0
+
 _MIN_PROJECTION_THRESHOLD = 0.8
 _MAX_PROJECTION_BUDGET = 17
+_MAX_RARE_LETTER_LENGTH = 64
 _VECTOR_BITS = 6
 # Code points are folded onto this many letters.
 _ALPHABET = 256
@@ -91,16 +95,10 @@ def _projection_keys(codes: np.ndarray, parts: int, budget: int) -> np.ndarray:
     return keys
 
 
-def _substring_keys(codes: np.ndarray, size: int) -> np.ndarray:
-    """One key per text and substring of this size. A shorter text is its own substring."""
-    windows = sliding_window_view(codes, min(size, codes.shape[1]), axis=1)
-    return windows @ np.full(windows.shape[2], _HASH_BASE).cumprod()
-
-
 def _rare_letter_keys(text: str, threshold: float) -> list[int]:
     """The keys of a text: positive as the shorter one of a pair, and negative as the longer."""
     if not text:
-        return [0]
+        return [1, -1]
 
     def rarity(occurrence: tuple[str, int]) -> tuple[int, str]:
         letter, nth = occurrence
@@ -115,8 +113,10 @@ def _rare_letter_keys(text: str, threshold: float) -> list[int]:
 
     shortest = max(math.ceil(len(text) * threshold / (2 - threshold) - _SLACK), 1)
     shortest_of_band = {_band(n): n for n in range(len(text), shortest - 1, -1)}
-    as_longer = (-key for shorter in shortest_of_band.values() for key in keys_beside(shorter))
-    return [*keys_beside(len(text)), *as_longer]
+    partners = [n for n in shortest_of_band.values() if n <= _MAX_RARE_LETTER_LENGTH]
+    as_longer = (-key for shorter in partners for key in keys_beside(shorter))
+    as_shorter = [LONG_TEXT_KEY] if len(text) > _MAX_RARE_LETTER_LENGTH else keys_beside(len(text))
+    return [*as_shorter, *as_longer]
 
 
 def _band(length: int) -> int:
@@ -124,7 +124,7 @@ def _band(length: int) -> int:
 
 
 def _keys(codes: np.ndarray, threshold: float) -> np.ndarray:
-    """The projection and substring keys of texts of one length, given as rows of code points."""
+    """The projection and long-text keys of texts of one length, given as rows of code points."""
     # The shorter text of a pair sets the budget, and that may be this text or its partner.
     length, unmatched_per_matched = codes.shape[1], 2 * (1 - threshold) / threshold
     shortest_partner = math.ceil(length / (1 + unmatched_per_matched) - _SLACK)
@@ -133,9 +133,7 @@ def _keys(codes: np.ndarray, threshold: float) -> np.ndarray:
     largest_by_parts = {budget // _VECTOR_BITS + 1: budget for budget in budgets}
     keys = [_projection_keys(codes, *family) for family in largest_by_parts.items()]
     if most > _MAX_PROJECTION_BUDGET:
-        fewest_matched = threshold * _MAX_PROJECTION_BUDGET / unmatched_per_matched
-        most_runs = fewest_matched * unmatched_per_matched + 1
-        keys.append(_substring_keys(codes, math.ceil(fewest_matched / most_runs)))
+        keys.append(np.full((len(codes), 1), LONG_TEXT_KEY))
     return np.hstack(keys)
 
 
@@ -149,14 +147,17 @@ def _sketches(codes: np.ndarray) -> np.ndarray:
     return np.bitwise_xor.reduce(1 << (letters + 27 * (place - first_place)) % 63, axis=1)
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+
+
 def profile_texts(texts: Sequence[str], threshold: float) -> list[dict]:
     """The ``keys``, ``partner_keys``, ``length`` and ``sketch`` of each text."""
     by_length, profiles = defaultdict(list), {}
     for text in texts:
         by_length[len(text)].append(text)
     for length, group in by_length.items():
-        code_points = np.frombuffer("".join(group).encode("utf-32-le"), "<u4")
-        codes = code_points.astype(np.int64).reshape(len(group), length)
+        codes = _code_points("".join(group)).reshape(len(group), length)
         if threshold < _MIN_PROJECTION_THRESHOLD:
             keys = [np.array(_rare_letter_keys(text, threshold)) for text in group]
             partner_keys = [-own for own in keys]
@@ -189,3 +190,58 @@ def may_reach(first: Column, second: Column, threshold: float) -> Column:
         F.bit_count(first["sketch"].bitwiseXOR(second["sketch"])),
     )
     return unmatched <= (first["length"] + second["length"]) * (1 - threshold) + _SLACK
+
+
+def _subsequence_counter(texts: Sequence[str]) -> Callable[[str], np.ndarray]:
+    """A function that gives the length of a text's longest common subsequence with each of these.
+
+    The texts lie side by side in one integer, a bit per character, with a spare bit after each to
+    take the carry (Hyyrö, "Bit-parallel LCS-length computation revisited", 2004).
+    """
+    codes = np.concatenate([np.append(_code_points(text), -1) for text in texts])
+    starts = np.cumsum([0, *(len(text) + 1 for text in texts[:-1])])
+
+    def as_integer(bits: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+    everywhere = as_integer(codes >= 0)
+    places_of = cache(lambda letter: as_integer(codes == ord(letter)))
+
+    def count(text: str) -> np.ndarray:
+        unmatched = everywhere
+        for letter in text:
+            hits = unmatched & places_of(letter)
+            unmatched = ((unmatched + hits) | (unmatched ^ hits)) & everywhere
+        matched = (unmatched ^ everywhere).to_bytes(len(codes) // 8 + 1, "little")
+        bits = np.unpackbits(np.frombuffer(matched, np.uint8), bitorder="little")
+        return np.add.reduceat(bits, starts, dtype=np.int64)
+
+    return count
+
+
+def plausible_pairs(
+    firsts: Sequence[str], seconds: Sequence[str], threshold: float, floor: float
+) -> Iterator[tuple[int, int]]:
+    """The places of the pairs that :func:`may_reach` ``threshold`` and could score ``floor``.
+
+    Matched characters have the same order in both texts, so in whichever order a pair is scored,
+    they are no more than its longest common subsequence.
+    """
+    if not firsts or not seconds:
+        return
+
+    def outlines(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        sketches = np.array([_sketches(_code_points(text)[None]) for text in texts])
+        bits = np.unpackbits(sketches.view(np.uint8), axis=1).astype(np.float32)
+        return np.array([len(text) for text in texts]), bits
+
+    (lengths, bits), (their_lengths, their_bits) = outlines(firsts), outlines(seconds)
+    totals = lengths[:, None] + their_lengths
+    differing_bits = bits @ (1 - their_bits.T) + (1 - bits) @ their_bits.T
+    unmatched = np.maximum(abs(lengths[:, None] - their_lengths), differing_bits)
+    is_near = unmatched <= totals * (1 - threshold) + _SLACK
+
+    in_common = _subsequence_counter(seconds)
+    for row in np.flatnonzero(is_near.any(axis=1)):
+        has_enough = 2 * in_common(firsts[row]) >= floor * totals[row] - _SLACK
+        yield from ((row, at) for at in np.flatnonzero(is_near[row] & has_enough))

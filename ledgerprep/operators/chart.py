@@ -58,7 +58,7 @@ def recover_account_numbers(
     looked_up = materialise(lookup_join(unnumbered, chart, ["text"]))
     misspelt = looked_up.where(F.col(KEY).isNull()).select("text").distinct()
 
-    pairs = candidate_pairs(misspelt, chart.select("text"), certain_from)
+    pairs = candidate_pairs(misspelt, chart.select("text"), certain_from, min_score)
     nearest = (
         score_pairs(pairs, "first", "second", min_score)
         .join(chart.withColumnRenamed("text", "second"), "second")

@@ -1,44 +1,114 @@
 """Finding similar texts in large tables without comparing every text with every other.
 
 Texts meet in an equi-join on blocking keys, a bit sketch weeds out most chance meetings in the
-JVM, and only the rest is scored. No step loses a pair that reaches the threshold.
+JVM, and only the rest is scored. No key separates long texts, so those are compared in tiles of a
+fixed size, which only the plausible pairs leave. No step loses a pair that reaches the threshold.
 """
 
+from typing import NamedTuple
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerprep.functions.blocking import blocking_profile, may_reach
+from ledgerprep.functions.blocking import (
+    LONG_TEXT_KEY,
+    blocking_profile,
+    may_reach,
+    plausible_pairs,
+)
 from ledgerprep.functions.columns import with_evaluated
 from ledgerprep.functions.similarity import similarity
 from ledgerprep.operators.components import connected_components
-from ledgerprep.operators.skew import spread, tiled_join
-from ledgerprep.sources.workspace import materialise
+from ledgerprep.operators.skew import spread, tasks_for, tiled_join
+from ledgerprep.sources.workspace import materialise_observed
+
+# A tile pairs two blocks of long texts, each of about this many characters.
+_BLOCK_CHARACTERS = 50_000
+_TILES_PER_TASK = 16
+# One task scores the candidates of about this many texts.
+_TEXTS_PER_TASK = 2_500
+
+
+class _Profiled(NamedTuple):
+    """Texts with their profile, and apart the long ones with the number of blocks they fill."""
 
+    texts: DataFrame
+    rows: int
+    long_texts: DataFrame
+    blocks: int
 
-def _profiled(texts: DataFrame, threshold: float) -> DataFrame:
-    named = spread(texts).toDF("text")
-    return materialise(named.withColumn("profile", blocking_profile("text", threshold)))
+
+def _profiled(texts: DataFrame, threshold: float) -> _Profiled:
+    is_long = F.array_contains("profile.keys", LONG_TEXT_KEY)
+    stored, seen = materialise_observed(
+        spread(texts).toDF("text").withColumn("profile", blocking_profile("text", threshold)),
+        rows=F.count("*"),
+        blocks=F.ceil(F.sum(F.when(is_long, F.col("profile.length"))) / _BLOCK_CHARACTERS),
+    )
+    return _Profiled(stored, seen["rows"], stored.where(is_long), seen["blocks"] or 0)
 
 
 def _by_key(profiled: DataFrame, name: str, keys: str) -> DataFrame:
     outline = F.struct("profile.length", "profile.sketch").alias(f"{name}_outline")
     key = F.explode(F.array_distinct(f"profile.{keys}")).alias("key")
-    return profiled.select(F.col("text").alias(name), outline, key)
+    keyed = profiled.select(F.col("text").alias(name), outline, key)
+    return keyed.where(F.col("key") != LONG_TEXT_KEY)
+
+
+def _long_pairs(left: _Profiled, right: _Profiled, threshold: float, floor: float) -> DataFrame:
+    """The :func:`plausible_pairs` of long texts. A text travels once per tile, not per partner."""
+
+    def dealt(side: _Profiled, own: str, other: str, other_blocks: int) -> DataFrame:
+        return side.long_texts.select(
+            F.col("text").alias(own),
+            F.pmod(F.xxhash64("text"), F.lit(side.blocks)).alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(f"{other}_block"),
+        )
+
+    def compare(tile: pa.Table) -> pa.Table:
+        firsts, seconds = (tile[name].drop_null().to_pylist() for name in ("first", "second"))
+        plain = ([text.lower().strip() for text in texts] for texts in (firsts, seconds))
+        places = plausible_pairs(*plain, threshold, floor)
+        pairs = [{"first": firsts[a], "second": seconds[b]} for a, b in places]
+        return pa.Table.from_pylist(pairs, pa.schema({"first": pa.string(), "second": pa.string()}))
+
+    blocks = "first_block", "second_block"
+    tiles = dealt(left, "first", "second", right.blocks).unionByName(
+        dealt(right, "second", "first", left.blocks), allowMissingColumns=True
+    )
+    if left is right:
+        tiles = tiles.where("first_block <= second_block")
+    pairs = (
+        tiles.repartition(tasks_for(tiles, left.blocks * right.blocks, _TILES_PER_TASK), *blocks)
+        .groupBy(*blocks)
+        .applyInArrow(compare, "first string, second string")
+    )
+    both_ways = "stack(2, first, second, second, first) AS (first, second)"
+    return pairs.selectExpr(both_ways) if left is right else pairs
 
 
-def candidate_pairs(firsts: DataFrame, seconds: DataFrame, threshold: float) -> DataFrame:
+def candidate_pairs(
+    firsts: DataFrame, seconds: DataFrame, threshold: float, floor: float | None = None
+) -> DataFrame:
     """Pairs ``first``, ``second`` that include all that reach ``threshold`` in either order.
 
     Each input is one column of distinct, non-null texts. The lower the threshold, the more texts
-    meet: the keys are sharp from about 0.85, and tell little below 0.7. This runs jobs.
+    meet: the keys are sharp from about 0.85, and tell little below 0.7. A lower ``floor`` also
+    keeps the weaker pairs of long texts that the search comes across. This runs jobs.
     """
     left = _profiled(firsts, threshold)
     right = left if seconds is firsts else _profiled(seconds, threshold)
     met = tiled_join(
-        _by_key(left, "first", "keys"), _by_key(right, "second", "partner_keys"), "key"
+        _by_key(left.texts, "first", "keys"), _by_key(right.texts, "second", "partner_keys"), "key"
     )
     plausible = met.where(may_reach(F.col("first_outline"), F.col("second_outline"), threshold))
-    return spread(plausible.select("first", "second"), "first", "second").distinct()
+    pairs = plausible.select("first", "second")
+    if left.blocks and right.blocks:
+        least = threshold if floor is None else min(floor, threshold)
+        pairs = pairs.union(_long_pairs(left, right, threshold, least))
+    tasks = tasks_for(pairs, left.rows + right.rows, _TEXTS_PER_TASK)
+    return pairs.repartition(tasks, "first", "second").distinct()
 
 
 def score_pairs(pairs: DataFrame, first: str, second: str, floor: float = 0.0) -> DataFrame:

@@ -6,8 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerprep.functions.blocking import profile_texts
+from ledgerprep.functions.blocking import plausible_pairs, profile_texts
 from ledgerprep.functions.similarity import ratio, similarity
+from ledgerprep.operators import similarity_join
 from ledgerprep.operators.similarity_join import candidate_pairs, similar_pairs
 from ledgerprep.queries import chart
 from tests.support import brute_force as slow
@@ -88,6 +89,40 @@ def test_a_common_prefix_does_not_make_candidates(spark):
     assert candidate_pairs(df, df, 0.95).where("first != second").count() < 100
 
 
+def remarks(draw, count, words):
+    """Made-up remarks that are unrelated, but written with the same few words."""
+    known = "see attached schedule for open items carried forward pending review by site".split()
+    return [" ".join(draw.choices(known, k=words)) for _ in range(count)]
+
+
+@pytest.mark.parametrize("threshold", [0.75, 0.85])
+def test_common_words_do_not_make_long_texts_candidates(spark, threshold):
+    df = spark.createDataFrame(zip(remarks(random.Random(4), 60, 70)), "text string")
+    assert candidate_pairs(df, df, threshold).where("first != second").count() == 0
+
+
+@pytest.mark.parametrize(("threshold", "one_table"), [(0.7, False), (0.85, True)])
+def test_long_texts_are_found_across_blocks(spark, monkeypatch, threshold, one_table):
+    monkeypatch.setattr(similarity_join, "_BLOCK_CHARACTERS", 1000)
+    draw = random.Random(5)
+    stems = [stem.title() for words in (7, 9, 10, 12, 30) for stem in remarks(draw, 2, words)]
+    firsts = sorted({misspell(draw.choice(stems), draw, draw.randrange(12)) for _ in range(70)})
+    seconds = firsts if one_table else firsts[::2]
+    left = spark.createDataFrame(zip(firsts), "text string")
+    right = left if one_table else spark.createDataFrame(zip(seconds), "text string")
+    scored = [(a, b, slow.score(a, b)) for a, b in product(firsts, seconds)]
+    expected = [row for row in scored if row[2] >= threshold]
+    assert_rows(similar_pairs(left, right, threshold), expected)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(short_texts), st.lists(short_texts), st.sampled_from(THRESHOLDS))
+def test_similar_texts_are_always_plausible(firsts, seconds, threshold):
+    kept = set(plausible_pairs(firsts, seconds, threshold, threshold))
+    for (row, a), (at, b) in product(enumerate(firsts), enumerate(seconds)):
+        assert (row, at) in kept or max(ratio(a, b), ratio(b, a)) < threshold
+
+
 @pytest.fixture
 def described(data_dir):
     accounts = read_rows(data_dir, "gl_accounts")
