@@ -1,9 +1,9 @@
-"""A decision list (Yarowsky, 1994) that is learned by aggregation and applied by one join.
+"""A decision list (Yarowsky, 1994) that is learned by aggregation and applied by joins.
 
 A row is described by clues, each of some kind, such as a word of its description. Every clue seen
 in training becomes a rule for its commonest label, and a row follows its most reliable rule.
 The model is a table, so neither the labels nor the vocabulary have a limit, and predicting costs
-one join row per clue however many labels there are.
+at most two lookups per clue however many labels there are.
 """
 
 from typing import NamedTuple
@@ -16,6 +16,8 @@ from ledgerprep.sources.workspace import materialise, materialise_observed
 
 # Every row has this clue, so one without any other follows the commonest label of all.
 _ANY_ROW = "any:"
+# The rules of the commonest clues, at most this many, are sent to every task.
+_MAX_COMMON_RULES = 200_000
 
 
 class Predictions(NamedTuple):
@@ -62,6 +64,29 @@ def learn_rules(training: DataFrame) -> DataFrame:
     )
 
 
+def _best_rules(asked: DataFrame, rules: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``keys`` of each row, with the most reliable ``rule`` that its ``clues`` have, if any.
+
+    Most clues of a row are common ones. Those are settled where the row is, so that only the rare
+    ones are shuffled.
+    """
+    most_reliable_first = F.struct(-F.col("reliability"), -F.col("support"), "label").alias("rule")
+    is_common = F.col("support") * _MAX_COMMON_RULES > (rules.agg(F.sum("support")).first()[0] or 0)
+    common = lookup_table(rules.where(is_common).select("clue", most_reliable_first))
+    rare = rules.where(~is_common).select("clue", most_reliable_first)
+
+    def by_clue(rows: DataFrame) -> DataFrame:
+        return rows.select(*keys, F.explode("clues").alias("clue"))
+
+    best = F.min("rule").alias("rule")
+    unsettled = F.collect_list(F.when(F.col("rule").isNull(), F.col("clue"))).alias("clues")
+    so_far = materialise(
+        lookup_join(by_clue(asked), common, ["clue"]).groupBy(*keys).agg(best, unsettled)
+    )
+    others = lookup_join(by_clue(so_far), rare, ["clue"], "inner").drop("clue")
+    return so_far.drop("clues").unionByName(others).groupBy(*keys).agg(best)
+
+
 def train_and_predict(examples: DataFrame, key: str, predicted: str) -> Predictions:
     """Learn ``label`` from ``clues``, and predict it for held-out and unlabelled rows.
 
@@ -69,15 +94,10 @@ def train_and_predict(examples: DataFrame, key: str, predicted: str) -> Predicti
     ``key``, ``held_out`` and ``predicted``, which is null only if nothing was left to train on.
     """
     is_training = F.col("label").isNotNull() & ~F.col("hold_out")
-    asked = examples.where(~is_training).select(
-        key, F.col("label").alias("truth"), F.explode("clues").alias("clue")
-    )
-    most_reliable_first = F.struct(-F.col("reliability"), -F.col("support"), "label")
-    best = F.min_by("label", F.when(F.col("label").isNotNull(), most_reliable_first))
-    decided = (
-        lookup_join(asked, learn_rules(examples.where(is_training)), ["clue"])
-        .groupBy(key, "truth")
-        .agg(best.alias(predicted))
+    asked = examples.where(~is_training).select(key, F.col("label").alias("truth"), "clues")
+    rules = learn_rules(examples.where(is_training))
+    decided = _best_rules(asked, rules, [key, "truth"]).select(
+        key, "truth", F.col("rule.label").alias(predicted)
     )
     is_right = (F.col(predicted) == F.col("truth")).cast("int")
     stored, seen = materialise_observed(decided, accuracy=F.avg(is_right))

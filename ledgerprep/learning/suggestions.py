@@ -11,8 +11,12 @@ from ledgerprep.functions.columns import ColumnOrName, as_column, with_evaluated
 from ledgerprep.functions.text import is_filled, tidy_code
 from ledgerprep.learning.classifier import Predictions, clues, train_and_predict
 from ledgerprep.operators.empty_rows import drop_empty_rows
+from ledgerprep.operators.skew import in_small_tasks
 from ledgerprep.schema import ACCOUNT, AMOUNT, CELLS, DESCRIPTION, LINE_DESCRIPTION, SOURCE
 
+# A row has up to some thirty clues, which its task holds in memory to count or sort them.
+ROWS_PER_TASK = 100_000
+
 
 def every_fifth(id_column: str) -> Column:
     """A repeatable choice of a fifth of the ids, for holding out."""
@@ -66,10 +70,11 @@ def suggest_header_names(headers: DataFrame, hold_out: Column) -> Predictions:
         shape=F.transform("sample_values", lambda value: F.coalesce(_shape(value), F.lit("null"))),
         word=_words(F.array_join("sample_values", " ")),
     )
-    examples = headers.withColumnRenamed("confirmed_name", "label").withColumns(
-        {"clues": described, "hold_out": hold_out, "batch": F.col("sample_id")}
-    )
-    return train_and_predict(examples, "sample_id", "predicted_name")
+    with in_small_tasks(headers, "sample_id", ROWS_PER_TASK) as dealt:
+        examples = dealt.withColumnRenamed("confirmed_name", "label").withColumns(
+            {"clues": described, "hold_out": hold_out, "batch": F.col("sample_id")}
+        )
+        return train_and_predict(examples, "sample_id", "predicted_name")
 
 
 def suggest_sources(lines: DataFrame, hold_out: Column) -> Predictions:
@@ -86,10 +91,11 @@ def suggest_sources(lines: DataFrame, hold_out: Column) -> Predictions:
         line_word=_words(LINE_DESCRIPTION),
     )
     label = F.when(is_filled(SOURCE), tidy_code(SOURCE))
-    examples = _described(lines).withColumns(
-        {"label": label, "clues": described, "hold_out": hold_out, "batch": F.col("extract_id")}
-    )
-    return train_and_predict(examples, "line_id", "predicted_source")
+    with in_small_tasks(lines, "line_id", ROWS_PER_TASK) as dealt:
+        examples = _described(dealt).withColumns(
+            {"label": label, "clues": described, "hold_out": hold_out, "batch": F.col("extract_id")}
+        )
+        return train_and_predict(examples, "line_id", "predicted_source")
 
 
 def suggest_account_groups(lines: DataFrame, hold_out: Column) -> Predictions:
@@ -107,7 +113,8 @@ def suggest_account_groups(lines: DataFrame, hold_out: Column) -> Predictions:
         size=_together(source, "_side", size),
     )
     label = F.nullif(F.regexp_extract(ACCOUNT, r"^ *(\d{4})", 1), F.lit(""))
-    examples = _described(lines).withColumns(
-        {"label": label, "clues": described, "hold_out": hold_out, "batch": F.col("line_id")}
-    )
-    return train_and_predict(examples, "line_id", "predicted_group")
+    with in_small_tasks(lines, "line_id", ROWS_PER_TASK) as dealt:
+        examples = _described(dealt).withColumns(
+            {"label": label, "clues": described, "hold_out": hold_out, "batch": F.col("line_id")}
+        )
+        return train_and_predict(examples, "line_id", "predicted_group")

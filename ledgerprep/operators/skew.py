@@ -1,18 +1,22 @@
 """Joins that stay balanced when one journal, account or extract holds much of the data."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerprep.session import temporary_settings
 from ledgerprep.sources.workspace import materialise, materialise_observed
 
 # A group is spread over at most this many join keys.
 SALTS = 1024
 # Neighbouring ids share a salt, so an ordinary journal still travels as a single row.
 IDS_PER_SALT = 2048
+# Neighbouring rows are dealt out together, since they compress and pre-aggregate well.
+_IDS_PER_RUN = 2048
 
 # A many-to-many join pairs about this many rows of each side under one key.
 TILE_ROWS = 1024
@@ -20,6 +24,13 @@ TILE_ROWS = 1024
 # A table of short rows is broadcast up to this many, and shuffled beyond.
 MAX_BROADCAST_ROWS = 500_000
 
+# Short rows take some twenty times their shuffled bytes once they are sorted or hashed.
+_SMALL_PARTITIONS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
 
 def task_count(df: DataFrame) -> int:
     """How many partitions keep the cluster busy: one per core, or more if it is set up so."""
@@ -42,6 +53,26 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(min(task_count(df), 2 * cores), *keys)
 
 
+@contextmanager
+def in_small_tasks(rows: DataFrame, row_id: str, rows_per_task: int) -> Iterator[DataFrame]:
+    """Deal out rows that will each become many, so that more rows make more tasks, not larger ones.
+
+    Spark sizes a scan by its stored bytes, and never raises the number of shuffle partitions. So
+    the rows are counted and dealt by their numeric ``row_id``, and the session's shuffles are
+    sized to match for the length of the ``with`` block, within which the work must run.
+    """
+    count = rows.count()
+    if count <= rows_per_task:
+        yield rows
+        return
+    tasks = tasks_for(rows, count, rows_per_task)
+    first_cut = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    partitions = str(max(tasks, task_count(rows)))
+    sizes = dict.fromkeys([first_cut, "spark.sql.shuffle.partitions"], partitions)
+    with temporary_settings(rows.sparkSession, sizes | _SMALL_PARTITIONS):
+        yield rows.repartition(tasks, F.expr(f"{row_id} div {_IDS_PER_RUN}"))
+
+
 def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
     """Mark a table of short rows for broadcast if it was counted at few enough of them."""
     return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table

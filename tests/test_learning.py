@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerprep.learning import classifier, suggestions
 from ledgerprep.learning.suggestions import (
     every_fifth,
     suggest_account_groups,
@@ -142,6 +143,35 @@ def test_each_other_cell_can_give_the_source_away(spark):
     assert suggest_sources(lines, every_fifth("extract_id")).held_out_accuracy == 1
 
 
+def test_more_lines_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    def largest_task_and_partitions(examples, *_):
+        sizes = examples.groupBy(F.spark_partition_id()).count()
+        return sizes.agg(F.max("count")).first()[0], int(spark.conf.get(partitions))
+
+    partitions = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(partitions)
+    monkeypatch.setattr(suggestions, "train_and_predict", largest_task_and_partitions)
+    lines = generated_lines(spark, 1_200_000, **{SOURCE: "id % 2"}).coalesce(1)
+    largest, shuffled_into = suggest_sources(lines, every_fifth("extract_id"))
+    assert largest < 200_000
+    assert shuffled_into >= 12
+    assert spark.conf.get(partitions) == before
+
+
+def test_the_most_reliable_rule_wins_whether_common_or_rare(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "_MAX_COMMON_RULES", 5)
+    seen = [("A", "k:sure")] * 20 + [("B", "k:mixed")] * 12 + [("A", "k:mixed")] * 8
+    seen += [("C", "k:rare")] * 3
+    asked = [["k:sure", "k:rare"], ["k:mixed", "k:rare"], ["k:mixed", "k:new"], ["k:new"]]
+    rows = [(None, clues) for clues in asked] + [(label, [clue]) for label, clue in seen]
+    examples = spark.createDataFrame(
+        [(n, n, False, *row) for n, row in enumerate(rows)],
+        "id bigint, batch bigint, hold_out boolean, label string, clues array<string>",
+    )
+    result = classifier.train_and_predict(examples, "id", "predicted")
+    assert_rows(result.rows.drop("held_out"), list(enumerate(["A", "C", "B", None])))
+
+
 def test_planted_journals_stand_out(spark):
     def entry(number, amount, pairs=1, entered="2024-03-02", source="AP", off_by=0):
         cells = {ENTRY: number, UNIT: "BU1", SOURCE: source, ACCOUNT: "1010"}
