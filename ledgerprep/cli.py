@@ -42,7 +42,7 @@ def _options() -> argparse.ArgumentParser:
 
 def _parser() -> argparse.ArgumentParser:
     csv, dates, numbers, matching, size, columns, modes = (_options() for _ in range(7))
-    dummy, keyed = _options(), _options()
+    dummy, keyed, export = _options(), _options(), _options()
     csv.add_argument(
         "--csv-option",
         dest="csv_options",
@@ -51,6 +51,11 @@ def _parser() -> argparse.ArgumentParser:
         metavar="KEY=VALUE",
         help="an option of Spark's CSV reader; may be repeated",
     )
+    export.add_argument(
+        "--compression",
+        metavar="CODEC",
+        help="of the records: none, gzip, or auto (the default), which gzips if the input is large",
+    )
     dates.add_argument(
         "--default-date", type=date.fromisoformat, help="supplies the parts that a date leaves out"
     )
@@ -86,11 +91,11 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
 
     add("preview", journal.preview, csv, size)
-    add("format-dates", journal.format_dates, csv, dates)
-    add("handle-missing", journal.handle_missing, csv)
-    add("format-numbers", journal.format_numbers, csv, columns, numbers)
-    add("empty-rows", journal.handle_empty_rows, csv, modes)
-    add("normalise", journal.normalise, csv, matching, dates, numbers)
+    add("format-dates", journal.format_dates, csv, export, dates)
+    add("handle-missing", journal.handle_missing, csv, export)
+    add("format-numbers", journal.format_numbers, csv, export, columns, numbers)
+    add("empty-rows", journal.handle_empty_rows, csv, export, modes)
+    add("normalise", journal.normalise, csv, export, matching, dates, numbers)
     add("normalise-extracts", _normalise_extract_files, matching, dates)
     add("remediate", remediate, dummy)
     add("apply-requests", apply_requests, keyed)

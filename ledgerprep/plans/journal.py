@@ -3,10 +3,15 @@
 ``csv_options`` go to Spark's CSV reader. Columns may be named by their canonical or field name;
 the records carry the canonical one. Counts and null findings are observed while the records are
 written, and the currencies while the balances are, so no job reads its input more than twice.
+
+Every record repeats the column names, which makes plain JSON several times the size of its CSV.
+So ``compression`` is by default ``auto``: gzip for an input of more than 64 MiB, and else none.
+It may also be ``none``, ``gzip`` or another codec of Spark's JSON writer.
 """
 
 from collections.abc import Iterable, Mapping
 from datetime import date
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,17 +31,27 @@ from ledgerprep.operators.vocabulary import DEFAULT_THRESHOLD
 from ledgerprep.plans.results import JobResult, finish
 from ledgerprep.schema import AMOUNT, CURRENCY, ENTRY, LINE_NUMBER, field_name
 from ledgerprep.sources.csv_files import file_position, read_csv
+from ledgerprep.sources.folders import Folder
 from ledgerprep.sources.outputs import write_json_records
 
 CsvOptions = Mapping[str, Any] | None
 
+_MAX_PLAIN_INPUT_BYTES = 64 * 2**20
+
 
 def _read(spark: SparkSession, input_path: str, csv_options: CsvOptions) -> DataFrame:
     return with_field_names(read_csv(spark, input_path, **(csv_options or {})))
 
 
-def _export(lines: DataFrame, output_dir: str) -> DataFrame:
-    records = write_json_records(with_canonical_names(lines), f"{output_dir}/records")
+def _codec(spark: SparkSession, input_path: str, compression: str) -> str | None:
+    if compression != "auto":
+        return compression
+    sizes = accumulate(Folder(spark, input_path).matching_sizes())
+    return "gzip" if any(size > _MAX_PLAIN_INPUT_BYTES for size in sizes) else None
+
+
+def _export(lines: DataFrame, output_dir: str, codec: str | None = None) -> DataFrame:
+    records = write_json_records(with_canonical_names(lines), f"{output_dir}/records", codec)
     return records.toDF(*lines.columns)
 
 
@@ -86,10 +101,11 @@ def format_dates(
     fuzzy: bool = True,
     default_date: date = DEFAULT_DATE,
     csv_options: CsvOptions = None,
+    compression: str = "auto",
 ) -> JobResult:
     """Turn period, effective date and entry date from mixed layouts into ISO dates."""
     dated = parse_journal_dates(_read(spark, input_path, csv_options), fuzzy, default_date)
-    return finish(_export(dated, output_dir), output_dir)
+    return finish(_export(dated, output_dir, _codec(spark, input_path, compression)), output_dir)
 
 
 def format_numbers(
@@ -102,6 +118,7 @@ def format_numbers(
     separators: bool = True,
     padding: int = 0,
     csv_options: CsvOptions = None,
+    compression: str = "auto",
 ) -> JobResult:
     """Write the listed columns in a uniform number format. With no lists nothing changes."""
     formatted = formatting.format_numbers(
@@ -112,7 +129,7 @@ def format_numbers(
         separators,
         padding,
     )
-    return finish(_export(formatted, output_dir), output_dir)
+    return finish(_export(formatted, output_dir, _codec(spark, input_path, compression)), output_dir)
 
 
 def handle_empty_rows(
@@ -122,17 +139,23 @@ def handle_empty_rows(
     mode: str = "auto",
     required: Iterable[str] = (),
     csv_options: CsvOptions = None,
+    compression: str = "auto",
 ) -> JobResult:
     """Drop or flag the rows that hold nothing, or drop those that lack a required value."""
     lines, rows = _read(spark, input_path, csv_options), Observation()
     required = [field_name(column) for column in required]
     counted = lines.observe(rows, *empty_rows.row_counts(lines, mode, required))
-    records = _export(empty_rows.handle_empty_rows(counted, mode, required), output_dir)
+    handled = empty_rows.handle_empty_rows(counted, mode, required)
+    records = _export(handled, output_dir, _codec(spark, input_path, compression))
     return finish(records, output_dir, rows.get)
 
 
 def handle_missing(
-    spark: SparkSession, input_path: str, output_dir: str, csv_options: CsvOptions = None
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    csv_options: CsvOptions = None,
+    compression: str = "auto",
 ) -> JobResult:
     """Repair missing values, and report what stays missing and which journals do not balance."""
     lines, nulls = _read(spark, input_path, csv_options), Observation()
@@ -140,7 +163,7 @@ def handle_missing(
         lines = lines.withColumn(AMOUNT, without_float_suffix(AMOUNT))
     balances, currency = _check_balances(lines, output_dir)
     repaired = repair_missing(lines, currency).observe(nulls, *checks.null_counts(lines.columns))
-    records = _export(repaired, output_dir)
+    records = _export(repaired, output_dir, _codec(spark, input_path, compression))
     return finish(records, output_dir, reports=_null_reports(spark, nulls), stored=balances)
 
 
@@ -155,6 +178,7 @@ def normalise(
     separators: bool = True,
     padding: int = 5,
     csv_options: CsvOptions = None,
+    compression: str = "auto",
 ) -> JobResult:
     """Match the headers, drop empty rows, parse dates, repair, check and format, in one job.
 
@@ -176,5 +200,5 @@ def normalise(
     formatted = formatting.format_numbers(
         repaired, [AMOUNT], [LINE_NUMBER], decimals, separators, padding
     )
-    records = _export(formatted, output_dir)
+    records = _export(formatted, output_dir, _codec(spark, input_path, compression))
     return finish(records, output_dir, rows.get, _null_reports(spark, nulls), balances)

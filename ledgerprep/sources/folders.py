@@ -1,5 +1,6 @@
 """Small files on whatever file system Spark is set up for, such as HDFS or an object store."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,11 @@ class Folder:
         summary = self._files.getContentSummary(self._path)
         return summary.getLength(), summary.getFileCount()
 
+    def matching_sizes(self) -> Iterator[int]:
+        """The bytes of each file or folder that the path matches, if it is read as a pattern."""
+        for entry in self._files.globStatus(self._path) or []:
+            yield self._files.getContentSummary(entry.getPath()).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a file inside."""
         stream = self._files.open(self._path_of(self._path, name))

@@ -13,6 +13,7 @@ from ledgerprep.functions.columns import as_column, quoted
 from ledgerprep.schema import canonical_name
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
+_FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -21,9 +22,12 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_json_records(df: DataFrame, path: str) -> DataFrame:
-    """Store one JSON object per line, with ISO dates and with nulls spelt out."""
-    df.write.options(**_KEEP_NULLS).json(path)
+def write_json_records(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    """Store one JSON object per line, with ISO dates and with nulls spelt out.
+
+    ``compression`` is a codec of Spark's JSON writer, such as ``gzip``.
+    """
+    df.write.options(**_KEEP_NULLS, **_FAST_GZIP).json(path, compression=compression)
     return df.sparkSession.read.json(path, schema=df.schema, mode="FAILFAST")
 
 

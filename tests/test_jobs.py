@@ -1,3 +1,4 @@
+import gzip
 import json
 from pathlib import Path
 
@@ -184,6 +185,40 @@ def test_command_line(spark, paths, capsys, command, member, value):
     assert json.loads(capsys.readouterr().out)["rows"][0][member] == value
 
 
+@pytest.fixture
+def large_input(tmp_path: Path, monkeypatch):
+    """A pattern for two made-up files, which count as a large input only together."""
+    content = f"{HEADER}\n{BODY * 200}"
+    for name in ("first half", "second half"):
+        (tmp_path / f"{name}.csv").write_text(content)
+    monkeypatch.setattr(journal, "_MAX_PLAIN_INPUT_BYTES", len(content))
+    return f"{tmp_path}/*.csv"
+
+
+def assert_gzipped_without_loss(spark, job, input_path: str, folder: Path):
+    packed = job(spark, input_path, f"{folder}/packed")
+    plain = job(spark, input_path, f"{folder}/plain", compression="none")
+    parts = [file.read_bytes() for file in sorted(folder.glob("packed/records/part-*.json.gz"))]
+    text = b"".join(map(gzip.decompress, parts))
+    assert list(map(json.loads, text.splitlines())) == records(f"{folder}/plain")
+    assert 5 * sum(map(len, parts)) < len(text)
+    assert_rows(packed.rows, plain.rows.collect())
+    assert packed.counts == plain.counts
+    for report in plain.reports:
+        assert records(f"{folder}/packed", report) == records(f"{folder}/plain", report)
+
+
+@pytest.mark.parametrize("job", [journal.normalise, journal.format_dates, journal.format_numbers])
+def test_a_large_cleaned_journal_is_gzipped(spark, large_input, tmp_path: Path, job):
+    assert_gzipped_without_loss(spark, job, large_input, tmp_path)
+
+
+def test_a_small_journal_is_gzipped_on_request(spark, paths, capsys):
+    cli.main(["normalise", *paths, "--compression", "gzip"])
+    assert [file.suffix for file in Path(paths[1], "records").glob("part-*")] == [".gz"]
+    assert len(json.loads(capsys.readouterr().out)["rows"]) == 4
+
+
 def test_json_records_give_back_every_cell(spark, data_dir):
     expected = {
         line["line_id"]: {name: line[cell] for cell, name in CANONICAL_NAMES.items()}
