@@ -129,7 +129,8 @@ def format_numbers(
         separators,
         padding,
     )
-    return finish(_export(formatted, output_dir, _codec(spark, input_path, compression)), output_dir)
+    records = _export(formatted, output_dir, _codec(spark, input_path, compression))
+    return finish(records, output_dir)
 
 
 def handle_empty_rows(

@@ -217,6 +217,10 @@ def test_a_large_repaired_journal_is_gzipped(spark, large_input, tmp_path: Path)
     assert_gzipped_without_loss(spark, journal.handle_missing, large_input, tmp_path)
 
 
+def test_a_large_journal_without_its_empty_rows_is_gzipped(spark, large_input, tmp_path: Path):
+    assert_gzipped_without_loss(spark, journal.handle_empty_rows, large_input, tmp_path)
+
+
 def test_a_small_journal_is_gzipped_on_request(spark, paths, capsys):
     cli.main(["normalise", *paths, "--compression", "gzip"])
     assert [file.suffix for file in Path(paths[1], "records").glob("part-*")] == [".gz"]
