Halve the bytes that merge_resent_lines shuffles

Symptom: merge_resent_lines shuffled 640 MB to merge and read back 1.5 million lines (0.04 GB).
Evidence: The fold sent whole lines in hash order, which compresses badly: 318 MB for the three batches, and 322 MB more to return 9 of the 22 stored columns.
Fix: Slim what the fold sends. TableStore.read takes the wanted columns and drops the other cells first, and the fold sorts by entry number instead of a hash. Batches are still stored with all cells.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 633 -> 630 s, shuffle 6.49 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 1.33 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 2775 -> 2450 s, shuffle 39.12 -> 23.21 GB, spill 0.00 -> 0.00 GB, read 12.44 -> 8.57 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 707 -> 595 s, shuffle 6.41 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.31 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerprep.functions.numbers import money_or_zero
 from ledgerprep.functions.text import all_filled
 from ledgerprep.operators.empty_rows import drop_empty_rows
-from ledgerprep.schema import AMOUNT, ENTRY, LINE_KEY, LINE_NUMBER
+from ledgerprep.schema import AMOUNT, CELLS, ENTRY, LINE_KEY, LINE_NUMBER
 from ledgerprep.session import run_together
 from ledgerprep.sources.store import MergedTable, TableStore
 from ledgerprep.sources.workspace import materialise_observed, scratch_tables
@@ -83,8 +83,9 @@ def merge_lines(batch: DataFrame, store: TableStore, batch_name: str) -> None:
 def _latest_versions(lines: DataFrame) -> DataFrame:
     content = F.struct(*(c for c in lines.columns if c not in (*LINE_KEY, "versions")))
     return (
-        # This aggregation sorts, which is far quicker if the first key tells most rows apart.
-        lines.groupBy(F.xxhash64(*LINE_KEY), *LINE_KEY)
+        # This aggregation sorts by its keys. The entry number tells most rows apart, which makes
+        # that quick, and keeps similar lines together, which lets the shuffle compress them.
+        lines.groupBy(ENTRY, *(key for key in LINE_KEY if key != ENTRY))
         .agg(
             F.max_by(content, F.struct("exported_at", "line_id")).alias("latest"),
             F.sum("versions").alias("versions"),
@@ -93,4 +94,9 @@ def _latest_versions(lines: DataFrame) -> DataFrame:
     )
 
 
-LATEST_LINES = MergedTable("latest_lines", LINE_KEY, _latest_versions)
+LATEST_LINES = MergedTable(
+    "latest_lines",
+    LINE_KEY,
+    _latest_versions,
+    carried=("extract_id", *(cell for cell in CELLS if cell not in LINE_KEY)),
+)

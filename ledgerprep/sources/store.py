@@ -31,6 +31,7 @@ class MergedTable:
 
     ``fold`` reduces rows that share their ``keys``, in any order and in any number of steps. Rows
     that then fail the condition ``live`` are gone, and ``view`` shapes the rest for readers.
+    ``carried`` are the columns that these three only pass on, and can do without.
     """
 
     name: str
@@ -38,6 +39,7 @@ class MergedTable:
     fold: Callable[[DataFrame], DataFrame]
     live: str = "true"
     view: Callable[[DataFrame], DataFrame] | None = None
+    carried: Sequence[str] = ()
 
     @property
     def changes(self) -> str:
@@ -69,14 +71,21 @@ class TableStore:
         """Whether a batch has been applied. A stream numbers its batches under one name."""
         return self._state["applied"].get(name, -1) >= number
 
-    def read(self, table: str | MergedTable) -> DataFrame:
-        """The rows of a table."""
+    def read(self, table: str | MergedTable, columns: Sequence[str] = ()) -> DataFrame:
+        """The rows of a table, with the given ``columns`` or else with all.
+
+        Name the columns of a merged table here. Spark cannot push a later ``select`` through a
+        fold that picks whole rows, and would shuffle every column.
+        """
         if isinstance(table, MergedTable):
-            rows = self._folded(table)
-            return table.view(rows) if table.view else rows
-        if not self.has_table(table):
+            unwanted = [name for name in table.carried if name not in columns] if columns else []
+            rows = self._folded(table, unwanted)
+            rows = table.view(rows) if table.view else rows
+        elif self.has_table(table):
+            rows = self._read_folders(table, self._state["folders"][table])
+        else:
             raise LookupError(f"no batch has written the table {table!r} in {self.root} yet")
-        return self._read_folders(table, self._state["folders"][table])
+        return rows.select(*columns) if columns else rows
 
     @contextmanager
     def batch(self, name: str, number: int = 0) -> Iterator[None]:
@@ -125,11 +134,11 @@ class TableStore:
             if f"{table}/{name}" not in listed
         ]
 
-    def _folded(self, table: MergedTable) -> DataFrame:
-        rows = self.read(table.name)
+    def _folded(self, table: MergedTable, without: Sequence[str] = ()) -> DataFrame:
+        rows = self.read(table.name).drop(*without)
         if not self._bytes(table.changes):
             return rows
-        changes = self.read(table.changes)
+        changes = self.read(table.changes).drop(*without)
         if self._bytes(table.changes) > _FEW_CHANGES * self._bytes(table.name):
             return table.fold(rows.unionByName(changes)).where(table.live)
         keys = changes.select(*table.keys).distinct()

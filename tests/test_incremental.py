@@ -1,18 +1,20 @@
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerprep.plans import accounts, incremental
 from ledgerprep.queries.accounts import ACCOUNT_TABLE_REPLAY_SQL, account_request_outcomes
-from ledgerprep.schema import CELLS, ENTRY, LINE_NUMBER
+from ledgerprep.schema import AMOUNT, CELLS, ENTRY, LINE_KEY, LINE_NUMBER, UNIT
 from ledgerprep.session import temporary_settings
+from ledgerprep.sources import store as store_module
 from ledgerprep.sources.folders import Folder
 from ledgerprep.sources.store import MAX_SMALL_FILES, MergedTable, TableStore
 from ledgerprep.sources.tables import load_table
 from tests.support import brute_force as slow
-from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.tables import read_rows
+from tests.support.compare import assert_matches_sql, assert_rows, final_plan
+from tests.support.tables import START, journal, read_rows
 
 
 @pytest.fixture
@@ -141,6 +143,37 @@ def test_the_latest_export_wins_however_batches_arrive(spark, awkward_dir, open_
     assert_rows(store.read(incremental.UNKEYED_LINES), unkeyed)
 
 
+@pytest.mark.parametrize("few_changes", [0, 100], ids=["folded whole", "folded by key"])
+def test_reading_some_cells_shuffles_no_others(spark, open_store, monkeypatch, few_changes):
+    def line(line_id, amount, unit=None, exported_at=START):
+        cells = {UNIT: unit, ENTRY: "J", LINE_NUMBER: "1", AMOUNT: amount}
+        return {"line_id": line_id, "exported_at": exported_at, **cells}
+
+    # Lines made up for the test: null and empty key cells, repeated ids and a missing export time.
+    first = [line(1, None, exported_at=START + timedelta(1)), line(2, "2", ""), line(3, "3", "U")]
+    second = [line(4, "4"), line(2, "2", ""), line(2, "2", ""), line(5, "5", "U", None), {}]
+    for name, batch in {"first": first, "none": [], "second": second}.items():
+        incremental.merge_lines(journal(spark, batch), open_store(), name)
+    monkeypatch.setattr(store_module, "_FEW_CHANGES", few_changes)
+
+    shown = [UNIT, "line_id", AMOUNT, "versions"]
+    some = open_store().read(incremental.LATEST_LINES, shown)
+    latest = [(None, 1, None, 2), ("", 2, "2", 3), ("U", 3, "3", 2)]
+    assert_rows(some, latest)
+    assert_rows(open_store().read(incremental.LATEST_LINES).select(shown), latest)
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        plan = final_plan(some)
+    assert {cell for cell in CELLS if cell in plan} == {*LINE_KEY, AMOUNT}
+
+
+def test_merging_keeps_the_lines_of_a_journal_together(spark, open_store):
+    lines = journal(spark, [{ENTRY: f"J{n % 5}", LINE_NUMBER: str(n)} for n in range(50)])
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        incremental.merge_lines(lines, open_store(), "all")
+    entries = [row[ENTRY] for row in open_store().read(incremental.LATEST_LINES).collect()]
+    assert len(entries) == 50 and entries == sorted(entries)
+
+
 def test_replaying_in_parts_and_again_stores_the_same(spark, awkward_dir, open_store):
     chart = load_table(spark, awkward_dir, "gl_accounts")
     requests = load_table(spark, awkward_dir, "account_requests")
