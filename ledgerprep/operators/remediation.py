@@ -1,4 +1,8 @@
-"""Acting on the findings: mending what other lines, files and units tell about a line."""
+"""Acting on the findings: mending what other lines, files and units tell about a line.
+
+A rule that looks at other lines computes its input once more to do so, unless it is given a
+``source`` to look at, as in :func:`ledgerprep.operators.skew.with_group_values`.
+"""
 
 from datetime import date
 
@@ -9,7 +13,7 @@ from ledgerprep.functions.numbers import recovered_money
 from ledgerprep.functions.text import all_filled, is_filled
 from ledgerprep.operators.currencies import fill_currency_from_units, only_currency_of_group
 from ledgerprep.operators.date_quality import with_derived_year
-from ledgerprep.operators.skew import with_group_values
+from ledgerprep.operators.skew import subtotals, with_group_values
 from ledgerprep.schema import (
     ACCOUNT,
     AMOUNT,
@@ -25,7 +29,7 @@ from ledgerprep.schema import (
 )
 
 
-def with_successors(lines: DataFrame) -> DataFrame:
+def with_successors(lines: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Add ``superseded_by``: the id of the last export of the same line, if that is another row.
 
     A line with a blank entry or line number cannot be recognised again, and is never superseded.
@@ -37,12 +41,26 @@ def with_successors(lines: DataFrame) -> DataFrame:
         {"superseded_by": F.when(F.count("*") > 1, latest)},
         row_id="line_id",
         having=F.col("superseded_by").isNotNull() & all_filled([ENTRY, LINE_NUMBER]),
+        source=source,
     )
     return resent.withColumn("superseded_by", F.nullif("superseded_by", "line_id"))
 
 
+def journal_subtotals(lines: DataFrame) -> DataFrame:
+    """A short ``source`` for the balance, currency and calendar rules, once amounts are recovered.
+
+    None of the three changes a cell that another one aggregates, so it serves them in any order.
+    """
+    totals = {AMOUNT: F.sum(AMOUNT), "amount_zeroed": F.bool_or("amount_zeroed")}
+    return subtotals(lines, ["extract_id", ENTRY, EFFECTIVE_DATE, CURRENCY], totals, "line_id")
+
+
 def fill_calendar(
-    dated: DataFrame, extracts: DataFrame, units: DataFrame, dummy: date
+    dated: DataFrame,
+    extracts: DataFrame,
+    units: DataFrame,
+    dummy: date,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Fill the effective date, period and fiscal year of parsed lines; add ``has_dummy_date``.
 
@@ -56,6 +74,7 @@ def fill_calendar(
         {"_journal_date": F.when(F.bool_or(undated), F.min(EFFECTIVE_DATE))},
         row_id="line_id",
         having=F.col("_journal_date").isNotNull() & F.col(ENTRY).isNotNull(),
+        source=source,
     ).withColumn(EFFECTIVE_DATE, F.coalesce(EFFECTIVE_DATE, "_journal_date", PERIOD))
     derived_year = F.col("derived_year").cast("string")
     filled = {
@@ -68,7 +87,9 @@ def fill_calendar(
     return with_years.withColumns(filled).select(*dated.columns, "has_dummy_date")
 
 
-def fill_currency_from_context(lines: DataFrame, units: DataFrame) -> DataFrame:
+def fill_currency_from_context(
+    lines: DataFrame, units: DataFrame, source: DataFrame | None = None
+) -> DataFrame:
     """Give a null code the only one of its extract, else that of its unit, else the marker."""
     with_code = with_group_values(
         lines,
@@ -76,6 +97,7 @@ def fill_currency_from_context(lines: DataFrame, units: DataFrame) -> DataFrame:
         {"_only_code": F.when(F.bool_or(F.isnull(CURRENCY)), only_currency_of_group())},
         row_id="line_id",
         having=F.col("_only_code").isNotNull(),
+        source=source,
     ).withColumn(CURRENCY, F.coalesce(CURRENCY, "_only_code"))
     return fill_currency_from_units(with_code, units).select(*lines.columns)
 
@@ -88,10 +110,12 @@ def recover_amounts(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_balance_check(lines: DataFrame) -> DataFrame:
+def with_balance_check(lines: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Add ``balanced``: the line's journal has a number, sums to zero and has no zeroed amount."""
     is_off = (F.sum(AMOUNT) != 0) | F.bool_or("amount_zeroed")
-    judged = with_group_values(lines, [ENTRY], {"_off": is_off}, "line_id", having=F.col("_off"))
+    judged = with_group_values(
+        lines, [ENTRY], {"_off": is_off}, "line_id", having=F.col("_off"), source=source
+    )
     return judged.withColumn("balanced", F.isnull("_off") & ~F.isnull(ENTRY)).drop("_off")
 
 

@@ -106,6 +106,7 @@ def with_group_values(
     row_id: str,
     having: Column | None = None,
     onto: DataFrame | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the aggregates of its group, without gathering the group in one task.
 
@@ -115,9 +116,12 @@ def with_group_values(
     Groups that fail ``having`` stay out of the join, and their rows get nulls. ``onto`` is the
     subset of the rows that needs the values. Without it a job runs first to measure the groups,
     since all rows can skip the shuffle if those are few.
+
+    ``source`` is aggregated in place of rows that are costly to compute. It must give the same
+    groups, values and salts, as an earlier form of the rows or their :func:`subtotals` can.
     """
     salt = F.expr(f"pmod(xxhash64({row_id} div {IDS_PER_SALT}), {SALTS})")
-    groups = rows.groupBy(*keys).agg(
+    groups = (rows if source is None else source).groupBy(*keys).agg(
         *(value.alias(name) for name, value in aggregates.items()),
         F.collect_set(salt).alias("_salt"),
     )
@@ -129,6 +133,16 @@ def with_group_values(
     return lookup_join(onto.withColumn("_salt", salt), copies, [*keys, "_salt"]).drop("_salt")
 
 
+def subtotals(
+    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], row_id: str
+) -> DataFrame:
+    """Aggregate neighbouring rows, such that :func:`with_group_values` still finds their salts."""
+    groups = rows.groupBy(*keys, F.expr(f"{row_id} div {IDS_PER_SALT}")).agg(
+        *(value.alias(name) for name, value in aggregates.items()), F.min(row_id).alias(row_id)
+    )
+    return groups.select(row_id, *keys, *aggregates)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:

@@ -1,8 +1,9 @@
 """The job that turns a journal with findings into a ledger, and says what is still open."""
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerprep.operators import remediation
@@ -14,7 +15,7 @@ from ledgerprep.plans.results import JobResult, finish
 from ledgerprep.session import run_together
 from ledgerprep.sources.outputs import write_table
 from ledgerprep.sources.tables import load_spread, load_table
-from ledgerprep.sources.workspace import materialise, scratch_tables
+from ledgerprep.sources.workspace import materialise, materialise_split, scratch_tables
 
 
 def remediate(
@@ -28,27 +29,56 @@ def remediate(
     """
     lines = load_spread(spark, input_path, "journal_lines")
     extracts, units = (load_table(spark, input_path, n) for n in ("extracts", "business_units"))
+    scanned, content, kept, superseded = (Observation() for _ in range(4))
     with scratch_tables(spark):
-        versions = remediation.with_successors(drop_empty_rows(lines))
-        current = versions.where("superseded_by IS NULL").drop("superseded_by")
-        kept = Observation()
+        current, replaced = _current_and_replaced(
+            _counted(lines, scanned, "rows_in")
+            .transform(remediation.with_successors, source=lines)
+            # Empty rows have no key, so they can wait, and that search need not read every cell.
+            .observe(content, *row_counts(lines))
+            .transform(drop_empty_rows)
+        )
+        subtotals = materialise(remediation.journal_subtotals(current))
         mended = (
-            materialise(remediation.recover_amounts(parse_journal_dates(fill_unknown(current))))
-            .transform(remediation.with_balance_check)
-            .transform(remediation.fill_currency_from_context, units)
-            .transform(remediation.fill_calendar, extracts, units, dummy_date)
-            .observe(kept, F.count("*").alias("kept"))
+            remediation.with_balance_check(current, subtotals)
+            .transform(remediation.fill_currency_from_context, units, subtotals)
+            .transform(remediation.fill_calendar, extracts, units, dummy_date, subtotals)
+            .transform(_counted, kept, "kept")
         )
-        replaced = versions.where("superseded_by IS NOT NULL")
-        ledger, superseded, read = run_together(
+        replaced = _counted(replaced, superseded, "superseded")
+        ledger, _ = run_together(
             spark,
             lambda: write_table(mended, f"{output_dir}/ledger"),
-            lambda: write_table(replaced, f"{output_dir}/superseded").count(),
-            lambda: lines.agg(*row_counts(lines)).first(),
+            lambda: write_table(replaced, f"{output_dir}/superseded"),
         )
-    counts = {**kept.get, "superseded": superseded, "empty": read.rows_in - read.rows_out}
-    if sum(counts.values()) != read.rows_in:
-        raise RuntimeError(f"read {read.rows_in} rows but accounted for {counts}")
+    empty = content.get["rows_in"] - content.get["rows_out"]
+    counts = {**kept.get, **superseded.get, "empty": empty}
+    rows_in = _check_total(counts, lines, scanned)
     with_issues = ledger.withColumn("issues", remediation.open_issues())
     write_table(with_issues.where(F.array_size("issues") > 0), f"{output_dir}/to_investigate")
-    return finish(ledger, output_dir, {"rows_in": read.rows_in, **counts})
+    return finish(ledger, output_dir, {"rows_in": rows_in, **counts})
+
+
+def _counted(rows: DataFrame, observation: Observation, name: str) -> DataFrame:
+    return rows.observe(observation, F.count("*").alias(name))
+
+
+def _current_and_replaced(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the current lines with their cells parsed, and the others as they came, in one pass."""
+    is_current = F.isnull("superseded_by")
+    cells = [F.when(is_current, F.col(name)).alias(name) for name in versions.columns]
+    either = versions.select(*cells, F.when(~is_current, F.struct("*")).alias("as_sent"))
+    parsed = remediation.recover_amounts(parse_journal_dates(fill_unknown(either)))
+    current, replaced = materialise_split(parsed.drop("superseded_by"), F.isnull("as_sent"))
+    return current.drop("as_sent"), replaced.select("as_sent.*")
+
+
+def _check_total(counts: Mapping[str, int], lines: DataFrame, scanned: Observation) -> int:
+    """The number of input rows, to which the counts must add up."""
+    total = sum(counts.values())
+    # Ahead of a shuffle, Spark observes a repeated task twice and an empty input not at all.
+    # Only in such a case are the rows counted again.
+    rows_in = total if total and total == scanned.get["rows_in"] else lines.count()
+    if total != rows_in:
+        raise RuntimeError(f"read {rows_in} rows but accounted for {counts}")
+    return rows_in

@@ -8,11 +8,15 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerprep.session import temporary_settings
 from ledgerprep.sources.folders import Folder
 from ledgerprep.sources.outputs import write_table
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
+# A task sorts its rows by folder unless it may keep more files open than it has folders.
+_TWO_FOLDERS_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 # The folders that :func:`materialise` has made in this process.
 _work_tables: list[str] = []
@@ -56,6 +60,19 @@ def materialise_observed(df: DataFrame, **aggregates: Column) -> tuple[DataFrame
     return materialise(df.observe(observed, *named)), observed.get
 
 
+def materialise_split(df: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """:func:`materialise` the rows that meet a condition, and the others, in the same job.
+
+    They are stored apart, so that reading one side does not scan the other.
+    """
+    path = new_folder(df.sparkSession, "work")
+    sides = df.withColumn("_side", F.when(condition, 0).otherwise(1))
+    with temporary_settings(df.sparkSession, _TWO_FOLDERS_UNSORTED):
+        stored = write_table(sides, path, partition_by=["_side"])
+    _owner.get().append(path)
+    return stored.where("_side = 0").drop("_side"), stored.where("_side = 1").drop("_side")
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove what is materialised within a ``with`` block, once the block ends.
